@@ -1,9 +1,13 @@
-"""Runnable jobs, one per question the star schema answers.
+"""Runnable jobs, one per question the registry's star schema answers.
 
 Each job takes a Spark session and the folder holding the bronze tables
-(`<table>.parquet`) and returns a DataFrame. Jobs that publish tables write
-them into a fresh folder under the session's warehouse directory and return
-what they wrote, read back.
+(`<table>.parquet`) and returns a DataFrame. Read-only jobs compose the layers
+lazily (`Registry`), so each is one Catalyst plan from the bronze scans to the
+answer. Jobs that publish tables write them into a fresh folder under the
+session's warehouse directory and return what they wrote, read back.
+
+Jobs about "the newest snapshot" resolve its month first (one scalar), so the
+filter prunes every scan down to that snapshot.
 """
 
 from __future__ import annotations
@@ -11,11 +15,500 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regstack.operators import reports
+from regstack import schemas
+from regstack.functions import check_month, next_month_str, previous_month_str
+from regstack.operators import analytics, audits, dimensions, facts, history, reports, silver
+from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze, partition_totals
 from regstack.plans.registry import Registry
+from regstack.sources import landing
+from regstack.sources.bronze import latest_reference
+from regstack.sources.tables import run_workspace
+
+CALENDAR_AS_OF = dt.date(2024, 8, 15)
+OPENINGS_CALENDAR_AS_OF = dt.date(2024, 10, 31)
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, run_workspace(spark))
+
+
+def _newest(reg: Registry) -> DataFrame:
+    return reg.establishments_of(reg.latest())
+
+
+# silver loads -------------------------------------------------------------------
+
+
+def load_silver_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Name the company columns of every snapshot and write the partitioned silver history."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.load_companies(reg.bronze.companies())
+    wh.report("shard_counts_empresas", audits.shard_counts(wh.companies(), "empresas"))
+    return wh.companies()
+
+
+def load_silver_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Name, date-parse and state-filter establishments and write the partitioned silver history."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.load_establishments(reg.bronze.establishments())
+    return wh.establishments()
+
+
+def rejected_state_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of the establishment rows the state filter removes, written beside silver."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.load_establishments(reg.bronze.establishments())
+    return wh.rejected().select("reference", "file_num", "cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf", "reason")
+
+
+def typed_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Silver companies with share capital as a decimal number."""
+    return Registry(spark, root).typed_companies
+
+
+def _refresh(spark: SparkSession, root: str, table: str) -> DataFrame:
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    return wh.refresh_lookup(table, reg.bronze.table(table))
+
+
+def refresh_activity_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite the activity lookup with the newest delivered wording."""
+    return _refresh(spark, root, "cnaes_bronze")
+
+
+def refresh_city_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite the city lookup with the newest delivered wording."""
+    return _refresh(spark, root, "municipios_bronze")
+
+
+def refresh_legal_nature_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Overwrite the legal-nature lookup with the newest delivered wording."""
+    return _refresh(spark, root, "naturezas_bronze")
+
+
+def company_size_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed size table; raw size codes without a row are reported beside it."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    table = wh.write_fixed("silver/porte_empresa", silver.company_sizes(spark))
+    wh.report("unknown_size_codes", silver.unknown_codes(reg.bronze.companies(), "Prop_5", table, "codigo_porte_empresa"))
+    return table
+
+
+def status_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed status table with two-digit codes; raw status codes without a row are reported."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    table = wh.write_fixed("silver/situacao_cadastral", silver.statuses(spark))
+    wh.report(
+        "unknown_status_codes",
+        silver.unknown_codes(reg.bronze.establishments(), "Prop_5", table, "codigo_situacao_cadastral"),
+    )
+    return table
+
+
+def move_type_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed move-type table; move types of the moves fact without a row are reported."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    table = wh.write_fixed("silver/tipo_mudanca", silver.move_types(spark))
+    wh.report("unknown_move_types", silver.unknown_codes(reg.moves_fact, "codigo_tipo_mudanca", table, "codigo_tipo_mudanca"))
+    return table
+
+
+# gold builds ----------------------------------------------------------------------
+
+
+def build_gold_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six code dimensions; return them stacked as (dimension, code, description)."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    return wh.write_dimensions(reg.dimensions())
+
+
+def build_calendar(spark: SparkSession, root: str, as_of: dt.date = CALENDAR_AS_OF) -> DataFrame:
+    """Write the day calendar; valid raw dates outside its span are reported beside it."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    cal = wh.write_calendar(as_of)
+    wh.report("dates_outside_calendar", dimensions.dates_outside_calendar(reg.bronze.establishments(), as_of))
+    return cal
+
+
+def build_status_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the status fact partitioned by snapshot, every partition replaced."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.build_status(est=reg.establishments, emp=reg.companies)
+    return wh.status()
+
+
+def build_openings_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the openings fact partitioned by snapshot, every partition replaced."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.build_openings(est=reg.establishments, emp=reg.companies)
+    return wh.openings()
+
+
+def build_moves_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the moves fact partitioned by destination snapshot."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.build_moves(est=reg.establishments, emp=reg.companies)
+    return wh.moves()
+
+
+def _latest_with_previous(reg: Registry) -> str:
+    refs = history.references(reg.bronze.establishments())
+    paired = [r for r in refs if previous_month_str(r) in refs]
+    return paired[-1] if paired else refs[-1]
+
+
+def append_month_of_moves(
+    spark: SparkSession, root: str, month: str | None = None, origin: str | None = None
+) -> DataFrame:
+    """Replace one destination month's moves partition (default: newest month whose previous month exists)."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    if month is None:
+        month = _latest_with_previous(reg)
+    check_month(month)
+    if origin is not None:
+        check_month(origin)
+    return wh.append_moves(month, origin, est=reg.establishments, emp=reg.companies)
+
+
+def initial_load(reg: Registry, wh: Warehouse) -> None:
+    """Load every bronze snapshot into silver and build the three facts and the lookups."""
+    wh.load_companies(reg.bronze.companies())
+    wh.load_establishments(reg.bronze.establishments())
+    for table in schemas.LOOKUPS:
+        wh.refresh_lookup(table, reg.bronze.table(table))
+    wh.build_status()
+    wh.build_openings()
+    wh.build_moves()
+
+
+def backfill_snapshot(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Reload one month and rewrite the gold partitions it affects, after an initial load.
+
+    Default month: the newest snapshot whose next calendar month is delivered,
+    so both of its moves partitions hold data.
+    """
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    refs = history.references(reg.bronze.establishments())
+    if month is None:
+        with_next = [r for r in refs if next_month_str(r) in refs]
+        month = with_next[-1] if with_next else refs[-1]
+    check_month(month)
+    initial_load(reg, wh)
+    return wh.backfill(reg.bronze.establishments(), reg.bronze.companies(), month)
+
+
+def monthly_load(
+    spark: SparkSession,
+    bronze_est: DataFrame,
+    bronze_emp: DataFrame,
+    lookups: dict[str, DataFrame],
+    wh: Warehouse,
+    month: str,
+) -> DataFrame:
+    """Load one month from bronze to silver and gold; report rows written per table."""
+    check_month(month)
+    wh.reload_snapshot(bronze_est, bronze_emp, month)
+    for table, bronze in lookups.items():
+        wh.refresh_lookup(table, bronze)
+    wh.build_status([month])
+    wh.build_openings([month])
+    wh.append_moves(month)
+    counts = [
+        ("silver.empresas", wh.companies().where(F.col("reference") == month)),
+        ("silver.estabelecimentos", wh.establishments().where(F.col("reference") == month)),
+        ("gold.fato_situacao_cadastral", wh.status().where(F.col("referencia") == month)),
+        ("gold.fato_abertura_empresa", wh.openings().where(F.col("referencia") == month)),
+        ("gold.fato_mudanca_endereco", wh.moves().where(F.col("referencia_destino") == month)),
+    ]
+    out = None
+    for name, df in counts:
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(month).alias("reference"), "rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def monthly_load_end_to_end(spark: SparkSession, root: str, month: str = "2024-10") -> DataFrame:
+    """Load one month end to end: landed archives (if any) or bronze, then silver and gold.
+
+    The warehouse is first filled with every bronze snapshot, as a running
+    deployment would be; the month's active archives are then ingested and the
+    month is loaded on top, its moves compared with the previous calendar month.
+    """
+    check_month(month)
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    initial_load(reg, wh)
+    archives = reg.bronze.landing().where(F.col("reference") == month)
+    ingested = ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), months=None)
+    est = reg.bronze.establishments().unionByName(ingested_bronze(ingested, "estabelecimentos_bronze"))
+    emp = reg.bronze.companies().unionByName(ingested_bronze(ingested, "empresas_bronze"))
+    lookups = {t: reg.bronze.table(t).unionByName(ingested_bronze(ingested, t)) for t in schemas.LOOKUPS}
+    result = monthly_load(spark, est, emp, lookups, wh, month)
+    return wh.report("monthly_load", result)
+
+
+# landing ------------------------------------------------------------------------
+
+
+def select_active_source_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed archives whose manifest entry is active."""
+    b = Registry(spark, root).bronze
+    return landing.select_active(b.landing(), b.manifest()).select("path", "reference", "file_name", "length")
+
+
+def pending_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots with active landed archives but no establishment rows in bronze yet."""
+    b = Registry(spark, root).bronze
+    return landing.pending_snapshots(landing.select_active(b.landing(), b.manifest()), b.establishments())
+
+
+def ingest_landing_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Unzip and parse the active landed archives into positional bronze rows."""
+    b = Registry(spark, root).bronze
+    return ingest_archives(spark, b.landing(), b.manifest(), run_workspace(spark) + "/bronze")
+
+
+# reports over the facts -------------------------------------------------------------
 
 
 def status_by_snapshot_and_state(spark: SparkSession, root: str) -> DataFrame:
     """Active, suspended, unfit and closed establishments per snapshot and state."""
     return reports.status_by_snapshot_and_state(Registry(spark, root).status_fact)
+
+
+def slice_status_fact(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Status fact rows matching every given filter list (default: 2024-07 in SP and MG)."""
+    if not filters:
+        filters = {"referencia": ["2024-07"], "uf": ["SP", "MG"]}
+    return reports.slice_fact(Registry(spark, root).status_fact, **filters)
+
+
+def status_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_trend(Registry(spark, root).status_fact)
+
+
+def status_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+    return reports.status_by_dimension(Registry(spark, root).status_fact, dim, month)
+
+
+def status_totals_long(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    return reports.status_totals_long(Registry(spark, root).status_fact, month)
+
+
+def top_active_activities(spark: SparkSession, root: str, month: str | None = None, k: int = 3) -> DataFrame:
+    reg = Registry(spark, root)
+    return reports.top_active_activities(reg.status_fact, reg.activities, month, k)
+
+
+def labelled_status_fact(spark: SparkSession, root: str) -> DataFrame:
+    reg = Registry(spark, root)
+    return reports.labelled_status_fact(reg.status_fact, reg.dimensions())
+
+
+def move_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.move_trend(Registry(spark, root).moves_fact)
+
+
+def moves_by_dimension(spark: SparkSession, root: str, dim: str = "uf_origem") -> DataFrame:
+    return reports.moves_by_dimension(Registry(spark, root).moves_fact, dim)
+
+
+def top_state_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return reports.top_state_flows(Registry(spark, root).moves_fact, k)
+
+
+def flow_drilldown(spark: SparkSession, root: str, uf_from: str = "SP", uf_to: str = "MG", k: int = 3) -> DataFrame:
+    return reports.flow_drilldown(Registry(spark, root).moves_fact, uf_from, uf_to, k)
+
+
+def top_city_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    reg = Registry(spark, root)
+    return reports.top_city_flows(reg.moves_fact, reg.cities, k)
+
+
+def net_migration_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return reports.net_migration_by_state(Registry(spark, root).moves_fact)
+
+
+def net_migration_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return reports.net_migration_by_city(Registry(spark, root).moves_fact)
+
+
+def labelled_moves_fact(spark: SparkSession, root: str) -> DataFrame:
+    reg = Registry(spark, root)
+    return reports.labelled_moves_fact(reg.moves_fact, reg.dimensions())
+
+
+def audit_move_rows(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
+    return reports.audit_move_rows(Registry(spark, root).moves_fact, origin)
+
+
+def state_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """States ranked by PageRank over state-to-state relocation flows."""
+    return analytics.state_flow_rank(Registry(spark, root).moves_fact)
+
+
+def openings_by_period(spark: SparkSession, root: str, grain: str = "year", month: str | None = None) -> DataFrame:
+    return reports.openings_by_period(Registry(spark, root).openings_fact, grain, month)
+
+
+def openings_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+    return reports.openings_by_dimension(Registry(spark, root).openings_fact, dim, month)
+
+
+def peak_opening_year(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    return reports.peak_opening_year(Registry(spark, root).openings_fact, month)
+
+
+def peak_year_leaders(spark: SparkSession, root: str, dim: str = "uf", k: int = 3, month: str | None = None) -> DataFrame:
+    return reports.peak_year_leaders(Registry(spark, root).openings_fact, dim, k, month)
+
+
+def openings_yoy_by_state(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    return reports.openings_yoy_by_state(Registry(spark, root).openings_fact, month)
+
+
+def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPENINGS_CALENDAR_AS_OF) -> DataFrame:
+    reg = Registry(spark, root)
+    return reports.openings_with_calendar(reg.openings_fact, dimensions.calendar(spark, as_of))
+
+
+def openings_by_status(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Joined rows of one snapshot per opening year and current status."""
+    reg = Registry(spark, root)
+    month = reg.latest() if month is None else month
+    est = reg.establishments.where(F.col("reference") == month)
+    emp = reg.companies.where(F.col("reference") == month)
+    return history.openings_by_status(est, emp)
+
+
+def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
+    reg = Registry(spark, root)
+    return audits.reconcile_facts(reg.establishments, reg.companies, reg.status_fact, reg.openings_fact, reg.moves_fact)
+
+
+# audits and profiles ----------------------------------------------------------------
+
+
+def audit_shard_counts(spark: SparkSession, root: str) -> DataFrame:
+    reg = Registry(spark, root)
+    return audits.audit_shard_counts(reg.companies, reg.establishments)
+
+
+def audit_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_state_counts(Registry(spark, root).establishments)
+
+
+def audit_opening_years(spark: SparkSession, root: str) -> DataFrame:
+    return audits.audit_opening_years(Registry(spark, root).establishments)
+
+
+def rows_in_year(spark: SparkSession, root: str, year: int = 1109) -> DataFrame:
+    return audits.rows_in_year(Registry(spark, root).establishments, year)
+
+
+def profile_bronze_columns(spark: SparkSession, root: str) -> DataFrame:
+    return audits.profile_bronze_establishments(Registry(spark, root).bronze.establishments())
+
+
+def duplicate_establishment_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_establishment_keys(Registry(spark, root).bronze.establishments())
+
+
+def implausible_dates(spark: SparkSession, root: str) -> DataFrame:
+    return audits.implausible_dates(Registry(spark, root).bronze.establishments())
+
+
+def orphan_establishments(spark: SparkSession, root: str) -> DataFrame:
+    reg = Registry(spark, root)
+    return audits.orphan_establishments(reg.establishments, reg.companies)
+
+
+def companies_vs_establishments(spark: SparkSession, root: str) -> DataFrame:
+    return audits.companies_vs_establishments(Registry(spark, root).establishments)
+
+
+def approx_distinct_companies_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return audits.approx_distinct_companies_by_state(Registry(spark, root).establishments)
+
+
+# snapshot history --------------------------------------------------------------------
+
+
+def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_pairs(Registry(spark, root).bronze.establishments())
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_transitions(Registry(spark, root).establishments)
+
+
+def new_and_missing_establishments(spark: SparkSession, root: str) -> DataFrame:
+    return history.new_and_missing(Registry(spark, root).establishments)
+
+
+def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_history(Registry(spark, root).establishments)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return history.late_arrivals(Registry(spark, root).establishments)
+
+
+def relocation_chains(spark: SparkSession, root: str) -> DataFrame:
+    return history.relocation_chains(Registry(spark, root).establishments)
+
+
+def upsert_current_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every snapshot, oldest first, into the current-state table."""
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    wh.load_establishments(reg.bronze.establishments())
+    for month in history.references(wh.establishments()):
+        wh.merge_current(month)
+    return wh.current()
+
+
+# newest snapshot -----------------------------------------------------------------------
+
+
+def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return history.closures_by_month(_newest(Registry(spark, root)))
+
+
+def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
+    return history.cohort_survival(_newest(Registry(spark, root)))
+
+
+def activity_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    return history.activity_mix_by_city(_newest(Registry(spark, root)))
+
+
+def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
+    return history.top_activities_share(_newest(Registry(spark, root)))
+
+
+def _newest_companies(reg: Registry) -> DataFrame:
+    companies = reg.typed_companies
+    return companies.where(F.col("reference") == latest_reference(reg.bronze.companies()))
+
+
+def capital_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
+    return history.capital_by_legal_nature(_newest_companies(Registry(spark, root)))
+
+
+def capital_quantiles_by_size(spark: SparkSession, root: str) -> DataFrame:
+    return history.capital_quantiles_by_size(_newest_companies(Registry(spark, root)))
+
+
+def closure_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Closure-or-unfit probability of each active establishment of the newest snapshot.
+
+    The holdout area under the ROC curve is written beside the scores.
+    """
+    reg, wh = Registry(spark, root), _warehouse(spark)
+    scores, auc = analytics.closure_risk_scores(reg.establishments, reg.typed_companies)
+    wh.report("closure_risk_holdout_auc", spark.createDataFrame([(auc,)], "area_under_roc double"))
+    return scores
