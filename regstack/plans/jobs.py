@@ -512,3 +512,35 @@ def closure_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     scores, auc = analytics.closure_risk_scores(reg.establishments, reg.typed_companies)
     wh.report("closure_risk_holdout_auc", spark.createDataFrame([(auc,)], "area_under_roc double"))
     return scores
+
+
+# streaming ----------------------------------------------------------------------------
+
+
+def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest landed archives as a stream; a restart finds nothing new and repeats nothing."""
+    from regstack.streaming.landing_stream import landing_to_bronze_stream, read_stream_output
+
+    reg, ws = Registry(spark, root), run_workspace(spark)
+    manifest = reg.bronze.manifest()
+    for _ in range(2):  # the second start is a restart over the same checkpoint
+        q = landing_to_bronze_stream(
+            spark, reg.bronze.root, manifest, f"{ws}/bronze_stream", f"{ws}/_checkpoints/landing",
+            file_glob="arquivos_landing.parquet",
+        )
+        q.awaitTermination()
+    return read_stream_output(spark, f"{ws}/bronze_stream")
+
+
+def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts per snapshot, state and status over streamed bronze establishments."""
+    from regstack.streaming.status_stream import read_counts, status_counts_stream
+
+    reg, ws = Registry(spark, root), run_workspace(spark)
+    for _ in range(2):
+        q = status_counts_stream(
+            spark, reg.bronze.root, f"{ws}/status_counts", f"{ws}/_checkpoints/status",
+            file_glob="estabelecimentos_bronze.parquet",
+        )
+        q.awaitTermination()
+    return read_counts(spark, f"{ws}/status_counts")

@@ -79,7 +79,9 @@ class Warehouse:
         return self.lake.read(SILVER_ESTABLISHMENTS, _silver_establishments_schema())
 
     def rejected(self) -> DataFrame:
-        return self.lake.read(SILVER_REJECTED)
+        return self.lake.read(SILVER_REJECTED, schemas.all_string(
+            ["cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf", "reason", *schemas.LINEAGE]
+        ))
 
     def refresh_lookup(self, bronze_table: str, bronze: DataFrame) -> DataFrame:
         """Overwrite a lookup with the rows of the newest delivered snapshot."""
@@ -271,3 +273,29 @@ def ingested_bronze(ingested: DataFrame, table: str) -> DataFrame:
     entity = {v: k for k, v in landing.ENTITY_TABLES.items()}[table]
     schema = schemas.BRONZE_SCHEMAS[table]
     return ingested.where(F.col("entity") == entity).select(*[F.col(f.name) for f in schema.fields])
+
+
+def load_shards(
+    wh: Warehouse,
+    establishments_bronze: DataFrame,
+    companies_bronze: DataFrame,
+    month: str,
+    shards: list[str] | None = None,
+) -> None:
+    """Load some or all shards of one month; each shard's partition is replaced, never appended.
+
+    Repeating the call, in any order of shards, converges on one copy of each
+    shard, so a load that stopped half way is finished by running it again.
+    """
+    check_month(month)
+    est = establishments_bronze.where(F.col("reference") == month)
+    emp = companies_bronze.where(F.col("reference") == month)
+    if shards is not None:
+        est = est.where(F.col("file_num").isin(shards))
+        emp = emp.where(F.col("file_num").isin(shards))
+    wh.load_companies(emp)
+    wh.load_establishments(est)
+
+
+def silver_shard_counts(wh: Warehouse) -> DataFrame:
+    return audits.audit_shard_counts(wh.companies(), wh.establishments())
