@@ -72,10 +72,10 @@ class Lakehouse:
             return False
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        # Partition columns come back last; restore the declared order.
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace the whole table."""
