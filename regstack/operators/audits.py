@@ -66,18 +66,24 @@ def profile_bronze_establishments(bronze: DataFrame) -> DataFrame:
 def duplicate_establishment_keys(bronze: DataFrame) -> DataFrame:
     """Establishment keys delivered more than once in a snapshot, and how many versions differ.
 
-    Identical copies collapse in the first (partially aggregated) grouping,
-    so a key copied millions of times costs one row per distinct version.
+    Repeated keys are found on the four key columns alone, a narrow shuffle;
+    only rows of those keys are then grouped on all thirty columns. Identical
+    copies collapse in that (partially aggregated) grouping, so a key copied
+    millions of times costs one row per distinct version.
     """
-    props = schemas.positional(30)
-    versions = bronze.groupBy("reference", *props).agg(F.count(F.lit(1)).alias("n"))
-    per_key = versions.groupBy(
+    key = ["reference", "Prop_0", "Prop_1", "Prop_2"]
+    repeated = bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    rows = bronze.join(repeated.select(*key), key, "left_semi")
+    versions = rows.groupBy(*key, *schemas.positional(30)[3:]).agg(F.count(F.lit(1)).alias("n"))
+    per_key = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_versions"))
+    return repeated.join(per_key, key).select(
         "reference",
         F.col("Prop_0").alias("cnpj_basico"),
         F.col("Prop_1").alias("cnpj_ordem"),
         F.col("Prop_2").alias("cnpj_dv"),
-    ).agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
-    return per_key.where(F.col("copies") > 1)
+        "copies",
+        "distinct_versions",
+    )
 
 
 def implausible_dates(bronze: DataFrame) -> DataFrame:

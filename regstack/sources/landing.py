@@ -139,8 +139,18 @@ def _parser(dialect: CsvDialect, batch_rows: int):
     return parse
 
 
-def parse_archives(archives: DataFrame, dialect: CsvDialect = CsvDialect(), batch_rows: int = 50_000) -> DataFrame:
-    """Positional rows (entity, reference, file_num, Prop_0..Prop_29) of each archive's records."""
-    return archives.select("reference", "file_name", "content").mapInPandas(
-        _parser(dialect, batch_rows), schemas.INGESTED
-    )
+def parse_archives(
+    archives: DataFrame,
+    dialect: CsvDialect = CsvDialect(),
+    batch_rows: int = 50_000,
+    spread: int | None = None,
+) -> DataFrame:
+    """Positional rows (entity, reference, file_num, Prop_0..Prop_29) of each archive's records.
+
+    Archives are hash-spread over `spread` partitions (default: the cluster's
+    parallelism) so that each task parses about one archive, whatever the
+    layout of the listing they came from.
+    """
+    n = spread or archives.sparkSession.sparkContext.defaultParallelism
+    listing = archives.select("path", "reference", "file_name", "content").repartition(n, "path")
+    return listing.drop("path").mapInPandas(_parser(dialect, batch_rows), schemas.INGESTED)
