@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import next_month
+from regstack.operators.aggregates import classify_move
 
 _EST_ATTRS = ["codigo_cnae_primario", "uf", "codigo_municipio"]
 _COMPANY_ATTRS = ["codigo_natureza_juridica", "codigo_porte_empresa"]
@@ -131,10 +132,7 @@ def moves_fact(
         comp = comp.where(F.col("referencia_origem") == origin)
     joined = moved.join(comp, ["cnpj_basico", "referencia_origem"])
     return (
-        joined.withColumn(
-            "codigo_tipo_mudanca",
-            F.when(F.col("uf_origem") != F.col("uf_destino"), F.lit(1)).otherwise(F.lit(2)),
-        )
+        joined.withColumn("codigo_tipo_mudanca", classify_move("uf_origem", "uf_destino"))
         .groupBy(*schemas.MOVE_KEYS)
         .agg(F.sum(F.col("_no") * F.col("_nd") * F.col("_m")).cast("bigint").alias("quantidade_mudancas"))
         .select(*[f.name for f in schemas.MOVES_FACT.fields])

@@ -320,3 +320,29 @@ def capital_quantiles_by_size(typed_companies: DataFrame, accuracy: int = 10000)
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def openings_and_closures_by_state(establishments: DataFrame) -> DataFrame:
+    """Per snapshot and state: establishments opened in the snapshot's own month, closures dated
+    in that month, and the net change; the month-on-month flow behind the status stocks."""
+    same_month = F.date_format("data_inicio_atividade", "yyyy-MM") == F.col("reference")
+    closed = (F.col("codigo_situacao_cadastral") == "08") & (
+        F.date_format("data_situacao_cadastral", "yyyy-MM") == F.col("reference")
+    )
+    return establishments.groupBy("reference", "uf").agg(
+        F.count_if(F.coalesce(same_month, F.lit(False))).alias("opened"),
+        F.count_if(F.coalesce(closed, F.lit(False))).alias("closed"),
+    ).withColumn("net", F.col("opened") - F.col("closed"))
+
+
+def secondary_activity_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame:
+    """Rows listing each secondary activity code (comma-separated field), with its description.
+
+    The list is split per row (a few dozen codes at most) and counted with a
+    partially aggregated grouping; the lookup join is left to the planner.
+    """
+    codes = establishments.select(F.explode(F.split("codigo_cnae_secundario", ",")).alias("codigo_cnae")).where(
+        F.col("codigo_cnae") != ""
+    )
+    counts = codes.groupBy("codigo_cnae").agg(F.count(F.lit(1)).alias("establishments"))
+    return counts.join(activities, "codigo_cnae", "left").select("codigo_cnae", "descricao_cnae", "establishments")

@@ -322,18 +322,24 @@ def openings_yoy_by_state(openings_fact: DataFrame, month: str | None = None) ->
     ).withColumn("change", F.col("openings") - F.col("previous_openings"))
 
 
-def openings_with_calendar(openings_fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Openings rows with calendar attributes of their opening date.
+def join_calendar(
+    fact: DataFrame,
+    calendar: DataFrame,
+    date_column: str,
+    attributes: list[str] = ("Ano", "Trimestre", "Mes", "Ano_Mes", "Nome_Mes_Completo"),
+) -> DataFrame:
+    """Fact rows with calendar attributes of one of their dates (NULL outside the calendar).
 
     The calendar is bounded by its date span (tens of thousands of rows), so
     it is broadcast and the fact is never shuffled.
     """
-    cal = calendar.select(
-        F.col("Date").alias("_date"), "Ano", "Trimestre", "Mes", "Ano_Mes", "Nome_Mes_Completo"
-    )
-    return openings_fact.join(
-        F.broadcast(cal), F.col("data_inicio_atividade") == F.col("_date"), "left"
-    ).drop("_date")
+    cal = calendar.select(F.col("Date").alias("_date"), *attributes)
+    return fact.join(F.broadcast(cal), F.col(date_column) == F.col("_date"), "left").drop("_date")
+
+
+def openings_with_calendar(openings_fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Openings rows with calendar attributes of their opening date."""
+    return join_calendar(openings_fact, calendar, "data_inicio_atividade")
 
 
 # labels ---------------------------------------------------------------------

@@ -544,3 +544,17 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
         )
         q.awaitTermination()
     return read_counts(spark, f"{ws}/status_counts")
+
+
+# added reports ------------------------------------------------------------------------
+
+
+def openings_and_closures_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and state, openings and closures dated in the snapshot month and their balance."""
+    return history.openings_and_closures_by_state(Registry(spark, root).establishments)
+
+
+def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many establishments of the newest snapshot list each secondary activity code."""
+    reg = Registry(spark, root)
+    return history.secondary_activity_counts(_newest(reg), reg.activities)

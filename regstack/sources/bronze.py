@@ -78,3 +78,62 @@ class Bronze:
 
     def landing(self) -> DataFrame:
         return self.spark.read.schema(schemas.LANDING).parquet(self.path("arquivos_landing"))
+
+
+# Entity file names of the monthly dump layout, per bronze table.
+DUMP_ENTITIES = {
+    "estabelecimentos_bronze": "Estabelecimentos",
+    "empresas_bronze": "Empresas",
+    "cnaes_bronze": "Cnaes",
+    "municipios_bronze": "Municipios",
+    "naturezas_bronze": "Naturezas",
+}
+
+
+def _alternatives(values: list[str] | None, default: str) -> str:
+    if not values:
+        return default
+    for v in values:
+        if not v or any(ch in v for ch in "{},*?[]/"):
+            raise ValueError(f"unsupported path component {v!r}")
+    return "{" + ",".join(values) + "}"
+
+
+def scan_shards(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    months: list[str] | None = None,
+    shards: list[str] | None = None,
+) -> DataFrame:
+    """Read `{root}/{month}/{Entity}{n}.parquet` for every month and shard as one table.
+
+    One globbed scan replaces a loop over months and shards; the snapshot and
+    shard number come from each row's file path, so they are always present
+    and always agree with the file the row was read from.
+    """
+    entity = DUMP_ENTITIES[table]
+    path = f"{root.rstrip('/')}/{_alternatives(months, '*')}/{entity}{_alternatives(shards, '[0-9]*')}.parquet"
+    width = 30 if table == "estabelecimentos_bronze" else 7
+    props = schemas.positional(width)
+    check_columns(spark.read.parquet(path).columns, props, f"{table} at {path}")
+    raw = spark.read.schema(schemas.all_string(props)).parquet(path)
+    file_path = F.col("_metadata.file_path")
+    return raw.select(
+        *props,
+        F.regexp_extract(file_path, r"/([0-9]{4}-[0-9]{2})/", 1).alias("reference"),
+        F.regexp_extract(file_path, entity + r"([0-9]+)\.parquet", 1).alias("file_num"),
+    )
+
+
+def scan_snapshot(spark: SparkSession, root: str, table: str, month: str) -> DataFrame:
+    """Read one unsharded lookup file `{root}/{month}/{Entity}.parquet`."""
+    path = f"{root.rstrip('/')}/{month}/{DUMP_ENTITIES[table]}.parquet"
+    props = schemas.positional(2)
+    check_columns(spark.read.parquet(path).columns, props, f"{table} at {path}")
+    return spark.read.schema(schemas.all_string(props)).parquet(path).withColumn("reference", F.lit(month))
+
+
+def add_lineage(df: DataFrame, month: str, shard: str | None = None) -> DataFrame:
+    """Tag rows read from one file with their snapshot and shard."""
+    return df.withColumns({"reference": F.lit(month), "file_num": F.lit(shard).cast("string")})
