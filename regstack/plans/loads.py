@@ -112,7 +112,7 @@ class Warehouse:
         est = self.establishments() if est is None else est
         emp = self.companies() if emp is None else emp
         if months is None:
-            self.lake.replace_partitions(fact(est, emp), name, ["referencia"])
+            self.lake.replace_partitions(fact(est, emp), name, ["referencia"], rebalance=True)
             return
         for m in months:
             rows = fact(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
@@ -123,7 +123,7 @@ class Warehouse:
         est = self.establishments() if est is None else est
         emp = self.companies() if emp is None else emp
         moves = facts.moves_fact(est, emp)
-        self.lake.replace_partitions(moves, MOVES_FACT, ["referencia_destino"])
+        self.lake.replace_partitions(moves, MOVES_FACT, ["referencia_destino"], rebalance=True)
 
     def append_moves(self, month: str, origin: str | None = None, est: DataFrame | None = None,
                      emp: DataFrame | None = None) -> DataFrame:
@@ -174,6 +174,29 @@ class Warehouse:
     def current(self) -> DataFrame:
         return self.lake.read(CURRENT)
 
+    def rebuild_current(self) -> None:
+        """Recreate the current-state table from silver in one job.
+
+        Equal to merging every snapshot in order; the recovery path when a
+        merge stopped between its staged write and the swap.
+        """
+        est = self.establishments()
+        # One version per key and snapshot, chosen as a merge of that snapshot chooses it.
+        per_snapshot = est.groupBy(*schemas.ESTABLISHMENT_KEY, "reference").agg(
+            F.min(F.struct(*history.CURRENT_ATTRS)).alias("_a")
+        )
+        latest = per_snapshot.groupBy(*schemas.ESTABLISHMENT_KEY).agg(
+            F.min("reference").alias("first_reference"),
+            F.max(F.struct("reference", "_a")).alias("_l"),
+        )
+        merged = latest.select(
+            *schemas.ESTABLISHMENT_KEY,
+            *[F.col(f"_l._a.{a}").alias(a) for a in history.CURRENT_ATTRS],
+            "first_reference",
+            F.col("_l.reference").alias("last_reference"),
+        )
+        self.lake.overwrite(merged, CURRENT)
+
     # backfill ---------------------------------------------------------------
     def backfill(self, establishments_bronze: DataFrame, companies_bronze: DataFrame, month: str) -> DataFrame:
         """Reload `month` into silver and rewrite exactly the gold partitions it affects."""

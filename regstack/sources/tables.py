@@ -84,8 +84,24 @@ class Lakehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace exactly the partitions that `df` holds rows for."""
+    def scan(
+        self, name: str, schema: T.StructType | None = None, months: list[str] | None = None, column: str = "reference"
+    ) -> DataFrame:
+        """A table, whole or restricted to some snapshots (partition-pruned)."""
+        df = self.read(name, schema)
+        return df if months is None else df.where(df[column].isin(months))
+
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str], rebalance: bool = False) -> None:
+        """Replace exactly the partitions that `df` holds rows for.
+
+        `rebalance` asks adaptive execution to regroup rows by the partition
+        columns, splitting big and merging small groups, so each partition
+        gets a few right-sized files instead of one per upstream task. Use it
+        after an aggregation (a shuffle already happened); map-only loads from
+        per-snapshot files are better written as they are.
+        """
+        if rebalance:
+            df = df.hint("rebalance", *partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -98,7 +114,10 @@ class Lakehouse:
     ) -> None:
         """Replace partition `column=value` wholesale; an empty frame empties it."""
         target = f"{self.path(name)}/{column}={_escape(value)}"
-        writer = df.drop(column).write.mode("overwrite")
+        rows = df.drop(column)
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

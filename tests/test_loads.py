@@ -97,3 +97,25 @@ def test_upsert_current_equals_one_shot(spark, sf0001):
     for b in bounds:
         r = current[tuple(b[:3])]
         assert (r.first_reference, r.last_reference) == (b["first"], b["last"])
+
+
+def test_rebuilt_current_equals_merged(spark, sf0001, scratch):
+    reg, wh = Registry(spark, sf0001), Warehouse(spark, scratch)
+    wh.load_establishments(reg.bronze.establishments())
+    for month in ("2024-06", "2024-05", "2024-09", "2024-07", "2024-09"):
+        wh.merge_current(month)
+    merged = rows(wh.current())
+    wh.rebuild_current()
+    assert rows(wh.current()) == merged
+
+
+def test_nothing_pending_after_the_landed_month_is_ingested(spark, sf001, scratch):
+    from regstack.plans.loads import ingest_archives, ingested_bronze
+    from regstack.sources import landing
+
+    b = Registry(spark, sf001).bronze
+    active = landing.select_active(b.landing(), b.manifest())
+    assert [r.reference for r in landing.pending_snapshots(active, b.establishments()).collect()] == ["2024-10"]
+    ingested = ingest_archives(spark, b.landing(), b.manifest(), scratch)
+    bronze = b.establishments().unionByName(ingested_bronze(ingested, "estabelecimentos_bronze"))
+    assert landing.pending_snapshots(active, bronze).count() == 0
