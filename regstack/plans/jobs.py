@@ -291,16 +291,18 @@ def status_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
-    return reports.status_by_dimension(Registry(spark, root).status_fact, dim, month)
+    reg = Registry(spark, root)
+    return reports.status_by_dimension(reg.status_fact, dim, month or reg.latest_fact_reference())
 
 
 def status_totals_long(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    return reports.status_totals_long(Registry(spark, root).status_fact, month)
+    reg = Registry(spark, root)
+    return reports.status_totals_long(reg.status_fact, month or reg.latest_fact_reference())
 
 
 def top_active_activities(spark: SparkSession, root: str, month: str | None = None, k: int = 3) -> DataFrame:
     reg = Registry(spark, root)
-    return reports.top_active_activities(reg.status_fact, reg.activities, month, k)
+    return reports.top_active_activities(reg.status_fact, reg.activities, month or reg.latest_fact_reference(), k)
 
 
 def labelled_status_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -352,23 +354,28 @@ def state_flow_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def openings_by_period(spark: SparkSession, root: str, grain: str = "year", month: str | None = None) -> DataFrame:
-    return reports.openings_by_period(Registry(spark, root).openings_fact, grain, month)
+    reg = Registry(spark, root)
+    return reports.openings_by_period(reg.openings_fact, grain, month or reg.latest_fact_reference())
 
 
 def openings_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
-    return reports.openings_by_dimension(Registry(spark, root).openings_fact, dim, month)
+    reg = Registry(spark, root)
+    return reports.openings_by_dimension(reg.openings_fact, dim, month or reg.latest_fact_reference())
 
 
 def peak_opening_year(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    return reports.peak_opening_year(Registry(spark, root).openings_fact, month)
+    reg = Registry(spark, root)
+    return reports.peak_opening_year(reg.openings_fact, month or reg.latest_fact_reference())
 
 
 def peak_year_leaders(spark: SparkSession, root: str, dim: str = "uf", k: int = 3, month: str | None = None) -> DataFrame:
-    return reports.peak_year_leaders(Registry(spark, root).openings_fact, dim, k, month)
+    reg = Registry(spark, root)
+    return reports.peak_year_leaders(reg.openings_fact, dim, k, month or reg.latest_fact_reference())
 
 
 def openings_yoy_by_state(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    return reports.openings_yoy_by_state(Registry(spark, root).openings_fact, month)
+    reg = Registry(spark, root)
+    return reports.openings_yoy_by_state(reg.openings_fact, month or reg.latest_fact_reference())
 
 
 def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPENINGS_CALENDAR_AS_OF) -> DataFrame:
@@ -379,7 +386,7 @@ def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPEN
 def openings_by_status(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Joined rows of one snapshot per opening year and current status."""
     reg = Registry(spark, root)
-    month = reg.latest() if month is None else month
+    month = reg.latest_fact_reference() if month is None else month
     est = reg.establishments.where(F.col("reference") == month)
     emp = reg.companies.where(F.col("reference") == month)
     return history.openings_by_status(est, emp)

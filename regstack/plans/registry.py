@@ -74,7 +74,26 @@ class Registry:
         )
 
     def latest(self, df: DataFrame | None = None, column: str = "reference") -> str | None:
-        return latest_reference(self.bronze.establishments() if df is None else df, column)
+        """Newest snapshot of `df` (default: silver establishments, after the state filter)."""
+        return latest_reference(self.establishments if df is None else df, column)
+
+    def latest_fact_reference(self) -> str | None:
+        """Newest snapshot holding at least one establishment joined to a company row.
+
+        That is the newest `referencia` of the status and openings facts,
+        found without building them: snapshots are tried newest first, each
+        test a partition-pruned semi-join of one month's keys that stops at
+        the first match.
+        """
+        from regstack.operators.history import references
+
+        est_refs = references(self.establishments)
+        for month in reversed(est_refs):
+            est = self.establishments.where(F.col("reference") == month).select("reference", "cnpj_basico")
+            emp = self.companies.where(F.col("reference") == month).select("reference", "cnpj_basico")
+            if est.join(emp, ["reference", "cnpj_basico"], "left_semi").limit(1).count():
+                return month
+        return None
 
     def establishments_of(self, reference: str | None) -> DataFrame:
         return self.establishments.where(F.col("reference") == reference)
