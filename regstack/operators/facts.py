@@ -61,6 +61,31 @@ def status_fact(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+FACT_BASE_MEASURES = ["_n", *[f"_s{code}" for code, _ in schemas.STATUS_MEASURES]]
+
+
+def fact_base(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """Joined rows at the openings grain, with the four status counts alongside.
+
+    Both the status fact and the openings fact are aggregations of this one
+    table, so a load that builds both joins establishments to companies once.
+    """
+    j = joined_counts(establishments, companies, ["data_inicio_atividade"])
+    return j.groupBy(F.col("reference").alias("referencia"), *schemas.FACT_KEYS[1:], "data_inicio_atividade").agg(
+        *[F.sum(F.col(c) * F.col("_m")).cast("bigint").alias(c) for c in FACT_BASE_MEASURES]
+    )
+
+
+def status_from_base(base: DataFrame) -> DataFrame:
+    return base.groupBy(*schemas.FACT_KEYS).agg(
+        *[F.sum(f"_s{code}").cast("bigint").alias(m) for code, m in schemas.STATUS_MEASURES]
+    )
+
+
+def openings_from_base(base: DataFrame) -> DataFrame:
+    return base.select(*schemas.FACT_KEYS, "data_inicio_atividade", F.col("_n").alias("quantidade_empresas_abertas"))
+
+
 def openings_fact(establishments: DataFrame, companies: DataFrame) -> DataFrame:
     """Establishments per opening date and slice, any status, every snapshot."""
     j = joined_counts(establishments, companies, ["data_inicio_atividade"])

@@ -178,8 +178,7 @@ def initial_load(reg: Registry, wh: Warehouse) -> None:
     wh.load_establishments(reg.bronze.establishments())
     for table in schemas.LOOKUPS:
         wh.refresh_lookup(table, reg.bronze.table(table))
-    wh.build_status()
-    wh.build_openings()
+    wh.build_facts()
     wh.build_moves()
 
 
@@ -212,8 +211,7 @@ def monthly_load(
     wh.reload_snapshot(bronze_est, bronze_emp, month)
     for table, bronze in lookups.items():
         wh.refresh_lookup(table, bronze)
-    wh.build_status([month])
-    wh.build_openings([month])
+    wh.build_facts([month])
     wh.append_moves(month)
     counts = [
         ("silver.empresas", wh.companies().where(F.col("reference") == month)),

@@ -31,6 +31,7 @@ from regstack.sources.tables import Lakehouse
 SILVER_COMPANIES = "silver/empresas"
 SILVER_ESTABLISHMENTS = "silver/estabelecimentos"
 SILVER_REJECTED = "silver/estabelecimentos_rejeitados"
+FACT_BASE = "gold/_base_fatos"
 STATUS_FACT = "gold/fato_situacao_cadastral"
 OPENINGS_FACT = "gold/fato_abertura_empresa"
 MOVES_FACT = "gold/fato_mudanca_endereco"
@@ -118,6 +119,27 @@ class Warehouse:
             rows = fact(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
             self.lake.replace_partition(rows, name, "referencia", m)
 
+    def build_facts(self, months: list[str] | None = None) -> None:
+        """Build the status and openings facts together from one join.
+
+        The joined grain is written once (replacing its partitions) and both
+        facts are aggregated from it, instead of joining establishments to
+        companies once per fact.
+        """
+        est, emp = self.establishments(), self.companies()
+        if months is None:
+            self.lake.replace_partitions(facts.fact_base(est, emp), FACT_BASE, ["referencia"], rebalance=True)
+            base = self.lake.read(FACT_BASE, _fact_base_schema())
+            self.lake.replace_partitions(facts.status_from_base(base), STATUS_FACT, ["referencia"], rebalance=True)
+            self.lake.replace_partitions(facts.openings_from_base(base), OPENINGS_FACT, ["referencia"], rebalance=True)
+            return
+        for m in months:
+            month_base = facts.fact_base(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
+            self.lake.replace_partition(month_base, FACT_BASE, "referencia", m)
+            base = self.lake.read(FACT_BASE, _fact_base_schema()).where(F.col("referencia") == m)
+            self.lake.replace_partition(facts.status_from_base(base), STATUS_FACT, "referencia", m)
+            self.lake.replace_partition(facts.openings_from_base(base), OPENINGS_FACT, "referencia", m)
+
     def build_moves(self, est: DataFrame | None = None, emp: DataFrame | None = None) -> None:
         """Every snapshot against its previous calendar month, in one job."""
         est = self.establishments() if est is None else est
@@ -202,8 +224,7 @@ class Warehouse:
         """Reload `month` into silver and rewrite exactly the gold partitions it affects."""
         check_month(month)
         self.reload_snapshot(establishments_bronze, companies_bronze, month)
-        self.build_status([month])
-        self.build_openings([month])
+        self.build_facts([month])
         following = next_month_str(month)
         self.append_moves(month)
         self.append_moves(following)
@@ -255,6 +276,16 @@ def _silver_establishments_schema():
     return T.StructType(fields)
 
 
+def _fact_base_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [T.StructField(k, T.StringType()) for k in schemas.FACT_KEYS]
+        + [T.StructField("data_inicio_atividade", T.DateType())]
+        + [T.StructField(c, T.LongType()) for c in facts.FACT_BASE_MEASURES]
+    )
+
+
 def _moves_schema():
     return schemas.MOVES_FACT
 

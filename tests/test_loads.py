@@ -119,3 +119,17 @@ def test_nothing_pending_after_the_landed_month_is_ingested(spark, sf001, scratc
     ingested = ingest_archives(spark, b.landing(), b.manifest(), scratch)
     bronze = b.establishments().unionByName(ingested_bronze(ingested, "estabelecimentos_bronze"))
     assert landing.pending_snapshots(active, bronze).count() == 0
+
+
+def test_facts_built_together_equal_separate_builds(spark, sf0001, scratch):
+    reg, wh = Registry(spark, sf0001), Warehouse(spark, scratch)
+    wh.load_companies(reg.bronze.companies())
+    wh.load_establishments(reg.bronze.establishments())
+    wh.build_facts()
+    together = (rows(wh.status()), rows(wh.openings()))
+    wh.build_facts(["2024-07"])
+    assert (rows(wh.status()), rows(wh.openings())) == together
+    assert together == (
+        rows(facts.status_fact(reg.establishments, reg.companies)),
+        rows(facts.openings_fact(reg.establishments, reg.companies)),
+    )
