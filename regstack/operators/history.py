@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regstack import schemas
-from regstack.functions import month_end, next_month, previous_month, valid_month
+from regstack.functions import next_month, previous_month
 
 KEY = schemas.ESTABLISHMENT_KEY
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
-from regstack.operators import analytics, audits, dimensions, facts, history, reports, silver
-from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze, partition_totals
+from regstack.operators import analytics, audits, dimensions, history, reports, silver
+from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze
 from regstack.plans.registry import Registry
 from regstack.sources import landing
 from regstack.sources.bronze import latest_reference
