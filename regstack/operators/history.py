@@ -75,37 +75,41 @@ def status_transitions(establishments: DataFrame) -> DataFrame:
 
 
 def new_and_missing(establishments: DataFrame) -> DataFrame:
-    """Per consecutive delivered snapshots, keys that appeared and keys that vanished."""
+    """Per consecutive delivered snapshots, keys that appeared and keys that vanished.
+
+    Each key's present snapshots are ordered in a window (one row per
+    snapshot, so a bounded window); a key is new in D when its previous
+    presence is not D's previous delivered snapshot, and missing after P when
+    its next presence is not P's next delivered snapshot. Returning later
+    means a presence after that next snapshot exists.
+    """
     keys = establishments.select(*KEY, "reference").distinct()
     refs = references(keys)
-    last_seen = keys.groupBy(*KEY).agg(F.max("reference").alias("_last"))
-    # 'new': in D, absent from the previous delivered snapshot P.
-    new = (
-        keys.withColumn("_p", previous_delivered(refs, F.col("reference")))
-        .where(F.col("_p").isNotNull())
-        .join(
-            keys.select(*KEY, F.col("reference").alias("_p")),
-            [*KEY, "_p"],
-            "left_anti",
-        )
-        .select(F.col("_p").alias("referencia_anterior"), "reference", F.lit("new").alias("change"), F.lit(0).alias("_r"))
+    w = Window.partitionBy(*KEY).orderBy("reference")
+    ref = F.col("reference")
+    prev_ref, next_ref = previous_delivered(refs, ref), next_delivered(refs, ref)
+    seen = keys.select(
+        "reference",
+        prev_ref.alias("_p"),
+        next_ref.alias("_d"),
+        F.lag("reference").over(w).alias("_before"),
+        F.lead("reference").over(w).alias("_after"),
+    )
+    new = seen.where(F.col("_p").isNotNull() & ~F.coalesce(F.col("_before") == F.col("_p"), F.lit(False))).select(
+        F.col("_p").alias("referencia_anterior"),
+        F.col("reference").alias("referencia"),
+        F.lit("new").alias("change"),
+        F.lit(0).alias("_r"),
     )
-    # 'missing': in P, absent from the next delivered snapshot D.
-    missing = (
-        keys.withColumn("_d", next_delivered(refs, F.col("reference")))
-        .where(F.col("_d").isNotNull())
-        .join(keys.select(*KEY, F.col("reference").alias("_d")), [*KEY, "_d"], "left_anti")
-        .join(last_seen, KEY)
-        .select(
-            F.col("reference").alias("referencia_anterior"),
-            F.col("_d").alias("reference"),
-            F.lit("missing").alias("change"),
-            (F.col("_last") > F.col("_d")).cast("int").alias("_r"),
-        )
+    missing = seen.where(F.col("_d").isNotNull() & ~F.coalesce(F.col("_after") == F.col("_d"), F.lit(False))).select(
+        F.col("reference").alias("referencia_anterior"),
+        F.col("_d").alias("referencia"),
+        F.lit("missing").alias("change"),
+        F.col("_after").isNotNull().cast("int").alias("_r"),
     )
     return (
         new.unionByName(missing)
-        .groupBy("referencia_anterior", F.col("reference").alias("referencia"), "change")
+        .groupBy("referencia_anterior", "referencia", "change")
         .agg(F.count(F.lit(1)).alias("establishments"), F.sum("_r").cast("bigint").alias("returned_later"))
     )
 
