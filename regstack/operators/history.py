@@ -350,3 +350,29 @@ def secondary_activity_counts(establishments: DataFrame, activities: DataFrame)
     )
     counts = codes.groupBy("codigo_cnae").agg(F.count(F.lit(1)).alias("establishments"))
     return counts.join(activities, "codigo_cnae", "left").select("codigo_cnae", "descricao_cnae", "establishments")
+
+
+def company_size_transitions(companies: DataFrame) -> DataFrame:
+    """Distinct company roots per (size before, size after) between consecutive delivered snapshots.
+
+    Sizes compare as delivered, NULL being a value; a root whose copies
+    disagree within a snapshot counts under each of its sizes. Roots absent
+    from either snapshot are not paired.
+    """
+    sizes = companies.select("cnpj_basico", "reference", "codigo_porte_empresa").distinct()
+    refs = references(sizes)
+    before = sizes.select(
+        "cnpj_basico",
+        F.col("reference").alias("referencia_anterior"),
+        next_delivered(refs, F.col("reference")).alias("referencia"),
+        F.col("codigo_porte_empresa").alias("porte_anterior"),
+    ).where(F.col("referencia").isNotNull())
+    after = sizes.select("cnpj_basico", "reference", F.col("codigo_porte_empresa").alias("porte")).withColumnRenamed(
+        "reference", "referencia"
+    )
+    return (
+        before.join(after, ["cnpj_basico", "referencia"])
+        .groupBy("referencia_anterior", "referencia", "porte_anterior", "porte")
+        # Both sides hold one row per (root, snapshot, size), so rows are distinct roots.
+        .agg(F.count(F.lit(1)).alias("companies"))
+    )

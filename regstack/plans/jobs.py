@@ -563,3 +563,8 @@ def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many establishments of the newest snapshot list each secondary activity code."""
     reg = Registry(spark, root)
     return history.secondary_activity_counts(_newest(reg), reg.activities)
+
+
+def company_size_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How many companies moved between size classes from one delivered snapshot to the next."""
+    return history.company_size_transitions(Registry(spark, root).companies)
