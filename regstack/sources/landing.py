@@ -147,10 +147,12 @@ def parse_archives(
 ) -> DataFrame:
     """Positional rows (entity, reference, file_num, Prop_0..Prop_29) of each archive's records.
 
-    Archives are hash-spread over `spread` partitions (default: the cluster's
-    parallelism) so that each task parses about one archive, whatever the
-    layout of the listing they came from.
+    The listing is range-partitioned by path into one partition per archive
+    (counting the listing reads only Parquet metadata), so each task, and
+    each Arrow batch handed to Python, holds about one archive whatever the
+    layout of the listing the archives came from.
     """
-    n = spread or archives.sparkSession.sparkContext.defaultParallelism
-    listing = archives.select("path", "reference", "file_name", "content").repartition(n, "path")
-    return listing.drop("path").mapInPandas(_parser(dialect, batch_rows), schemas.INGESTED)
+    listing = archives.select("path", "reference", "file_name", "content")
+    n = spread or max(1, listing.count())
+    spread_out = listing.repartitionByRange(n, "path").drop("path")
+    return spread_out.mapInPandas(_parser(dialect, batch_rows), schemas.INGESTED)
