@@ -110,13 +110,19 @@ class Lakehouse:
         )
 
     def replace_partition(
-        self, df: DataFrame, name: str, column: str, value: str, partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        name: str,
+        column: str,
+        value: str,
+        partition_by: list[str] | None = None,
+        rebalance: bool = False,
     ) -> None:
         """Replace partition `column=value` wholesale; an empty frame empties it."""
         target = f"{self.path(name)}/{column}={_escape(value)}"
         rows = df.drop(column)
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+        if rebalance:
+            rows = rows.hint("rebalance", *(partition_by or []))
         writer = rows.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
