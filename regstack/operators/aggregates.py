@@ -23,6 +23,19 @@ def derive_by_rules(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     return df.select("*", *[F.expr(expression).alias(name) for name, expression in rules])
 
 
+def filter_changed(pairs: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Pairs where any (before, after) column differs under plain `!=`.
+
+    NULL on either side is never a difference, so a value appearing or
+    disappearing alone does not count as a change.
+    """
+    changed = None
+    for before, after in columns:
+        c = F.col(before) != F.col(after)
+        changed = c if changed is None else (changed | c)
+    return pairs.where(changed)
+
+
 def classify_move(uf_from: str | Column, uf_to: str | Column) -> Column:
     """1 when the state changed, otherwise 2 (only the city changed)."""
     a = F.col(uf_from) if isinstance(uf_from, str) else uf_from

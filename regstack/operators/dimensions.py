@@ -64,20 +64,22 @@ def _names(values: list[str], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index)
 
 
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day from `start` to `end`, both included, as column `Date`."""
+    days = (end - start).days + 1
+    return spark.range(days).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("Date"))
+
+
 def calendar(spark: SparkSession, as_of: dt.date, start: dt.date = CALENDAR_START) -> DataFrame:
     """One row per day from `start` through `calendar_end(as_of)`, Portuguese labels.
 
     Pure date arithmetic on a generated range: no clock or time zone is read.
     """
-    end = calendar_end(as_of)
-    days = (end - start).days + 1
     d = F.col("Date")
     month_name = _names(schemas.MONTH_NAMES, F.month(d))
     weekday_name = _names(schemas.WEEKDAY_NAMES, F.dayofweek(d))
     q = F.quarter(d)
-    return spark.range(days).select(
-        F.date_add(F.lit(start), F.col("id").cast("int")).alias("Date")
-    ).select(
+    return date_spine(spark, start, calendar_end(as_of)).select(
         "Date",
         date_key(d).alias("Data_Inteiro"),
         F.year(d).alias("Ano"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import next_month
-from regstack.operators.aggregates import classify_move
+from regstack.operators.aggregates import classify_move, filter_changed
 
 _EST_ATTRS = ["codigo_cnae_primario", "uf", "codigo_municipio"]
 _COMPANY_ATTRS = ["codigo_natureza_juridica", "codigo_porte_empresa"]
@@ -148,9 +148,9 @@ def moves_fact(
         F.col("codigo_municipio").alias("codigo_municipio_destino"),
         F.col("_n").alias("_nd"),
     )
-    moved = o.join(d, [*schemas.ESTABLISHMENT_KEY, "referencia_destino"]).where(
-        (F.col("uf_origem") != F.col("uf_destino"))
-        | (F.col("codigo_municipio_origem") != F.col("codigo_municipio_destino"))
+    moved = filter_changed(
+        o.join(d, [*schemas.ESTABLISHMENT_KEY, "referencia_destino"]),
+        [("uf_origem", "uf_destino"), ("codigo_municipio_origem", "codigo_municipio_destino")],
     )
     comp = company_counts(companies).withColumnRenamed("reference", "referencia_origem")
     if pair is not None:
