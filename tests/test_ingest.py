@@ -86,3 +86,58 @@ def test_landed_month_matches_its_bronze_shape(spark, sf001):
     est = ingested.where("entity = 'Estabelecimentos'")
     assert est.select("file_num").distinct().count() == 9  # one shard is inactive in the manifest
     assert est.where("Prop_0 is null").count() == 0
+
+
+def test_stream_survives_restarts_and_replayed_batches(spark, sf001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from regstack.plans.registry import Registry
+    from regstack.streaming.landing_stream import landing_to_bronze_stream, read_stream_output
+
+    b = Registry(spark, sf001).bronze
+    landing_rows = b.landing()
+    paths = sorted(r.path for r in landing_rows.select("path").collect())
+    thirds = [paths[: len(paths) // 3], paths[len(paths) // 3 : 2 * len(paths) // 3], paths[2 * len(paths) // 3 :]]
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        landing_to_bronze_stream(spark, source, b.manifest(), out, ckpt).awaitTermination()
+
+    for i, part in enumerate(thirds):
+        landing_rows.where(F.col("path").isin(part)).coalesce(1).write.parquet(f"{source}/part={i}")
+        run()
+        if i == 1:
+            # Forget that the newest batch committed, as if the query died right after writing it:
+            # the restart replays that batch id with the same archives.
+            commits = sorted(int(n) for n in os.listdir(f"{ckpt}/commits") if n.isdigit())
+            os.remove(f"{ckpt}/commits/{commits[-1]}")
+            crc = f"{ckpt}/commits/.{commits[-1]}.crc"
+            if os.path.exists(crc):
+                os.remove(crc)
+            run()
+    run()
+
+    def bag(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert bag(read_stream_output(spark, out)) == bag(jobs.ingest_landing_archives(spark, sf001))
+
+
+def test_status_counts_survive_restarts(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from regstack.plans.registry import Registry
+    from regstack.streaming.status_stream import read_counts, status_counts_stream
+
+    reg = Registry(spark, sf001)
+    bronze = reg.bronze.establishments()
+    source, out, ckpt = f"{scratch}/source", f"{scratch}/out", f"{scratch}/ckpt"
+    for i, month in enumerate(sorted(r[0] for r in bronze.select("reference").distinct().collect())):
+        bronze.where(F.col("reference") == month).write.parquet(f"{source}/part={i}")
+        status_counts_stream(spark, source, out, ckpt).awaitTermination()
+    batch = reg.establishments.groupBy("reference", "uf", "codigo_situacao_cadastral").agg(
+        F.count(F.lit(1)).alias("establishments")
+    )
+    assert Counter(map(tuple, read_counts(spark, out).collect())) == Counter(map(tuple, batch.collect()))
