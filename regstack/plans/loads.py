@@ -181,6 +181,34 @@ class Warehouse:
         self.lake.overwrite(df.coalesce(1), f"checks/{name}")
         return self.lake.read(f"checks/{name}")
 
+    # catalog ----------------------------------------------------------------
+    def register_tables(self) -> list[str]:
+        """Expose every written table in the session catalog as `silver.<name>` / `gold.<name>`.
+
+        External Parquet tables over the warehouse folders, with partitions
+        recovered, so SQL written against the star schema by table name runs
+        unchanged. Re-registering replaces the catalog entries, never the data.
+        """
+        spark = self.spark
+        registered = []
+        for layer in ("silver", "gold"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        for folder in TABLE_FOLDERS:
+            if not self.lake.exists(folder):
+                continue
+            layer, name = folder.split("/", 1)
+            qualified = f"{layer}.{name}"
+            schema, partitions = TABLE_FOLDERS[folder]()
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+            location = self.lake.path(folder).replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+            if partitions:
+                spark.catalog.recoverPartitions(qualified)
+            registered.append(qualified)
+        return registered
+
     # current state ----------------------------------------------------------
     def merge_current(self, month: str) -> None:
         """Upsert one snapshot into the current-state table (versioned by merge)."""
@@ -290,6 +318,36 @@ def _moves_schema():
     return schemas.MOVES_FACT
 
 
+def _partitioned_last(schema, partitions: list[str]):
+    """Catalog tables over partitioned folders list partition columns last."""
+    from pyspark.sql import types as T
+
+    fields = [f for f in schema.fields if f.name not in partitions] + [
+        f for f in schema.fields if f.name in partitions
+    ]
+    return T.StructType(fields), partitions
+
+
+def _lookup_schema(table: str):
+    code, description = schemas.LOOKUPS[table]
+    return schemas.all_string([code, description]), []
+
+
+# Table folder -> (schema, partition columns) of the catalog entry.
+TABLE_FOLDERS = {
+    SILVER_COMPANIES: lambda: _partitioned_last(_silver_companies_schema(), schemas.LINEAGE),
+    SILVER_ESTABLISHMENTS: lambda: _partitioned_last(_silver_establishments_schema(), schemas.LINEAGE),
+    "silver/cnaes": lambda: _lookup_schema("cnaes_bronze"),
+    "silver/municipios": lambda: _lookup_schema("municipios_bronze"),
+    "silver/natureza_juridica": lambda: _lookup_schema("naturezas_bronze"),
+    STATUS_FACT: lambda: _partitioned_last(schemas.STATUS_FACT, ["referencia"]),
+    OPENINGS_FACT: lambda: _partitioned_last(schemas.OPENINGS_FACT, ["referencia"]),
+    MOVES_FACT: lambda: _partitioned_last(_moves_schema(), ["referencia_destino"]),
+}
+
+
+
+
 # ingestion --------------------------------------------------------------------
 
 

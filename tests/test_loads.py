@@ -133,3 +133,21 @@ def test_facts_built_together_equal_separate_builds(spark, sf0001, scratch):
         rows(facts.status_fact(reg.establishments, reg.companies)),
         rows(facts.openings_fact(reg.establishments, reg.companies)),
     )
+
+
+def test_tables_are_queryable_by_name(spark, sf0001, scratch):
+    reg, wh = Registry(spark, sf0001), Warehouse(spark, scratch)
+    jobs.initial_load(reg, wh)
+    names = wh.register_tables()
+    assert "gold.fato_situacao_cadastral" in names and "silver.estabelecimentos" in names
+    by_sql = spark.sql(
+        "select referencia, uf, sum(quantidade_empresas_ativas) as ativas from gold.fato_situacao_cadastral "
+        "where referencia = '2024-06' group by all"
+    )
+    expected = reg.status_fact.where("referencia = '2024-06'").groupBy("referencia", "uf").agg(
+        F.sum("quantidade_empresas_ativas").alias("ativas")
+    )
+    assert rows(by_sql) == rows(expected)
+    moves = spark.sql("select count(*) from gold.fato_mudanca_endereco").first()[0]
+    assert moves == wh.moves().count()
+    assert wh.register_tables() == names
