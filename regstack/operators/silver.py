@@ -41,13 +41,15 @@ def silver_establishments(bronze: DataFrame) -> DataFrame:
 
     Rows whose state is not one or more ASCII letters are dropped (see
     `rejected_state_rows` for the quarantine); the raw opening and status date
-    strings are replaced by dates.
+    strings are replaced by dates. One filter and one projection, so the plan
+    stays flat however many columns are named.
     """
-    named = rename_positional(bronze, schemas.ESTABLISHMENT_FIELDS, schemas.LINEAGE)
-    parsed = named.where(alphabetic("uf")).select(
-        "*", *[parse_compact_date(raw).alias(new) for new, raw in schemas.PARSED_DATES]
-    )
-    return parsed.select(*SILVER_ESTABLISHMENT_COLUMNS)
+    check_columns(bronze.columns, schemas.positional(30), "establishment input")
+    position = {name: f"Prop_{i}" for i, name in enumerate(schemas.ESTABLISHMENT_FIELDS)}
+    named = {name: F.col(prop).alias(name) for name, prop in position.items()}
+    named.update({c: F.col(c) for c in schemas.LINEAGE})
+    named.update({new: parse_compact_date(position[raw]).alias(new) for new, raw in schemas.PARSED_DATES})
+    return bronze.where(alphabetic(position["uf"])).select(*[named[c] for c in SILVER_ESTABLISHMENT_COLUMNS])
 
 
 def rejected_state_rows(bronze: DataFrame) -> DataFrame:
