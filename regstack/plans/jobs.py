@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
-from regstack.operators import analytics, audits, dimensions, history, reports, silver
+from regstack.operators import analytics, audits, dimensions, history, profiles, reports, silver
 from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze
 from regstack.plans.registry import Registry
 from regstack.sources import landing
@@ -387,7 +387,7 @@ def openings_by_status(spark: SparkSession, root: str, month: str | None = None)
     month = reg.latest_fact_reference() if month is None else month
     est = reg.establishments.where(F.col("reference") == month)
     emp = reg.companies.where(F.col("reference") == month)
-    return history.openings_by_status(est, emp)
+    return profiles.openings_by_status(est, emp)
 
 
 def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -480,19 +480,19 @@ def upsert_current_establishments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return history.closures_by_month(_newest(Registry(spark, root)))
+    return profiles.closures_by_month(_newest(Registry(spark, root)))
 
 
 def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
-    return history.cohort_survival(_newest(Registry(spark, root)))
+    return profiles.cohort_survival(_newest(Registry(spark, root)))
 
 
 def activity_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return history.activity_mix_by_city(_newest(Registry(spark, root)))
+    return profiles.activity_mix_by_city(_newest(Registry(spark, root)))
 
 
 def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
-    return history.top_activities_share(_newest(Registry(spark, root)))
+    return profiles.top_activities_share(_newest(Registry(spark, root)))
 
 
 def _newest_companies(reg: Registry) -> DataFrame:
@@ -501,11 +501,11 @@ def _newest_companies(reg: Registry) -> DataFrame:
 
 
 def capital_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
-    return history.capital_by_legal_nature(_newest_companies(Registry(spark, root)))
+    return profiles.capital_by_legal_nature(_newest_companies(Registry(spark, root)))
 
 
 def capital_quantiles_by_size(spark: SparkSession, root: str) -> DataFrame:
-    return history.capital_quantiles_by_size(_newest_companies(Registry(spark, root)))
+    return profiles.capital_quantiles_by_size(_newest_companies(Registry(spark, root)))
 
 
 def closure_risk_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -556,13 +556,13 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def openings_and_closures_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot and state, openings and closures dated in the snapshot month and their balance."""
-    return history.openings_and_closures_by_state(Registry(spark, root).establishments)
+    return profiles.openings_and_closures_by_state(Registry(spark, root).establishments)
 
 
 def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many establishments of the newest snapshot list each secondary activity code."""
     reg = Registry(spark, root)
-    return history.secondary_activity_counts(_newest(reg), reg.activities)
+    return profiles.secondary_activity_counts(_newest(reg), reg.activities)
 
 
 def company_size_transitions(spark: SparkSession, root: str) -> DataFrame:
