@@ -18,7 +18,7 @@ def pagerank(
     dst: str,
     weight: str,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 1000,
     steps_per_job: int = 10,
 ) -> DataFrame:
@@ -35,6 +35,9 @@ def pagerank(
     sum per destination, with no global scalar inside a step. Several steps
     are chained per Spark job; between jobs the scores are checkpointed into
     the session's checkpoint folder and only their change reaches the driver.
+    Iteration stops when the L1 change over one job falls below `tol`; with
+    the walk contracting by about `damping` per step, the remaining error is
+    then a quarter of `tol` or less.
     Edges grow by two per node, never by pairs of nodes.
     """
     from regstack.sources.tables import checkpoint_dir
