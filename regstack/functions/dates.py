@@ -34,10 +34,11 @@ def valid_month(c: Column | str) -> Column:
 
 
 def month_start(c: Column | str) -> Column:
-    """First day of a 'YYYY-MM' snapshot month as a date."""
+    """First day of a 'YYYY-MM' snapshot month as a date; NULL when the text is not such a month."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.make_date(
-        F.substring(c, 1, 4).cast("int"), F.substring(c, 6, 2).cast("int"), F.lit(1)
+    return F.when(
+        valid_month(c),
+        F.make_date(F.substring(c, 1, 4).cast("int"), F.substring(c, 6, 2).cast("int"), F.lit(1)),
     )
 
 

@@ -74,3 +74,11 @@ def test_decimal_comma(spark):
     from decimal import Decimal
 
     assert got == [Decimal("1000.50"), Decimal("81862.00"), None, None, None, None, Decimal("12.00"), None]
+
+
+def test_month_bounds_of_malformed_months_are_null(spark):
+    from regstack.functions import month_end, month_start
+
+    df = spark.createDataFrame([("2024-02",), ("2024-13",), ("24-01",), (None,)], "m string")
+    got = [tuple(r) for r in df.select(month_start("m"), month_end("m")).collect()]
+    assert got == [(dt.date(2024, 2, 1), dt.date(2024, 2, 29)), (None, None), (None, None), (None, None)]
