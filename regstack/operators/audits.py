@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import month_end, parse_compact_date
+from regstack.operators.joins import broadcast_if_small
 
 
 def shard_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -67,12 +68,16 @@ def duplicate_establishment_keys(bronze: DataFrame) -> DataFrame:
     """Establishment keys delivered more than once in a snapshot, and how many versions differ.
 
     Repeated keys are found on the four key columns alone, a narrow shuffle;
-    only rows of those keys are then grouped on all thirty columns. Identical
+    only rows of those keys are then grouped on all thirty columns. The
+    repeated-key set is broadcast into that semi-join when a count shows it
+    is small, so the wide table is not shuffled to find its few copies. Identical
     copies collapse in that (partially aggregated) grouping, so a key copied
     millions of times costs one row per distinct version.
     """
     key = ["reference", "Prop_0", "Prop_1", "Prop_2"]
-    repeated = bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = broadcast_if_small(
+        bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
     rows = bronze.join(repeated.select(*key), key, "left_semi")
     versions = rows.groupBy(*key, *schemas.positional(30)[3:]).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(*key).agg(F.count(F.lit(1)).alias("distinct_versions"))

@@ -166,8 +166,8 @@ def _flows(moves: DataFrame, a: str, b: str) -> DataFrame:
 def _top_flows_with_reverse(flows: DataFrame, k: int) -> DataFrame:
     top = _ranked(flows, [F.desc("moves"), F.asc("_a"), F.asc("_b")], k)
     reverse = flows.select(F.col("_a").alias("_b"), F.col("_b").alias("_a"), F.col("moves").alias("reverse_moves"))
-    # The top side holds at most k rows, so Spark broadcasts it into the join.
-    return top.join(reverse, ["_a", "_b"], "left").withColumn(
+    # The top side holds at most k rows (a limit), so broadcasting it is safe.
+    return F.broadcast(top).join(reverse, ["_a", "_b"], "left").withColumn(
         "reverse_moves", F.coalesce("reverse_moves", F.lit(0)).cast("bigint")
     )
 
@@ -216,7 +216,7 @@ def flow_drilldown(moves_fact: DataFrame, uf_from: str, uf_to: str, k: int = 3)
     ).limit(1)
     o, d = "codigo_municipio_origem", "codigo_municipio_destino"
     in_pair = flow.join(
-        lead.withColumnsRenamed({o: "_lo", d: "_ld"}),
+        F.broadcast(lead.withColumnsRenamed({o: "_lo", d: "_ld"})),
         F.col(o).eqNullSafe(F.col("_lo")) & F.col(d).eqNullSafe(F.col("_ld")),
     )
     acts = in_pair.groupBy(o, d, "pair_moves", "codigo_cnae_primario").agg(
@@ -304,7 +304,7 @@ def peak_year_leaders(
         month = latest_value(openings_fact, "referencia")
     peak = peak_opening_year(openings_fact, month).select(F.col("ano").alias("_peak"))
     rows = of_snapshot(openings_fact, month).withColumn("_year", F.year("data_inicio_atividade"))
-    in_peak = rows.join(peak, F.col("_year") == F.col("_peak"))
+    in_peak = rows.join(F.broadcast(peak), F.col("_year") == F.col("_peak"))
     sums = in_peak.groupBy("_peak", F.col(dim).cast("string").alias("dim_value")).agg(
         F.sum("quantidade_empresas_abertas").cast("bigint").alias("openings")
     )

@@ -40,3 +40,16 @@ def test_newest_snapshot_filter_reaches_the_scan(spark, sf001):
     reg = Registry(spark, sf001)
     df = reg.establishments.where(F.col("reference") == reg.latest())
     assert "PushedFilters: [IsNotNull(reference), EqualTo(reference," in plan(df)
+
+
+def test_broadcast_only_below_the_size_check(spark):
+    from regstack.operators.joins import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
