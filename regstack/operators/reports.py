@@ -157,23 +157,40 @@ def moves_by_dimension(moves_fact: DataFrame, dim: str) -> DataFrame:
     )
 
 
-def _flows(moves: DataFrame, a: str, b: str) -> DataFrame:
-    return moves.groupBy(F.col(a).alias("_a"), F.col(b).alias("_b")).agg(
-        F.sum("quantidade_mudancas").cast("bigint").alias("moves")
+def _flows_with_reverse(moves: DataFrame, a: str, b: str) -> DataFrame:
+    """flow(A, B) and flow(B, A) side by side, from one aggregation of the moves.
+
+    Moves are grouped by the unordered pair, summing each direction apart,
+    then each pair yields one row per direction that has moves, so the
+    reverse flow needs no second pass over the moves and no self-join.
+    """
+    lo, hi = F.least(F.col(a), F.col(b)), F.greatest(F.col(a), F.col(b))
+    q = F.col("quantidade_mudancas")
+    pairs = moves.groupBy(lo.alias("_lo"), hi.alias("_hi")).agg(
+        F.sum(F.when(F.col(a) == lo, q)).cast("bigint").alias("_fwd"),
+        F.sum(F.when(F.col(a) != lo, q)).cast("bigint").alias("_bwd"),
+    )
+    both = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("_lo").alias("_a"), F.col("_hi").alias("_b"), F.col("_fwd").alias("moves"),
+                         F.col("_bwd").alias("reverse_moves")),
+                F.struct(F.col("_hi").alias("_a"), F.col("_lo").alias("_b"), F.col("_bwd").alias("moves"),
+                         F.col("_fwd").alias("reverse_moves")),
+            )
+        ).alias("f")
+    ).select("f.*")
+    return both.where(F.col("moves").isNotNull()).withColumn(
+        "reverse_moves", F.coalesce("reverse_moves", F.lit(0)).cast("bigint")
     )
 
 
 def _top_flows_with_reverse(flows: DataFrame, k: int) -> DataFrame:
-    top = _ranked(flows, [F.desc("moves"), F.asc("_a"), F.asc("_b")], k)
-    reverse = flows.select(F.col("_a").alias("_b"), F.col("_b").alias("_a"), F.col("moves").alias("reverse_moves"))
-    # The top side holds at most k rows (a limit), so broadcasting it is safe.
-    return F.broadcast(top).join(reverse, ["_a", "_b"], "left").withColumn(
-        "reverse_moves", F.coalesce("reverse_moves", F.lit(0)).cast("bigint")
-    )
+    return _ranked(flows, [F.desc("moves"), F.asc("_a"), F.asc("_b")], k)
 
 
 def top_state_flows(moves_fact: DataFrame, k: int = 5) -> DataFrame:
-    flows = _flows(moves_fact.where(F.col("codigo_tipo_mudanca") == 1), "uf_origem", "uf_destino")
+    flows = _flows_with_reverse(moves_fact.where(F.col("codigo_tipo_mudanca") == 1), "uf_origem", "uf_destino")
     return _top_flows_with_reverse(flows, k).select(
         "rank", F.col("_a").alias("uf_origem"), F.col("_b").alias("uf_destino"), "moves", "reverse_moves"
     )
@@ -185,7 +202,7 @@ def _city_moves(moves_fact: DataFrame) -> DataFrame:
 
 
 def top_city_flows(moves_fact: DataFrame, cities: DataFrame, k: int = 5) -> DataFrame:
-    flows = _flows(_city_moves(moves_fact), "codigo_municipio_origem", "codigo_municipio_destino")
+    flows = _flows_with_reverse(_city_moves(moves_fact), "codigo_municipio_origem", "codigo_municipio_destino")
     top = _top_flows_with_reverse(flows, k)
     names = cities.select(F.col("codigo_municipio").alias("_code"), F.col("descricao_municipio").alias("_name"))
     return (
@@ -227,10 +244,17 @@ def flow_drilldown(moves_fact: DataFrame, uf_from: str, uf_to: str, k: int = 3)
 
 
 def net_migration(moves: DataFrame, origin: str, destination: str, name: str) -> DataFrame:
+    """Inflow, outflow and net per place; each move row is read once and counted on both sides."""
     q = F.col("quantidade_mudancas")
-    sides = moves.select(F.col(destination).alias(name), q.alias("inflow"), F.lit(0).cast("bigint").alias("outflow")).unionByName(
-        moves.select(F.col(origin).alias(name), F.lit(0).cast("bigint").alias("inflow"), q.alias("outflow"))
-    )
+    zero = F.lit(0).cast("bigint")
+    sides = moves.select(
+        F.explode(
+            F.array(
+                F.struct(F.col(destination).alias(name), q.alias("inflow"), zero.alias("outflow")),
+                F.struct(F.col(origin).alias(name), zero.alias("inflow"), q.alias("outflow")),
+            )
+        ).alias("s")
+    ).select("s.*")
     return (
         sides.groupBy(name)
         .agg(F.sum("inflow").cast("bigint").alias("inflow"), F.sum("outflow").cast("bigint").alias("outflow"))

@@ -391,8 +391,18 @@ def openings_by_status(spark: SparkSession, root: str, month: str | None = None)
 
 
 def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, whether the status and openings facts add up to the joined establishment rows.
+
+    Both facts come from one joined grain (as a load builds them); the
+    joined rows are counted independently from silver.
+    """
+    from regstack.operators import facts
+
     reg = Registry(spark, root)
-    return audits.reconcile_facts(reg.establishments, reg.companies, reg.status_fact, reg.openings_fact, reg.moves_fact)
+    base = facts.fact_base(reg.establishments, reg.companies)
+    return audits.reconcile_facts(
+        reg.establishments, reg.companies, facts.status_from_base(base), facts.openings_from_base(base), reg.moves_fact
+    )
 
 
 # audits and profiles ----------------------------------------------------------------
