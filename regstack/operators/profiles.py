@@ -133,3 +133,18 @@ def secondary_activity_counts(establishments: DataFrame, activities: DataFrame)
     )
     counts = codes.groupBy("codigo_cnae").agg(F.count(F.lit(1)).alias("establishments"))
     return counts.join(activities, "codigo_cnae", "left").select("codigo_cnae", "descricao_cnae", "establishments")
+
+
+def companies_by_state_count(establishments: DataFrame) -> DataFrame:
+    """Per snapshot, how many company roots have establishments in 1, 2, 3, ... states.
+
+    Two partially aggregated groupings over distinct (snapshot, root, state)
+    rows, so a root with millions of branches costs one row per state.
+    """
+    spread = (
+        establishments.select("reference", "cnpj_basico", "uf")
+        .distinct()
+        .groupBy("reference", "cnpj_basico")
+        .agg(F.count(F.lit(1)).cast("int").alias("states"))
+    )
+    return spread.groupBy("reference", "states").agg(F.count(F.lit(1)).alias("companies"))

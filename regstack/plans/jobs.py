@@ -578,3 +578,8 @@ def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
 def company_size_transitions(spark: SparkSession, root: str) -> DataFrame:
     """How many companies moved between size classes from one delivered snapshot to the next."""
     return history.company_size_transitions(Registry(spark, root).companies)
+
+
+def companies_by_state_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the number of companies present in one state, two states, and so on."""
+    return profiles.companies_by_state_count(Registry(spark, root).establishments)

@@ -34,3 +34,11 @@ def test_narrow_input_is_refused(spark, scratch):
 def test_lineage(spark):
     df = add_lineage(spark.createDataFrame([("x",)], "Prop_0 string"), "2024-01", "3")
     assert df.collect()[0].asDict() == {"Prop_0": "x", "reference": "2024-01", "file_num": "3"}
+
+
+def test_command_line_runner(spark, sf0001, scratch):
+    from regstack.__main__ import available, main
+
+    assert "status_by_snapshot_and_state" in available()
+    main(["status_trend", sf0001, f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 16
