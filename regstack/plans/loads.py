@@ -37,6 +37,7 @@ OPENINGS_FACT = "gold/fato_abertura_empresa"
 MOVES_FACT = "gold/fato_mudanca_endereco"
 CALENDAR = "gold/dim_calendario"
 CURRENT = "gold/estabelecimentos_atuais"
+CURRENT_POINTER = "gold/estabelecimentos_atuais_versoes"
 
 LOOKUP_TABLES = {
     "cnaes_bronze": "silver/cnaes",
@@ -210,25 +211,45 @@ class Warehouse:
         return registered
 
     # current state ----------------------------------------------------------
+    # The current-state table is versioned: each merge writes a complete new
+    # version folder, then records its number in an append-only pointer table.
+    # Readers take the highest recorded version, so a merge interrupted at any
+    # point leaves the previous version current, and running it again
+    # rewrites the unrecorded version folder. Older versions stay as history.
+
+    def _current_version(self) -> int | None:
+        if not self.lake.exists(CURRENT_POINTER):
+            return None
+        return self.lake.read(CURRENT_POINTER).agg(F.max("version")).first()[0]
+
+    def _publish_current(self, table: DataFrame, version: int) -> None:
+        self.lake.replace_partition(table.withColumn("version", F.lit(str(version))), CURRENT, "version", str(version))
+        pointer = self.spark.createDataFrame([(version,)], "version int")
+        self.lake.replace_partition(pointer.withColumn("v", F.lit(str(version))), CURRENT_POINTER, "v", str(version))
+
     def merge_current(self, month: str) -> None:
-        """Upsert one snapshot into the current-state table (versioned by merge)."""
+        """Upsert one snapshot into the current-state table as a new version."""
         check_month(month)
         incoming = history.snapshot_state(self.establishments(), month)
-        previous = self.lake.read(CURRENT) if self.lake.exists(CURRENT) else None
+        version = self._current_version()
+        previous = None if version is None else self._current_at(version)
         merged = history.merge_current(previous, incoming)
-        # Read and overwrite of one path cannot share a job: stage, then swap.
-        staged = f"{CURRENT}__staged"
-        self.lake.overwrite(merged, staged)
-        self.lake.overwrite(self.lake.read(staged), CURRENT)
+        self._publish_current(merged, 0 if version is None else version + 1)
+
+    def _current_at(self, version: int) -> DataFrame:
+        return self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.lake.path(CURRENT)}/version={version}")
 
     def current(self) -> DataFrame:
-        return self.lake.read(CURRENT)
+        version = self._current_version()
+        if version is None:
+            return self.spark.createDataFrame([], CURRENT_SCHEMA)
+        return self._current_at(version)
 
     def rebuild_current(self) -> None:
-        """Recreate the current-state table from silver in one job.
+        """Recreate the current-state table from silver in one job, as a new version.
 
-        Equal to merging every snapshot in order; the recovery path when a
-        merge stopped between its staged write and the swap.
+        Equal to merging every snapshot in order; useful after silver was
+        backfilled or to start the history afresh.
         """
         est = self.establishments()
         # One version per key and snapshot, chosen as a merge of that snapshot chooses it.
@@ -245,7 +266,8 @@ class Warehouse:
             "first_reference",
             F.col("_l.reference").alias("last_reference"),
         )
-        self.lake.overwrite(merged, CURRENT)
+        version = self._current_version()
+        self._publish_current(merged, 0 if version is None else version + 1)
 
     # backfill ---------------------------------------------------------------
     def backfill(self, establishments_bronze: DataFrame, companies_bronze: DataFrame, month: str) -> DataFrame:
@@ -304,6 +326,16 @@ def _silver_establishments_schema():
     return T.StructType(fields)
 
 
+def _current_schema():
+    from pyspark.sql import types as T
+
+    fields = [T.StructField(k, T.StringType()) for k in schemas.ESTABLISHMENT_KEY]
+    for a in history.CURRENT_ATTRS:
+        fields.append(T.StructField(a, T.DateType() if a == "data_inicio_atividade" else T.StringType()))
+    fields += [T.StructField("first_reference", T.StringType()), T.StructField("last_reference", T.StringType())]
+    return T.StructType(fields)
+
+
 def _fact_base_schema():
     from pyspark.sql import types as T
 
@@ -333,6 +365,8 @@ def _lookup_schema(table: str):
     return schemas.all_string([code, description]), []
 
 
+CURRENT_SCHEMA = _current_schema()
+
 # Table folder -> (schema, partition columns) of the catalog entry.
 TABLE_FOLDERS = {
     SILVER_COMPANIES: lambda: _partitioned_last(_silver_companies_schema(), schemas.LINEAGE),

@@ -151,3 +151,22 @@ def test_tables_are_queryable_by_name(spark, sf0001, scratch):
     moves = spark.sql("select count(*) from gold.fato_mudanca_endereco").first()[0]
     assert moves == wh.moves().count()
     assert wh.register_tables() == names
+
+
+def test_interrupted_merge_leaves_the_previous_version_current(spark, sf0001, scratch):
+    reg, wh = Registry(spark, sf0001), Warehouse(spark, scratch)
+    wh.load_establishments(reg.bronze.establishments())
+    wh.merge_current("2024-05")
+    wh.merge_current("2024-06")
+    before = rows(wh.current())
+    # A merge that wrote its version folder but died before recording it:
+    from regstack.operators import history
+
+    partial = history.snapshot_state(wh.establishments(), "2024-07").limit(3)
+    wh.lake.replace_partition(partial.withColumn("version", F.lit("2")), "gold/estabelecimentos_atuais", "version", "2")
+    assert rows(wh.current()) == before
+    wh.merge_current("2024-07")
+    wh.merge_current("2024-09")
+    merged = rows(wh.current())
+    wh.rebuild_current()
+    assert rows(wh.current()) == merged
