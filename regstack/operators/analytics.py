@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regstack import schemas
 from regstack.functions import month_end
 from regstack.operators.history import next_delivered, references
+from regstack.operators.joins import broadcast_if_small
 
 KEY = schemas.ESTABLISHMENT_KEY
 
@@ -62,8 +63,9 @@ def pagerank(
             )
         )
         .unionByName(nodes.select(jump.alias("_src"), F.col("node").alias("_dst"), F.lit(1.0 / n).alias("_p")))
-        .checkpoint()
     )
+    # Every step joins the scores with the edges: broadcast them when a count shows they are small.
+    steps = broadcast_if_small(steps)
     ranks = nodes.select("node", F.lit(1.0 / (n + 1)).alias("score")).unionByName(
         nodes.limit(1).select(jump.alias("node"), F.lit(1.0 / (n + 1)).alias("score"))
     ).checkpoint()
