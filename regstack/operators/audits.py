@@ -192,3 +192,32 @@ def approx_distinct_companies_by_state(establishments: DataFrame, rsd: float = 0
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("cnpj_basico", rsd).cast("double").alias("companies_estimate"),
     )
+
+
+def duplicate_company_roots(bronze_companies: DataFrame) -> DataFrame:
+    """Company roots delivered more than once in a snapshot, and whether copies agree.
+
+    Like the establishment check: repeated roots are found on two narrow
+    columns first, and only their rows are compared on every column;
+    `capital_versions` and `size_versions` count the distinct values of the
+    two fields that feed the facts (NULL counted as a value).
+    """
+    key = ["reference", "Prop_0"]
+    repeated = broadcast_if_small(
+        bronze_companies.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    )
+    rows = bronze_companies.join(repeated.select(*key), key, "left_semi")
+    versions = rows.groupBy(*key, *schemas.positional(7)[1:]).agg(F.count(F.lit(1)).alias("n"))
+    per_root = versions.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("distinct_versions"),
+        F.count_distinct(F.struct("Prop_4")).alias("capital_versions"),
+        F.count_distinct(F.struct("Prop_5")).alias("size_versions"),
+    )
+    return repeated.join(per_root, key).select(
+        "reference",
+        F.col("Prop_0").alias("cnpj_basico"),
+        "copies",
+        "distinct_versions",
+        "capital_versions",
+        "size_versions",
+    )

@@ -583,3 +583,8 @@ def company_size_transitions(spark: SparkSession, root: str) -> DataFrame:
 def companies_by_state_count(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, the number of companies present in one state, two states, and so on."""
     return profiles.companies_by_state_count(Registry(spark, root).establishments)
+
+
+def duplicate_company_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Company roots delivered more than once per snapshot, and whether capital and size agree."""
+    return audits.duplicate_company_roots(Registry(spark, root).bronze.companies())
