@@ -158,9 +158,8 @@ def late_arrivals(establishments: DataFrame) -> DataFrame:
     if not refs:
         return firsts.where(F.lit(False)).select(*KEY, "data_inicio_atividade", F.lit(None).cast("string").alias("expected_reference"), "first_reference")
     opened = F.date_format("data_inicio_atividade", "yyyy-MM")
-    expected = F.lit(None).cast("string")
-    for r in reversed(refs):
-        expected = F.when(opened <= F.lit(r), F.lit(r)).otherwise(expected)
+    # The first delivered month at or after the opening month (refs are sorted).
+    expected = F.try_element_at(F.filter(F.array(*[F.lit(r) for r in refs]), lambda r: r >= opened), F.lit(1))
     out = firsts.where(F.col("data_inicio_atividade").isNotNull() & (opened >= F.lit(refs[0]))).withColumn(
         "expected_reference", expected
     )
