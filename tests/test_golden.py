@@ -86,3 +86,21 @@ def test_status_and_openings(golden):
     opened = dt.date(2021, 3, 15)
     counts = [5, 1, 1, 1, 2, 1, 1]
     assert openings == sorted([(*row[:6], opened, n) for row, n in zip(expected, counts)], key=key)
+
+
+def test_hot_key_counts_every_pair(spark):
+    """One establishment copied hundreds of times on both sides, and a company copied several times."""
+    hot_a = [est("00000009", "0001", A, "SP", "0001", "02") for _ in range(200)]
+    hot_b = [est("00000009", "0001", B, "MG", "0002", "02") for _ in range(150)]
+    comp = [
+        {"cnpj_basico": "00000009", "codigo_natureza_juridica": "0001", "codigo_porte_empresa": "01", "reference": A}
+        for _ in range(3)
+    ] + [{"cnpj_basico": "00000009", "codigo_natureza_juridica": "0001", "codigo_porte_empresa": "03", "reference": A}]
+    e = silver.silver_establishments(establishments(spark, hot_a + hot_b))
+    c = silver.silver_companies(companies(spark, comp))
+    moves = {r.codigo_porte_empresa: r.quantidade_mudancas for r in facts.moves_fact(e, c).collect()}
+    assert moves == {"01": 200 * 150 * 3, "03": 200 * 150 * 1}
+    status = {r.codigo_porte_empresa: r.quantidade_empresas_ativas for r in facts.status_fact(e, c).collect()}
+    assert status == {"01": 200 * 3, "03": 200}
+    openings = sum(r.quantidade_empresas_abertas for r in facts.openings_fact(e, c).collect())
+    assert openings == 200 * 4
