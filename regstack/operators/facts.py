@@ -162,3 +162,22 @@ def moves_fact(
         .agg(F.sum(F.col("_no") * F.col("_nd") * F.col("_m")).cast("bigint").alias("quantidade_mudancas"))
         .select(*[f.name for f in schemas.MOVES_FACT.fields])
     )
+
+
+def status_totals(establishments: DataFrame, companies: DataFrame, keys: list[str]) -> DataFrame:
+    """The four status measures of the joined rows at a coarser establishment grain.
+
+    Equal to summing the status fact over `keys` (establishment columns),
+    without building the fact's full grain: establishments collapse to
+    (snapshot, root, *keys) before the shuffle and each root's company rows
+    to one count, since legal nature and size are not needed.
+    """
+    est = establishments.groupBy("reference", "cnpj_basico", *keys).agg(
+        *[
+            F.count_if(F.col("codigo_situacao_cadastral") == code).alias(f"_s{code}")
+            for code, _ in schemas.STATUS_MEASURES
+        ],
+    )
+    roots = companies.groupBy("reference", "cnpj_basico").agg(F.count(F.lit(1)).alias("_m"))
+    joined = est.join(roots, ["reference", "cnpj_basico"])
+    return joined.groupBy(F.col("reference").alias("referencia"), *keys).agg(*_status_measures("_m"))

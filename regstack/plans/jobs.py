@@ -273,8 +273,19 @@ def ingest_landing_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_by_snapshot_and_state(spark: SparkSession, root: str) -> DataFrame:
-    """Active, suspended, unfit and closed establishments per snapshot and state."""
-    return reports.status_by_snapshot_and_state(Registry(spark, root).status_fact)
+    """Active, suspended, unfit and closed establishments per snapshot and state.
+
+    Computed at (snapshot, state) directly from the joined rows, which is what
+    summing the status fact gives, with much smaller intermediate results;
+    over a stored fact, use `reports.status_by_snapshot_and_state`.
+    """
+    from regstack.operators import facts
+
+    reg = Registry(spark, root)
+    totals = facts.status_totals(reg.establishments, reg.companies, ["uf"])
+    return totals.select(
+        "referencia", "uf", *[F.col(m).alias(short) for short, m in reports.STATUS_SHORT]
+    )
 
 
 def slice_status_fact(spark: SparkSession, root: str, **filters) -> DataFrame:

@@ -104,3 +104,12 @@ def test_hot_key_counts_every_pair(spark):
     assert status == {"01": 200 * 3, "03": 200}
     openings = sum(r.quantidade_empresas_abertas for r in facts.openings_fact(e, c).collect())
     assert openings == 200 * 4
+
+
+def test_status_totals_equal_summed_fact(golden):
+    from regstack.operators import reports
+
+    e, c = golden
+    direct = sorted(map(tuple, facts.status_totals(e, c, ["uf"]).collect()), key=key)
+    summed = sorted(map(tuple, reports.status_by_snapshot_and_state(facts.status_fact(e, c)).collect()), key=key)
+    assert direct == summed
