@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regstack.functions import month_end, month_start
+
 
 def closures_by_month(establishments: DataFrame) -> DataFrame:
     closed = establishments.where(
@@ -122,6 +124,38 @@ def openings_and_closures_by_state(establishments: DataFrame) -> DataFrame:
     ).withColumn("net", F.col("opened") - F.col("closed"))
 
 
+def openings_vs_closures_by_city(establishments: DataFrame, cities: DataFrame, months: int = 12) -> DataFrame:
+    """Per snapshot and city: openings and closures dated in the trailing `months` months, and the balance.
+
+    The window runs from the first day of the month `months - 1` before the
+    snapshot through the snapshot's last day. A closure is a row with status
+    '08' whose status date falls in the window; NULL dates never count. One
+    partially aggregated grouping per (snapshot, city); the city lookup is
+    reduced to one name per code first, so repeated lookup rows cannot
+    duplicate a city.
+    """
+    start = F.add_months(month_start("reference"), -(months - 1))
+    end = month_end("reference")
+
+    def within(c: str):
+        return F.coalesce((F.col(c) >= start) & (F.col(c) <= end), F.lit(False))
+
+    closed = F.coalesce(F.col("codigo_situacao_cadastral") == "08", F.lit(False)) & within("data_situacao_cadastral")
+    counts = establishments.groupBy("reference", "codigo_municipio").agg(
+        F.count_if(within("data_inicio_atividade")).alias("opened"),
+        F.count_if(closed).alias("closed"),
+    )
+    names = cities.groupBy("codigo_municipio").agg(F.min("descricao_municipio").alias("descricao_municipio"))
+    return counts.join(names, "codigo_municipio", "left").select(
+        "reference",
+        "codigo_municipio",
+        "descricao_municipio",
+        "opened",
+        "closed",
+        (F.col("opened") - F.col("closed")).alias("net"),
+    )
+
+
 def secondary_activity_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame:
     """Rows listing each secondary activity code (comma-separated field), with its description.
 

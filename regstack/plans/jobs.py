@@ -580,6 +580,12 @@ def openings_and_closures_by_state(spark: SparkSession, root: str) -> DataFrame:
     return profiles.openings_and_closures_by_state(Registry(spark, root).establishments)
 
 
+def openings_vs_closures_by_city(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Per snapshot and city, openings and closures of the trailing twelve months and their balance."""
+    reg = Registry(spark, root)
+    return profiles.openings_vs_closures_by_city(reg.establishments, reg.cities, months)
+
+
 def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     """How many establishments of the newest snapshot list each secondary activity code."""
     reg = Registry(spark, root)
