@@ -212,9 +212,9 @@ def _fit(train: DataFrame):
 def closure_risk_scores(establishments: DataFrame, companies: DataFrame) -> tuple[DataFrame, float | None]:
     """Probability that each active establishment of the newest snapshot is closed or unfit in the next.
 
-    A logistic regression over opening and status-date recency and smoothed
-    closure rates of the activity division, state and legal nature is fitted
-    on every earlier snapshot pair;
+    A logistic regression over opening and status-date recency and a smoothed
+    closure rate of the activity division is fitted on every earlier snapshot
+    pair;
     the last pair is held out first to measure the area under the ROC curve,
     then the model is refitted on all pairs to score the newest snapshot.
     Returns (scores, holdout AUC).
