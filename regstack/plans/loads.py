@@ -168,6 +168,23 @@ class Warehouse:
     def moves(self) -> DataFrame:
         return self.lake.read(MOVES_FACT, _moves_schema())
 
+    def reconcile(self, months: list[str] | None = None) -> DataFrame:
+        """Check the written facts against silver, per snapshot (all, or `months` only).
+
+        The facts are read as written, already aggregated, so the check costs
+        one pass over silver for the joined-row counts; with `months` every
+        scan is partition-pruned to those snapshots.
+        """
+        est, emp, status, openings, moves = (
+            self.establishments(), self.companies(), self.status(), self.openings(), self.moves()
+        )
+        if months is not None:
+            months = [check_month(m) for m in months]
+            est, emp = est.where(F.col("reference").isin(months)), emp.where(F.col("reference").isin(months))
+            status, openings = status.where(F.col("referencia").isin(months)), openings.where(F.col("referencia").isin(months))
+            moves = moves.where(F.col("referencia_destino").isin(months))
+        return audits.reconcile_facts(est, emp, status, openings, moves)
+
     def write_dimensions(self, dims: dict[str, DataFrame]) -> DataFrame:
         for name, df in dims.items():
             self.lake.overwrite(df.coalesce(1), f"gold/dim_{name}")

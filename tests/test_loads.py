@@ -170,3 +170,16 @@ def test_interrupted_merge_leaves_the_previous_version_current(spark, sf0001, sc
     merged = rows(wh.current())
     wh.rebuild_current()
     assert rows(wh.current()) == merged
+
+
+def test_reconcile_written_facts(spark, sf0001, scratch):
+    reg, wh = Registry(spark, sf0001), Warehouse(spark, scratch)
+    wh.load_companies(reg.bronze.companies())
+    wh.load_establishments(reg.bronze.establishments())
+    wh.build_facts()
+    wh.build_moves()
+    written = rows(wh.reconcile())
+    assert written == rows(jobs.reconcile_facts(spark, sf0001))
+    assert all(r[-1] for r in written)
+    one = rows(wh.reconcile(["2024-06"]))
+    assert one == [r for r in written if r[0] == "2024-06"]
