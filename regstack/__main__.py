@@ -2,6 +2,7 @@
 
     spark-submit --py-files regstack.zip -m regstack JOB BRONZE_ROOT OUTPUT [--month YYYY-MM]
     python -m regstack status_by_snapshot_and_state /data/bronze /data/reports/status
+    python -m regstack --list
 
 The session comes from the submitting platform (or a local one when run
 directly); the job reads the bronze tables under BRONZE_ROOT.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +29,22 @@ def available() -> dict:
     }
 
 
+def describe(table: dict) -> str:
+    """One line per job: its name and the first line of its docstring."""
+    width = max(map(len, table), default=0)
+    return "\n".join(f"{name.ljust(width)}  {(fn.__doc__ or '').strip().splitlines()[0]}" for name, fn in sorted(table.items()))
+
+
 def main(argv: list[str] | None = None) -> None:
     table = available()
-    parser = argparse.ArgumentParser(prog="regstack", description="Run one registry job.")
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print(describe(table))
+        return
+    parser = argparse.ArgumentParser(
+        prog="regstack", description="Run one registry job (--list shows every job and what it computes)."
+    )
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("bronze_root")
     parser.add_argument("output")

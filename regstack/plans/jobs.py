@@ -296,64 +296,78 @@ def slice_status_fact(spark: SparkSession, root: str, **filters) -> DataFrame:
 
 
 def status_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each status total per snapshot and its change from the previous delivered snapshot."""
     return reports.status_trend(Registry(spark, root).status_fact)
 
 
 def status_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+    """Status totals of one snapshot (default: the newest) by a chosen dimension."""
     reg = Registry(spark, root)
     return reports.status_by_dimension(reg.status_fact, dim, month or reg.latest_fact_reference())
 
 
 def status_totals_long(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Status totals of one snapshot with the four measures as rows, for slicing by status."""
     reg = Registry(spark, root)
     return reports.status_totals_long(reg.status_fact, month or reg.latest_fact_reference())
 
 
 def top_active_activities(spark: SparkSession, root: str, month: str | None = None, k: int = 3) -> DataFrame:
+    """Activities with the most active establishments in one snapshot, with their descriptions."""
     reg = Registry(spark, root)
     return reports.top_active_activities(reg.status_fact, reg.activities, month or reg.latest_fact_reference(), k)
 
 
 def labelled_status_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Status fact with every code resolved to its description."""
     reg = Registry(spark, root)
     return reports.labelled_status_fact(reg.status_fact, reg.dimensions())
 
 
 def move_trend(spark: SparkSession, root: str) -> DataFrame:
+    """State moves and city moves per snapshot pair."""
     return reports.move_trend(Registry(spark, root).moves_fact)
 
 
 def moves_by_dimension(spark: SparkSession, root: str, dim: str = "uf_origem") -> DataFrame:
+    """Moves summed by one origin or destination dimension and move type."""
     return reports.moves_by_dimension(Registry(spark, root).moves_fact, dim)
 
 
 def top_state_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Largest state-to-state relocation flows over all snapshot pairs, each with its reverse flow."""
     return reports.top_state_flows(Registry(spark, root).moves_fact, k)
 
 
 def flow_drilldown(spark: SparkSession, root: str, uf_from: str = "SP", uf_to: str = "MG", k: int = 3) -> DataFrame:
+    """Within one state-to-state flow, the leading city pair and its top activities."""
     return reports.flow_drilldown(Registry(spark, root).moves_fact, uf_from, uf_to, k)
 
 
 def top_city_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Largest city-to-city relocation flows over all snapshot pairs, with reverse flows and city names."""
     reg = Registry(spark, root)
     return reports.top_city_flows(reg.moves_fact, reg.cities, k)
 
 
 def net_migration_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Relocations into and out of each state over all snapshot pairs, and the balance."""
     return reports.net_migration_by_state(Registry(spark, root).moves_fact)
 
 
 def net_migration_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Relocations into and out of each city over all snapshot pairs, and the balance."""
     return reports.net_migration_by_city(Registry(spark, root).moves_fact)
 
 
 def labelled_moves_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Moves fact with every code resolved to its description, cities named at origin and destination."""
     reg = Registry(spark, root)
     return reports.labelled_moves_fact(reg.moves_fact, reg.dimensions())
 
 
 def audit_move_rows(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
+    """Moves fact rows (not moves) per snapshot pair and move type, optionally for one origin month."""
     return reports.audit_move_rows(Registry(spark, root).moves_fact, origin)
 
 
@@ -363,31 +377,37 @@ def state_flow_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def openings_by_period(spark: SparkSession, root: str, grain: str = "year", month: str | None = None) -> DataFrame:
+    """Openings of one snapshot (default: the newest) per year, quarter or month of opening."""
     reg = Registry(spark, root)
     return reports.openings_by_period(reg.openings_fact, grain, month or reg.latest_fact_reference())
 
 
 def openings_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+    """Openings of one snapshot (default: the newest) by a chosen dimension."""
     reg = Registry(spark, root)
     return reports.openings_by_dimension(reg.openings_fact, dim, month or reg.latest_fact_reference())
 
 
 def peak_opening_year(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """The opening year with the most openings in one snapshot."""
     reg = Registry(spark, root)
     return reports.peak_opening_year(reg.openings_fact, month or reg.latest_fact_reference())
 
 
 def peak_year_leaders(spark: SparkSession, root: str, dim: str = "uf", k: int = 3, month: str | None = None) -> DataFrame:
+    """Leading states or activities among the openings of the peak year."""
     reg = Registry(spark, root)
     return reports.peak_year_leaders(reg.openings_fact, dim, k, month or reg.latest_fact_reference())
 
 
 def openings_yoy_by_state(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+    """Openings per state and year in one snapshot, with the change from the year before."""
     reg = Registry(spark, root)
     return reports.openings_yoy_by_state(reg.openings_fact, month or reg.latest_fact_reference())
 
 
 def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPENINGS_CALENDAR_AS_OF) -> DataFrame:
+    """Openings fact with the calendar attributes of each opening date."""
     reg = Registry(spark, root)
     return reports.openings_with_calendar(reg.openings_fact, dimensions.calendar(spark, as_of))
 
@@ -420,44 +440,54 @@ def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_shard_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per snapshot and shard of the company and establishment histories."""
     reg = Registry(spark, root)
     return audits.audit_shard_counts(reg.companies, reg.establishments)
 
 
 def audit_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Establishment rows per state and snapshot."""
     return audits.audit_state_counts(Registry(spark, root).establishments)
 
 
 def audit_opening_years(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of opening years over every snapshot, exposing implausible years."""
     return audits.audit_opening_years(Registry(spark, root).establishments)
 
 
 def rows_in_year(spark: SparkSession, root: str, year: int = 1109) -> DataFrame:
+    """Establishment rows whose opening date falls in one year (for inspecting implausible years)."""
     return audits.rows_in_year(Registry(spark, root).establishments, year)
 
 
 def profile_bronze_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and raw establishment column: rows, NULLs, empties, exact distinct values and longest value."""
     return audits.profile_bronze_establishments(Registry(spark, root).bronze.establishments())
 
 
 def duplicate_establishment_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Establishment keys delivered more than once in a snapshot, and how many distinct versions their copies carry."""
     return audits.duplicate_establishment_keys(Registry(spark, root).bronze.establishments())
 
 
 def implausible_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Raw status and opening dates per snapshot: NULL, unparseable, before 1900, after the snapshot or ok."""
     return audits.implausible_dates(Registry(spark, root).bronze.establishments())
 
 
 def orphan_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Establishment rows whose company root has no company row in the same snapshot, so no fact counts them."""
     reg = Registry(spark, root)
     return audits.orphan_establishments(reg.establishments, reg.companies)
 
 
 def companies_vs_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and state: distinct company roots, head offices and establishment rows."""
     return audits.companies_vs_establishments(Registry(spark, root).establishments)
 
 
 def approx_distinct_companies_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct company roots with establishments per snapshot and state (HyperLogLog++)."""
     return audits.approx_distinct_companies_by_state(Registry(spark, root).establishments)
 
 
@@ -465,26 +495,32 @@ def approx_distinct_companies_by_state(spark: SparkSession, root: str) -> DataFr
 
 
 def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered snapshot with its previous calendar month and whether that month was delivered."""
     return history.snapshot_pairs(Registry(spark, root).bronze.establishments())
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Matrix of status changes between each snapshot and the previous calendar month."""
     return history.status_transitions(Registry(spark, root).establishments)
 
 
 def new_and_missing_establishments(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of consecutive delivered snapshots, establishments that appeared and that vanished."""
     return history.new_and_missing(Registry(spark, root).establishments)
 
 
 def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity intervals of each establishment's status, state and city across the snapshots."""
     return history.status_history(Registry(spark, root).establishments)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments first delivered later than the first snapshot covering their opening date."""
     return history.late_arrivals(Registry(spark, root).establishments)
 
 
 def relocation_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments whose address changed more than once, with their sequence of cities."""
     return history.relocation_chains(Registry(spark, root).establishments)
 
 
@@ -501,18 +537,22 @@ def upsert_current_establishments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Closures per month of their status date and state, as the newest snapshot records them."""
     return profiles.closures_by_month(_newest(Registry(spark, root)))
 
 
 def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Per opening year, establishments of the newest snapshot still active and already closed."""
     return profiles.cohort_survival(_newest(Registry(spark, root)))
 
 
 def activity_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The three most common primary activities of each city in the newest snapshot, with their share of the city."""
     return profiles.activity_mix_by_city(_newest(Registry(spark, root)))
 
 
 def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
+    """Primary activities holding at least 1% of the newest snapshot's establishment rows, with their counts."""
     return profiles.top_activities_share(_newest(Registry(spark, root)))
 
 
@@ -522,10 +562,12 @@ def _newest_companies(reg: Registry) -> DataFrame:
 
 
 def capital_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
+    """Company count and total share capital per legal nature in the newest snapshot."""
     return profiles.capital_by_legal_nature(_newest_companies(Registry(spark, root)))
 
 
 def capital_quantiles_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of share capital per company size in the newest snapshot."""
     return profiles.capital_quantiles_by_size(_newest_companies(Registry(spark, root)))
 
 
