@@ -53,3 +53,17 @@ def test_broadcast_only_below_the_size_check(spark):
         assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_city_window_report_reads_few_columns_and_aggregates_before_the_shuffle(spark, sf001):
+    from regstack.plans import jobs
+
+    text = plan(jobs.openings_vs_closures_by_city(spark, sf001))
+    est_scan = [line for line in text.splitlines() if "FileScan" in line and "Prop_20" in line][0]
+    read = est_scan.split("ReadSchema: struct<")[1]
+    # status, status date, opening date, state and city only
+    assert sorted(c.split(":")[0] for c in read.rstrip(">").split(",")) == sorted(
+        ["Prop_5", "Prop_6", "Prop_10", "Prop_19", "Prop_20", "reference"]
+    )
+    assert "partial_count_if" in text or "partial_count" in text
+    assert "Python" not in text

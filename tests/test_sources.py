@@ -42,3 +42,12 @@ def test_command_line_runner(spark, sf0001, scratch):
     assert "status_by_snapshot_and_state" in available()
     main(["status_trend", sf0001, f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == 16
+
+
+def test_command_line_lists_every_job_with_a_description(capsys):
+    from regstack.__main__ import available, main
+
+    main(["--list"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == sorted(available())
+    assert all(len(line.split(maxsplit=1)) == 2 for line in lines)
