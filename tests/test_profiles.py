@@ -60,3 +60,14 @@ def test_window_length_is_a_parameter(spark):
     assert got == [(REF, "0001", "ALFA", 1, 0, 1)]
     got = [tuple(r) for r in profiles.openings_vs_closures_by_city(e, cities, months=1).collect()]
     assert got == [(REF, "0001", "ALFA", 0, 0, 0)]
+
+
+def test_hot_city_is_counted_whole(spark):
+    """One city holding most rows, with identical and differing copies, alongside two small ones."""
+    hot = [est("0009", "20240110", "08", "20240220") for _ in range(300)]
+    hot += [est("0009", f"202306{d:02d}", "02", None) for d in range(1, 29)]
+    rows = hot + [est("0001", "20240110", "02", None), est("0002", None, "08", "20240301")]
+    e = silver.silver_establishments(establishments(spark, rows))
+    cities = spark.createDataFrame([("0009", "GAMA")], "codigo_municipio string, descricao_municipio string")
+    got = {r.codigo_municipio: tuple(r[3:]) for r in profiles.openings_vs_closures_by_city(e, cities).collect()}
+    assert got == {"0009": (328, 300, 28), "0001": (1, 0, 1), "0002": (0, 1, -1)}
