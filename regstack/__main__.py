@@ -32,7 +32,11 @@ def available() -> dict:
 def describe(table: dict) -> str:
     """One line per job: its name and the first line of its docstring."""
     width = max(map(len, table), default=0)
-    return "\n".join(f"{name.ljust(width)}  {(fn.__doc__ or '').strip().splitlines()[0]}" for name, fn in sorted(table.items()))
+    lines = []
+    for name, fn in sorted(table.items()):
+        summary = (fn.__doc__ or "").strip().splitlines()
+        lines.append(f"{name.ljust(width)}  {summary[0] if summary else ''}")
+    return "\n".join(lines)
 
 
 def main(argv: list[str] | None = None) -> None:
