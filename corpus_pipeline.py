@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstack.llm import contamination, jobs, lines, near_documents, packing
+from regstack.llm.columns import unused
 from regstack.sources.tables import run_workspace
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from `labels`, doesn't reject."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(docs, "_score").where(F.col("_score") >= jobs.GOOD_SCORE).drop("_score")
+    score = unused(docs, "_score")
+    return model.score(docs, score).where(F.col(score) >= jobs.GOOD_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

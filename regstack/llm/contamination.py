@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regstack.llm.columns import unused
 from regstack.llm.words import ALPHANUMERIC
 from regstack.sources.tables import checkpoint_dir
 
@@ -156,7 +157,5 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, columns unchanged."""
-    column = "_passages"
-    while column in documents.columns:
-        column = "_" + column
+    column = unused(documents, "_passages")
     return find_passages(documents, benchmark, column).where(F.size(column) == 0).drop(column)

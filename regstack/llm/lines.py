@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstack.llm import compare, graph, words
+from regstack.llm.columns import unused
 from regstack.sources.tables import checkpoint_dir
 
 #: Shorter lines, such as headings and closing words, repeat in honest text and always stay.
@@ -174,14 +175,15 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     as they are. Rows that repeat a doc_id are one document: they lose the
     same lines.
     """
-    listed = repeated_lines(documents).groupBy("doc_id").agg(F.collect_list("line").alias("_lost"))
-    listed = listed.withColumnRenamed("doc_id", "_doc").checkpoint()
+    lost_lines, lost_from = unused(documents, "_lost"), unused(documents, "_lost_from")
+    listed = repeated_lines(documents).groupBy(F.col("doc_id").alias(lost_from))
+    listed = listed.agg(F.collect_list("line").alias(lost_lines)).checkpoint()
     names = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, owner, starts, ends, keys = long_lines(batch["text"])
-            lost = batch["_lost"].to_pylist()
+            lost = batch[lost_lines].to_pylist()
             texts = pc.fill_null(batch["text"], "").cast(pa.binary()).to_pylist()
             cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             offsets = words.text_bytes(batch["text"])[1]
@@ -205,4 +207,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
             stays = pc.or_(pc.invert(changed), pc.not_equal(pc.utf8_trim_whitespace(new), ""))
             yield pa.RecordBatch.from_arrays([columns[name] for name in names], names).filter(stays)
 
-    return documents.join(listed, documents["doc_id"] == listed["_doc"], "left").drop("_doc").mapInArrow(run, documents.schema)
+    joined = documents.join(listed, documents["doc_id"] == listed[lost_from], "left").drop(lost_from)
+    return joined.mapInArrow(run, documents.schema)

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Documents of each label that training reads at most, half for the
-#: dictionaries and half for the calibration, and how much of each one.
+#: dictionaries and half for the calibration. No more are taken once they
+#: hold so many bytes.
 LABELLED_DOCUMENTS = 4_000
-LABELLED_BYTES = 20_000
+LABELLED_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
 #: Text is compressed in parts of this size, so that the dictionaries count
 #: for the end of a long document as much as for its beginning.
@@ -109,10 +110,14 @@ def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
     mark = F.xxhash64("doc_id", F.lit("quality"))
     chosen = [clear.where(F.col("label") == y).orderBy(mark, "doc_id").limit(LABELLED_DOCUMENTS) for y in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * LABELLED_DOCUMENTS rows
-    part = F.substring(F.col("text").cast("binary"), 1, LABELLED_BYTES)
-    rows = documents.join(chosen, "doc_id").select("doc_id", "label", part.alias("text")).dropDuplicates(["doc_id"])
-    rows = rows.where(F.length("text") > 0).orderBy(F.xxhash64("text")).collect()
-    texts = {y: [bytes(r.text) for r in rows if r.label == y] for y in (0, 1)}
+    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
+    rows = rows.where(F.length("text") > 0).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("text"), "doc_id")
+    texts: dict[int, list[bytes]] = {0: [], 1: []}
+    taken = {0: 0, 1: 0}
+    for row in rows.select("label", "text").toLocalIterator():
+        if taken[row.label] < LABELLED_BYTES:
+            texts[row.label].append(bytes(row.text))
+            taken[row.label] += len(row.text)
     if min(map(len, texts.values())) < 2:
         raise ValueError("quality labels of both kinds are needed, with at least two texts each")
     good, bad = (_dictionary(texts[y][::2]) for y in (1, 0))
