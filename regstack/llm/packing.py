@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +33,58 @@ REMEMBERED_WORDS = 400_000
 class WordIds:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory for repeated words.
 
-    Only for tokenizers that drop white space and never join what it
-    separates: a text's ids are then those of its words in a row.
+    Made for tokenizers that lower the case, drop white space and never join
+    letters with anything else: a text's ids are then those of its words in a
+    row, and a word of letters can go straight to the vocabulary model, which
+    saves most of the work for words never seen before. Raises ValueError for
+    a tokenizer that turns out to work otherwise.
     """
 
+    PROBE = "It's  Élan, été.\nTWO words: nº 12, ok."
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.ids: dict[str, bytes] = {}
+        self.shown = _ShownLetters(self.tokenizer)
+        self.ends = {mark: self._encode(mark) for mark in (",", ".", "")}
+        if self.encode([self.PROBE]) != [self._encode(self.PROBE)]:
+            raise ValueError(f"{path}: not a lower-casing word tokenizer")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split) - self.ids.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
+        for word in set().union(*split).difference(self.ids):
+            self.ids[word] = self._encode_word(word)
         return [b"".join(map(self.ids.__getitem__, parts)) for parts in split]
 
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        end = word[-1:] if word.endswith((",", ".")) else ""
+        letters = word[: len(word) - len(end)]
+        low = letters.lower()
+        # The lower case of a capital sigma depends on its place in the word.
+        if not low.isalpha() or "Σ" in letters or not is_normalized("NFC", letters):
+            return self._encode(word)
+        shown = low if low.isascii() else low.translate(self.shown)
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes() + self.ends[end]
+
+
+class _ShownLetters(dict):
+    """How the vocabulary spells each letter, asked from the tokenizer once."""
+
+    def __init__(self, tokenizer):
+        self.spell = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.spell(chr(code)))
+        return self[code]
+
 
 def cut_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of every document: doc_id, piece, start, length and ids_crc32.
@@ -57,7 +92,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_T
     A document is its token ids and END_OF_DOCUMENT; a null or empty text has
     the end alone. Only documents over `length` tokens are cut.
     """
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    end = array("I", [END_OF_DOCUMENT]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer)
@@ -129,7 +164,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
         others = np.flatnonzero(room[bins] > 0)
         moved = False
         for piece in own[np.argsort(-lengths[own])].tolist():
-            out = _exchange(piece, lengths, bins, room, others, fill[emptiest])
+            out = _exchange(piece, lengths, bins, room, others)
             if out is None:
                 continue
             into, back = out
@@ -145,7 +180,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _exchange(
-    piece: int, lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, others: np.ndarray, fill: int
+    piece: int, lengths: np.ndarray, bins: np.ndarray, room: np.ndarray, others: np.ndarray
 ) -> tuple[int, np.ndarray] | None:
     """Where `piece` should go, and which pieces come back for it."""
     size = int(lengths[piece])
