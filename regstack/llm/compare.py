@@ -8,27 +8,29 @@ square of a group.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that `may_be_listed` broadcasts at most.
-BUCKETS = 1 << 20
+#: Bits of the bitmap that `may_be_listed` broadcasts: 2 MB in at most 262,144 rows.
+BITS = 1 << 24
 
 
 def may_be_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     """Rows whose key may occur in `listed` (same column), so that a join need not shuffle the others.
 
-    The keys are hashed to BUCKETS numbers and only the numbers in use are
-    broadcast: a few MB, however long the list. Keys that share a number with
-    a listed one pass too, so the exact join still has to follow.
+    The listed keys are hashed into a bitmap of fixed size, which is broadcast
+    however long the list is. Keys that share a bit with a listed one pass
+    too, so the exact join still has to follow.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-    used = listed.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(used), bucket == F.col("_bucket"), "left_semi")
+    place = F.pmod(F.xxhash64(key), F.lit(BITS)).cast("int")
+    places = listed.select((place / 64).cast("int").alias("_word"), (place % 64).alias("_bit"))
+    bitmap = places.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    hit = F.call_function("shiftright", F.col("_bits"), place % 64).bitwiseAND(F.lit(1)) == 1
+    return rows.join(F.broadcast(bitmap), ((place / 64).cast("int") == F.col("_word")) & hit, "left_semi")
 
 
 def distinct_groups(members: DataFrame) -> DataFrame:
@@ -70,14 +72,19 @@ def whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def linked_members(
-    members: DataFrame, content: str, limit: int, link: Callable[[pa.Array, np.ndarray, Links], None]
+    members: DataFrame,
+    content: str,
+    limit: int,
+    prepare: Callable[[pa.Array], Sequence],
+    link: Callable[[Sequence, np.ndarray, Links], None],
 ) -> DataFrame:
     """Rows (a, b) that connect the linked members of each group.
 
-    `members` has the columns group, id, weight and `content`. `link` gets the
-    contents of one task, the block (0 or 1) of each, and joins what belongs
-    together; members of one block are only to be compared when the task has
-    no other block. Blocks weigh about `limit`.
+    `members` has the columns group, id, weight and `content`. `prepare` turns
+    contents into what is compared, for many groups at once. `link` gets a
+    slice of that for one task, with the block (0 or 1) of each member, and
+    joins what belongs together; members of one block are only to be compared
+    when the task has no other block. Blocks weigh about `limit`.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / limit).cast("int").alias("blocks"))
     block, other = F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"), F.col("other")
@@ -89,23 +96,27 @@ def linked_members(
             F.xxhash64("group", F.least("block", other), F.greatest("block", other)).alias("task"),
             (F.col("block") > other).cast("int").alias("side"),
             "id",
+            "weight",
             content,
         )
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches):
-            table = table.combine_chunks()
-            tasks, ids = table["task"].to_numpy(), table["id"].to_numpy()
-            sides, contents = table["side"].to_numpy(), table[content].combine_chunks()
-            cuts = np.flatnonzero(np.diff(tasks)) + 1
+            tasks, ids, sides = (table[name].to_numpy() for name in ("task", "id", "side"))
+            before = np.cumsum(table["weight"].to_numpy()) // limit
+            begins = np.flatnonzero(np.diff(tasks, prepend=tasks[0] - 1))
+            parts = begins[np.flatnonzero(np.diff(before[begins], prepend=-1))]
             found = []
-            for begin, end in zip([0, *cuts], [*cuts, len(tasks)], strict=True):
-                if end - begin > 1:
-                    links = Links(end - begin)
-                    link(contents.slice(begin, end - begin), sides[begin:end], links)
-                    child = np.flatnonzero(links.root != np.arange(end - begin))
-                    found.append(np.stack([ids[begin:end][child], ids[begin:end][links.root[child]]]))
+            for first, last in zip(parts.tolist(), [*parts[1:].tolist(), len(tasks)], strict=True):
+                contents = prepare(table[content].slice(first, last - first).combine_chunks())
+                own = begins[(begins >= first) & (begins < last)].tolist()
+                for begin, end in zip(own, [*own[1:], last], strict=True):
+                    if end - begin > 1:
+                        links = Links(end - begin)
+                        link(contents[begin - first : end - first], sides[begin:end], links)
+                        child = np.flatnonzero(links.root != np.arange(end - begin))
+                        found.append(np.stack([ids[begin:end][child], ids[begin:end][links.root[child]]]))
             a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -119,6 +130,11 @@ def link_similar_sets(sets: list[np.ndarray], sides: np.ndarray, links: Links, s
     the other block, or the later ones if there is one block, without the
     members it is already connected with.
     """
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        if common and common >= similarity * (len(sets[0]) + len(sets[1]) - common) - 1e-9:
+            links.join(0, np.array([1]))
+        return
     sizes = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     begins = np.concatenate([[0], np.cumsum(sizes)])

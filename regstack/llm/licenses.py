@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.llm.words import ALPHANUMERIC, hash_phrase, hash_words
+from regstack.llm.words import ALPHANUMERIC, hash_phrase, hash_words, in_parts
 
 #: Phrases that name a licence by themselves.
 PHRASES = {
@@ -149,7 +149,7 @@ def word_frequencies(documents: DataFrame, templates: tuple[Template, ...] = TEM
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates)
         total = np.zeros(len(index.vocabulary), np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, bounds = hash_words(batch["text"], ALPHANUMERIC)
             at, slots = index.places(hashes)
             text = np.searchsorted(bounds, at, "right")
@@ -175,7 +175,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates, frequency)
         phrases = [(label, hash_phrase(phrase)) for phrase, label in PHRASES.items()]
-        for batch in batches:
+        for batch in in_parts(batches):
             hashes, bounds = hash_words(batch["text"], ALPHANUMERIC)
             at, slots = index.places(hashes)
             cuts = np.searchsorted(at, bounds)

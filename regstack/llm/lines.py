@@ -25,16 +25,10 @@ SHINGLE_CHARACTERS = 10
 SIMILARITY = 0.85
 #: At SIMILARITY, lines agree on one band at least with a probability of 0.997.
 BANDS, ROWS = 10, 5
-#: Bytes of text whose shingles are in memory at once, and shingles compared in one block.
-PART_BYTES = 1 << 21
+#: Shingles compared in one block.
 BLOCK_SHINGLES = 400_000
 
 
-def _characters(data: np.ndarray) -> np.ndarray:
-    """Where the characters of UTF-8 text begin, and where the last one ends."""
-    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-
-
 def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes, then each long line's text, start, end and key. Equal keys mean equal lines, A-Z read as a-z."""
     data, offsets = words.text_bytes(texts)
@@ -47,15 +41,17 @@ def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every SHINGLE_CHARACTERS characters of each line, and the line each belongs to.
+    """Raw hashes of every SHINGLE_CHARACTERS characters of each line, and the line each belongs to.
 
     Lines must ascend and be at least that long.
     """
-    characters = _characters(data)
-    first, last = np.searchsorted(characters, starts), np.searchsorted(characters, ends) - SHINGLE_CHARACTERS
-    line = np.repeat(np.arange(len(starts)), last - first + 1)
-    begin = np.arange(len(line)) - np.repeat(np.cumsum(last - first + 1) - (last - first + 1), last - first + 1) + first[line]
-    return words.hash_spans(data, characters[begin], characters[begin + SHINGLE_CHARACTERS]), line
+    characters, hashes = words.hash_windows(data, SHINGLE_CHARACTERS)
+    first, last = np.searchsorted(characters, starts), np.searchsorted(characters, ends) - SHINGLE_CHARACTERS + 1
+    line = np.repeat(np.arange(len(starts), dtype=np.int32), last - first)
+    inside = np.zeros(len(hashes) + 1, np.int8)
+    inside[first] += 1
+    inside[last] -= 1
+    return hashes[np.cumsum(inside[:-1], dtype=np.int8).view(bool)], line
 
 
 def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
@@ -67,12 +63,13 @@ def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
     The last rounds throw everything into one place each and leave none empty.
     """
     size = BANDS * ROWS
+    half = np.uint64(32)
     made = np.full(n * size, np.iinfo(np.uint64).max, np.uint64)
     for turn in range(2 * size):
         thrown = words.mix(hashes + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
-        place = (thrown >> np.uint64(32)) % np.uint64(size) if turn < size else np.uint64(turn - size)
+        place = ((thrown >> half) * np.uint64(size) >> half).view(np.int64) if turn < size else turn - size
         low = (thrown & np.uint64(0xFFFFFFFF)) | np.uint64(turn << 32)
-        np.minimum.at(made, line * size + place.astype(np.int64), low)
+        np.minimum.at(made, line * np.int64(size) + place, low)
         empty = (made.reshape(n, size) == np.iinfo(np.uint64).max).any(axis=1)
         if not empty.any():
             break
@@ -94,33 +91,33 @@ def sketch_lines(documents: DataFrame) -> DataFrame:
     """Each document's different long lines: doc_id, line (its key), place (its first byte) and bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.in_parts(batches):
             data, owner, starts, ends, keys = long_lines(batch["text"])
-            _, first = np.unique(np.stack([owner, keys]), axis=1, return_index=True)
-            first.sort()
-            at = 0
-            while at < len(first):
-                to = max(at + 1, int(np.searchsorted(ends[first], starts[first[at]] + PART_BYTES)))
-                own = first[at:to]
-                low, high = starts[own[0]], ends[own[-1]]
-                made = signatures(*shingles(data[low:high], starts[own] - low, ends[own] - low), len(own))
-                place = starts[own] - starts[np.searchsorted(owner, owner[own])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(owner[own])), pa.array(keys[own]), pa.array(place), pa.array(list(band_keys(made)))],
-                    ["doc_id", "line", "place", "bands"],
-                )
-                at = to
+            order = np.lexsort((starts, keys, owner))
+            repeated = (np.diff(keys[order], prepend=0) == 0) & (np.diff(owner[order], prepend=-1) == 0)
+            own = np.sort(order[~repeated])
+            bands = band_keys(signatures(*shingles(data, starts[own], ends[own]), len(own)))
+            place = starts[own] - starts[np.searchsorted(owner, owner[own])]
+            bands = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * BANDS, bands.ravel())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(owner[own])), pa.array(keys[own]), pa.array(place), bands],
+                ["doc_id", "line", "place", "bands"],
+            )
 
     schema = "doc_id bigint, line bigint, place bigint, bands array<bigint>"
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def link_exactly(contents: pa.Array, sides: np.ndarray, links: compare.Links) -> None:
-    """Join lines whose character shingles are similar enough."""
-    data, offsets = words.text_bytes(contents)
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Each line's set of shingles, sorted."""
+    data, offsets = words.text_bytes(texts)
     hashes, line = shingles(data, offsets[:-1], offsets[1:])
-    cuts = np.searchsorted(line, np.arange(len(contents) + 1))
-    sets = [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+    cuts = np.searchsorted(line, np.arange(len(texts) + 1)).tolist()
+    return [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
+    """Join lines whose shingles are similar enough."""
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
@@ -128,7 +125,7 @@ def _texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The text of each listed line: line and text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.in_parts(batches):
             data, _, starts, ends, keys = long_lines(batch["text"])
             _, first = np.unique(keys, return_index=True)
             texts = [data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
@@ -154,7 +151,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     members = compare.distinct_groups(members).checkpoint()
     texts = _texts_of(documents, members.select(F.col("id").alias("line")).distinct())
     members = members.join(texts.withColumnRenamed("line", "id"), "id").withColumn("weight", F.length("text"))
-    links = compare.linked_members(members, "text", BLOCK_SHINGLES, link_exactly)
+    links = compare.linked_members(members, "text", BLOCK_SHINGLES, shingle_sets, link_exactly)
     classes = graph.components(links, "a", "b").withColumnRenamed("id", "line")
 
     places = found.select("doc_id", "line", "place").join(classes, "line", "left")
@@ -181,7 +178,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     names = documents.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.in_parts(batches):
             data, owner, starts, ends, keys = long_lines(batch["text"])
             lost = batch[lost_lines].to_pylist()
             texts = pc.fill_null(batch["text"], "").cast(pa.binary()).to_pylist()

@@ -45,7 +45,7 @@ def sketch(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, set_key (equal for equal sets, null for empty ones) and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in words.in_parts(batches):
             sets = shingle_sets(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -102,9 +102,9 @@ def link_by_estimate(contents: pa.Array, sides: np.ndarray, links: compare.Links
             links.join(i, rest[close])
 
 
-def link_exactly(contents: pa.Array, sides: np.ndarray, links: compare.Links) -> None:
-    """Join texts whose full shingle sets are similar enough."""
-    compare.link_similar_sets(shingle_sets(contents), sides, links, SIMILARITY)
+def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
+    """Join documents whose full shingle sets are similar enough."""
+    compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = sets.select("id", "sketch")
     lists = compare.distinct_groups(inverted_lists(sketches).checkpoint())
     members = lists.join(sketches, "id").withColumn("weight", F.lit(1))
-    estimated = compare.linked_members(members, "sketch", BLOCK_SKETCHES, link_by_estimate)
+    estimated = compare.linked_members(members, "sketch", BLOCK_SKETCHES, lambda sketches: sketches, link_by_estimate)
     clusters = graph.components(estimated, "a", "b").withColumnRenamed("id", "doc_id").checkpoint()
 
     texts = compare.may_be_listed(documents.select("doc_id", "text"), "doc_id", clusters).join(clusters, "doc_id")
@@ -138,7 +138,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         (F.length("text") / 6 + 1).alias("weight"),
         "text",
     )
-    links = compare.linked_members(members, "text", BLOCK_SHINGLES, link_exactly)
+    links = compare.linked_members(members, "text", BLOCK_SHINGLES, shingle_sets, link_exactly)
     classes = graph.components(links.union(copies.select("doc_id", "id")), "a", "b")
 
     component = F.coalesce("component", "doc_id")

@@ -8,6 +8,7 @@ a-z; other letters stay as they are.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ NOT_NEWLINE = _BYTES != ord("\n")
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _SLICE = 1 << 20
+#: Text that an operator has in memory at once; its arrays take up to 50 times as much.
+PART_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -52,6 +55,19 @@ def _powers(slices: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches of at most PART_BYTES of text, or of one longer text."""
+    for batch in batches:
+        sizes = np.diff(text_bytes(batch[column])[1])
+        begin, total = 0, 0
+        for row, size in enumerate(sizes.tolist()):
+            if total + size > PART_BYTES and row > begin:
+                yield batch.slice(begin, row - begin)
+                begin, total = row, 0
+            total += size
+        yield batch.slice(begin)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and where each text begins and ends (a null counts as empty)."""
     if not len(texts):
@@ -94,6 +110,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(hashes)
 
 
+def hash_windows(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character begins (and the last one ends), and a raw hash of the `size` characters from each on.
+
+    The hashes are equal for equal windows, but `mix` has yet to spread their bits.
+    """
+    powers, inverse = _powers(-(-len(data) // _SLICE) or 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
+    inside = (data & 0xC0) == 0x80
+    if inside.any():
+        characters = np.append(np.flatnonzero(~inside), len(data))
+        sums, inverse = sums[characters], inverse[characters]
+    else:
+        characters = np.arange(len(data) + 1)
+    n = max(0, len(characters) - size)
+    return characters, (sums[size : size + n] - sums[:n]) * inverse[:n]
+
+
 def hash_words(texts: pa.Array, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and each text's bounds among the words."""
     data, offsets = text_bytes(texts)
