@@ -114,6 +114,7 @@ class TemplateIndex:
         self.vocabulary = np.unique(np.concatenate(self.words))
         counts = np.array([(frequency or {}).get(w, 0) for w in self.vocabulary.tolist()])
         self.rank = np.argsort(np.argsort(counts, kind="stable"))
+        self.required = np.array([np.isin(self.vocabulary, np.concatenate(m)) for m in self.mandatory])
 
     def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of licence words, and which words of the vocabulary they are."""
@@ -121,6 +122,12 @@ class TemplateIndex:
         at = np.flatnonzero(self.vocabulary[slot] == hashes)
         return at, slot[at]
 
+    def possible(self, texts: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
+        """Which of n texts hold every word of some template's mandatory phrases, from their licence words."""
+        absent = np.ones((n, len(self.vocabulary)), np.float32)
+        absent[texts, slots] = 0
+        return ((absent @ self.required.T.astype(np.float32)) == 0).any(axis=1)
+
     def match(self, hashes: np.ndarray, at: np.ndarray, slots: np.ndarray) -> dict[str, float]:
         """Labels of the templates found in one file, each with the share of its words in place."""
         present = np.unique(slots)
@@ -179,6 +186,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
             hashes, bounds = hash_words(batch["text"], ALPHANUMERIC)
             at, slots = index.places(hashes)
             cuts = np.searchsorted(at, bounds)
+            possible = index.possible(np.repeat(np.arange(batch.num_rows), np.diff(cuts)), slots, batch.num_rows)
             places = defaultdict(list)
             for label, phrase in phrases:
                 for place in _find(hashes, phrase).tolist():
@@ -187,9 +195,9 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
                         places[text].append((place - int(bounds[text]), label))
             labels = []
             for text in range(batch.num_rows):
-                own = slice(cuts[text], cuts[text + 1])
-                begin = bounds[text]
-                found = index.match(hashes[begin : bounds[text + 1]], at[own] - begin, slots[own]) if cuts[text + 1] - cuts[text] > 1 else {}
+                own, begin, found = slice(cuts[text], cuts[text + 1]), bounds[text], {}
+                if possible[text]:
+                    found = index.match(hashes[begin : bounds[text + 1]], at[own] - begin, slots[own])
                 labels.append(sorted((found | {label: 1.0 for _, label in places[text]}).items()))
             yield pa.RecordBatch.from_arrays(
                 [
