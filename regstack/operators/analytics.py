@@ -88,6 +88,8 @@ def pagerank(
         ranks = new
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} steps")
     real = ranks.where(F.col("node") != jump)
     total = real.agg(F.sum("score")).first()[0]
     return real.select(F.substring("node", 2, 1 << 30).alias("node"), (F.col("score") / F.lit(total)).alias("score"))

@@ -107,11 +107,15 @@ def new_and_missing(establishments: DataFrame) -> DataFrame:
         F.lit("missing").alias("change"),
         F.col("_after").isNotNull().cast("int").alias("_r"),
     )
-    return (
+    counts = (
         new.unionByName(missing)
         .groupBy("referencia_anterior", "referencia", "change")
         .agg(F.count(F.lit(1)).alias("establishments"), F.sum("_r").cast("bigint").alias("returned_later"))
     )
+    # Every pair reports both changes, with zeros where nothing changed.
+    kinds = [(p, d, change) for p, d in zip(refs, refs[1:]) for change in ("new", "missing")]
+    pairs = keys.sparkSession.createDataFrame(kinds, "referencia_anterior string, referencia string, change string")
+    return F.broadcast(pairs).join(counts, pairs.columns, "left").na.fill(0, ["establishments", "returned_later"])
 
 
 def _one_row_per_snapshot(establishments: DataFrame, attrs: list[str]) -> DataFrame:

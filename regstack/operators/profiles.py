@@ -157,14 +157,13 @@ def openings_vs_closures_by_city(establishments: DataFrame, cities: DataFrame, m
 
 
 def secondary_activity_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame:
-    """Rows listing each secondary activity code (comma-separated field), with its description.
+    """Establishments listing each secondary activity code (comma-separated field), with its description.
 
-    The list is split per row (a few dozen codes at most) and counted with a
-    partially aggregated grouping; the lookup join is left to the planner.
+    The list is split per row (a few dozen codes at most). An establishment
+    delivered twice counts once for a code.
     """
-    codes = establishments.select(F.explode(F.split("codigo_cnae_secundario", ",")).alias("codigo_cnae")).where(
-        F.col("codigo_cnae") != ""
-    )
+    code = F.explode(F.split("codigo_cnae_secundario", ",")).alias("codigo_cnae")
+    codes = establishments.select("cnpj_basico", "cnpj_ordem", "cnpj_dv", code).where(F.col("codigo_cnae") != "").distinct()
     counts = codes.groupBy("codigo_cnae").agg(F.count(F.lit(1)).alias("establishments"))
     return counts.join(activities, "codigo_cnae", "left").select("codigo_cnae", "descricao_cnae", "establishments")
 

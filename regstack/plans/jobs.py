@@ -235,15 +235,22 @@ def monthly_load_end_to_end(spark: SparkSession, root: str, month: str = "2024-1
     The warehouse is first filled with every bronze snapshot, as a running
     deployment would be; the month's active archives are then ingested and the
     month is loaded on top, its moves compared with the previous calendar month.
+    A table whose rows of the month have landed takes them from there alone,
+    even if bronze holds the month already.
     """
     check_month(month)
     reg, wh = Registry(spark, root), _warehouse(spark)
     initial_load(reg, wh)
     archives = reg.bronze.landing().where(F.col("reference") == month)
     ingested = ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), months=None)
-    est = reg.bronze.establishments().unionByName(ingested_bronze(ingested, "estabelecimentos_bronze"))
-    emp = reg.bronze.companies().unionByName(ingested_bronze(ingested, "empresas_bronze"))
-    lookups = {t: reg.bronze.table(t).unionByName(ingested_bronze(ingested, t)) for t in schemas.LOOKUPS}
+
+    def delivered(table: str, bronze: DataFrame) -> DataFrame:
+        landed = ingested_bronze(ingested, table)
+        return bronze if landed.isEmpty() else bronze.where(F.col("reference") != month).unionByName(landed)
+
+    est = delivered("estabelecimentos_bronze", reg.bronze.establishments())
+    emp = delivered("empresas_bronze", reg.bronze.companies())
+    lookups = {table: delivered(table, reg.bronze.table(table)) for table in schemas.LOOKUPS}
     result = monthly_load(spark, est, emp, lookups, wh, month)
     return wh.report("monthly_load", result)
 
@@ -415,7 +422,7 @@ def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPEN
 def openings_by_status(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     """Joined rows of one snapshot per opening year and current status."""
     reg = Registry(spark, root)
-    month = reg.latest_fact_reference() if month is None else month
+    month = history.references(reg.establishments)[-1] if month is None else month
     est = reg.establishments.where(F.col("reference") == month)
     emp = reg.companies.where(F.col("reference") == month)
     return profiles.openings_by_status(est, emp)

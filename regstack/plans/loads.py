@@ -47,6 +47,12 @@ LOOKUP_TABLES = {
 
 
 
+def _shards(rows: DataFrame) -> set[tuple[str, ...]]:
+    """The (snapshot, shard) pairs with rows: about ten for each snapshot."""
+    named = rows.select(*schemas.LINEAGE).distinct().na.drop()
+    return {tuple(row) for row in named.collect()}
+
+
 class Warehouse:
     """The registry's silver and gold tables under one root folder."""
 
@@ -57,11 +63,22 @@ class Warehouse:
     # silver -----------------------------------------------------------------
     def load_companies(self, bronze: DataFrame) -> None:
         """Write the snapshots and shards present in `bronze`, replacing those partitions."""
-        self.lake.replace_partitions(silver.silver_companies(bronze), SILVER_COMPANIES, schemas.LINEAGE)
+        self.lake.replace_partitions(silver.silver_companies(bronze), SILVER_COMPANIES, schemas.LINEAGE, rebalance=True)
 
     def load_establishments(self, bronze: DataFrame) -> None:
-        self.lake.replace_partitions(silver.silver_establishments(bronze), SILVER_ESTABLISHMENTS, schemas.LINEAGE)
-        self.lake.replace_partitions(silver.rejected_state_rows(bronze), SILVER_REJECTED, schemas.LINEAGE)
+        """Replace every shard present in `bronze`, in the history and in the quarantine.
+
+        A shard whose corrected rows all pass, or all fail, leaves no older
+        rows behind on the other side.
+        """
+        delivered = _shards(bronze)
+        for rows, name in (
+            (silver.silver_establishments(bronze), SILVER_ESTABLISHMENTS),
+            (silver.rejected_state_rows(bronze), SILVER_REJECTED),
+        ):
+            self.lake.replace_partitions(rows, name, schemas.LINEAGE, rebalance=True)
+            for shard in sorted(delivered - _shards(rows)):
+                self.lake.empty_partition(name, rows, dict(zip(schemas.LINEAGE, shard, strict=True)))
 
     def reload_snapshot(self, establishments_bronze: DataFrame, companies_bronze: DataFrame, month: str) -> None:
         """Replace every shard of one snapshot in both silver tables, even shards no longer delivered."""
@@ -114,7 +131,7 @@ class Warehouse:
         est = self.establishments() if est is None else est
         emp = self.companies() if emp is None else emp
         if months is None:
-            self.lake.replace_partitions(fact(est, emp), name, ["referencia"], rebalance=True)
+            self.lake.overwrite(fact(est, emp).hint("rebalance", "referencia"), name, ["referencia"])
             return
         for m in months:
             rows = fact(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
@@ -129,10 +146,10 @@ class Warehouse:
         """
         est, emp = self.establishments(), self.companies()
         if months is None:
-            self.lake.replace_partitions(facts.fact_base(est, emp), FACT_BASE, ["referencia"], rebalance=True)
+            self.lake.overwrite(facts.fact_base(est, emp).hint("rebalance", "referencia"), FACT_BASE, ["referencia"])
             base = self.lake.read(FACT_BASE, _fact_base_schema())
-            self.lake.replace_partitions(facts.status_from_base(base), STATUS_FACT, ["referencia"], rebalance=True)
-            self.lake.replace_partitions(facts.openings_from_base(base), OPENINGS_FACT, ["referencia"], rebalance=True)
+            for fact, name in ((facts.status_from_base, STATUS_FACT), (facts.openings_from_base, OPENINGS_FACT)):
+                self.lake.overwrite(fact(base).hint("rebalance", "referencia"), name, ["referencia"])
             return
         for m in months:
             month_base = facts.fact_base(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
@@ -145,8 +162,8 @@ class Warehouse:
         """Every snapshot against its previous calendar month, in one job."""
         est = self.establishments() if est is None else est
         emp = self.companies() if emp is None else emp
-        moves = facts.moves_fact(est, emp)
-        self.lake.replace_partitions(moves, MOVES_FACT, ["referencia_destino"], rebalance=True)
+        moves = facts.moves_fact(est, emp).hint("rebalance", "referencia_destino")
+        self.lake.overwrite(moves, MOVES_FACT, ["referencia_destino"])
 
     def append_moves(self, month: str, origin: str | None = None, est: DataFrame | None = None,
                      emp: DataFrame | None = None) -> DataFrame:
@@ -418,6 +435,8 @@ def ingest_archives(
     active = landing.select_active(archives, manifest)
     if months is None:
         months = history.references(active)
+    if not months:
+        return spark.createDataFrame([], schemas.INGESTED)
     lake = Lakehouse(spark, out)
     for m in months:
         check_month(m)
@@ -431,6 +450,12 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.INGESTED.fields])
 
 
+def overlong_records(spark: SparkSession, out: str) -> DataFrame:
+    """Ingested records with more fields than the layout has, and what those hold."""
+    rows = spark.read.schema(landing.PARSED).parquet(f"{out.rstrip('/')}/ingested")
+    return rows.where("extra_fields is not null").select("reference", "entity", "file_num", "record", "extra_fields")
+
+
 def ingested_bronze(ingested: DataFrame, table: str) -> DataFrame:
     """One bronze table's rows out of the ingested archives."""
     entity = {v: k for k, v in landing.ENTITY_TABLES.items()}[table]

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regstack import schemas
 
@@ -102,7 +103,11 @@ def split_file_name(file_name: str) -> tuple[str, str | None]:
 
 
 def parse_archive(content: bytes, dialect: CsvDialect = CsvDialect()) -> Iterator[list[str | None]]:
-    """Records of the single CSV member of one zip archive; empty fields become None."""
+    """Records of the single CSV member of one zip archive; empty fields become None.
+
+    Fields may be of any length, and empty lines are skipped.
+    """
+    csv.field_size_limit(sys.maxsize)
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         members = [i for i in zf.infolist() if not i.is_dir()]
         if len(members) != 1:
@@ -113,10 +118,20 @@ def parse_archive(content: bytes, dialect: CsvDialect = CsvDialect()) -> Iterato
                 text, delimiter=dialect.separator, quotechar=dialect.quote, doublequote=True, strict=False
             )
             for record in reader:
-                yield [v if v != "" else None for v in record]
+                if record:  # an empty line is no record
+                    yield [v if v != "" else None for v in record]
 
 
-_COLUMNS = [f.name for f in schemas.INGESTED.fields]
+# Beside the positional fields: the record's number in its archive, and the
+# fields that it has beyond them (null for almost every record).
+PARSED = T.StructType(
+    [
+        *schemas.INGESTED.fields,
+        T.StructField("record", T.LongType()),
+        T.StructField("extra_fields", T.ArrayType(T.StringType())),
+    ]
+)
+_COLUMNS = PARSED.fieldNames()
 
 
 def _parser(dialect: CsvDialect, batch_rows: int):
@@ -127,9 +142,9 @@ def _parser(dialect: CsvDialect, batch_rows: int):
         for batch in batches:
             for reference, file_name, content in zip(batch["reference"], batch["file_name"], batch["content"]):
                 entity, num = split_file_name(file_name)
-                for record in parse_archive(bytes(content), dialect):
+                for number, record in enumerate(parse_archive(bytes(content), dialect), 1):
                     values = (record + [None] * width)[:width]
-                    out.append([entity, reference, num, *values])
+                    out.append([entity, reference, num, *values, number, record[width:] or None])
                     if len(out) >= batch_rows:
                         yield pd.DataFrame(out, columns=_COLUMNS)
                         out = []
@@ -145,7 +160,7 @@ def parse_archives(
     batch_rows: int = 50_000,
     spread: int | None = None,
 ) -> DataFrame:
-    """Positional rows (entity, reference, file_num, Prop_0..Prop_29) of each archive's records.
+    """One row for each record: entity, reference, file_num, Prop_0..Prop_29, record, extra_fields.
 
     The listing is range-partitioned by path into one partition per archive
     (counting the listing reads only Parquet metadata), so each task, and
@@ -155,4 +170,4 @@ def parse_archives(
     listing = archives.select("path", "reference", "file_name", "content")
     n = spread or max(1, listing.count())
     spread_out = listing.repartitionByRange(n, "path").drop("path")
-    return spread_out.mapInPandas(_parser(dialect, batch_rows), schemas.INGESTED)
+    return spread_out.mapInPandas(_parser(dialect, batch_rows), PARSED)

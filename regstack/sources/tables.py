@@ -78,8 +78,8 @@ class Lakehouse:
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table."""
-        writer = df.write.mode("overwrite")
+        """Replace the whole table, with every partition that it had."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -109,6 +109,11 @@ class Lakehouse:
             .parquet(self.path(name))
         )
 
+    def empty_partition(self, name: str, like: DataFrame, values: dict[str, str]) -> None:
+        """Leave no rows in one partition; `like` has the table's columns."""
+        folder = "/".join(f"{column}={_escape(value)}" for column, value in values.items())
+        like.drop(*values).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{folder}")
+
     def replace_partition(
         self,
         df: DataFrame,
