@@ -1,11 +1,12 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files regstack.zip -m regstack JOB BRONZE_ROOT OUTPUT [--month YYYY-MM]
+    spark-submit --py-files regstack.zip -m regstack JOB BRONZE_ROOT OUTPUT [--month YYYY-MM] [--warehouse FOLDER]
     python -m regstack status_by_snapshot_and_state /data/bronze /data/reports/status
     python -m regstack --list
 
 The session comes from the submitting platform (or a local one when run
-directly); the job reads the bronze tables under BRONZE_ROOT.
+directly); the job reads the bronze tables under BRONZE_ROOT. With --warehouse,
+loads write into that folder's lasting tables and reports read them.
 """
 
 from __future__ import annotations
@@ -53,10 +54,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("bronze_root")
     parser.add_argument("output")
     parser.add_argument("--month", help="snapshot month YYYY-MM, for jobs that take one")
+    parser.add_argument("--warehouse", help="folder of lasting silver and gold tables to write or read")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"regstack-{args.job}").getOrCreate()
     fn = table[args.job]
-    kwargs = {"month": args.month} if args.month and "month" in inspect.signature(fn).parameters else {}
+    accepted = inspect.signature(fn).parameters
+    given = {"month": args.month, "warehouse": args.warehouse}
+    kwargs = {name: value for name, value in given.items() if value and name in accepted}
     fn(spark, args.bronze_root, **kwargs).write.mode("overwrite").parquet(args.output)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regstack import schemas
 from regstack.functions import month_end
 from regstack.operators.history import next_delivered, references
-from regstack.operators.joins import broadcast_if_small
+from regstack.operators.joins import stored
 
 KEY = schemas.ESTABLISHMENT_KEY
 
@@ -64,8 +64,8 @@ def pagerank(
         )
         .unionByName(nodes.select(jump.alias("_src"), F.col("node").alias("_dst"), F.lit(1.0 / n).alias("_p")))
     )
-    # Every step joins the scores with the edges: broadcast them when a count shows they are small.
-    steps = broadcast_if_small(steps)
+    # Every step joins the scores with the edges, so compute those once.
+    steps = stored(steps)
     ranks = nodes.select("node", F.lit(1.0 / (n + 1)).alias("score")).unionByName(
         nodes.limit(1).select(jump.alias("node"), F.lit(1.0 / (n + 1)).alias("score"))
     ).checkpoint()
@@ -110,55 +110,33 @@ def state_flow_rank(moves_fact: DataFrame) -> DataFrame:
 
 
 
-def _snapshot_features(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+def _snapshot_features(establishments: DataFrame) -> DataFrame:
     """Features of each active establishment key per snapshot (one row per key and snapshot)."""
     active = establishments.where(F.col("codigo_situacao_cadastral") == "02")
     est = active.groupBy(*KEY, "reference").agg(
-        F.min(
-            F.struct(
-                "uf",
-                "codigo_cnae_primario",
-                "identificador_matriz_filial",
-                "data_inicio_atividade",
-                "data_situacao_cadastral",
-                "codigo_cnae_secundario",
-                "email",
-                "situacao_especial",
-            )
-        ).alias("_e")
-    )
-    comp = companies.groupBy("reference", "cnpj_basico").agg(
-        F.min(F.struct("codigo_natureza_juridica", "codigo_porte_empresa", "capital_social")).alias("_c")
+        F.min(F.struct("codigo_cnae_primario", "data_inicio_atividade", "data_situacao_cadastral")).alias("_e")
     )
-    j = est.join(comp, ["reference", "cnpj_basico"], "left")
     end = month_end("reference")
 
     def years(d):
         return F.datediff(end, d) / F.lit(365.25)
 
-    return j.select(
+    opening, status = years(F.col("_e.data_inicio_atividade")), years(F.col("_e.data_situacao_cadastral"))
+    return est.select(
         *KEY,
         "reference",
-        F.coalesce(F.col("_e.uf"), F.lit("")).alias("uf"),
         F.coalesce(F.substring("_e.codigo_cnae_primario", 1, 2), F.lit("")).alias("division"),
-        F.coalesce(F.col("_c.codigo_natureza_juridica"), F.lit("")).alias("codigo_natureza_juridica"),
-        F.coalesce(F.col("_c.codigo_porte_empresa"), F.lit("")).alias("codigo_porte_empresa"),
-        F.coalesce(F.col("_e.identificador_matriz_filial"), F.lit("")).alias("identificador_matriz_filial"),
-        F.coalesce(years(F.col("_e.data_inicio_atividade")), F.lit(-1.0)).alias("opening_age"),
-        F.coalesce(years(F.col("_e.data_situacao_cadastral")), F.lit(-1.0)).alias("status_age"),
-        F.log1p(F.coalesce(F.greatest(F.col("_c.capital_social").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("capital_log"),
-        F.coalesce(F.size(F.split("_e.codigo_cnae_secundario", ",")), F.lit(0)).cast("double").alias("secondary_count"),
-        F.col("_e.email").isNotNull().cast("double").alias("has_email"),
-        F.col("_e.situacao_especial").isNotNull().cast("double").alias("has_special"),
-        (F.coalesce(years(F.col("_e.data_inicio_atividade")), F.lit(99.0)) < 2).cast("double").alias("recent_opening"),
-        (F.coalesce(years(F.col("_e.data_situacao_cadastral")), F.lit(99.0)) < 1).cast("double").alias("recent_status"),
+        F.coalesce(opening, F.lit(-1.0)).alias("opening_age"),
+        F.coalesce(status, F.lit(-1.0)).alias("status_age"),
+        (F.coalesce(opening, F.lit(99.0)) < 2).cast("double").alias("recent_opening"),
+        (F.coalesce(status, F.lit(99.0)) < 1).cast("double").alias("recent_status"),
     )
 
 
-def closure_examples(establishments: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+def closure_examples(establishments: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Labelled examples (active in P, label from the next delivered snapshot D) and features of every snapshot."""
     refs = references(establishments)
-    features = _snapshot_features(establishments, companies)
+    features = _snapshot_features(establishments)
     outcome = establishments.groupBy(*KEY, F.col("reference").alias("_d")).agg(
         F.max(F.coalesce(F.col("codigo_situacao_cadastral").isin("08", "04"), F.lit(False)).cast("double")).alias(
             "label"
@@ -187,8 +165,9 @@ def category_rates(train: DataFrame, columns: list[str], prior_weight: float = 2
 
 
 def with_rates(df: DataFrame, rates: dict[str, DataFrame], fallback: float) -> DataFrame:
+    """Add each category's rate; a table of rates has one row per code (about 90 activity divisions)."""
     for c, r in rates.items():
-        df = df.join(r, c, "left").withColumn(f"{c}_rate", F.coalesce(f"{c}_rate", F.lit(fallback)))
+        df = df.join(F.broadcast(r), c, "left").withColumn(f"{c}_rate", F.coalesce(f"{c}_rate", F.lit(fallback)))
     return df
 
 
@@ -211,7 +190,7 @@ def _fit(train: DataFrame):
     return lambda df: model.transform(with_rates(df, rates, prior))
 
 
-def closure_risk_scores(establishments: DataFrame, companies: DataFrame) -> tuple[DataFrame, float | None]:
+def closure_risk_scores(establishments: DataFrame) -> tuple[DataFrame, float | None]:
     """Probability that each active establishment of the newest snapshot is closed or unfit in the next.
 
     A logistic regression over opening and status-date recency and a smoothed
@@ -227,7 +206,7 @@ def closure_risk_scores(establishments: DataFrame, companies: DataFrame) -> tupl
     from regstack.sources.tables import checkpoint_dir
 
     checkpoint_dir(establishments.sparkSession)
-    examples, features, refs = closure_examples(establishments, companies)
+    examples, features, refs = closure_examples(establishments)
     # Model fitting passes over the examples many times: materialise them once
     # in the shared checkpoint folder instead of re-deriving them from bronze.
     examples = examples.checkpoint()

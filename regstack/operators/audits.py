@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import month_end, parse_compact_date
-from regstack.operators.joins import broadcast_if_small
+from regstack.operators.joins import stored
 
 
 def shard_counts(df: DataFrame, table_name: str) -> DataFrame:
@@ -69,13 +69,13 @@ def duplicate_establishment_keys(bronze: DataFrame) -> DataFrame:
 
     Repeated keys are found on the four key columns alone, a narrow shuffle;
     only rows of those keys are then grouped on all thirty columns. The
-    repeated-key set is broadcast into that semi-join when a count shows it
-    is small, so the wide table is not shuffled to find its few copies. Identical
+    repeated keys are stored first, so the planner sees when they are few and
+    broadcasts them instead of shuffling the wide table. Identical
     copies collapse in that (partially aggregated) grouping, so a key copied
     millions of times costs one row per distinct version.
     """
     key = ["reference", "Prop_0", "Prop_1", "Prop_2"]
-    repeated = broadcast_if_small(
+    repeated = stored(
         bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     )
     rows = bronze.join(repeated.select(*key), key, "left_semi")
@@ -203,7 +203,7 @@ def duplicate_company_roots(bronze_companies: DataFrame) -> DataFrame:
     two fields that feed the facts (NULL counted as a value).
     """
     key = ["reference", "Prop_0"]
-    repeated = broadcast_if_small(
+    repeated = stored(
         bronze_companies.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     )
     rows = bronze_companies.join(repeated.select(*key), key, "left_semi")

@@ -1,24 +1,19 @@
-"""Join helpers: broadcasting only what is proven small."""
+"""Join helpers: let the planner see how large a derived side is."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows of a derived side that may be broadcast (a few tens of MB of keys).
-BROADCAST_ROW_LIMIT = 2_000_000
+from regstack.sources.tables import run_workspace
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise `df` once and broadcast it only when its row count is within `max_rows`.
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once under the session's warehouse and read back.
 
-    The frame is checkpointed into the session's checkpoint folder first, so
-    the count and the join read the same materialised rows instead of
-    computing them twice. Beyond the limit the frame is returned as it is and
-    the planner picks a shuffle join.
+    All joins with it share one computation, and the planner knows its size in
+    bytes: it broadcasts or shuffles by the session's own threshold, which it
+    can't do well for the estimated size of an aggregate.
     """
-    from regstack.sources.tables import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    materialised = df.checkpoint()
-    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised
+    path = run_workspace(df.sparkSession, "regstack/derived")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

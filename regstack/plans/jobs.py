@@ -3,8 +3,13 @@
 Each job takes a Spark session and the folder holding the bronze tables
 (`<table>.parquet`) and returns a DataFrame. Read-only jobs compose the layers
 lazily (`Registry`), so each is one Catalyst plan from the bronze scans to the
-answer. Jobs that publish tables write them into a fresh folder under the
-session's warehouse directory and return what they wrote, read back.
+answer.
+
+`warehouse` names a lasting folder of silver and gold tables. Jobs that publish
+tables write there, replacing only the partitions that they rebuild, and return
+what they wrote, read back; without it they write into a fresh folder under the
+session's warehouse directory. Reports given a warehouse read its stored tables
+instead of deriving them from bronze.
 
 Jobs about "the newest snapshot" resolve its month first (one scalar), so the
 filter prunes every scan down to that snapshot.
@@ -20,8 +25,8 @@ from pyspark.sql import functions as F
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
 from regstack.operators import analytics, audits, dimensions, history, profiles, reports, silver
-from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze
-from regstack.plans.registry import Registry
+from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze, partition_totals
+from regstack.plans.registry import Registry, open_registry
 from regstack.sources import landing
 from regstack.sources.bronze import latest_reference
 from regstack.sources.tables import run_workspace
@@ -30,8 +35,8 @@ CALENDAR_AS_OF = dt.date(2024, 8, 15)
 OPENINGS_CALENDAR_AS_OF = dt.date(2024, 10, 31)
 
 
-def _warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, run_workspace(spark))
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    return Warehouse(spark, root or run_workspace(spark))
 
 
 def _newest(reg: Registry) -> DataFrame:
@@ -41,64 +46,64 @@ def _newest(reg: Registry) -> DataFrame:
 # silver loads -------------------------------------------------------------------
 
 
-def load_silver_companies(spark: SparkSession, root: str) -> DataFrame:
+def load_silver_companies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Name the company columns of every snapshot and write the partitioned silver history."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.load_companies(reg.bronze.companies())
     wh.report("shard_counts_empresas", audits.shard_counts(wh.companies(), "empresas"))
     return wh.companies()
 
 
-def load_silver_establishments(spark: SparkSession, root: str) -> DataFrame:
+def load_silver_establishments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Name, date-parse and state-filter establishments and write the partitioned silver history."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.load_establishments(reg.bronze.establishments())
     return wh.establishments()
 
 
-def rejected_state_rows(spark: SparkSession, root: str) -> DataFrame:
+def rejected_state_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Quarantine of the establishment rows the state filter removes, written beside silver."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
-    wh.load_establishments(reg.bronze.establishments())
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    wh.load_rejected(reg.bronze.establishments())
     return wh.rejected().select("reference", "file_num", "cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf", "reason")
 
 
-def typed_companies(spark: SparkSession, root: str) -> DataFrame:
+def typed_companies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Silver companies with share capital as a decimal number."""
-    return Registry(spark, root).typed_companies
+    return open_registry(spark, root, warehouse).typed_companies
 
 
-def _refresh(spark: SparkSession, root: str, table: str) -> DataFrame:
-    reg, wh = Registry(spark, root), _warehouse(spark)
+def _refresh(spark: SparkSession, root: str, table: str, warehouse: str | None) -> DataFrame:
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     return wh.refresh_lookup(table, reg.bronze.table(table))
 
 
-def refresh_activity_lookup(spark: SparkSession, root: str) -> DataFrame:
+def refresh_activity_lookup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Overwrite the activity lookup with the newest delivered wording."""
-    return _refresh(spark, root, "cnaes_bronze")
+    return _refresh(spark, root, "cnaes_bronze", warehouse)
 
 
-def refresh_city_lookup(spark: SparkSession, root: str) -> DataFrame:
+def refresh_city_lookup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Overwrite the city lookup with the newest delivered wording."""
-    return _refresh(spark, root, "municipios_bronze")
+    return _refresh(spark, root, "municipios_bronze", warehouse)
 
 
-def refresh_legal_nature_lookup(spark: SparkSession, root: str) -> DataFrame:
+def refresh_legal_nature_lookup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Overwrite the legal-nature lookup with the newest delivered wording."""
-    return _refresh(spark, root, "naturezas_bronze")
+    return _refresh(spark, root, "naturezas_bronze", warehouse)
 
 
-def company_size_codes(spark: SparkSession, root: str) -> DataFrame:
+def company_size_codes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The fixed size table; raw size codes without a row are reported beside it."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     table = wh.write_fixed("silver/porte_empresa", silver.company_sizes(spark))
     wh.report("unknown_size_codes", silver.unknown_codes(reg.bronze.companies(), "Prop_5", table, "codigo_porte_empresa"))
     return table
 
 
-def status_codes(spark: SparkSession, root: str) -> DataFrame:
+def status_codes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The fixed status table with two-digit codes; raw status codes without a row are reported."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     table = wh.write_fixed("silver/situacao_cadastral", silver.statuses(spark))
     wh.report(
         "unknown_status_codes",
@@ -107,9 +112,9 @@ def status_codes(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def move_type_codes(spark: SparkSession, root: str) -> DataFrame:
+def move_type_codes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The fixed move-type table; move types of the moves fact without a row are reported."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     table = wh.write_fixed("silver/tipo_mudanca", silver.move_types(spark))
     wh.report("unknown_move_types", silver.unknown_codes(reg.moves_fact, "codigo_tipo_mudanca", table, "codigo_tipo_mudanca"))
     return table
@@ -118,37 +123,39 @@ def move_type_codes(spark: SparkSession, root: str) -> DataFrame:
 # gold builds ----------------------------------------------------------------------
 
 
-def build_gold_dimensions(spark: SparkSession, root: str) -> DataFrame:
+def build_gold_dimensions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the six code dimensions; return them stacked as (dimension, code, description)."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     return wh.write_dimensions(reg.dimensions())
 
 
-def build_calendar(spark: SparkSession, root: str, as_of: dt.date = CALENDAR_AS_OF) -> DataFrame:
+def build_calendar(
+    spark: SparkSession, root: str, as_of: dt.date = CALENDAR_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Write the day calendar; valid raw dates outside its span are reported beside it."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     cal = wh.write_calendar(as_of)
     wh.report("dates_outside_calendar", dimensions.dates_outside_calendar(reg.bronze.establishments(), as_of))
     return cal
 
 
-def build_status_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_status_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the status fact partitioned by snapshot, every partition replaced."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.build_status(est=reg.establishments, emp=reg.companies)
     return wh.status()
 
 
-def build_openings_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_openings_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the openings fact partitioned by snapshot, every partition replaced."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.build_openings(est=reg.establishments, emp=reg.companies)
     return wh.openings()
 
 
-def build_moves_fact(spark: SparkSession, root: str) -> DataFrame:
+def build_moves_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Write the moves fact partitioned by destination snapshot."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.build_moves(est=reg.establishments, emp=reg.companies)
     return wh.moves()
 
@@ -160,10 +167,11 @@ def _latest_with_previous(reg: Registry) -> str:
 
 
 def append_month_of_moves(
-    spark: SparkSession, root: str, month: str | None = None, origin: str | None = None
+    spark: SparkSession, root: str, month: str | None = None, origin: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Replace one destination month's moves partition (default: newest month whose previous month exists)."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     if month is None:
         month = _latest_with_previous(reg)
     check_month(month)
@@ -173,33 +181,49 @@ def append_month_of_moves(
 
 
 def initial_load(reg: Registry, wh: Warehouse) -> None:
-    """Load every bronze snapshot into silver and build the three facts and the lookups."""
+    """Load every bronze snapshot into silver and build all gold tables."""
     wh.load_companies(reg.bronze.companies())
     wh.load_establishments(reg.bronze.establishments())
     for table in schemas.LOOKUPS:
         wh.refresh_lookup(table, reg.bronze.table(table))
+    wh.write_fixed_tables()
+    wh.refresh_dimensions()
+    newest = latest_reference(wh.establishments())
+    if newest is not None:
+        wh.write_calendar(dt.date.fromisoformat(f"{next_month_str(newest)}-01") - dt.timedelta(days=1))
     wh.build_facts()
     wh.build_moves()
 
 
-def backfill_snapshot(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
-    """Reload one month and rewrite the gold partitions it affects, after an initial load.
+def load_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Fill a warehouse from every bronze snapshot; report the facts' rows and totals per snapshot."""
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    initial_load(reg, wh)
+    months = history.references(wh.establishments())
+    return partition_totals(wh, {"status": months, "openings": months, "moves": months})
+
 
+def backfill_snapshot(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Reload one month and rewrite the gold partitions it affects.
+
+    The months before and after it are loaded only if the warehouse lacks them.
     Default month: the newest snapshot whose next calendar month is delivered,
     so both of its moves partitions hold data.
     """
-    reg, wh = Registry(spark, root), _warehouse(spark)
-    refs = history.references(reg.bronze.establishments())
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    est, emp = reg.bronze.establishments(), reg.bronze.companies()
     if month is None:
+        refs = history.references(est)
         with_next = [r for r in refs if next_month_str(r) in refs]
         month = with_next[-1] if with_next else refs[-1]
     check_month(month)
-    initial_load(reg, wh)
-    return wh.backfill(reg.bronze.establishments(), reg.bronze.companies(), month)
+    wh.load_missing(est, emp, [previous_month_str(month), next_month_str(month)])
+    return wh.backfill(est, emp, month)
 
 
 def monthly_load(
-    spark: SparkSession,
     bronze_est: DataFrame,
     bronze_emp: DataFrame,
     lookups: dict[str, DataFrame],
@@ -208,17 +232,22 @@ def monthly_load(
 ) -> DataFrame:
     """Load one month from bronze to silver and gold; report rows written per table."""
     check_month(month)
+    wh.load_missing(bronze_est, bronze_emp, [previous_month_str(month)])
     wh.reload_snapshot(bronze_est, bronze_emp, month)
     for table, bronze in lookups.items():
         wh.refresh_lookup(table, bronze)
+    wh.refresh_dimensions()
     wh.build_facts([month])
     wh.append_moves(month)
+    following = next_month_str(month)
+    if not wh.establishments([following]).isEmpty():
+        wh.append_moves(following)  # it compares itself with this month
     counts = [
-        ("silver.empresas", wh.companies().where(F.col("reference") == month)),
-        ("silver.estabelecimentos", wh.establishments().where(F.col("reference") == month)),
-        ("gold.fato_situacao_cadastral", wh.status().where(F.col("referencia") == month)),
-        ("gold.fato_abertura_empresa", wh.openings().where(F.col("referencia") == month)),
-        ("gold.fato_mudanca_endereco", wh.moves().where(F.col("referencia_destino") == month)),
+        ("silver.empresas", wh.companies([month])),
+        ("silver.estabelecimentos", wh.establishments([month])),
+        ("gold.fato_situacao_cadastral", wh.status([month])),
+        ("gold.fato_abertura_empresa", wh.openings([month])),
+        ("gold.fato_mudanca_endereco", wh.moves([month])),
     ]
     out = None
     for name, df in counts:
@@ -229,30 +258,30 @@ def monthly_load(
     return out
 
 
-def monthly_load_end_to_end(spark: SparkSession, root: str, month: str = "2024-10") -> DataFrame:
+def monthly_load_end_to_end(
+    spark: SparkSession, root: str, month: str = "2024-10", warehouse: str | None = None
+) -> DataFrame:
     """Load one month end to end: landed archives (if any) or bronze, then silver and gold.
 
-    The warehouse is first filled with every bronze snapshot, as a running
-    deployment would be; the month's active archives are then ingested and the
-    month is loaded on top, its moves compared with the previous calendar month.
-    A table whose rows of the month have landed takes them from there alone,
-    even if bronze holds the month already.
+    Only the month, and the one before it if the warehouse lacks that, are read.
+    A table whose rows of a month have landed takes them from there alone, even
+    if bronze holds the month already.
     """
     check_month(month)
-    reg, wh = Registry(spark, root), _warehouse(spark)
-    initial_load(reg, wh)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     archives = reg.bronze.landing().where(F.col("reference") == month)
-    ingested = ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), months=None)
+    ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), [month])
+    ingested = wh.lake.read("bronze/ingested", schemas.INGESTED)
 
     def delivered(table: str, bronze: DataFrame) -> DataFrame:
         landed = ingested_bronze(ingested, table)
-        return bronze if landed.isEmpty() else bronze.where(F.col("reference") != month).unionByName(landed)
+        months = history.references(landed)
+        return bronze.where(~F.col("reference").isin(months)).unionByName(landed) if months else bronze
 
     est = delivered("estabelecimentos_bronze", reg.bronze.establishments())
     emp = delivered("empresas_bronze", reg.bronze.companies())
     lookups = {table: delivered(table, reg.bronze.table(table)) for table in schemas.LOOKUPS}
-    result = monthly_load(spark, est, emp, lookups, wh, month)
-    return wh.report("monthly_load", result)
+    return wh.report("monthly_load", monthly_load(est, emp, lookups, wh, month))
 
 
 # landing ------------------------------------------------------------------------
@@ -270,24 +299,25 @@ def pending_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return landing.pending_snapshots(landing.select_active(b.landing(), b.manifest()), b.establishments())
 
 
-def ingest_landing_archives(spark: SparkSession, root: str) -> DataFrame:
+def ingest_landing_archives(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Unzip and parse the active landed archives into positional bronze rows."""
     b = Registry(spark, root).bronze
-    return ingest_archives(spark, b.landing(), b.manifest(), run_workspace(spark) + "/bronze")
+    return ingest_archives(spark, b.landing(), b.manifest(), (warehouse or run_workspace(spark)) + "/bronze")
 
 
 # reports over the facts -------------------------------------------------------------
 
 
-def status_by_snapshot_and_state(spark: SparkSession, root: str) -> DataFrame:
+def status_by_snapshot_and_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Active, suspended, unfit and closed establishments per snapshot and state.
 
     Computed at (snapshot, state) directly from the joined rows, which is what
-    summing the status fact gives, with much smaller intermediate results;
-    over a stored fact, use `reports.status_by_snapshot_and_state`.
+    summing the status fact gives, with much smaller intermediate results.
     """
     from regstack.operators import facts
 
+    if warehouse:
+        return reports.status_by_snapshot_and_state(Warehouse(spark, warehouse).status())
     reg = Registry(spark, root)
     totals = facts.status_totals(reg.establishments, reg.companies, ["uf"])
     return totals.select(
@@ -295,140 +325,166 @@ def status_by_snapshot_and_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def slice_status_fact(spark: SparkSession, root: str, **filters) -> DataFrame:
+def slice_status_fact(spark: SparkSession, root: str, warehouse: str | None = None, **filters) -> DataFrame:
     """Status fact rows matching every given filter list (default: 2024-07 in SP and MG)."""
     if not filters:
         filters = {"referencia": ["2024-07"], "uf": ["SP", "MG"]}
-    return reports.slice_fact(Registry(spark, root).status_fact, **filters)
+    return reports.slice_fact(open_registry(spark, root, warehouse).status_fact, **filters)
 
 
-def status_trend(spark: SparkSession, root: str) -> DataFrame:
+def status_trend(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each status total per snapshot and its change from the previous delivered snapshot."""
-    return reports.status_trend(Registry(spark, root).status_fact)
+    return reports.status_trend(open_registry(spark, root, warehouse).status_fact)
 
 
-def status_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+def status_by_dimension(
+    spark: SparkSession, root: str, dim: str = "uf", month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Status totals of one snapshot (default: the newest) by a chosen dimension."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.status_by_dimension(reg.status_fact, dim, month or reg.latest_fact_reference())
 
 
-def status_totals_long(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+def status_totals_long(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Status totals of one snapshot with the four measures as rows, for slicing by status."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.status_totals_long(reg.status_fact, month or reg.latest_fact_reference())
 
 
-def top_active_activities(spark: SparkSession, root: str, month: str | None = None, k: int = 3) -> DataFrame:
+def top_active_activities(
+    spark: SparkSession, root: str, month: str | None = None, k: int = 3, warehouse: str | None = None
+) -> DataFrame:
     """Activities with the most active establishments in one snapshot, with their descriptions."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.top_active_activities(reg.status_fact, reg.activities, month or reg.latest_fact_reference(), k)
 
 
-def labelled_status_fact(spark: SparkSession, root: str) -> DataFrame:
+def labelled_status_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Status fact with every code resolved to its description."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.labelled_status_fact(reg.status_fact, reg.dimensions())
 
 
-def move_trend(spark: SparkSession, root: str) -> DataFrame:
+def move_trend(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """State moves and city moves per snapshot pair."""
-    return reports.move_trend(Registry(spark, root).moves_fact)
+    return reports.move_trend(open_registry(spark, root, warehouse).moves_fact)
 
 
-def moves_by_dimension(spark: SparkSession, root: str, dim: str = "uf_origem") -> DataFrame:
+def moves_by_dimension(
+    spark: SparkSession, root: str, dim: str = "uf_origem", warehouse: str | None = None
+) -> DataFrame:
     """Moves summed by one origin or destination dimension and move type."""
-    return reports.moves_by_dimension(Registry(spark, root).moves_fact, dim)
+    return reports.moves_by_dimension(open_registry(spark, root, warehouse).moves_fact, dim)
 
 
-def top_state_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_state_flows(spark: SparkSession, root: str, k: int = 5, warehouse: str | None = None) -> DataFrame:
     """Largest state-to-state relocation flows over all snapshot pairs, each with its reverse flow."""
-    return reports.top_state_flows(Registry(spark, root).moves_fact, k)
+    return reports.top_state_flows(open_registry(spark, root, warehouse).moves_fact, k)
 
 
-def flow_drilldown(spark: SparkSession, root: str, uf_from: str = "SP", uf_to: str = "MG", k: int = 3) -> DataFrame:
+def flow_drilldown(
+    spark: SparkSession, root: str, uf_from: str = "SP", uf_to: str = "MG", k: int = 3, warehouse: str | None = None
+) -> DataFrame:
     """Within one state-to-state flow, the leading city pair and its top activities."""
-    return reports.flow_drilldown(Registry(spark, root).moves_fact, uf_from, uf_to, k)
+    return reports.flow_drilldown(open_registry(spark, root, warehouse).moves_fact, uf_from, uf_to, k)
 
 
-def top_city_flows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_city_flows(spark: SparkSession, root: str, k: int = 5, warehouse: str | None = None) -> DataFrame:
     """Largest city-to-city relocation flows over all snapshot pairs, with reverse flows and city names."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.top_city_flows(reg.moves_fact, reg.cities, k)
 
 
-def net_migration_by_state(spark: SparkSession, root: str) -> DataFrame:
+def net_migration_by_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Relocations into and out of each state over all snapshot pairs, and the balance."""
-    return reports.net_migration_by_state(Registry(spark, root).moves_fact)
+    return reports.net_migration_by_state(open_registry(spark, root, warehouse).moves_fact)
 
 
-def net_migration_by_city(spark: SparkSession, root: str) -> DataFrame:
+def net_migration_by_city(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Relocations into and out of each city over all snapshot pairs, and the balance."""
-    return reports.net_migration_by_city(Registry(spark, root).moves_fact)
+    return reports.net_migration_by_city(open_registry(spark, root, warehouse).moves_fact)
 
 
-def labelled_moves_fact(spark: SparkSession, root: str) -> DataFrame:
+def labelled_moves_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Moves fact with every code resolved to its description, cities named at origin and destination."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.labelled_moves_fact(reg.moves_fact, reg.dimensions())
 
 
-def audit_move_rows(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
+def audit_move_rows(
+    spark: SparkSession, root: str, origin: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Moves fact rows (not moves) per snapshot pair and move type, optionally for one origin month."""
-    return reports.audit_move_rows(Registry(spark, root).moves_fact, origin)
+    return reports.audit_move_rows(open_registry(spark, root, warehouse).moves_fact, origin)
 
 
-def state_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+def state_flow_rank(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """States ranked by PageRank over state-to-state relocation flows."""
-    return analytics.state_flow_rank(Registry(spark, root).moves_fact)
+    return analytics.state_flow_rank(open_registry(spark, root, warehouse).moves_fact)
 
 
-def openings_by_period(spark: SparkSession, root: str, grain: str = "year", month: str | None = None) -> DataFrame:
+def openings_by_period(
+    spark: SparkSession, root: str, grain: str = "year", month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Openings of one snapshot (default: the newest) per year, quarter or month of opening."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.openings_by_period(reg.openings_fact, grain, month or reg.latest_fact_reference())
 
 
-def openings_by_dimension(spark: SparkSession, root: str, dim: str = "uf", month: str | None = None) -> DataFrame:
+def openings_by_dimension(
+    spark: SparkSession, root: str, dim: str = "uf", month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Openings of one snapshot (default: the newest) by a chosen dimension."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.openings_by_dimension(reg.openings_fact, dim, month or reg.latest_fact_reference())
 
 
-def peak_opening_year(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+def peak_opening_year(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """The opening year with the most openings in one snapshot."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.peak_opening_year(reg.openings_fact, month or reg.latest_fact_reference())
 
 
-def peak_year_leaders(spark: SparkSession, root: str, dim: str = "uf", k: int = 3, month: str | None = None) -> DataFrame:
+def peak_year_leaders(
+    spark: SparkSession, root: str, dim: str = "uf", k: int = 3, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Leading states or activities among the openings of the peak year."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.peak_year_leaders(reg.openings_fact, dim, k, month or reg.latest_fact_reference())
 
 
-def openings_yoy_by_state(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+def openings_yoy_by_state(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Openings per state and year in one snapshot, with the change from the year before."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.openings_yoy_by_state(reg.openings_fact, month or reg.latest_fact_reference())
 
 
-def openings_with_calendar(spark: SparkSession, root: str, as_of: dt.date = OPENINGS_CALENDAR_AS_OF) -> DataFrame:
+def openings_with_calendar(
+    spark: SparkSession, root: str, as_of: dt.date = OPENINGS_CALENDAR_AS_OF, warehouse: str | None = None
+) -> DataFrame:
     """Openings fact with the calendar attributes of each opening date."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return reports.openings_with_calendar(reg.openings_fact, dimensions.calendar(spark, as_of))
 
 
-def openings_by_status(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
+def openings_by_status(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Joined rows of one snapshot per opening year and current status."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     month = history.references(reg.establishments)[-1] if month is None else month
     est = reg.establishments.where(F.col("reference") == month)
     emp = reg.companies.where(F.col("reference") == month)
     return profiles.openings_by_status(est, emp)
 
 
-def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_facts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per snapshot, whether the status and openings facts add up to the joined establishment rows.
 
     Both facts come from one joined grain (as a load builds them); the
@@ -436,6 +492,8 @@ def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
     """
     from regstack.operators import facts
 
+    if warehouse:
+        return Warehouse(spark, warehouse).reconcile()
     reg = Registry(spark, root)
     base = facts.fact_base(reg.establishments, reg.companies)
     return audits.reconcile_facts(
@@ -446,25 +504,25 @@ def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
 # audits and profiles ----------------------------------------------------------------
 
 
-def audit_shard_counts(spark: SparkSession, root: str) -> DataFrame:
+def audit_shard_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rows per snapshot and shard of the company and establishment histories."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return audits.audit_shard_counts(reg.companies, reg.establishments)
 
 
-def audit_state_counts(spark: SparkSession, root: str) -> DataFrame:
+def audit_state_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishment rows per state and snapshot."""
-    return audits.audit_state_counts(Registry(spark, root).establishments)
+    return audits.audit_state_counts(open_registry(spark, root, warehouse).establishments)
 
 
-def audit_opening_years(spark: SparkSession, root: str) -> DataFrame:
+def audit_opening_years(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Histogram of opening years over every snapshot, exposing implausible years."""
-    return audits.audit_opening_years(Registry(spark, root).establishments)
+    return audits.audit_opening_years(open_registry(spark, root, warehouse).establishments)
 
 
-def rows_in_year(spark: SparkSession, root: str, year: int = 1109) -> DataFrame:
+def rows_in_year(spark: SparkSession, root: str, year: int = 1109, warehouse: str | None = None) -> DataFrame:
     """Establishment rows whose opening date falls in one year (for inspecting implausible years)."""
-    return audits.rows_in_year(Registry(spark, root).establishments, year)
+    return audits.rows_in_year(open_registry(spark, root, warehouse).establishments, year)
 
 
 def profile_bronze_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -482,20 +540,20 @@ def implausible_dates(spark: SparkSession, root: str) -> DataFrame:
     return audits.implausible_dates(Registry(spark, root).bronze.establishments())
 
 
-def orphan_establishments(spark: SparkSession, root: str) -> DataFrame:
+def orphan_establishments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishment rows whose company root has no company row in the same snapshot, so no fact counts them."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return audits.orphan_establishments(reg.establishments, reg.companies)
 
 
-def companies_vs_establishments(spark: SparkSession, root: str) -> DataFrame:
+def companies_vs_establishments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per snapshot and state: distinct company roots, head offices and establishment rows."""
-    return audits.companies_vs_establishments(Registry(spark, root).establishments)
+    return audits.companies_vs_establishments(open_registry(spark, root, warehouse).establishments)
 
 
-def approx_distinct_companies_by_state(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_companies_by_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Approximate distinct company roots with establishments per snapshot and state (HyperLogLog++)."""
-    return audits.approx_distinct_companies_by_state(Registry(spark, root).establishments)
+    return audits.approx_distinct_companies_by_state(open_registry(spark, root, warehouse).establishments)
 
 
 # snapshot history --------------------------------------------------------------------
@@ -506,34 +564,34 @@ def snapshot_pairs(spark: SparkSession, root: str) -> DataFrame:
     return history.snapshot_pairs(Registry(spark, root).bronze.establishments())
 
 
-def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+def status_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Matrix of status changes between each snapshot and the previous calendar month."""
-    return history.status_transitions(Registry(spark, root).establishments)
+    return history.status_transitions(open_registry(spark, root, warehouse).establishments)
 
 
-def new_and_missing_establishments(spark: SparkSession, root: str) -> DataFrame:
+def new_and_missing_establishments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per pair of consecutive delivered snapshots, establishments that appeared and that vanished."""
-    return history.new_and_missing(Registry(spark, root).establishments)
+    return history.new_and_missing(open_registry(spark, root, warehouse).establishments)
 
 
-def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
+def establishment_status_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Validity intervals of each establishment's status, state and city across the snapshots."""
-    return history.status_history(Registry(spark, root).establishments)
+    return history.status_history(open_registry(spark, root, warehouse).establishments)
 
 
-def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishments first delivered later than the first snapshot covering their opening date."""
-    return history.late_arrivals(Registry(spark, root).establishments)
+    return history.late_arrivals(open_registry(spark, root, warehouse).establishments)
 
 
-def relocation_chains(spark: SparkSession, root: str) -> DataFrame:
+def relocation_chains(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishments whose address changed more than once, with their sequence of cities."""
-    return history.relocation_chains(Registry(spark, root).establishments)
+    return history.relocation_chains(open_registry(spark, root, warehouse).establishments)
 
 
-def upsert_current_establishments(spark: SparkSession, root: str) -> DataFrame:
+def upsert_current_establishments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Merge every snapshot, oldest first, into the current-state table."""
-    reg, wh = Registry(spark, root), _warehouse(spark)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
     wh.load_establishments(reg.bronze.establishments())
     for month in history.references(wh.establishments()):
         wh.merge_current(month)
@@ -543,48 +601,48 @@ def upsert_current_establishments(spark: SparkSession, root: str) -> DataFrame:
 # newest snapshot -----------------------------------------------------------------------
 
 
-def closures_by_month(spark: SparkSession, root: str) -> DataFrame:
+def closures_by_month(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Closures per month of their status date and state, as the newest snapshot records them."""
-    return profiles.closures_by_month(_newest(Registry(spark, root)))
+    return profiles.closures_by_month(_newest(open_registry(spark, root, warehouse)))
 
 
-def cohort_survival(spark: SparkSession, root: str) -> DataFrame:
+def cohort_survival(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per opening year, establishments of the newest snapshot still active and already closed."""
-    return profiles.cohort_survival(_newest(Registry(spark, root)))
+    return profiles.cohort_survival(_newest(open_registry(spark, root, warehouse)))
 
 
-def activity_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
+def activity_mix_by_city(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The three most common primary activities of each city in the newest snapshot, with their share of the city."""
-    return profiles.activity_mix_by_city(_newest(Registry(spark, root)))
+    return profiles.activity_mix_by_city(_newest(open_registry(spark, root, warehouse)))
 
 
-def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
+def approx_top_activities(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Primary activities holding at least 1% of the newest snapshot's establishment rows, with their counts."""
-    return profiles.top_activities_share(_newest(Registry(spark, root)))
+    return profiles.top_activities_share(_newest(open_registry(spark, root, warehouse)))
 
 
 def _newest_companies(reg: Registry) -> DataFrame:
     companies = reg.typed_companies
-    return companies.where(F.col("reference") == latest_reference(reg.bronze.companies()))
+    return companies.where(F.col("reference") == latest_reference(companies))
 
 
-def capital_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
+def capital_by_legal_nature(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Company count and total share capital per legal nature in the newest snapshot."""
-    return profiles.capital_by_legal_nature(_newest_companies(Registry(spark, root)))
+    return profiles.capital_by_legal_nature(_newest_companies(open_registry(spark, root, warehouse)))
 
 
-def capital_quantiles_by_size(spark: SparkSession, root: str) -> DataFrame:
+def capital_quantiles_by_size(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of share capital per company size in the newest snapshot."""
-    return profiles.capital_quantiles_by_size(_newest_companies(Registry(spark, root)))
+    return profiles.capital_quantiles_by_size(_newest_companies(open_registry(spark, root, warehouse)))
 
 
-def closure_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+def closure_risk_scores(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Closure-or-unfit probability of each active establishment of the newest snapshot.
 
     The holdout area under the ROC curve is written beside the scores.
     """
-    reg, wh = Registry(spark, root), _warehouse(spark)
-    scores, auc = analytics.closure_risk_scores(reg.establishments, reg.typed_companies)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    scores, auc = analytics.closure_risk_scores(reg.establishments)
     wh.report("closure_risk_holdout_auc", spark.createDataFrame([(auc,)], "area_under_roc double"))
     return scores
 
@@ -592,11 +650,11 @@ def closure_risk_scores(spark: SparkSession, root: str) -> DataFrame:
 # streaming ----------------------------------------------------------------------------
 
 
-def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+def stream_landing_to_bronze(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Ingest landed archives as a stream; a restart finds nothing new and repeats nothing."""
     from regstack.streaming.landing_stream import landing_to_bronze_stream, read_stream_output
 
-    reg, ws = Registry(spark, root), run_workspace(spark)
+    reg, ws = Registry(spark, root), (warehouse or run_workspace(spark))
     manifest = reg.bronze.manifest()
     for _ in range(2):  # the second start is a restart over the same checkpoint
         q = landing_to_bronze_stream(
@@ -607,11 +665,11 @@ def stream_landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_stream_output(spark, f"{ws}/bronze_stream")
 
 
-def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Running counts per snapshot, state and status over streamed bronze establishments."""
     from regstack.streaming.status_stream import read_counts, status_counts_stream
 
-    reg, ws = Registry(spark, root), run_workspace(spark)
+    reg, ws = Registry(spark, root), (warehouse or run_workspace(spark))
     for _ in range(2):
         q = status_counts_stream(
             spark, reg.bronze.root, f"{ws}/status_counts", f"{ws}/_checkpoints/status",
@@ -624,31 +682,33 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
 # added reports ------------------------------------------------------------------------
 
 
-def openings_and_closures_by_state(spark: SparkSession, root: str) -> DataFrame:
+def openings_and_closures_by_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per snapshot and state, openings and closures dated in the snapshot month and their balance."""
-    return profiles.openings_and_closures_by_state(Registry(spark, root).establishments)
+    return profiles.openings_and_closures_by_state(open_registry(spark, root, warehouse).establishments)
 
 
-def openings_vs_closures_by_city(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+def openings_vs_closures_by_city(
+    spark: SparkSession, root: str, months: int = 12, warehouse: str | None = None
+) -> DataFrame:
     """Per snapshot and city, openings and closures of the trailing twelve months and their balance."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return profiles.openings_vs_closures_by_city(reg.establishments, reg.cities, months)
 
 
-def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
+def secondary_activity_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """How many establishments of the newest snapshot list each secondary activity code."""
-    reg = Registry(spark, root)
+    reg = open_registry(spark, root, warehouse)
     return profiles.secondary_activity_counts(_newest(reg), reg.activities)
 
 
-def company_size_transitions(spark: SparkSession, root: str) -> DataFrame:
+def company_size_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """How many companies moved between size classes from one delivered snapshot to the next."""
-    return history.company_size_transitions(Registry(spark, root).companies)
+    return history.company_size_transitions(open_registry(spark, root, warehouse).companies)
 
 
-def companies_by_state_count(spark: SparkSession, root: str) -> DataFrame:
+def companies_by_state_count(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per snapshot, the number of companies present in one state, two states, and so on."""
-    return profiles.companies_by_state_count(Registry(spark, root).establishments)
+    return profiles.companies_by_state_count(open_registry(spark, root, warehouse).establishments)
 
 
 def duplicate_company_roots(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ each snapshot and shard. Table layout under the warehouse root:
     silver/empresas, silver/estabelecimentos  partitioned by reference, file_num
     silver/estabelecimentos_rejeitados        rows the state filter removed
     silver/<lookup>                           whole-table overwrite
+    silver/<fixed code table>                 whole-table overwrite
     gold/dim_<name>, gold/dim_calendario      whole-table overwrite
     gold/fato_situacao_cadastral              partitioned by referencia
     gold/fato_abertura_empresa                partitioned by referencia
@@ -45,6 +46,9 @@ LOOKUP_TABLES = {
     "naturezas_bronze": "silver/natureza_juridica",
 }
 
+# Complete versions of the current-state table that are kept: the current one,
+# and earlier ones for readers that started before a merge.
+CURRENT_VERSIONS = 3
 
 
 def _shards(rows: DataFrame) -> set[tuple[str, ...]]:
@@ -71,14 +75,24 @@ class Warehouse:
         A shard whose corrected rows all pass, or all fail, leaves no older
         rows behind on the other side.
         """
-        delivered = _shards(bronze)
-        for rows, name in (
-            (silver.silver_establishments(bronze), SILVER_ESTABLISHMENTS),
-            (silver.rejected_state_rows(bronze), SILVER_REJECTED),
-        ):
-            self.lake.replace_partitions(rows, name, schemas.LINEAGE, rebalance=True)
-            for shard in sorted(delivered - _shards(rows)):
-                self.lake.empty_partition(name, rows, dict(zip(schemas.LINEAGE, shard, strict=True)))
+        self._replace_shards(bronze, silver.silver_establishments(bronze), SILVER_ESTABLISHMENTS)
+        self.load_rejected(bronze)
+
+    def load_rejected(self, bronze: DataFrame) -> None:
+        """Replace the quarantine of every shard present in `bronze`."""
+        self._replace_shards(bronze, silver.rejected_state_rows(bronze), SILVER_REJECTED)
+
+    def _replace_shards(self, bronze: DataFrame, rows: DataFrame, name: str) -> None:
+        self.lake.replace_partitions(rows, name, schemas.LINEAGE, rebalance=True)
+        for shard in sorted(_shards(bronze) - _shards(rows)):
+            self.lake.empty_partition(name, rows, dict(zip(schemas.LINEAGE, shard, strict=True)))
+
+    def load_missing(self, establishments_bronze: DataFrame, companies_bronze: DataFrame, months: list[str]) -> None:
+        """Load those of `months` that silver holds no establishments of yet."""
+        held = history.references(self.establishments(months))
+        for month in months:
+            if month not in held:
+                self.reload_snapshot(establishments_bronze, companies_bronze, month)
 
     def reload_snapshot(self, establishments_bronze: DataFrame, companies_bronze: DataFrame, month: str) -> None:
         """Replace every shard of one snapshot in both silver tables, even shards no longer delivered."""
@@ -91,16 +105,14 @@ class Warehouse:
         )
         self.lake.replace_partition(silver.rejected_state_rows(est), SILVER_REJECTED, "reference", month, ["file_num"])
 
-    def companies(self) -> DataFrame:
-        return self.lake.read(SILVER_COMPANIES, _silver_companies_schema())
+    def companies(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(SILVER_COMPANIES, _silver_companies_schema(), months)
 
-    def establishments(self) -> DataFrame:
-        return self.lake.read(SILVER_ESTABLISHMENTS, _silver_establishments_schema())
+    def establishments(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(SILVER_ESTABLISHMENTS, _silver_establishments_schema(), months)
 
     def rejected(self) -> DataFrame:
-        return self.lake.read(SILVER_REJECTED, schemas.all_string(
-            ["cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf", "reason", *schemas.LINEAGE]
-        ))
+        return self.lake.read(SILVER_REJECTED, _rejected_schema())
 
     def refresh_lookup(self, bronze_table: str, bronze: DataFrame) -> DataFrame:
         """Overwrite a lookup with the rows of the newest delivered snapshot."""
@@ -116,6 +128,11 @@ class Warehouse:
         self.lake.overwrite(table.coalesce(1), name)
         return self.lake.read(name)
 
+    def write_fixed_tables(self) -> None:
+        """The registry's fixed code tables: sizes, statuses and move types."""
+        for name, table in FIXED_TABLES.items():
+            self.write_fixed(name, table(self.spark))
+
     # gold -------------------------------------------------------------------
     def build_status(self, months: list[str] | None = None, est: DataFrame | None = None,
                      emp: DataFrame | None = None) -> None:
@@ -144,15 +161,15 @@ class Warehouse:
         facts are aggregated from it, instead of joining establishments to
         companies once per fact.
         """
-        est, emp = self.establishments(), self.companies()
         if months is None:
+            est, emp = self.establishments(), self.companies()
             self.lake.overwrite(facts.fact_base(est, emp).hint("rebalance", "referencia"), FACT_BASE, ["referencia"])
             base = self.lake.read(FACT_BASE, _fact_base_schema())
             for fact, name in ((facts.status_from_base, STATUS_FACT), (facts.openings_from_base, OPENINGS_FACT)):
                 self.lake.overwrite(fact(base).hint("rebalance", "referencia"), name, ["referencia"])
             return
         for m in months:
-            month_base = facts.fact_base(est.where(F.col("reference") == m), emp.where(F.col("reference") == m))
+            month_base = facts.fact_base(self.establishments([m]), self.companies([m]))
             self.lake.replace_partition(month_base, FACT_BASE, "referencia", m)
             base = self.lake.read(FACT_BASE, _fact_base_schema()).where(F.col("referencia") == m)
             self.lake.replace_partition(facts.status_from_base(base), STATUS_FACT, "referencia", m)
@@ -174,16 +191,16 @@ class Warehouse:
         emp = self.companies() if emp is None else emp
         moves = facts.moves_fact(est, emp, pair=(origin, month))
         self.lake.replace_partition(moves, MOVES_FACT, "referencia_destino", month)
-        return self.moves().where(F.col("referencia_destino") == month)
+        return self.moves([month])
 
-    def status(self) -> DataFrame:
-        return self.lake.read(STATUS_FACT, schemas.STATUS_FACT)
+    def status(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(STATUS_FACT, schemas.STATUS_FACT, months, "referencia")
 
-    def openings(self) -> DataFrame:
-        return self.lake.read(OPENINGS_FACT, schemas.OPENINGS_FACT)
+    def openings(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(OPENINGS_FACT, schemas.OPENINGS_FACT, months, "referencia")
 
-    def moves(self) -> DataFrame:
-        return self.lake.read(MOVES_FACT, _moves_schema())
+    def moves(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(MOVES_FACT, schemas.MOVES_FACT, months, "referencia_destino")
 
     def reconcile(self, months: list[str] | None = None) -> DataFrame:
         """Check the written facts against silver, per snapshot (all, or `months` only).
@@ -192,21 +209,29 @@ class Warehouse:
         one pass over silver for the joined-row counts; with `months` every
         scan is partition-pruned to those snapshots.
         """
-        est, emp, status, openings, moves = (
-            self.establishments(), self.companies(), self.status(), self.openings(), self.moves()
-        )
         if months is not None:
             months = [check_month(m) for m in months]
-            est, emp = est.where(F.col("reference").isin(months)), emp.where(F.col("reference").isin(months))
-            status, openings = status.where(F.col("referencia").isin(months)), openings.where(F.col("referencia").isin(months))
-            moves = moves.where(F.col("referencia_destino").isin(months))
-        return audits.reconcile_facts(est, emp, status, openings, moves)
+        return audits.reconcile_facts(
+            self.establishments(months), self.companies(months),
+            self.status(months), self.openings(months), self.moves(months),
+        )
 
     def write_dimensions(self, dims: dict[str, DataFrame]) -> DataFrame:
         for name, df in dims.items():
             self.lake.overwrite(df.coalesce(1), f"gold/dim_{name}")
         return dimensions.dimensions_long({n: self.lake.read(f"gold/dim_{n}") for n in dims})
 
+    def refresh_dimensions(self) -> DataFrame:
+        """Rewrite the six code dimensions from the stored lookups."""
+        return self.write_dimensions(
+            dimensions.gold_dimensions(
+                self.spark,
+                cities=self.lookup("municipios_bronze"),
+                activities=self.lookup("cnaes_bronze"),
+                legal_natures=self.lookup("naturezas_bronze"),
+            )
+        )
+
     def write_calendar(self, as_of: dt.date) -> DataFrame:
         self.lake.overwrite(dimensions.calendar(self.spark, as_of), CALENDAR)
         return self.lake.read(CALENDAR)
@@ -235,10 +260,11 @@ class Warehouse:
             qualified = f"{layer}.{name}"
             schema, partitions = TABLE_FOLDERS[folder]()
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            columns = f"({columns})" if columns else ""  # without any, Spark takes those of the files
             partitioned = f" PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
             location = self.lake.path(folder).replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {qualified} {columns} USING parquet{partitioned} LOCATION '{location}'")
             if partitions:
                 spark.catalog.recoverPartitions(qualified)
             registered.append(qualified)
@@ -246,10 +272,11 @@ class Warehouse:
 
     # current state ----------------------------------------------------------
     # The current-state table is versioned: each merge writes a complete new
-    # version folder, then records its number in an append-only pointer table.
+    # version, then records its number in an append-only pointer table.
     # Readers take the highest recorded version, so a merge interrupted at any
     # point leaves the previous version current, and running it again
-    # rewrites the unrecorded version folder. Older versions stay as history.
+    # rewrites the unrecorded one. Versions take turns in a fixed number of
+    # partitions, so a new one replaces the oldest.
 
     def _current_version(self) -> int | None:
         if not self.lake.exists(CURRENT_POINTER):
@@ -257,7 +284,7 @@ class Warehouse:
         return self.lake.read(CURRENT_POINTER).agg(F.max("version")).first()[0]
 
     def _publish_current(self, table: DataFrame, version: int) -> None:
-        self.lake.replace_partition(table.withColumn("version", F.lit(str(version))), CURRENT, "version", str(version))
+        self.lake.replace_partition(table, CURRENT, "version", str(version % CURRENT_VERSIONS))
         pointer = self.spark.createDataFrame([(version,)], "version int")
         self.lake.replace_partition(pointer.withColumn("v", F.lit(str(version))), CURRENT_POINTER, "v", str(version))
 
@@ -271,7 +298,9 @@ class Warehouse:
         self._publish_current(merged, 0 if version is None else version + 1)
 
     def _current_at(self, version: int) -> DataFrame:
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(f"{self.lake.path(CURRENT)}/version={version}")
+        return self.spark.read.schema(CURRENT_SCHEMA).parquet(
+            f"{self.lake.path(CURRENT)}/version={version % CURRENT_VERSIONS}"
+        )
 
     def current(self) -> DataFrame:
         version = self._current_version()
@@ -380,8 +409,15 @@ def _fact_base_schema():
     )
 
 
-def _moves_schema():
-    return schemas.MOVES_FACT
+def _rejected_schema():
+    return schemas.all_string(["cnpj_basico", "cnpj_ordem", "cnpj_dv", "uf", "reason", *schemas.LINEAGE])
+
+
+def _stored_schema():
+    """Small unpartitioned tables, whose columns are those of their files."""
+    from pyspark.sql import types as T
+
+    return T.StructType([]), []
 
 
 def _partitioned_last(schema, partitions: list[str]):
@@ -401,6 +437,12 @@ def _lookup_schema(table: str):
 
 CURRENT_SCHEMA = _current_schema()
 
+FIXED_TABLES = {
+    "silver/porte_empresa": silver.company_sizes,
+    "silver/situacao_cadastral": silver.statuses,
+    "silver/tipo_mudanca": silver.move_types,
+}
+
 # Table folder -> (schema, partition columns) of the catalog entry.
 TABLE_FOLDERS = {
     SILVER_COMPANIES: lambda: _partitioned_last(_silver_companies_schema(), schemas.LINEAGE),
@@ -410,12 +452,14 @@ TABLE_FOLDERS = {
     "silver/natureza_juridica": lambda: _lookup_schema("naturezas_bronze"),
     STATUS_FACT: lambda: _partitioned_last(schemas.STATUS_FACT, ["referencia"]),
     OPENINGS_FACT: lambda: _partitioned_last(schemas.OPENINGS_FACT, ["referencia"]),
-    MOVES_FACT: lambda: _partitioned_last(_moves_schema(), ["referencia_destino"]),
+    MOVES_FACT: lambda: _partitioned_last(schemas.MOVES_FACT, ["referencia_destino"]),
+    SILVER_REJECTED: lambda: _partitioned_last(_rejected_schema(), schemas.LINEAGE),
+    CALENDAR: _stored_schema,
+    **{name: _stored_schema for name in FIXED_TABLES},
+    **{f"gold/dim_{name}": _stored_schema for name in dimensions.DIMENSION_COLUMNS},
 }
 
 
-
-
 # ingestion --------------------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.operators import dimensions, facts, silver
+from regstack.plans.loads import Warehouse
 from regstack.sources.bronze import Bronze, latest_reference
 
 
@@ -97,3 +98,42 @@ class Registry:
 
     def establishments_of(self, reference: str | None) -> DataFrame:
         return self.establishments.where(F.col("reference") == reference)
+
+
+class StoredRegistry(Registry):
+    """The same views, read from the tables of a warehouse that loads have filled."""
+
+    def __init__(self, spark: SparkSession, root: str, warehouse: str):
+        super().__init__(spark, root)
+        self.stored = Warehouse(spark, warehouse)
+
+    @cached_property
+    def establishments(self) -> DataFrame:
+        return self.stored.establishments()
+
+    @cached_property
+    def companies(self) -> DataFrame:
+        return self.stored.companies()
+
+    def lookup(self, table: str) -> DataFrame:
+        return self.stored.lookup(table)
+
+    @cached_property
+    def status_fact(self) -> DataFrame:
+        return self.stored.status()
+
+    @cached_property
+    def openings_fact(self) -> DataFrame:
+        return self.stored.openings()
+
+    @cached_property
+    def moves_fact(self) -> DataFrame:
+        return self.stored.moves()
+
+    def latest_fact_reference(self) -> str | None:
+        return latest_reference(self.status_fact, "referencia")
+
+
+def open_registry(spark: SparkSession, root: str, warehouse: str | None = None) -> Registry:
+    """Views over the tables of `warehouse` if one is given, else derived from bronze."""
+    return StoredRegistry(spark, root, warehouse) if warehouse else Registry(spark, root)

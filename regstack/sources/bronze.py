@@ -9,10 +9,12 @@ otherwise fill a missing column with NULLs silently).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstack import schemas
+from regstack.sources.landing import read_landing_files
 
 
 class MissingColumns(ValueError):
@@ -46,7 +48,12 @@ def latest_reference(df: DataFrame, column: str = "reference") -> str | None:
 
 
 class Bronze:
-    """The bronze tables found under one folder, named `<table>.parquet`."""
+    """The bronze tables found under one folder.
+
+    A table is `<table>.parquet` or, where that is absent, the files
+    `<YYYY-MM>/<Entity><n>.parquet` of the monthly dumps. Landed archives are
+    a table too or, where that is absent, the zip files under `landing/`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,7 +63,14 @@ class Bronze:
         return f"{self.root}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
-        return read_bronze(self.spark, self.path(table), table)
+        try:
+            return read_bronze(self.spark, self.path(table), table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        if table in schemas.LOOKUPS:
+            return scan_snapshot(self.spark, self.root, table)
+        return scan_shards(self.spark, self.root, table)
 
     def establishments(self) -> DataFrame:
         return self.table("estabelecimentos_bronze")
@@ -77,7 +91,12 @@ class Bronze:
         return self.spark.read.schema(schemas.MANIFEST).parquet(self.path("manifesto_arquivos"))
 
     def landing(self) -> DataFrame:
-        return self.spark.read.schema(schemas.LANDING).parquet(self.path("arquivos_landing"))
+        try:
+            return self.spark.read.schema(schemas.LANDING).parquet(self.path("arquivos_landing"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return read_landing_files(self.spark, f"{self.root}/landing")
 
 
 # Entity file names of the monthly dump layout, per bronze table.
@@ -126,12 +145,13 @@ def scan_shards(
     )
 
 
-def scan_snapshot(spark: SparkSession, root: str, table: str, month: str) -> DataFrame:
-    """Read one unsharded lookup file `{root}/{month}/{Entity}.parquet`."""
-    path = f"{root.rstrip('/')}/{month}/{DUMP_ENTITIES[table]}.parquet"
+def scan_snapshot(spark: SparkSession, root: str, table: str, month: str | None = None) -> DataFrame:
+    """Read the unsharded lookup files `{root}/{month}/{Entity}.parquet` of one month or of all."""
+    path = f"{root.rstrip('/')}/{month or '*'}/{DUMP_ENTITIES[table]}.parquet"
     props = schemas.positional(2)
     check_columns(spark.read.parquet(path).columns, props, f"{table} at {path}")
-    return spark.read.schema(schemas.all_string(props)).parquet(path).withColumn("reference", F.lit(month))
+    reference = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2})/", 1)
+    return spark.read.schema(schemas.all_string(props)).parquet(path).select(*props, reference.alias("reference"))
 
 
 def add_lineage(df: DataFrame, month: str, shard: str | None = None) -> DataFrame:

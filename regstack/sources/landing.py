@@ -5,7 +5,9 @@ reference, file_name, length, content) is the shape of Spark's `binaryFile`
 source plus the snapshot and manifest name. Unzipping and CSV parsing run
 inside executor tasks with `mapInPandas`: each task streams one archive's
 member through Python's C-implemented csv reader and yields bounded Arrow
-batches, so no archive passes through the driver.
+batches, so no archive passes through the driver. Archives in a folder are
+listed without their content and read from where they lie, so they may be of
+any size; a table of archives holds each one's content in a cell.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import sys
 import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +61,7 @@ class CsvDialect:
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """List zipped archives under `path` (folders `<YYYY-MM>/...`) with the binaryFile source."""
+    """List zipped archives under `path` (folders `<YYYY-MM>/...`), without reading them."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
@@ -74,14 +78,13 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
         file_name.alias("file_name"),
         "length",
         F.col("modificationTime").alias("modification_time"),
-        "content",
     )
 
 
-def select_active(landing: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Archives whose (reference, file_name) has a manifest row with status exactly 'active'."""
-    active = manifest.where(F.col("status") == "active").select("reference", "file_name")
-    return landing.join(active, ["reference", "file_name"], "left_semi")
+def select_active(landing: DataFrame, manifest: DataFrame, active: bool = True) -> DataFrame:
+    """Archives whose (reference, file_name) has a manifest row with status exactly 'active', or all others."""
+    listed = manifest.where(F.col("status") == "active").select("reference", "file_name")
+    return landing.join(listed, ["reference", "file_name"], "left_semi" if active else "left_anti")
 
 
 def pending_snapshots(active_archives: DataFrame, bronze_establishments: DataFrame) -> DataFrame:
@@ -102,13 +105,23 @@ def split_file_name(file_name: str) -> tuple[str, str | None]:
     return m.group("entity"), (m.group("num") or None)
 
 
-def parse_archive(content: bytes, dialect: CsvDialect = CsvDialect()) -> Iterator[list[str | None]]:
+def open_archive(path: str) -> BinaryIO:
+    """One archive, read from its local or remote path piece by piece."""
+    if "://" not in path or path.startswith("file:"):
+        return open(re.sub(r"^file:/+", "/", path), "rb")
+    from pyarrow import fs
+
+    filesystem, name = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/"))
+    return filesystem.open_input_file(name)
+
+
+def parse_archive(archive: BinaryIO, dialect: CsvDialect = CsvDialect()) -> Iterator[list[str | None]]:
     """Records of the single CSV member of one zip archive; empty fields become None.
 
     Fields may be of any length, and empty lines are skipped.
     """
     csv.field_size_limit(sys.maxsize)
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+    with archive, zipfile.ZipFile(archive) as zf:
         members = [i for i in zf.infolist() if not i.is_dir()]
         if len(members) != 1:
             raise ValueError(f"expected one member per archive, found {len(members)}")
@@ -140,11 +153,12 @@ def _parser(dialect: CsvDialect, batch_rows: int):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[list[str | None]] = []
         for batch in batches:
-            for reference, file_name, content in zip(batch["reference"], batch["file_name"], batch["content"]):
-                entity, num = split_file_name(file_name)
-                for number, record in enumerate(parse_archive(bytes(content), dialect), 1):
+            for row in batch.itertuples(index=False):
+                entity, num = split_file_name(row.file_name)
+                archive = io.BytesIO(row.content) if "content" in batch else open_archive(row.path)
+                for number, record in enumerate(parse_archive(archive, dialect), 1):
                     values = (record + [None] * width)[:width]
-                    out.append([entity, reference, num, *values, number, record[width:] or None])
+                    out.append([entity, row.reference, num, *values, number, record[width:] or None])
                     if len(out) >= batch_rows:
                         yield pd.DataFrame(out, columns=_COLUMNS)
                         out = []
@@ -162,12 +176,13 @@ def parse_archives(
 ) -> DataFrame:
     """One row for each record: entity, reference, file_num, Prop_0..Prop_29, record, extra_fields.
 
-    The listing is range-partitioned by path into one partition per archive
-    (counting the listing reads only Parquet metadata), so each task, and
-    each Arrow batch handed to Python, holds about one archive whatever the
-    layout of the listing the archives came from.
+    Archives are spread over as many partitions, so each task handles about
+    one, whatever the layout of their table. Ranges of paths do that exactly,
+    but find their bounds by reading the rows once more, so they serve only
+    listings without content.
     """
-    listing = archives.select("path", "reference", "file_name", "content")
+    held = "content" in archives.columns
+    listing = archives.select("path", "reference", "file_name", *(["content"] if held else []))
     n = spread or max(1, listing.count())
-    spread_out = listing.repartitionByRange(n, "path").drop("path")
+    spread_out = listing.repartition(n) if held else listing.repartitionByRange(n, "path")
     return spread_out.mapInPandas(_parser(dialect, batch_rows), PARSED)

@@ -72,10 +72,16 @@ class Lakehouse:
             return False
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """A table; with a declared schema, one that was never written has no rows."""
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        # Partition columns come back last; restore the declared order.
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        try:
+            # Partition columns come back last; restore the declared order.
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace the whole table, with every partition that it had."""

@@ -6,15 +6,26 @@ replayed with the same files. Each batch writes its parsed rows into its own
 `batch_id=N` folder with overwrite, so a replayed batch replaces its earlier
 partial output instead of adding to it: every archive's records land exactly
 once however often the query restarts.
+
+An archive whose manifest entry isn't active yet is set aside beside the output.
+Every later batch takes those that have become active since, and notes which
+it took. A batch looks only at the notes of earlier ones, so a replay decides
+afresh and replaces its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regstack import schemas
 from regstack.sources import landing
+from regstack.sources.tables import Lakehouse
+
+BATCH = T.StructField("batch_id", T.LongType())
+SET_ASIDE = T.StructType([*schemas.LANDING.fields, BATCH])
+TAKEN = T.StructType([T.StructField("path", T.StringType()), BATCH])
 
 
 def landing_to_bronze_stream(
@@ -28,7 +39,10 @@ def landing_to_bronze_stream(
     file_glob: str = "*.parquet",
     dialect: landing.CsvDialect = landing.CsvDialect(),
 ) -> StreamingQuery:
-    """Start the stream from Parquet archive listings under `source` into `out`."""
+    """Start the stream from Parquet archive listings under `source` into `out`.
+
+    The manifest is the one given at the start; restart to use a newer one.
+    """
     archives = (
         spark.readStream.schema(schemas.LANDING)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -36,9 +50,16 @@ def landing_to_bronze_stream(
         .parquet(source)
     )
     target = out.rstrip("/")
+    aside = Lakehouse(spark, f"{target}_inactive")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = landing.parse_archives(landing.select_active(batch, manifest), dialect)
+        batch = batch.select(*schemas.LANDING.fieldNames())  # without columns of partitioned folders
+        waiting = aside.read("archives", SET_ASIDE).where(f"batch_id < {batch_id}").drop("batch_id")
+        taken = aside.read("taken", TAKEN).where(f"batch_id < {batch_id}")
+        late = landing.select_active(waiting.join(taken, "path", "left_anti"), manifest)
+        aside.replace_partition(landing.select_active(batch, manifest, active=False), "archives", "batch_id", str(batch_id))
+        aside.replace_partition(late.select("path"), "taken", "batch_id", str(batch_id))
+        rows = landing.parse_archives(landing.select_active(batch, manifest).unionByName(late), dialect)
         rows.write.mode("overwrite").partitionBy("entity", "reference", "file_num").parquet(
             f"{target}/batch_id={batch_id}"
         )

@@ -87,7 +87,7 @@ def test_capital_quantiles_are_close_in_rank(spark, sf01):
 
 def test_closure_risk_holdout_auc(spark, sf01):
     reg = Registry(spark, sf01)
-    scores, auc = analytics.closure_risk_scores(reg.establishments, reg.typed_companies)
+    scores, auc = analytics.closure_risk_scores(reg.establishments)
     assert auc is not None and auc >= 0.60
     newest = reg.latest()
     active = (

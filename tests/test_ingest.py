@@ -21,7 +21,7 @@ def zipped(text: str, encoding: str = "ISO-8859-1") -> bytes:
 def test_parse_archive_dialect():
     # Made-up records: quotes inside fields, separators inside quotes, empty fields, a newline inside a field.
     text = '"00000001";"0001";"Café ""Bom"" Preço";"";"a;b"\n"00000002";"0002";"two\nlines";"x"\n'
-    got = list(landing.parse_archive(zipped(text)))
+    got = list(landing.parse_archive(io.BytesIO(zipped(text))))
     assert got == [
         ["00000001", "0001", 'Café "Bom" Preço', None, "a;b"],
         ["00000002", "0002", "two\nlines", "x"],

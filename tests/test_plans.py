@@ -42,15 +42,15 @@ def test_newest_snapshot_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(reference), EqualTo(reference," in plan(df)
 
 
-def test_broadcast_only_below_the_size_check(spark):
-    from regstack.operators.joins import broadcast_if_small
+def test_the_session_threshold_decides_on_stored_sides(spark):
+    from regstack.operators.joins import stored
 
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    big = spark.range(10_000_000).withColumnRenamed("id", "k")
+    small = stored(spark.range(10).withColumnRenamed("id", "k"))
+    assert "BroadcastHashJoin" in plan(big.join(small, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
-        assert "BroadcastHashJoin" not in plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
+        assert "BroadcastHashJoin" not in plan(big.join(small, "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
