@@ -231,7 +231,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
         return packed.append_column("offset", pa.array(offsets, pa.int64()))
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    task = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(tasks)).alias("task")
+    # Dealt by place in the checkpointed table, so that repeated rows don't meet in one task.
+    task = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks)).alias("task")
     packed = short.select("*", task).groupBy("task").applyInArrow(run, schema)
     full = pieces.where(F.col("length") == length)
     alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ def grid_order(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
 
     def intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 rest.append(batch)
                 if sum(b.num_rows for b in rest) < INTERVAL:

@@ -7,9 +7,10 @@ range by range with a loser tree into capture histories in global order.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import urlsplit
@@ -22,7 +23,7 @@ from regstack.sources.tables import checkpoint_dir
 
 #: Payloads below this size are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
-#: Captures in one archive at most; an archive is parsed as a whole.
+#: Captures in one archive at most; one task reads an archive, holding it packed.
 RECORDS_PER_ARCHIVE = 2_000
 #: Captures whose histories are merged in one task.
 CAPTURES_PER_RANGE = 200_000
@@ -91,31 +92,23 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.removeprefix('www.').split('.')))}){parts.path or '/'}{query}"
 
 
-def _inflate(content: bytes) -> bytes:
-    """Content as it is, or unpacked if it consists of gzip members."""
-    if not content.startswith(b"\x1f\x8b"):
-        return content
-    parts = []
-    while content:
-        member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts)
-
-
 def parse_archive(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Position, headers (names in lower case) and block of every record."""
-    content, at = _inflate(content), 0
-    while at < len(content):
-        head = content.index(b"\r\n\r\n", at)
-        lines = content[at:head].decode().split("\r\n")
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        begin = head + 4
-        end = begin + int(headers["content-length"])
-        if not lines[0].startswith("WARC/") or end > len(content):
+    """Position, headers (names in lower case) and block of every record, unpacked one after another."""
+    stream, at = io.BytesIO(content), 0
+    if content.startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
+    while version := stream.readline():
+        headers = {}
+        while line := stream.readline().strip():
+            name, _, value = line.decode().partition(":")
+            headers[name.lower()] = value.strip()
+        size = int(headers.get("content-length", -1))
+        block = stream.read(max(0, size))
+        if not version.startswith(b"WARC/") or len(block) != size:
             raise ValueError(f"no complete WARC record at byte {at}")
-        yield at, headers, content[begin:end]
-        at = end + len(_RECORD_END)
+        yield at, headers, block
+        stream.read(len(_RECORD_END))
+        at = stream.tell()
 
 
 def _page(reference: str | None) -> int | None:
