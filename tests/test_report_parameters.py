@@ -91,3 +91,23 @@ def test_unknown_parameters_are_refused(fact_tables):
         reports.status_by_dimension(fact_tables["status"][0], "referencia")
     with pytest.raises(ValueError):
         reports.openings_by_period(fact_tables["openings"][0], "week")
+
+
+def test_drilldown_into_flows_with_moves(fact_tables):
+    fact, rows = fact_tables["moves"]
+    flows = Counter()
+    for r in rows:
+        if r.codigo_tipo_mudanca == 1:
+            flows[r.uf_origem, r.uf_destino] += r.quantidade_mudancas
+    high = lambda code: (code is None, code or "")
+    for (origin, destination), _ in flows.most_common(3):
+        pairs, activities = Counter(), Counter()
+        for r in rows:
+            if (r.uf_origem, r.uf_destino) == (origin, destination):
+                pair = r.codigo_municipio_origem, r.codigo_municipio_destino
+                pairs[pair] += r.quantidade_mudancas
+                activities[pair, r.codigo_cnae_primario] += r.quantidade_mudancas
+        lead = min(pairs, key=lambda pair: (-pairs[pair], high(pair[0]), high(pair[1])))
+        top = sorted((-n, high(code), code) for (pair, code), n in activities.items() if pair == lead)[:2]
+        found = sorted(reports.flow_drilldown(fact, origin, destination, 2).collect(), key=lambda r: r.rank)
+        assert found and [tuple(r) for r in found] == [(*lead, pairs[lead], i, code, -n) for i, (n, _, code) in enumerate(top, 1)]
