@@ -21,12 +21,17 @@ from regstack.sources.tables import checkpoint_dir
 
 #: Shorter lines, such as headings and closing words, repeat in honest text and always stay.
 LEAST_CHARACTERS = 40
-SHINGLE_CHARACTERS = 10
-SIMILARITY = 0.85
+#: One changed character in the middle breaks SHINGLE_CHARACTERS shingles on each side. With these
+#: two values even the shortest lines stay similar then, and lines from 67 characters on when a word of five changes.
+SHINGLE_CHARACTERS = 5
+SIMILARITY = 0.75
 #: At SIMILARITY, lines agree on one band at least with a probability of 0.997.
-BANDS, ROWS = 10, 5
+BANDS, ROWS = 22, 5
 #: Shingles compared in one block.
 BLOCK_SHINGLES = 400_000
+#: Band keys looked through in one task, and their last bits, which are left free for a mark of the line.
+KEYS_PER_TASK = 1_000_000
+MARK = np.uint64(0xFFFF)
 
 
 def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,12 +84,12 @@ def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
 
 
 def band_keys(made: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
+    """One key for each band of each signature, with the bits of MARK empty."""
     bands = made.reshape(len(made), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
     for row in range(ROWS):
         keys = words.mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
-    return keys.view(np.int64)
+    return (keys & ~MARK).view(np.int64)
 
 
 def sketch_lines(documents: DataFrame) -> DataFrame:
@@ -108,6 +113,31 @@ def sketch_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def shared_bands(lines: DataFrame) -> DataFrame:
+    """The bands (column `group`) on which different lines agree, from rows with `line` and `bands`.
+
+    Keys travel packed, many in a row, which takes less than half the space of a row for each.
+    """
+    tasks = max(1, lines.count() * BANDS // KEYS_PER_TASK)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = words.mix(batch["line"].to_numpy().view(np.uint64)) & MARK
+            keys = np.unique(batch["bands"].flatten().to_numpy().view(np.uint64) | np.repeat(marks, BANDS))
+            task = ((keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).view(np.int64)
+            used, begins = np.unique(task, return_index=True)
+            offsets = (np.append(begins, len(keys)) * 8).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
+            yield pa.RecordBatch.from_arrays([pa.array(used), packed], ["task", "keys"])
+
+    def find(table: pa.Table) -> pa.Table:
+        groups = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)) & ~MARK
+        return pa.table({"group": np.unique(groups[1:][groups[1:] == groups[:-1]]).view(np.int64)})
+
+    dealt = lines.select("line", "bands").mapInArrow(deal, "task bigint, keys binary")
+    return dealt.groupBy("task").applyInArrow(find, "group bigint")
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each line's set of shingles, sorted."""
     data, offsets = words.text_bytes(texts)
@@ -144,10 +174,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     found = sketch_lines(documents).where("doc_id is not null").checkpoint()
-    bands = found.groupBy("line").agg(F.first("bands").alias("bands")).select(F.col("line").alias("id"), F.explode("bands").alias("group"))
-    bands = bands.checkpoint()
-    shared = bands.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group").checkpoint()
-    members = compare.may_be_listed(bands, "group", shared).join(shared, "group")
+    bands = found.select(F.col("line").alias("id"), F.explode("bands").alias("group"))
+    shared = shared_bands(found).checkpoint()
+    members = compare.may_be_listed(bands, "group", shared).distinct().join(shared, "group")
     members = compare.distinct_groups(members).checkpoint()
     texts = _texts_of(documents, members.select(F.col("id").alias("line")).distinct())
     members = members.join(texts.withColumnRenamed("line", "id"), "id").withColumn("weight", F.length("text"))

@@ -10,7 +10,7 @@ from regstack.llm import lines
 
 def _shingles(line):
     line = "".join(c.lower() if c.isascii() else c for c in line)
-    return {line[i : i + 10] for i in range(len(line) - 9)}
+    return {line[i : i + 5] for i in range(len(line) - 4)}
 
 
 def _documents():
@@ -20,7 +20,7 @@ def _documents():
 
     def edited(line):
         at = made.randrange(len(line))
-        return line[:at] + "#" + line[at + 1 :] if len(line) > 150 else line
+        return line[:at] + "#" + line[at + 1 :]
 
     rows = [[edited(made.choice(common)) if made.random() < 0.3 else sentence() for _ in range(made.randrange(1, 8))] for _ in range(150)]
     texts = ["\n".join([*row[:2], "short", "", *row[2:], "short"]) for row in rows]
@@ -35,7 +35,7 @@ def _expected(documents):
     label = list(range(len(kinds)))
     for a in range(len(kinds)):
         for b in range(a):
-            if label[a] != label[b] and len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b]):
+            if label[a] != label[b] and len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
                 old = label[a]
                 label = [label[b] if x == old else x for x in label]
     component, seen, gone = dict(zip(kinds, label, strict=True)), set(), set()
@@ -68,6 +68,21 @@ def test_one_line_of_each_component_stays(spark):
     assert lines.drop_repeated_lines(rows.limit(0)).count() == 0
 
 
+def test_small_edits_in_short_lines_are_repeats(spark):
+    made = random.Random(21)
+    letters = lambda n: "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    rows = []
+    for size in range(40, 131, 5):
+        line = " ".join(letters(5) for _ in range(size // 6 + 1))[:size]
+        middle = size // 2 // 6 * 6
+        rows += [line, line[: middle + 2] + "#" + line[middle + 3 :]]
+        if size >= 70:
+            rows.append(line[:middle] + "WORDS" + line[middle + 5 :])
+        rows.append(letters(size))
+    left = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string"))
+    assert {r.text for r in left.collect()} == {row for row in rows if "#" not in row and "WORDS" not in row}
+
+
 def test_signatures_estimate_similarity():
     made = random.Random(3)
     line = "".join(made.choices("abcdefghij ", k=400))
@@ -75,6 +90,6 @@ def test_signatures_estimate_similarity():
     data, offsets = lines.words.text_bytes(pa.array(texts))
     made = lines.signatures(*lines.shingles(data, offsets[:-1], offsets[1:]), 4)
     share = lambda a, b: float(np.mean(made[a] == made[b]))
-    assert abs(share(0, 1) - 361 / 421) < 0.2
+    assert abs(share(0, 1) - 366 / 426) < 0.2
     assert share(0, 3) < 0.1
     assert (made < np.iinfo(np.uint64).max).all()
