@@ -1,14 +1,14 @@
 """Licence notices in documents, found by their rarest words.
 
-Every template's words are indexed with their positions. Of the licence words
-that a file contains, the rarest over the whole corpus are looked up. Each hit
-says where in the file its template would begin, and a template is reported
-where hits agree and its mandatory phrases stand.
+Every template's words are indexed with their positions. For each template whose
+mandatory words a file contains, its rarest words over the whole corpus are
+looked up there. Each hit says where in the file the template would begin, and a
+template is reported where hits agree and its mandatory phrases stand.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -82,7 +82,7 @@ TEMPLATES = (
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", ("cc by sa",)),
     Template("cc-by", "Licensed under CC BY 4.0", ("cc by 4 0",)),
 )
-#: Licence words looked up in a file, the rarest first.
+#: Words looked up in a file for each template, the rarest first.
 WORDS_LOOKED_UP = 12
 #: Share of a template's words that must stand at their places, a few words more or less apart.
 LEAST_SHARE = 0.6
@@ -101,20 +101,20 @@ def _find(hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
 
 
 class TemplateIndex:
-    """Postings (template, position) of every word of the templates, with the words' corpus frequencies."""
+    """Postings (word, position) of every template, with the words' corpus frequencies."""
 
     def __init__(self, templates: tuple[Template, ...], frequency: dict[int, int] | None = None):
         self.templates = templates
         self.words = [hash_phrase(t.text) for t in templates]
         self.mandatory = [[hash_phrase(p) for p in t.mandatory] for t in templates]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for template, words in enumerate(self.words):
-            for position, word in enumerate(words.tolist()):
-                self.postings[word].append((template, position))
         self.vocabulary = np.unique(np.concatenate(self.words))
+        self.postings = [np.searchsorted(self.vocabulary, words) for words in self.words]
         counts = np.array([(frequency or {}).get(w, 0) for w in self.vocabulary.tolist()])
         self.rank = np.argsort(np.argsort(counts, kind="stable"))
         self.required = np.array([np.isin(self.vocabulary, np.concatenate(m)) for m in self.mandatory])
+        # Two words of a mandatory phrase agree wherever it stands, however much the rest of the notice was changed.
+        first = [np.unique(np.searchsorted(self.vocabulary, m[0])) for m in self.mandatory]
+        self.anchors = [slots[np.argsort(self.rank[slots])][:2] for slots in first]
 
     def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of licence words, and which words of the vocabulary they are."""
@@ -130,16 +130,12 @@ class TemplateIndex:
 
     def match(self, hashes: np.ndarray, at: np.ndarray, slots: np.ndarray) -> dict[str, float]:
         """Labels of the templates found in one file, each with the share of its words in place."""
-        present = np.unique(slots)
-        rare = present[np.argsort(self.rank[present])][:WORDS_LOOKED_UP]
-        votes: Counter[tuple[int, int]] = Counter()
-        for place, slot in zip(*(x[np.isin(slots, rare)].tolist() for x in (at, slots)), strict=True):
-            for template, position in self.postings[int(self.vocabulary[slot])]:
-                votes[template, place - position] += 1
+        present = np.zeros(len(self.vocabulary), bool)
+        present[slots] = True
         found: dict[str, float] = {}
-        for (template, begin), n in votes.items():
+        for template, begin in self._begins(at, slots, present):
             label, words = self.templates[template].label, self.words[template]
-            if n < 2 or found.get(label) == 1.0:
+            if found.get(label) == 1.0:
                 continue
             low, high = max(0, begin - SLACK_WORDS), begin + len(words) + SLACK_WORDS
             near = hashes[low:high]
@@ -149,6 +145,17 @@ class TemplateIndex:
                     found[label] = max(share, found.get(label, 0.0))
         return found
 
+    def _begins(self, at: np.ndarray, slots: np.ndarray, present: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Templates whose mandatory words are present, and where two of their rarest words or more let them begin."""
+        for template in np.flatnonzero(~(self.required & ~present).any(axis=1)).tolist():
+            own = np.unique(self.postings[template])
+            own = own[present[own]]
+            rare = np.union1d(own[np.argsort(self.rank[own])][:WORDS_LOOKED_UP], self.anchors[template])
+            places = {slot: at[slots == slot] for slot in rare.tolist()}
+            hits = [places[slot] - position for position, slot in enumerate(self.postings[template].tolist()) if slot in places]
+            begins, n = np.unique(np.concatenate(hits), return_counts=True)
+            yield from ((template, begin) for begin in begins[n > 1].tolist())
+
 
 def word_frequencies(documents: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> dict[int, int]:
     """In how many documents each licence word occurs. There are as many entries as the templates have words."""

@@ -45,3 +45,12 @@ def test_a_similar_notice_is_another_licence(spark):
     rows = [(1, "This work is licensed under the GNU General Public License, version 3."), (2, "Licensed under nobody's public work")]
     found = {r.doc_id: set(r.labels) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found == {1: {"gpl-3"}, 2: set()}
+
+
+def test_every_notice_of_a_file_is_found(spark):
+    notices = [t.text for t in licenses.TEMPLATES]
+    long_mit, gpl_3 = notices[1], notices[3]
+    rows = [(1, f"{long_mit}. {gpl_3}."), (2, "\n\n".join(notices)), (3, "\n\n".join(reversed(notices)))]
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    everything = {t.label: 1.0 for t in licenses.TEMPLATES}
+    assert found == {1: {"mit": 1.0, "gpl-3": 1.0}, 2: everything, 3: everything}
