@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstack.llm import contamination, credentials, licenses, lines, near_documents, packing, quality, vectors
+from regstack.llm import (
+    contamination,
+    credentials,
+    exact_copies,
+    filter_audit,
+    licenses,
+    lines,
+    near_documents,
+    packing,
+    quality,
+    vectors,
+    whitening,
+)
 
 #: Share of label-1 probability from which a document counts as good.
 GOOD_SCORE = 0.3
@@ -100,3 +112,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.map_keys("labels")), ",").alias("labels"),
         "score",
     )
+
+
+def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many have exactly its text, and which one of them stays."""
+    return exact_copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the leading principal components, each scaled to variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each quality filter removes at each place of every order of the filters."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
