@@ -1,4 +1,4 @@
-"""Generic grouping operators the facts and audits are built from."""
+"""Small operators that the facts and dimensions are built from."""
 
 from __future__ import annotations
 
@@ -6,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_by(df: DataFrame, keys: list[str | Column], name: str = "rows") -> DataFrame:
-    """Rows per group; NULL keys form groups of their own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_by_category(
-    df: DataFrame, keys: list[str | Column], column: str, buckets: list[tuple[str, str]]
-) -> DataFrame:
-    """One count column per listed code, 0 (never NULL) when no row of the group has it."""
-    return df.groupBy(*keys).agg(*[F.count_if(F.col(column) == code).alias(name) for code, name in buckets])
-
-
-def derive_by_rules(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """Add one column per (name, SQL expression) rule, all in a single projection."""
-    return df.select("*", *[F.expr(expression).alias(name) for name, expression in rules])
+def derive_by_rules(df: DataFrame, rules: dict[str, Column | str]) -> DataFrame:
+    """Add one column per rule, an expression or its SQL text, all in a single projection."""
+    return df.select("*", *[(F.expr(r) if isinstance(r, str) else r).alias(name) for name, r in rules.items()])
 
 
 def filter_changed(pairs: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:

@@ -133,8 +133,12 @@ def _snapshot_features(establishments: DataFrame) -> DataFrame:
     )
 
 
-def closure_examples(establishments: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Labelled examples (active in P, label from the next delivered snapshot D) and features of every snapshot."""
+def closure_examples(establishments: DataFrame, companies: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Labelled examples and features of every snapshot.
+
+    Examples are active in a snapshot P that also holds their company, and
+    labelled by the next delivered snapshot.
+    """
     refs = references(establishments)
     features = _snapshot_features(establishments)
     outcome = establishments.groupBy(*KEY, F.col("reference").alias("_d")).agg(
@@ -143,6 +147,7 @@ def closure_examples(establishments: DataFrame) -> tuple[DataFrame, DataFrame, l
         )
     )
     examples = features.withColumn("_d", next_delivered(refs, F.col("reference"))).join(outcome, [*KEY, "_d"])
+    examples = examples.join(companies.select("cnpj_basico", "reference"), ["cnpj_basico", "reference"], "left_semi")
     return examples, features, refs
 
 
@@ -190,7 +195,7 @@ def _fit(train: DataFrame):
     return lambda df: model.transform(with_rates(df, rates, prior))
 
 
-def closure_risk_scores(establishments: DataFrame) -> tuple[DataFrame, float | None]:
+def closure_risk_scores(establishments: DataFrame, companies: DataFrame) -> tuple[DataFrame, float | None]:
     """Probability that each active establishment of the newest snapshot is closed or unfit in the next.
 
     A logistic regression over opening and status-date recency and a smoothed
@@ -206,7 +211,7 @@ def closure_risk_scores(establishments: DataFrame) -> tuple[DataFrame, float | N
     from regstack.sources.tables import checkpoint_dir
 
     checkpoint_dir(establishments.sparkSession)
-    examples, features, refs = closure_examples(establishments)
+    examples, features, refs = closure_examples(establishments, companies)
     # Model fitting passes over the examples many times: materialise them once
     # in the shared checkpoint folder instead of re-deriving them from bronze.
     examples = examples.checkpoint()

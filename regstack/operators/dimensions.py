@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from regstack import schemas
 from regstack.functions import date_key
 from regstack.operators import silver
+from regstack.operators.aggregates import derive_by_rules
 
 CALENDAR_START = dt.date(1900, 1, 1)
 
@@ -79,28 +80,28 @@ def calendar(spark: SparkSession, as_of: dt.date, start: dt.date = CALENDAR_STAR
     month_name = _names(schemas.MONTH_NAMES, F.month(d))
     weekday_name = _names(schemas.WEEKDAY_NAMES, F.dayofweek(d))
     q = F.quarter(d)
-    return date_spine(spark, start, calendar_end(as_of)).select(
-        "Date",
-        date_key(d).alias("Data_Inteiro"),
-        F.year(d).alias("Ano"),
-        q.alias("Trimestre"),
-        F.month(d).alias("Mes"),
-        F.dayofmonth(d).alias("Dia"),
-        F.weekofyear(d).alias("Semana"),
-        F.concat(q.cast("string"), F.lit("º trimestre")).alias("Trimestre_Nome"),
-        F.concat(F.lit("T"), q.cast("string")).alias("Trimestre_Nome_Abreviado"),
-        F.lpad(q.cast("string"), 2, "0").alias("Trimestre_Numero_2d"),
-        F.lpad(F.month(d).cast("string"), 2, "0").alias("Numero_Mes_2d"),
-        F.lpad(F.dayofmonth(d).cast("string"), 2, "0").alias("Dia_Numero_2d"),
-        F.dayofweek(d).alias("Dia_Semana_Numero"),
-        F.concat(
+    rules = {
+        "Data_Inteiro": date_key(d),
+        "Ano": F.year(d),
+        "Trimestre": q,
+        "Mes": F.month(d),
+        "Dia": F.dayofmonth(d),
+        "Semana": F.weekofyear(d),
+        "Trimestre_Nome": F.concat(q.cast("string"), F.lit("º trimestre")),
+        "Trimestre_Nome_Abreviado": F.concat(F.lit("T"), q.cast("string")),
+        "Trimestre_Numero_2d": F.lpad(q.cast("string"), 2, "0"),
+        "Numero_Mes_2d": F.lpad(F.month(d).cast("string"), 2, "0"),
+        "Dia_Numero_2d": F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
+        "Dia_Semana_Numero": F.dayofweek(d),
+        "Ano_Mes": F.concat(
             F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("/"), F.lpad(F.month(d).cast("string"), 2, "0")
-        ).alias("Ano_Mes"),
-        month_name.alias("Nome_Mes_Completo"),
-        F.substring(month_name, 1, 3).alias("Nome_Mes_Abreviado"),
-        weekday_name.alias("Dia_Semana"),
-        F.substring(weekday_name, 1, 3).alias("Dia_Semana_Abreviado"),
-    )
+        ),
+        "Nome_Mes_Completo": month_name,
+        "Nome_Mes_Abreviado": F.substring(month_name, 1, 3),
+        "Dia_Semana": weekday_name,
+        "Dia_Semana_Abreviado": F.substring(weekday_name, 1, 3),
+    }
+    return derive_by_rules(date_spine(spark, start, calendar_end(as_of)), rules)
 
 
 def dates_outside_calendar(

@@ -642,7 +642,7 @@ def closure_risk_scores(spark: SparkSession, root: str, warehouse: str | None =
     The holdout area under the ROC curve is written beside the scores.
     """
     reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
-    scores, auc = analytics.closure_risk_scores(reg.establishments)
+    scores, auc = analytics.closure_risk_scores(reg.establishments, reg.companies)
     wh.report("closure_risk_holdout_auc", spark.createDataFrame([(auc,)], "area_under_roc double"))
     return scores
 

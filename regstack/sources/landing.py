@@ -115,10 +115,25 @@ def open_archive(path: str) -> BinaryIO:
     return filesystem.open_input_file(name)
 
 
+# Stands for a carriage return inside a record while it is split, which the csv
+# reader would take for its end. No text holds this code point.
+_RETURN = "\uffff"
+
+
+def _lines(text: io.TextIOWrapper) -> Iterator[str]:
+    """Lines ended by a newline, with every other carriage return as _RETURN."""
+    for line in text:
+        if "\r" in line:
+            end = 2 if line.endswith("\r\n") else 0
+            line = line[: len(line) - end].replace("\r", _RETURN) + line[len(line) - end :]
+        yield line
+
+
 def parse_archive(archive: BinaryIO, dialect: CsvDialect = CsvDialect()) -> Iterator[list[str | None]]:
     """Records of the single CSV member of one zip archive; empty fields become None.
 
-    Fields may be of any length, and empty lines are skipped.
+    Records end at a newline outside quotes, with or without a carriage return
+    before it. Fields may be of any length, and empty lines are skipped.
     """
     csv.field_size_limit(sys.maxsize)
     with archive, zipfile.ZipFile(archive) as zf:
@@ -126,13 +141,13 @@ def parse_archive(archive: BinaryIO, dialect: CsvDialect = CsvDialect()) -> Iter
         if len(members) != 1:
             raise ValueError(f"expected one member per archive, found {len(members)}")
         with zf.open(members[0]) as raw:
-            text = io.TextIOWrapper(raw, encoding=dialect.encoding, newline="")
+            text = io.TextIOWrapper(raw, encoding=dialect.encoding, newline="\n")
             reader = csv.reader(
-                text, delimiter=dialect.separator, quotechar=dialect.quote, doublequote=True, strict=False
+                _lines(text), delimiter=dialect.separator, quotechar=dialect.quote, doublequote=True, strict=False
             )
             for record in reader:
                 if record:  # an empty line is no record
-                    yield [v if v != "" else None for v in record]
+                    yield [v.replace(_RETURN, "\r") if v != "" else None for v in record]
 
 
 # Beside the positional fields: the record's number in its archive, and the

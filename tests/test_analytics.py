@@ -7,9 +7,10 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from regstack.operators import analytics
+from regstack.operators import analytics, silver
 from regstack.plans import jobs
 from regstack.plans.registry import Registry
+from tests.builders import companies, establishments
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -85,9 +86,23 @@ def test_capital_quantiles_are_close_in_rank(spark, sf01):
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
+def test_closure_examples_need_a_company_row_of_their_own_snapshot(spark):
+    row = {"cnpj_ordem": "1", "cnpj_dv": "1", "uf": "SP", "codigo_situacao_cadastral": "02"}
+    months = ["2024-01", "2024-02"]
+    est = [row | {"cnpj_basico": root, "reference": m} for root in "abc" for m in months]
+    est[-1]["codigo_situacao_cadastral"] = "08"
+    emp = [("a", "2024-02"), ("b", "2024-01"), ("b", "2024-01"), ("c", "2024-01"), ("c", "2024-02")]
+    examples, _, refs = analytics.closure_examples(
+        silver.silver_establishments(establishments(spark, est)),
+        silver.silver_companies(companies(spark, [{"cnpj_basico": root, "reference": m} for root, m in emp])),
+    )
+    assert refs == months
+    assert sorted((r.cnpj_basico, r.reference, r.label) for r in examples.collect()) == [("b", "2024-01", 0), ("c", "2024-01", 1)]
+
+
 def test_closure_risk_holdout_auc(spark, sf01):
     reg = Registry(spark, sf01)
-    scores, auc = analytics.closure_risk_scores(reg.establishments)
+    scores, auc = analytics.closure_risk_scores(reg.establishments, reg.companies)
     assert auc is not None and auc >= 0.60
     newest = reg.latest()
     active = (

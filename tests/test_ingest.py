@@ -28,6 +28,12 @@ def test_parse_archive_dialect():
     ]
 
 
+def test_only_newlines_end_records():
+    text = '"a";x\ry;"b\r"\r\n"c";"d\r\ne";"f\rg"\n"h"\r\r\n\n"i"'
+    got = list(landing.parse_archive(io.BytesIO(zipped(text))))
+    assert got == [["a", "x\ry", "b\r"], ["c", "d\r\ne", "f\rg"], ["h\r"], ["i"]]
+
+
 def test_file_names():
     assert landing.split_file_name("Estabelecimentos3.zip") == ("Estabelecimentos", "3")
     assert landing.split_file_name("Cnaes.zip") == ("Cnaes", None)
