@@ -18,6 +18,7 @@ filter prunes every scan down to that snapshot.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,16 @@ from pyspark.sql import functions as F
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
 from regstack.operators import analytics, audits, dimensions, history, profiles, reports, silver
-from regstack.plans.loads import Warehouse, ingest_archives, ingested_bronze, partition_totals
+from regstack.plans.loads import (
+    INGESTED,
+    LOADED,
+    WITHDRAWN,
+    Warehouse,
+    ingest_archives,
+    ingested_bronze,
+    partition_counts,
+    partition_totals,
+)
 from regstack.plans.registry import Registry, open_registry
 from regstack.sources import landing
 from regstack.sources.bronze import latest_reference
@@ -188,11 +198,11 @@ def initial_load(reg: Registry, wh: Warehouse) -> None:
         wh.refresh_lookup(table, reg.bronze.table(table))
     wh.write_fixed_tables()
     wh.refresh_dimensions()
-    newest = latest_reference(wh.establishments())
-    if newest is not None:
-        wh.write_calendar(dt.date.fromisoformat(f"{next_month_str(newest)}-01") - dt.timedelta(days=1))
+    wh.refresh_calendar(latest_reference(wh.establishments()))
     wh.build_facts()
     wh.build_moves()
+    for month in history.references(reg.bronze.establishments()):
+        wh.note(month, LOADED)
 
 
 def load_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -223,25 +233,55 @@ def backfill_snapshot(
     return wh.backfill(est, emp, month)
 
 
-def monthly_load(
-    bronze_est: DataFrame,
-    bronze_emp: DataFrame,
-    lookups: dict[str, DataFrame],
-    wh: Warehouse,
-    month: str,
+def delivered(reg: Registry, wh: Warehouse, table: str) -> DataFrame:
+    """A bronze table together with what the warehouse has ingested of it.
+
+    A month whose rows have landed comes from there alone, even if bronze
+    holds it already.
+    """
+    bronze = reg.bronze.table(table)
+    landed = ingested_bronze(wh.lake.read(INGESTED, schemas.INGESTED), table)
+    months = history.references(landed)
+    return bronze.where(~F.col("reference").isin(months)).unionByName(landed) if months else bronze
+
+
+def load_months(reg: Registry, wh: Warehouse, months: list[str]) -> None:
+    """Load some months from bronze or ingested archives to silver and gold, and touch no others.
+
+    Only moves into the month after a loaded one are compared anew. The month
+    before is loaded into silver if the warehouse lacks it.
+    """
+    months = sorted(check_month(m) for m in months)
+    est, emp = (delivered(reg, wh, table) for table in ("estabelecimentos_bronze", "empresas_bronze"))
+    withdrawn = [m for m in wh.months(WITHDRAWN) if m not in months]
+    for month in months:
+        if previous_month_str(month) not in withdrawn:
+            wh.load_missing(est, emp, [previous_month_str(month)])
+        wh.reload_snapshot(est, emp, month)
+    for table in schemas.LOOKUPS:
+        wh.refresh_lookup(table, delivered(reg, wh, table).where(~F.col("reference").isin(withdrawn)))
+    wh.refresh_dimensions()
+    wh.refresh_calendar(latest_reference(wh.establishments()))
+    wh.build_facts(months)
+    following = [m for m in map(next_month_str, months) if m not in months and not wh.establishments([m]).isEmpty()]
+    for month in months + following:
+        wh.append_moves(month)
+    for month in months:
+        wh.note(month, LOADED)
+
+
+def monthly_load_end_to_end(
+    spark: SparkSession, root: str, month: str = "2024-10", warehouse: str | None = None
 ) -> DataFrame:
-    """Load one month from bronze to silver and gold; report rows written per table."""
+    """Load one month end to end: landed archives (if any) or bronze, then silver and gold.
+
+    Only the month, and the one before it if the warehouse lacks that, are read.
+    """
     check_month(month)
-    wh.load_missing(bronze_est, bronze_emp, [previous_month_str(month)])
-    wh.reload_snapshot(bronze_est, bronze_emp, month)
-    for table, bronze in lookups.items():
-        wh.refresh_lookup(table, bronze)
-    wh.refresh_dimensions()
-    wh.build_facts([month])
-    wh.append_moves(month)
-    following = next_month_str(month)
-    if not wh.establishments([following]).isEmpty():
-        wh.append_moves(following)  # it compares itself with this month
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    archives = reg.bronze.landing().where(F.col("reference") == month)
+    ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), [month])
+    load_months(reg, wh, [month])
     counts = [
         ("silver.empresas", wh.companies([month])),
         ("silver.estabelecimentos", wh.establishments([month])),
@@ -249,39 +289,55 @@ def monthly_load(
         ("gold.fato_abertura_empresa", wh.openings([month])),
         ("gold.fato_mudanca_endereco", wh.moves([month])),
     ]
-    out = None
-    for name, df in counts:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(
+    written = [
+        rows.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.lit(month).alias("reference"), "rows"
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+        for name, rows in counts
+    ]
+    return wh.report("monthly_load", reduce(DataFrame.unionByName, written))
 
 
-def monthly_load_end_to_end(
-    spark: SparkSession, root: str, month: str = "2024-10", warehouse: str | None = None
-) -> DataFrame:
-    """Load one month end to end: landed archives (if any) or bronze, then silver and gold.
+def load_pending_months(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load every delivered month that the warehouse lacks; report the rows and totals of all months.
 
-    Only the month, and the one before it if the warehouse lacks that, are read.
-    A table whose rows of a month have landed takes them from there alone, even
-    if bronze holds the month already.
+    Those are landed months with active archives and without establishments in
+    bronze, and bronze months never loaded. A month that was withdrawn stays
+    out until it is loaded by name. If nothing is pending, nothing is written.
     """
-    check_month(month)
     reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
-    archives = reg.bronze.landing().where(F.col("reference") == month)
-    ingest_archives(spark, archives, reg.bronze.manifest(), wh.lake.path("bronze"), [month])
-    ingested = wh.lake.read("bronze/ingested", schemas.INGESTED)
-
-    def delivered(table: str, bronze: DataFrame) -> DataFrame:
-        landed = ingested_bronze(ingested, table)
-        months = history.references(landed)
-        return bronze.where(~F.col("reference").isin(months)).unionByName(landed) if months else bronze
+    bronze = reg.bronze.establishments()
+    if not wh.months(LOADED) + wh.months(WITHDRAWN):
+        initial_load(reg, wh)
+    known = wh.months(LOADED) + wh.months(WITHDRAWN)
+    archives, manifest = reg.bronze.landing(), reg.bronze.manifest()
+    landed = history.references(landing.pending_snapshots(landing.select_active(archives, manifest), bronze))
+    landed = [m for m in landed if m not in known]
+    pending = landed + [m for m in history.references(bronze) if m not in known]
+    if landed:
+        ingest_archives(spark, archives, manifest, wh.lake.path("bronze"), landed)
+    if pending:
+        load_months(reg, wh, pending)
+    return partition_counts(wh).withColumn("pending", F.col("reference").isin(pending))
+
+
+def withdraw_snapshot(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Remove a month that its source has retracted (default: the oldest); report what every table still holds.
 
-    est = delivered("estabelecimentos_bronze", reg.bronze.establishments())
-    emp = delivered("empresas_bronze", reg.bronze.companies())
-    lookups = {table: delivered(table, reg.bronze.table(table)) for table in schemas.LOOKUPS}
-    return wh.report("monthly_load", monthly_load(est, emp, lookups, wh, month))
+    Without a warehouse, a fresh one is filled from bronze first.
+    """
+    if month is not None:
+        check_month(month)
+    reg, wh = Registry(spark, root), _warehouse(spark, warehouse)
+    if warehouse is None:
+        initial_load(reg, wh)
+    month = month or next(iter(history.references(wh.establishments())), None)
+    if month is not None:
+        gone = [month, *wh.months(WITHDRAWN)]
+        wh.withdraw(month, {t: delivered(reg, wh, t).where(~F.col("reference").isin(gone)) for t in schemas.LOOKUPS})
+    return partition_counts(wh, rejected=True)
 
 
 # landing ------------------------------------------------------------------------

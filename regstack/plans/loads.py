@@ -13,11 +13,13 @@ each snapshot and shard. Table layout under the warehouse root:
     gold/fato_situacao_cadastral              partitioned by referencia
     gold/fato_abertura_empresa                partitioned by referencia
     gold/fato_mudanca_endereco                partitioned by referencia_destino
+    checks/meses                              whether each month is loaded or withdrawn
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,9 @@ MOVES_FACT = "gold/fato_mudanca_endereco"
 CALENDAR = "gold/dim_calendario"
 CURRENT = "gold/estabelecimentos_atuais"
 CURRENT_POINTER = "gold/estabelecimentos_atuais_versoes"
+INGESTED = "bronze/ingested"
+MONTHS = "checks/meses"
+LOADED, WITHDRAWN = "loaded", "withdrawn"
 
 LOOKUP_TABLES = {
     "cnaes_bronze": "silver/cnaes",
@@ -111,8 +116,8 @@ class Warehouse:
     def establishments(self, months: list[str] | None = None) -> DataFrame:
         return self.lake.scan(SILVER_ESTABLISHMENTS, _silver_establishments_schema(), months)
 
-    def rejected(self) -> DataFrame:
-        return self.lake.read(SILVER_REJECTED, _rejected_schema())
+    def rejected(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(SILVER_REJECTED, _rejected_schema(), months)
 
     def refresh_lookup(self, bronze_table: str, bronze: DataFrame) -> DataFrame:
         """Overwrite a lookup with the rows of the newest delivered snapshot."""
@@ -133,6 +138,61 @@ class Warehouse:
         for name, table in FIXED_TABLES.items():
             self.write_fixed(name, table(self.spark))
 
+    # months -----------------------------------------------------------------
+    # A month is noted once all its tables are written, so that an interrupted
+    # load leaves none and is done again.
+
+    def months(self, state: str) -> list[str]:
+        """Months noted as LOADED or WITHDRAWN."""
+        noted = self.lake.read(MONTHS, schemas.all_string(["reference", "state"]))
+        return history.references(noted.where(F.col("state") == state))
+
+    def note(self, month: str, state: str) -> None:
+        row = self.spark.createDataFrame([(month, state)], "reference string, state string")
+        self.lake.replace_partition(row, MONTHS, "reference", month)
+
+    def holds(self, month: str) -> bool:
+        """Whether silver or the quarantine has any row of the month."""
+        silver_tables = (self.companies([month]), self.establishments([month]), self.rejected([month]))
+        return any(not rows.isEmpty() for rows in silver_tables)
+
+    def withdraw(self, month: str, lookups: dict[str, DataFrame]) -> None:
+        """Remove a month from all tables, as if it had never been delivered.
+
+        `lookups` are the bronze lookup tables without it. Silver goes last,
+        so repeating an interrupted withdrawal finishes it. A month that isn't
+        there changes nothing.
+        """
+        check_month(month)
+        if not self.holds(month):
+            return
+        self.note(month, WITHDRAWN)
+        newest = {table: latest_reference(bronze) for table, bronze in lookups.items()}
+        outdated = [table for table, left in newest.items() if left is None or left < month]
+        for table in outdated:
+            self.refresh_lookup(table, lookups[table])
+        if outdated:
+            self.refresh_dimensions()
+        self._remove(FACT_BASE, _fact_base_schema(), "referencia", month)
+        self._remove(STATUS_FACT, schemas.STATUS_FACT, "referencia", month)
+        self._remove(OPENINGS_FACT, schemas.OPENINGS_FACT, "referencia", month)
+        moved_out = self.moves().where(F.col("referencia_origem") == month)
+        for destination in [month, *history.references(moved_out, "referencia_destino")]:
+            self._remove(MOVES_FACT, schemas.MOVES_FACT, "referencia_destino", destination)
+        left = self.establishments().where(F.col("reference") != month)
+        if not self.current().where(F.lit(month).isin(F.col("first_reference"), F.col("last_reference"))).isEmpty():
+            self.rebuild_current(left)
+        self.refresh_calendar(latest_reference(left))
+        self._remove(INGESTED, schemas.INGESTED, "reference", month, ["entity", "file_num"])
+        self._remove(SILVER_COMPANIES, _silver_companies_schema(), "reference", month, ["file_num"])
+        self._remove(SILVER_REJECTED, _rejected_schema(), "reference", month, ["file_num"])
+        self._remove(SILVER_ESTABLISHMENTS, _silver_establishments_schema(), "reference", month, ["file_num"])
+
+    def _remove(self, name: str, schema, column: str, month: str, partition_by: list[str] | None = None) -> None:
+        """Empty a month's partition, if it has rows."""
+        if not self.lake.scan(name, schema, [month], column).isEmpty():
+            self.lake.replace_partition(self.spark.createDataFrame([], schema), name, column, month, partition_by)
+
     # gold -------------------------------------------------------------------
     def build_status(self, months: list[str] | None = None, est: DataFrame | None = None,
                      emp: DataFrame | None = None) -> None:
@@ -236,6 +296,15 @@ class Warehouse:
         self.lake.overwrite(dimensions.calendar(self.spark, as_of), CALENDAR)
         return self.lake.read(CALENDAR)
 
+    def refresh_calendar(self, newest: str | None) -> None:
+        """Make the calendar reach as far as the month `newest` needs, unless it does exactly that."""
+        if newest is None:
+            return
+        as_of = dt.date.fromisoformat(f"{next_month_str(newest)}-01") - dt.timedelta(days=1)
+        last = self.lake.read(CALENDAR).agg(F.max("Date")).first()[0] if self.lake.exists(CALENDAR) else None
+        if last != dimensions.calendar_end(as_of):
+            self.write_calendar(as_of)
+
     def report(self, name: str, df: DataFrame) -> DataFrame:
         """Write a check's findings beside the tables it checked."""
         self.lake.overwrite(df.coalesce(1), f"checks/{name}")
@@ -308,13 +377,13 @@ class Warehouse:
             return self.spark.createDataFrame([], CURRENT_SCHEMA)
         return self._current_at(version)
 
-    def rebuild_current(self) -> None:
-        """Recreate the current-state table from silver in one job, as a new version.
+    def rebuild_current(self, establishments: DataFrame | None = None) -> None:
+        """Recreate the current-state table from silver, or given rows of it, in one job, as a new version.
 
         Equal to merging every snapshot in order; useful after silver was
         backfilled or to start the history afresh.
         """
-        est = self.establishments()
+        est = self.establishments() if establishments is None else establishments
         # One version per key and snapshot, chosen as a merge of that snapshot chooses it.
         per_snapshot = est.groupBy(*schemas.ESTABLISHMENT_KEY, "reference").agg(
             F.min(F.struct(*history.CURRENT_ATTRS)).alias("_a")
@@ -341,6 +410,7 @@ class Warehouse:
         following = next_month_str(month)
         self.append_moves(month)
         self.append_moves(following)
+        self.note(month, LOADED)
         return partition_totals(self, {"status": [month], "openings": [month], "moves": [month, following]})
 
 
@@ -373,6 +443,26 @@ def partition_totals(wh: Warehouse, written: dict[str, list[str]]) -> DataFrame:
     )
 
 
+def partition_counts(wh: Warehouse, rejected: bool = False) -> DataFrame:
+    """Rows and summed measures of every partition that has rows, in both histories, the facts and maybe the quarantine."""
+    one = F.lit(1)
+    tables = [
+        ("estabelecimentos", wh.establishments(), "reference", one),
+        ("empresas", wh.companies(), "reference", one),
+        *([("rejeitados", wh.rejected(), "reference", one)] if rejected else []),
+        ("fato_situacao_cadastral", wh.status(), "referencia", sum(F.col(m) for _, m in schemas.STATUS_MEASURES)),
+        ("fato_abertura_empresa", wh.openings(), "referencia", F.col("quantidade_empresas_abertas")),
+        ("fato_mudanca_endereco", wh.moves(), "referencia_destino", F.col("quantidade_mudancas")),
+    ]
+    counted = [
+        rows.groupBy(F.lit(name).alias("table_name"), F.col(column).alias("reference")).agg(
+            F.count(one).alias("rows"), F.sum(measure).cast("bigint").alias("total")
+        )
+        for name, rows, column, measure in tables
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
 def _silver_companies_schema():
     from pyspark.sql import types as T
 

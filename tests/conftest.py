@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import small_registry
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -56,3 +58,8 @@ def odd() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="regstack-case-")
+
+
+@pytest.fixture()
+def small(spark, scratch) -> str:
+    return small_registry(spark, f"{scratch}/bronze")
