@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regstack import schemas
@@ -221,3 +223,76 @@ def duplicate_company_roots(bronze_companies: DataFrame) -> DataFrame:
         "capital_versions",
         "size_versions",
     )
+
+
+SHARDS = [str(n) for n in range(10)]
+
+
+def snapshot_completeness(counts: DataFrame, months: dict[str, str], sharded: dict[str, bool]) -> DataFrame:
+    """Per month and entity, which shards are missing and how many rows came, also where nothing was delivered.
+
+    `counts` has the rows of each reference, entity and file_num; `months`
+    says where each month's rows come from, and `sharded` which entities
+    arrive in SHARDS. The result has one row for each of their combinations.
+    """
+    spark = counts.sparkSession
+    expected = [(m, e, source, SHARDS if split else []) for m, source in months.items() for e, split in sharded.items()]
+    grid = spark.createDataFrame(expected, "reference string, entity string, source string, shards array<string>")
+    rows = counts.groupBy("reference", "entity").agg(F.sum("rows").alias("rows"), F.collect_set("file_num").alias("found"))
+    missing = F.array_except("shards", F.coalesce("found", F.array().cast("array<string>")))
+    found = grid.join(rows, ["reference", "entity"], "left").select(
+        "reference", "entity", "source", F.coalesce("rows", F.lit(0)).alias("rows"), F.sort_array(missing).alias("missing_shards")
+    )
+    before = F.lag("rows").over(Window.partitionBy("entity").orderBy("reference"))
+    complete = (F.col("rows") > 0) & (F.size("missing_shards") == 0)
+    return found.select("reference", "entity", "source", "rows", before.alias("previous_rows"), "missing_shards", complete.alias("complete"))
+
+
+# Where the codes of each fact are looked up: fact column -> (dimension table, its code column).
+_FACT_CODES = {
+    "codigo_cnae_primario": ("dim_cnaes", "codigo_cnae"),
+    "codigo_natureza_juridica": ("dim_natureza_juridica", "codigo_natureza_juridica"),
+    "codigo_porte_empresa": ("dim_porte_empresa", "codigo_porte_empresa"),
+}
+STAR = {
+    "status": ("fato_situacao_cadastral", "referencia", _FACT_CODES | {"codigo_municipio": ("dim_municipios", "codigo_municipio")}),
+    "openings": (
+        "fato_abertura_empresa",
+        "referencia",
+        _FACT_CODES | {"codigo_municipio": ("dim_municipios", "codigo_municipio"), "data_inicio_atividade": ("dim_calendario", "Date")},
+    ),
+    "moves": (
+        "fato_mudanca_endereco",
+        "referencia_destino",
+        _FACT_CODES
+        | {f"codigo_municipio_{end}": ("dim_municipios", "codigo_municipio") for end in ("origem", "destino")}
+        | {
+            "codigo_situacao_cadastral": ("dim_situacao_cadastral", "codigo_situacao_cadastral"),
+            "codigo_tipo_mudanca": ("dim_tipo_mudanca", "codigo_tipo_mudanca"),
+        },
+    ),
+}
+
+
+def unmatched_dimension_codes(spark: SparkSession, schema: str = "gold") -> DataFrame:
+    """Fact values without a row in their dimension, from the star schema's tables by name.
+
+    A fact is read once: its values are stacked and counted before they meet
+    the codes of all dimensions in one join. NULL has no row in any.
+    """
+    found = []
+    for fact, (table, month, lookups) in STAR.items():
+        rows = spark.table(f"{schema}.{table}")
+        total = sum(F.col(f.name) for f in rows.schema.fields if f.name.startswith("quantidade_"))
+        values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in lookups]
+        stacked = rows.select(F.col(month).alias("referencia"), total.alias("total"), F.explode(F.array(*values)).alias("v"))
+        counted = stacked.groupBy("referencia", "v.column_name", "v.value").agg(
+            F.count("*").alias("fact_rows"), F.sum("total").cast("bigint").alias("total")
+        )
+        known = [
+            spark.table(f"{schema}.{name}").select(F.lit(c).alias("column_name"), F.col(code).cast("string").alias("value"))
+            for c, (name, code) in lookups.items()
+        ]
+        missing = counted.join(reduce(DataFrame.union, known), ["column_name", "value"], "left_anti")
+        found.append(missing.select(F.lit(fact).alias("fact"), "referencia", "column_name", "value", "fact_rows", "total"))
+    return reduce(DataFrame.union, found)

@@ -25,12 +25,23 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
-from regstack.operators import analytics, audits, dimensions, history, profiles, reports, silver
+from regstack.operators import (
+    activities,
+    analytics,
+    audits,
+    dimensions,
+    groups,
+    history,
+    profiles,
+    reports,
+    silver,
+)
 from regstack.plans.loads import (
     INGESTED,
     LOADED,
     WITHDRAWN,
     Warehouse,
+    convert_archives,
     ingest_archives,
     ingested_bronze,
     partition_counts,
@@ -38,7 +49,8 @@ from regstack.plans.loads import (
 )
 from regstack.plans.registry import Registry, open_registry
 from regstack.sources import landing
-from regstack.sources.bronze import latest_reference
+from regstack.sources.bronze import DUMP_ENTITIES, latest_reference, scan_shards, scan_snapshot
+from regstack.sources.landing import read_landing_files
 from regstack.sources.tables import run_workspace
 
 CALENDAR_AS_OF = dt.date(2024, 8, 15)
@@ -361,6 +373,47 @@ def ingest_landing_archives(spark: SparkSession, root: str, warehouse: str | Non
     return ingest_archives(spark, b.landing(), b.manifest(), (warehouse or run_workspace(spark)) + "/bronze")
 
 
+def load_landing_folder(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Convert zip files under `landing/` into bronze files per month, entity and shard, and load silver from those alone.
+
+    The bronze files lie in the folder `dump` of the warehouse. Entities of
+    which nothing has landed are left as they are. Returns the silver
+    establishments.
+    """
+    source, wh = Registry(spark, root).bronze, _warehouse(spark, warehouse)
+    dump = wh.lake.path("dump")
+    convert_archives(spark, read_landing_files(spark, f"{source.root}/landing"), source.manifest(), dump)
+    for table, entity in DUMP_ENTITIES.items():
+        if not wh.lake.exists(f"dump/*/{entity}*.parquet"):
+            continue
+        if table in schemas.LOOKUPS:
+            wh.refresh_lookup(table, scan_snapshot(spark, dump, table))
+        elif table == "empresas_bronze":
+            wh.load_companies(scan_shards(spark, dump, table))
+        else:
+            wh.load_establishments(scan_shards(spark, dump, table))
+    return wh.establishments()
+
+
+def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot or pending month and entity: missing shards, and rows against the snapshot before."""
+    bronze = Registry(spark, root).bronze
+    delivered_months = history.references(bronze.establishments())
+    active = landing.select_active(bronze.landing(), bronze.manifest())
+    pending = history.references(landing.pending_snapshots(active, bronze.establishments()))
+    months = dict.fromkeys(delivered_months, "bronze") | dict.fromkeys(pending, "landing")
+    shard = ["reference", "entity", "file_num"]
+    landed = landing.parse_archives(active.where(F.col("reference").isin(pending))).groupBy(*shard)
+    parts = [landed.agg(F.count("*").alias("rows"))]
+    for entity, table in landing.ENTITY_TABLES.items():
+        rows = bronze.table(table).where(F.col("reference").isin(delivered_months))
+        number = F.lit(None).cast("string") if table in schemas.LOOKUPS else F.col("file_num")
+        counted = rows.groupBy("reference", F.lit(entity).alias("entity"), number.alias("file_num"))
+        parts.append(counted.agg(F.count("*").alias("rows")))
+    sharded = {entity: table not in schemas.LOOKUPS for entity, table in landing.ENTITY_TABLES.items()}
+    return audits.snapshot_completeness(reduce(DataFrame.union, parts), months, sharded)
+
+
 # reports over the facts -------------------------------------------------------------
 
 
@@ -557,6 +610,25 @@ def reconcile_facts(spark: SparkSession, root: str, warehouse: str | None = None
     )
 
 
+def unmatched_dimension_codes(
+    spark: SparkSession, root: str, as_of: dt.date = CALENDAR_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Every fact value that finds no dimension row, with the rows and totals a dashboard would show as blank.
+
+    Reads the star schema by table name, after publishing it if no warehouse is given.
+    """
+    wh = _warehouse(spark, warehouse)
+    if warehouse is None:
+        reg = Registry(spark, root)
+        wh.write_dimensions(reg.dimensions())
+        wh.write_calendar(as_of)
+        wh.build_status(est=reg.establishments, emp=reg.companies)
+        wh.build_openings(est=reg.establishments, emp=reg.companies)
+        wh.build_moves(est=reg.establishments, emp=reg.companies)
+    wh.register_tables()
+    return audits.unmatched_dimension_codes(spark)
+
+
 # audits and profiles ----------------------------------------------------------------
 
 
@@ -640,6 +712,16 @@ def late_arrivals(spark: SparkSession, root: str, warehouse: str | None = None)
     return history.late_arrivals(open_registry(spark, root, warehouse).establishments)
 
 
+def establishment_change_feed(
+    spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Establishments added, changed or dropped since the snapshot before, written by snapshot (default: all)."""
+    months = None if month is None else [check_month(month)]
+    wh = _warehouse(spark, warehouse)
+    wh.publish_changes(months, open_registry(spark, root, warehouse).establishments)
+    return wh.changes(months)
+
+
 def relocation_chains(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishments whose address changed more than once, with their sequence of cities."""
     return history.relocation_chains(open_registry(spark, root, warehouse).establishments)
@@ -677,6 +759,21 @@ def approx_top_activities(spark: SparkSession, root: str, warehouse: str | None
     return profiles.top_activities_share(_newest(open_registry(spark, root, warehouse)))
 
 
+def company_contact_groups(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Companies of the newest snapshot linked, directly or through others, by a shared e-mail or telephone."""
+    return groups.company_contact_groups(_newest(open_registry(spark, root, warehouse)))
+
+
+def lifetime_curve_by_activity(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Share of each activity's establishments that survive each year of age, counting open ones as still at risk."""
+    return activities.lifetime_curve(_newest(open_registry(spark, root, warehouse)))
+
+
+def activity_affinities(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Activities that establishments of the newest snapshot register together, and how much more often than chance."""
+    return activities.affinities(_newest(open_registry(spark, root, warehouse)))
+
+
 def _newest_companies(reg: Registry) -> DataFrame:
     companies = reg.typed_companies
     return companies.where(F.col("reference") == latest_reference(companies))

@@ -7,6 +7,7 @@ each snapshot and shard. Table layout under the warehouse root:
     bronze/<table>/reference=/file_num=       ingested archives
     silver/empresas, silver/estabelecimentos  partitioned by reference, file_num
     silver/estabelecimentos_rejeitados        rows the state filter removed
+    silver/estabelecimentos_mudancas          changes since the snapshot before, by referencia
     silver/<lookup>                           whole-table overwrite
     silver/<fixed code table>                 whole-table overwrite
     gold/dim_<name>, gold/dim_calendario      whole-table overwrite
@@ -19,6 +20,7 @@ each snapshot and shard. Table layout under the warehouse root:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
-from regstack.operators import audits, dimensions, facts, history, silver
+from regstack.operators import audits, changes, dimensions, facts, history, silver
 from regstack.sources import landing
 from regstack.sources.bronze import latest_reference
 from regstack.sources.tables import Lakehouse
@@ -42,6 +44,7 @@ CALENDAR = "gold/dim_calendario"
 CURRENT = "gold/estabelecimentos_atuais"
 CURRENT_POINTER = "gold/estabelecimentos_atuais_versoes"
 INGESTED = "bronze/ingested"
+CHANGE_FEED = "silver/estabelecimentos_mudancas"
 MONTHS = "checks/meses"
 LOADED, WITHDRAWN = "loaded", "withdrawn"
 
@@ -180,6 +183,8 @@ class Warehouse:
         for destination in [month, *history.references(moved_out, "referencia_destino")]:
             self._remove(MOVES_FACT, schemas.MOVES_FACT, "referencia_destino", destination)
         left = self.establishments().where(F.col("reference") != month)
+        compared = self.changes().where(F.lit(month).isin(F.col("referencia"), F.col("referencia_anterior")))
+        self.publish_changes(history.references(compared, "referencia"), left)
         if not self.current().where(F.lit(month).isin(F.col("first_reference"), F.col("last_reference"))).isEmpty():
             self.rebuild_current(left)
         self.refresh_calendar(latest_reference(left))
@@ -193,6 +198,20 @@ class Warehouse:
         if not self.lake.scan(name, schema, [month], column).isEmpty():
             self.lake.replace_partition(self.spark.createDataFrame([], schema), name, column, month, partition_by)
 
+    # changes ----------------------------------------------------------------
+    def publish_changes(self, months: list[str] | None = None, est: DataFrame | None = None) -> None:
+        """Write what changed up to some snapshots, or all, replacing their feeds and no others."""
+        est = self.establishments() if est is None else est
+        if months is None:
+            feed = changes.change_feed(est)
+            self.lake.overwrite(feed.hint("rebalance", "referencia"), CHANGE_FEED, ["referencia"])
+            return
+        for month in months:
+            self.lake.replace_partition(changes.change_feed(est, [check_month(month)]), CHANGE_FEED, "referencia", month)
+
+    def changes(self, months: list[str] | None = None) -> DataFrame:
+        return self.lake.scan(CHANGE_FEED, changes.CHANGES, months, "referencia")
+
     # gold -------------------------------------------------------------------
     def build_status(self, months: list[str] | None = None, est: DataFrame | None = None,
                      emp: DataFrame | None = None) -> None:
@@ -544,6 +563,7 @@ TABLE_FOLDERS = {
     OPENINGS_FACT: lambda: _partitioned_last(schemas.OPENINGS_FACT, ["referencia"]),
     MOVES_FACT: lambda: _partitioned_last(schemas.MOVES_FACT, ["referencia_destino"]),
     SILVER_REJECTED: lambda: _partitioned_last(_rejected_schema(), schemas.LINEAGE),
+    CHANGE_FEED: lambda: _partitioned_last(changes.CHANGES, ["referencia"]),
     CALENDAR: _stored_schema,
     **{name: _stored_schema for name in FIXED_TABLES},
     **{f"gold/dim_{name}": _stored_schema for name in dimensions.DIMENSION_COLUMNS},
@@ -597,6 +617,40 @@ def ingested_bronze(ingested: DataFrame, table: str) -> DataFrame:
     return ingested.where(F.col("entity") == entity).select(*[F.col(f.name) for f in schema.fields])
 
 
+def convert_archives(
+    spark: SparkSession,
+    archives: DataFrame,
+    manifest: DataFrame,
+    out: str,
+    dialect: landing.CsvDialect = landing.CsvDialect(),
+    at_once: int = 8,
+) -> None:
+    """Turn landed archives into one bronze table per shard, `{out}/{reference}/{entity}{file_num}.parquet`.
+
+    A shard's archives, however many, end up together and replace what its
+    path held before. If none is active any more, its table becomes empty.
+    Shards are written `at_once`, each by as many tasks as it has archives.
+    """
+    lake = Lakehouse(spark, out)
+    active = landing.select_active(archives, manifest)
+    # About 25 files for each month.
+    listed = {tuple(r) for r in archives.select("reference", "file_name").distinct().collect()}
+    wanted = {tuple(r) for r in active.select("reference", "file_name").distinct().collect()}
+
+    def convert(shard: tuple[str, str]) -> None:
+        month, file_name = shard
+        entity, number = landing.split_file_name(file_name)
+        path = f"{check_month(month)}/{entity}{number or ''}.parquet"
+        if entity not in landing.ENTITY_TABLES or (shard not in wanted and not lake.exists(path)):
+            return
+        own = active.where((F.col("reference") == month) & (F.col("file_name") == file_name))
+        width = sum(f.name.startswith("Prop_") for f in schemas.BRONZE_SCHEMAS[landing.ENTITY_TABLES[entity]])
+        lake.overwrite(landing.parse_archives(own, dialect).select(*schemas.positional(width)), path)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(convert, sorted(listed)))
+
+
 def load_shards(
     wh: Warehouse,
     establishments_bronze: DataFrame,

@@ -19,16 +19,17 @@ def contents(spark, folder: str) -> dict[str, list]:
     """All rows of the tables that a load fills."""
     wh = Warehouse(spark, folder)
     tables = {"companies": wh.companies(), "establishments": wh.establishments(), "rejected": wh.rejected(),
-              "status": wh.status(), "openings": wh.openings(), "moves": wh.moves()}
+              "status": wh.status(), "openings": wh.openings(), "moves": wh.moves(), "changes": wh.changes()}
     tables |= {t: wh.lookup(t) for t in schemas.LOOKUPS} | {d: wh.lake.read(d) for d in DIMENSIONS}
     return {name: rows(table) for name, table in tables.items()}
 
 
 def bronze_copy(spark, source: str, target: str, condition: str, landed=None) -> str:
-    """The bronze tables of `source` where the condition holds, with the rows of some ingested archives."""
+    """The bronze tables of `source` where the condition holds, two shards at most, with the rows of some archives."""
     bronze = Registry(spark, source).bronze
     for table in schemas.BRONZE_SCHEMAS:
         kept = bronze.table(table).where(condition)
+        kept = kept.where("file_num in ('0', '1')") if "file_num" in kept.columns else kept
         (kept if landed is None else kept.unionByName(ingested_bronze(landed, table))).write.parquet(f"{target}/{table}.parquet")
     return target
 
@@ -69,12 +70,15 @@ def test_an_interrupted_load_is_done_again(spark, small, scratch):
 
 @pytest.mark.parametrize("month", ["2024-06", "2024-09"])
 def test_nothing_is_left_of_a_withdrawn_month(spark, sf0001, scratch, month):
-    clean = bronze_copy(spark, sf0001, f"{scratch}/bronze", f"reference != '{month}'")
+    source = bronze_copy(spark, sf0001, f"{scratch}/bronze", "true")
+    clean = bronze_copy(spark, sf0001, f"{scratch}/left", f"reference != '{month}'")
     jobs.load_warehouse(spark, clean, f"{scratch}/clean")
-    jobs.load_warehouse(spark, sf0001, f"{scratch}/wh")
+    jobs.load_warehouse(spark, source, f"{scratch}/wh")
+    jobs.establishment_change_feed(spark, source, warehouse=f"{scratch}/wh")
+    jobs.establishment_change_feed(spark, clean, warehouse=f"{scratch}/clean")
     Warehouse(spark, f"{scratch}/wh").rebuild_current()
     Warehouse(spark, f"{scratch}/clean").rebuild_current()
-    found = jobs.withdraw_snapshot(spark, sf0001, month, f"{scratch}/wh").collect()
+    found = jobs.withdraw_snapshot(spark, source, month, f"{scratch}/wh").collect()
     assert found and month not in {r.reference for r in found}
     assert contents(spark, f"{scratch}/wh") == contents(spark, f"{scratch}/clean")
     current = [rows(Warehouse(spark, f"{scratch}/{w}").current()) for w in ("wh", "clean")]
@@ -82,10 +86,10 @@ def test_nothing_is_left_of_a_withdrawn_month(spark, sf0001, scratch, month):
 
     after = files(Path(scratch, "wh"))
     for gone in (month, "2019-01"):
-        assert len(jobs.withdraw_snapshot(spark, sf0001, gone, f"{scratch}/wh").collect()) == len(found)
+        assert len(jobs.withdraw_snapshot(spark, source, gone, f"{scratch}/wh").collect()) == len(found)
     assert files(Path(scratch, "wh")) == after
     with pytest.raises(ValueError):
-        jobs.withdraw_snapshot(spark, sf0001, "2024-13", f"{scratch}/wh")
+        jobs.withdraw_snapshot(spark, source, "2024-13", f"{scratch}/wh")
 
 
 def test_a_withdrawn_month_stays_out_until_it_is_named(spark, small, scratch):
