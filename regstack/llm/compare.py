@@ -33,6 +33,23 @@ def may_be_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), ((place / 64).cast("int") == F.col("_word")) & hit, "left_semi")
 
 
+def bitmap(listed: DataFrame, key: str) -> np.ndarray:
+    """A bitmap of keys whose last bits are random, for `in_bitmap`: 8 bits or more for each, 8 MB at most."""
+    bits = 1 << min(26, max(16, (8 * listed.count()).bit_length()))
+    place = F.col(key).bitwiseAND(F.lit(bits - 1))
+    rows = listed.select(F.shiftright(place, 6).alias("word"), (place % 64).alias("bit")).groupBy("word")
+    found = rows.agg(F.expr("bit_or(shiftleft(1L, cast(bit as int)))").alias("bits")).toArrow()
+    made = np.zeros(bits // 64, np.int64)
+    made[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return made
+
+
+def in_bitmap(made: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be in the bitmap: all that are listed, and few others unless it is full."""
+    place = keys & (64 * len(made) - 1)
+    return (made[place >> 6] >> (place & 63)) & 1 == 1
+
+
 def distinct_groups(members: DataFrame) -> DataFrame:
     """Of the groups with two or more members, one for each set of members. Columns: group, id."""
     mark = F.xxhash64("id")

@@ -8,6 +8,7 @@ the links form components over the corpus. One line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from regstack.llm import compare, graph, words
 from regstack.llm.columns import unused
+from regstack.operators.groups import with_smallest
 from regstack.sources.tables import checkpoint_dir
 
 #: Shorter lines, such as headings and closing words, repeat in honest text and always stay.
@@ -29,20 +31,26 @@ SIMILARITY = 0.75
 BANDS, ROWS = 22, 5
 #: Shingles compared in one block.
 BLOCK_SHINGLES = 400_000
-#: Band keys looked through in one task, and their last bits, which are left free for a mark of the line.
-KEYS_PER_TASK = 1_000_000
-MARK = np.uint64(0xFFFF)
+#: Text whose band keys are looked through in one task, and lines compared with one other in one task.
+TASK_BYTES, CHUNK = 16 << 20, 4_096
 
 
-def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes, then each long line's text, start, end and key. Equal keys mean equal lines, A-Z read as a-z."""
+def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes, A-Z as a-z, then each long line's text, start and end."""
     data, offsets = words.text_bytes(texts)
     starts, ends, bounds = words.spans(data, offsets, words.NOT_NEWLINE)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     long = before[ends] - before[starts] >= LEAST_CHARACTERS
-    owner, starts, ends = owner[long], starts[long], ends[long]
-    return data, owner, starts, ends, words.hash_spans(data, starts, ends).view(np.int64)
+    return words.lower(data), owner[long], starts[long], ends[long]
+
+
+def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 128-bit digest of each line, as two columns. Lines are equal if both are."""
+    view = memoryview(np.ascontiguousarray(data))
+    spans = zip(starts.tolist(), ends.tolist(), strict=True)
+    made = b"".join([blake2b(view[a:b], digest_size=16).digest() for a, b in spans])
+    return np.frombuffer(made, np.int64).reshape(-1, 2)
 
 
 def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,58 +92,83 @@ def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
 
 
 def band_keys(made: np.ndarray) -> np.ndarray:
-    """One key for each band of each signature, with the bits of MARK empty."""
+    """One key for each band of each signature."""
     bands = made.reshape(len(made), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
     for row in range(ROWS):
         keys = words.mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
-    return (keys & ~MARK).view(np.int64)
+    return keys
 
 
-def sketch_lines(documents: DataFrame) -> DataFrame:
-    """Each document's different long lines: doc_id, line (its key), place (its first byte) and bands."""
+def line_places(documents: DataFrame) -> DataFrame:
+    """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.in_parts(batches):
-            data, owner, starts, ends, keys = long_lines(batch["text"])
-            order = np.lexsort((starts, keys, owner))
-            repeated = (np.diff(keys[order], prepend=0) == 0) & (np.diff(owner[order], prepend=-1) == 0)
-            own = np.sort(order[~repeated])
-            bands = band_keys(signatures(*shingles(data, starts[own], ends[own]), len(own)))
-            place = starts[own] - starts[np.searchsorted(owner, owner[own])]
-            bands = pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * BANDS, bands.ravel())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(owner[own])), pa.array(keys[own]), pa.array(place), bands],
-                ["doc_id", "line", "place", "bands"],
-            )
-
-    schema = "doc_id bigint, line bigint, place bigint, bands array<bigint>"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
-
-
-def shared_bands(lines: DataFrame) -> DataFrame:
-    """The bands (column `group`) on which different lines agree, from rows with `line` and `bands`.
-
-    Keys travel packed, many in a row, which takes less than half the space of a row for each.
+            data, owner, starts, ends = long_lines(batch["text"])
+            made = digests(data, starts, ends)
+            place = starts - words.text_bytes(batch["text"])[1][owner]
+            of = pa.array(owner)
+            columns = [batch["doc_id"].take(of), batch["mark"].take(of), *map(pa.array, (place, made[:, 0], made[:, 1]))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "place", "line", "check"])
+
+    schema = "doc_id bigint, mark bigint, place bigint, line bigint, check bigint"
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(run, schema)
+
+
+def shared_bands(documents: DataFrame) -> DataFrame:
+    """Lines that agree on a band with different ones, next to the smallest of these.
+
+    Columns: group (the band's key), first, line, chunk (CHUNK lines of the
+    group at most) and more (whether the group has further lines). Keys travel
+    packed, many in a row, which takes half the space of a row for each.
     """
-    tasks = max(1, lines.count() * BANDS // KEYS_PER_TASK)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = size // TASK_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks = words.mix(batch["line"].to_numpy().view(np.uint64)) & MARK
-            keys = np.unique(batch["bands"].flatten().to_numpy().view(np.uint64) | np.repeat(marks, BANDS))
+        for batch in words.in_parts(batches):
+            data, _, starts, ends = long_lines(batch["text"])
+            lines, own = np.unique(digests(data, starts, ends)[:, 0], return_index=True)
+            order = np.argsort(own)
+            lines, own = lines[order], own[order]
+            keys = band_keys(signatures(*shingles(data, starts[own], ends[own]), len(own))).ravel()
             task = ((keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).view(np.int64)
-            used, begins = np.unique(task, return_index=True)
-            offsets = (np.append(begins, len(keys)) * 8).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
-            yield pa.RecordBatch.from_arrays([pa.array(used), packed], ["task", "keys"])
+            order = np.argsort(task, kind="stable")
+            used, begins = np.unique(task[order], return_index=True)
+            begins = np.append(begins, len(keys))
+            # The last bytes of a key tell it from others of its task; the first ones say which task it is.
+            short = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8)[:, :5])
+            packed = [
+                pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer((begins * width).astype(np.int32)), pa.py_buffer(values)])
+                for width, values in ((5, short), (8, np.repeat(lines, BANDS)[order]))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["task", "keys", "lines"])
 
     def find(table: pa.Table) -> pa.Table:
-        groups = np.unique(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)) & ~MARK
-        return pa.table({"group": np.unique(groups[1:][groups[1:] == groups[:-1]]).view(np.int64)})
-
-    dealt = lines.select("line", "bands").mapInArrow(deal, "task bigint, keys binary")
-    return dealt.groupBy("task").applyInArrow(find, "group bigint")
+        short = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, 5)
+        keys = np.zeros((len(short), 8), np.uint8)
+        keys[:, :5] = short
+        keys, lines = keys.view(np.int64).ravel(), np.frombuffer(b"".join(table["lines"].to_pylist()), np.int64)
+        order = np.argsort(keys)
+        keys, lines = keys[order], lines[order]
+        same = keys[1:] == keys[:-1]
+        shared = np.append(same, False) | np.append(False, same)
+        keys, lines = keys[shared], lines[shared]
+        order = np.lexsort((lines, keys))
+        keys, lines = keys[order], lines[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))[: len(keys)]
+        keys, lines = keys[new], lines[new]
+        _, begins, sizes = np.unique(keys, return_index=True, return_counts=True)
+        place = np.arange(len(keys)) - np.repeat(begins, sizes)
+        columns = [
+            words.mix(keys.view(np.uint64) + np.uint64(table["task"][0].as_py() << 40)).view(np.int64),
+            np.repeat(lines[begins], sizes), lines, place // CHUNK, np.repeat(sizes > 2, sizes),
+        ]
+        return pa.table([pa.array(c[place > 0]) for c in columns], ["group", "first", "line", "chunk", "more"])
+
+    dealt = documents.select("text").mapInArrow(deal, "task bigint, keys binary, lines binary")
+    return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -151,87 +184,121 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
-def _texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of each listed line: line and text."""
+def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of each listed line, with the check of its digest: line, check and text."""
+    listed = compare.bitmap(lines, "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.in_parts(batches):
-            data, _, starts, ends, keys = long_lines(batch["text"])
-            _, first = np.unique(keys, return_index=True)
-            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(texts, pa.string())], ["line", "text"])
-
-    found = documents.select("text").mapInArrow(run, "line bigint, text string")
-    found = compare.may_be_listed(found, "line", lines).groupBy("line").agg(F.first("text").alias("text"))
+            data, _, starts, ends = long_lines(batch["text"])
+            made = digests(data, starts, ends)
+            _, own = np.unique(made[:, 0], return_index=True)
+            own = own[compare.in_bitmap(listed, made[own, 0])]
+            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
+            columns = [pa.array(made[own, 0]), pa.array(made[own, 1]), pa.array(texts, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["line", "check", "text"])
+
+    found = documents.select("text").mapInArrow(run, "line bigint, check bigint, text string").groupBy("line")
+    found = found.agg(F.min(F.struct("check", "text")).alias("found")).select("line", "found.*")
     return found.join(lines, "line", "left_semi")
 
 
+def compare_with_first(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Whether each line of a group is similar to the group's first: first, line, similar.
+
+    A pair is compared once, however many bands it shares. The first line's
+    text goes to a task for every CHUNK others.
+    """
+    pairs = members.groupBy("first", "line").agg(F.min("chunk").alias("chunk"))
+    firsts = pairs.select("first", "chunk").distinct()
+    firsts = firsts.join(texts.select(F.col("line").alias("first"), F.col("text").alias("first_text")), "first")
+    pairs = pairs.join(texts.select("line", "text"), "line").join(firsts, ["first", "chunk"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = batch["first_text"].dictionary_encode()
+            firsts, others = shingle_sets(named.dictionary), shingle_sets(batch["text"])
+            similar = []
+            for place, other in zip(named.indices.to_pylist(), others, strict=True):
+                links = compare.Links(2)
+                link_exactly([firsts[place], other], np.zeros(2, int), links)
+                similar.append(bool(links.root[0] == links.root[1]))
+            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(similar, pa.bool_())], ["first", "line", "similar"])
+
+    return pairs.select("first", "line", "first_text", "text").mapInArrow(run, "first bigint, line bigint, similar boolean")
+
+
+def similar_lines(documents: DataFrame) -> DataFrame:
+    """Lines linked with similar ones, directly or through others: line, check and component."""
+    members = shared_bands(documents).checkpoint()
+    wanted = members.select("line").union(members.select("first")).distinct()
+    texts = texts_of(documents, wanted).checkpoint()
+    compared = compare_with_first(members, texts).checkpoint()
+    # A line unlike the first may still be like another of its group, so those groups are compared in full.
+    unlike = members.where("more").join(compared.where("not similar"), ["first", "line"], "left_semi")
+    rest = members.join(unlike.select("group").distinct(), "group", "left_semi")
+    rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
+    rest = compare.distinct_groups(rest).join(texts.select(F.col("line").alias("id"), "text"), "id")
+    rest = compare.linked_members(rest.withColumn("weight", F.length("text")), "text", BLOCK_SHINGLES, shingle_sets, link_exactly)
+    links = compared.where("similar").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
+    return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(texts.select("line", "check"), "line")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Rows (doc_id, line): the long lines that a document loses, because another place keeps one like them.
+    """Rows (doc_id, mark, place): the long lines that a document loses, because another place keeps one like them.
 
     Of each component the line stays that comes first in the document with the
-    smallest doc_id. `line` is a key as `long_lines` makes it.
+    smallest doc_id. `mark` is the hash of the document's text, and `place` the
+    line's first byte in it.
     """
     checkpoint_dir(documents.sparkSession)
-    found = sketch_lines(documents).where("doc_id is not null").checkpoint()
-    bands = found.select(F.col("line").alias("id"), F.explode("bands").alias("group"))
-    shared = shared_bands(found).checkpoint()
-    members = compare.may_be_listed(bands, "group", shared).distinct().join(shared, "group")
-    members = compare.distinct_groups(members).checkpoint()
-    texts = _texts_of(documents, members.select(F.col("id").alias("line")).distinct())
-    members = members.join(texts.withColumnRenamed("line", "id"), "id").withColumn("weight", F.length("text"))
-    links = compare.linked_members(members, "text", BLOCK_SHINGLES, shingle_sets, link_exactly)
-    classes = graph.components(links, "a", "b").withColumnRenamed("id", "line")
-
-    places = found.select("doc_id", "line", "place").join(classes, "line", "left")
-    places = places.withColumn("component", F.coalesce("component", "line")).checkpoint()
-    first = places.groupBy("component").agg(F.min(F.struct("doc_id", "place", "line")).alias("stays"), F.count("*").alias("n"))
-    lost = places.join(first.where("n > 1"), "component")
-    return lost.where("doc_id != stays.doc_id or line != stays.line").select("doc_id", "line").distinct()
-
-
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+    documents = documents.select("doc_id", "text").where("doc_id is not null")
+    places = line_places(documents).join(similar_lines(documents), ["line", "check"], "left")
+    # Lines without a component are still equal to themselves.
+    same = F.when(F.col("component").isNull(), F.struct(F.col("line").alias("component"), "check")).otherwise(F.struct("component", F.lit(0).cast("bigint").alias("check")))
+    places = places.select(same.alias("same"), F.struct("doc_id", "mark", "place").alias("here"))
+    return with_smallest(places, "same", "here").where("here != smallest").select("here.*")
+
+
+def drop_repeated_lines(documents: DataFrame, least_left: float = 0.0) -> DataFrame:
     """The documents without lines that repeat across them, columns unchanged.
 
     A line of LEAST_CHARACTERS or more stays once in the whole corpus,
     together with no other that is at least SIMILARITY alike. Shorter lines
     stay, as does the text of documents that lose nothing. A document that
-    loses lines and has no other text goes. If there is a column n_chars, it
+    loses lines goes if no more than the share `least_left` of its characters
+    is left, by default if nothing is. If there is a column n_chars, it
     is counted anew where lines go. Documents with a null text or doc_id stay
-    as they are. Rows that repeat a doc_id are one document: they lose the
-    same lines.
+    as they are. Rows that repeat both doc_id and text lose the same lines.
     """
-    lost_lines, lost_from = unused(documents, "_lost"), unused(documents, "_lost_from")
-    listed = repeated_lines(documents).groupBy(F.col("doc_id").alias(lost_from))
-    listed = listed.agg(F.collect_list("line").alias(lost_lines)).checkpoint()
+    places, mark, lost_from = unused(documents, "_places"), unused(documents, "_mark"), unused(documents, "_lost_from")
+    listed = repeated_lines(documents).groupBy(F.col("doc_id").alias(lost_from), F.col("mark").alias(mark))
+    listed = listed.agg(F.collect_list("place").alias(places)).checkpoint()
     names = documents.columns
 
+    def without(text: bytes, lost: list[int]) -> str:
+        parts, at = [], 0
+        for begin in sorted(lost):
+            parts.append(text[at:begin])
+            end = text.find(b"\n", begin)
+            at = end + 1 if end >= 0 else len(text)
+        return b"".join([*parts, text[at:]]).decode()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.in_parts(batches):
-            data, owner, starts, ends, keys = long_lines(batch["text"])
-            lost = batch[lost_lines].to_pylist()
-            texts = pc.fill_null(batch["text"], "").cast(pa.binary()).to_pylist()
-            cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-            offsets = words.text_bytes(batch["text"])[1]
-            kept = []
-            for row, text in enumerate(texts):
-                gone, seen, parts, at = set(lost[row] or ()), set(), [], 0
-                for line in range(cuts[row], cuts[row + 1]):
-                    key = int(keys[line])
-                    if key in gone or key in seen:
-                        begin, end = int(starts[line] - offsets[row]), int(ends[line] - offsets[row])
-                        parts.append(text[at:begin])
-                        at = end + 1
-                    seen.add(key)
-                kept.append(b"".join([*parts, text[at:]]).decode())
+        for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            old, new = columns["text"], pa.array(kept, pa.string())
-            changed = pc.fill_null(pc.not_equal(old, new), False)
-            columns["text"] = pc.if_else(changed, new, old)
+            changed = columns[places].is_valid()
+            old = columns["text"].filter(changed).cast(pa.binary()).to_pylist()
+            lost = columns[places].filter(changed).to_pylist()
+            new = pa.array([without(*row) for row in zip(old, lost, strict=True)], pa.string())
+            columns["text"] = pc.replace_with_mask(columns["text"], changed, new.cast(columns["text"].type))
             if "n_chars" in columns:
-                columns["n_chars"] = pc.if_else(changed, pc.utf8_length(new).cast(columns["n_chars"].type), columns["n_chars"])
-            stays = pc.or_(pc.invert(changed), pc.not_equal(pc.utf8_trim_whitespace(new), ""))
-            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names).filter(stays)
-
-    joined = documents.join(listed, documents["doc_id"] == listed[lost_from], "left").drop(lost_from)
-    return joined.mapInArrow(run, documents.schema)
+                sizes = pc.utf8_length(new).cast(columns["n_chars"].type)
+                columns["n_chars"] = pc.replace_with_mask(columns["n_chars"], changed, sizes)
+            left = pc.utf8_length(pc.utf8_trim_whitespace(new)).to_numpy(zero_copy_only=False)
+            stays = np.ones(batch.num_rows, bool)
+            stays[np.flatnonzero(changed)] = left > least_left * np.array([len(text.decode()) for text in old])
+            yield pa.RecordBatch.from_arrays([columns[name] for name in names], names).filter(pa.array(stays))
+
+    same = (documents["doc_id"] == listed[lost_from]) & (F.xxhash64(documents["text"]) == listed[mark])
+    return documents.join(listed, same, "left").drop(lost_from, mark).mapInArrow(run, documents.schema)

@@ -68,6 +68,11 @@ def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterato
         yield batch.slice(begin)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER.astype(np.uint8)[data]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and where each text begins and ends (a null counts as empty)."""
     if not len(texts):

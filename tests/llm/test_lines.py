@@ -93,3 +93,46 @@ def test_signatures_estimate_similarity():
     assert abs(share(0, 1) - 366 / 426) < 0.2
     assert share(0, 3) < 0.1
     assert (made < np.iinfo(np.uint64).max).all()
+
+
+def _kept(spark, texts):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    return {r.doc_id for r in lines.drop_repeated_lines(rows).collect()}
+
+
+def test_different_lines_with_equal_polynomial_hashes_both_stay(spark):
+    """Of a and b in Thue-Morse order and the reverse, every polynomial hash of 64 bits is the same."""
+    order = "".join("ab"[bin(n).count("1") % 2] for n in range(1024))
+    other = order.translate(str.maketrans("ab", "ba"))
+    data, offsets = lines.words.text_bytes(pa.array([order, other]))
+    assert len({tuple(d) for d in lines.digests(data, offsets[:-1], offsets[1:])}) == 2
+    plain = "".join(random.Random(2).choices("cdefgh", k=900))
+    assert _kept(spark, [order + plain, plain[::-1] + other]) == {0, 1}
+
+
+def test_a_line_unlike_the_first_of_its_group_still_finds_its_like(spark, monkeypatch):
+    """Every line changes a little from the last, so the ends of the chain have nothing in common."""
+    made = random.Random(31)
+    line = made.choices("abcdefghijklmnopqrstuvwxyz", k=300)
+    chain = []
+    for start in range(0, 300, 30):
+        chain.append("".join(line))
+        line[start : start + 30] = made.choices("abcdefghijklmnopqrstuvwxyz", k=30)
+    monkeypatch.setattr(lines, "CHUNK", 2)
+    assert _kept(spark, chain) == {0}
+
+
+def test_recall_of_pairs_just_similar_enough(spark):
+    """Of pairs with a similarity barely over the threshold, 99 in 100 or more are found."""
+    made = random.Random(5)
+    letters = lambda n: "".join(made.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    texts = []
+    for _ in range(1500):
+        line = letters(200)
+        texts += [line, line[:172] + letters(28)]  # 168 of 224 shingles in common
+    share = len(_shingles(texts[0]) & _shingles(texts[1])) / len(_shingles(texts[0]) | _shingles(texts[1]))
+    assert 0.75 <= share < 0.76
+    found = _kept(spark, texts)
+    assert all(i in found for i in range(0, 3000, 2))
+    assert sum(i in found for i in range(1, 3000, 2)) <= 15
+
