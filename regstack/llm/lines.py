@@ -1,13 +1,15 @@
 """Repeated lines across documents, found even where they differ by a few characters.
 
 Each different line gets a MinHash signature over its character shingles.
-Lines that agree on a whole band of the signature are compared exactly, and
-the links form components over the corpus. One line of each component stays.
+Lines that agree on a whole band of the signature, and on most of the rest, are
+compared exactly. The links form components over the corpus, and one line of
+each component stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -29,10 +31,15 @@ SHINGLE_CHARACTERS = 5
 SIMILARITY = 0.75
 #: At SIMILARITY, lines agree on one band at least with a probability of 0.997.
 BANDS, ROWS = 22, 5
-#: Shingles compared in one block.
-BLOCK_SHINGLES = 400_000
-#: Text whose band keys are looked through in one task, and lines compared with one other in one task.
-TASK_BYTES, CHUNK = 16 << 20, 4_096
+#: Share of equal bytes in two sketches from which their lines are compared exactly. At SIMILARITY, less has a
+#: probability below one in a million.
+ROUGHLY = 0.54
+#: Bytes of lines compared in one block.
+BLOCK_BYTES = 400_000
+#: Text whose band keys are looked through in one task.
+TASK_BYTES = 16 << 20
+#: Lines that agree on a band and are compared with one other in one task, and such tasks for a component.
+CHUNK, CHUNKS = 4_096, 64
 
 
 def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,9 +178,36 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 
+def sketch(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each line's signature with the last byte of every minimum."""
+    made = signatures(*shingles(data, starts, ends), len(starts)).astype(np.uint8)
+    return pa.array([row.tobytes() for row in made], pa.binary())
+
+
+def sketch_rows(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def link_roughly(rows: Sequence[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
+    """Join lines whose sketches agree in the share ROUGHLY or more."""
+    rows = np.asarray(rows)
+    two = bool(sides.any()) and not bool(sides.all())
+    for i in range(len(rows)):
+        if two and sides[i]:
+            continue
+        rest = np.flatnonzero(sides == 1) if two else np.arange(i + 1, len(rows))
+        rest = rest[links.root[rest] != links.root[i]]
+        links.join(i, rest[(rows[rest] == rows[i]).mean(axis=1) >= ROUGHLY])
+
+
+def text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each line's text, in UTF-8."""
+    return pa.array([data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each line's set of shingles, sorted."""
-    data, offsets = words.text_bytes(texts)
+    data, offsets = words.text_bytes(texts.cast(pa.string()))
     hashes, line = shingles(data, offsets[:-1], offsets[1:])
     cuts = np.searchsorted(line, np.arange(len(texts) + 1)).tolist()
     return [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -184,8 +218,21 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
-def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of each listed line, with the check of its digest: line, check and text."""
+@dataclass(frozen=True)
+class Comparison:
+    """What is looked at in a line, how it is read, and how lines are linked by it."""
+
+    content: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
+    prepare: Callable[[pa.Array], Sequence]
+    link: Callable[[Sequence, np.ndarray, compare.Links], None]
+
+
+ROUGH = Comparison(sketch, sketch_rows, link_roughly)
+EXACT = Comparison(text, shingle_sets, link_exactly)
+
+
+def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> DataFrame:
+    """What is compared of each listed line, with the check of its digest: line, check and content."""
     listed = compare.bitmap(lines, "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,55 +240,71 @@ def texts_of(documents: DataFrame, lines: DataFrame) -> DataFrame:
             data, _, starts, ends = long_lines(batch["text"])
             made = digests(data, starts, ends)
             _, own = np.unique(made[:, 0], return_index=True)
-            own = own[compare.in_bitmap(listed, made[own, 0])]
-            texts = [data[a:b].tobytes().decode() for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
-            columns = [pa.array(made[own, 0]), pa.array(made[own, 1]), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["line", "check", "text"])
+            own = np.sort(own[compare.in_bitmap(listed, made[own, 0])])
+            columns = [pa.array(made[own, 0]), pa.array(made[own, 1]), how.content(data, starts[own], ends[own])]
+            yield pa.RecordBatch.from_arrays(columns, ["line", "check", "content"])
 
-    found = documents.select("text").mapInArrow(run, "line bigint, check bigint, text string").groupBy("line")
-    found = found.agg(F.min(F.struct("check", "text")).alias("found")).select("line", "found.*")
-    return found.join(lines, "line", "left_semi")
+    found = documents.select("text").mapInArrow(run, "line bigint, check bigint, content binary")
+    found = found.join(lines, "line", "left_semi").groupBy("line").agg(F.min(F.struct("check", "content")).alias("found"))
+    return found.select("line", "found.*")
 
 
-def compare_with_first(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Whether each line of a group is similar to the group's first: first, line, similar.
+def compare_with_first(members: DataFrame, contents: DataFrame, how: Comparison) -> DataFrame:
+    """Whether each line of a group is linked with the group's first: first, line, linked.
 
-    A pair is compared once, however many bands it shares. The first line's
-    text goes to a task for every CHUNK others.
+    A pair is compared once, however many bands it shares. What is compared of
+    the first line goes to a task for every chunk of the others.
     """
     pairs = members.groupBy("first", "line").agg(F.min("chunk").alias("chunk"))
     firsts = pairs.select("first", "chunk").distinct()
-    firsts = firsts.join(texts.select(F.col("line").alias("first"), F.col("text").alias("first_text")), "first")
-    pairs = pairs.join(texts.select("line", "text"), "line").join(firsts, ["first", "chunk"])
+    firsts = firsts.join(contents.select(F.col("line").alias("first"), F.col("content").alias("first_content")), "first")
+    pairs = pairs.join(contents.select("line", "content"), "line").join(firsts, ["first", "chunk"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            named = batch["first_text"].dictionary_encode()
-            firsts, others = shingle_sets(named.dictionary), shingle_sets(batch["text"])
-            similar = []
+            named = batch["first_content"].dictionary_encode()
+            firsts, others = how.prepare(named.dictionary), how.prepare(batch["content"])
+            linked = []
             for place, other in zip(named.indices.to_pylist(), others, strict=True):
                 links = compare.Links(2)
-                link_exactly([firsts[place], other], np.zeros(2, int), links)
-                similar.append(bool(links.root[0] == links.root[1]))
-            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(similar, pa.bool_())], ["first", "line", "similar"])
+                how.link([firsts[place], other], np.zeros(2, int), links)
+                linked.append(bool(links.root[0] == links.root[1]))
+            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(linked, pa.bool_())], ["first", "line", "linked"])
 
-    return pairs.select("first", "line", "first_text", "text").mapInArrow(run, "first bigint, line bigint, similar boolean")
+    return pairs.select("first", "line", "first_content", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")
 
 
-def similar_lines(documents: DataFrame) -> DataFrame:
-    """Lines linked with similar ones, directly or through others: line, check and component."""
-    members = shared_bands(documents).checkpoint()
+def linked_lines(documents: DataFrame, members: DataFrame, how: Comparison) -> DataFrame:
+    """Lines linked within their groups, directly or through others: line, check and component.
+
+    All are compared with the first line of their group. One that is unlike it
+    may still be like another, so the groups of such lines are compared in full.
+    """
     wanted = members.select("line").union(members.select("first")).distinct()
-    texts = texts_of(documents, wanted).checkpoint()
-    compared = compare_with_first(members, texts).checkpoint()
-    # A line unlike the first may still be like another of its group, so those groups are compared in full.
-    unlike = members.where("more").join(compared.where("not similar"), ["first", "line"], "left_semi")
+    contents = contents_of(documents, wanted, how).checkpoint()
+    compared = compare_with_first(members, contents, how).checkpoint()
+    unlike = members.where("more").join(compared.where("not linked"), ["first", "line"], "left_semi")
     rest = members.join(unlike.select("group").distinct(), "group", "left_semi")
     rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
-    rest = compare.distinct_groups(rest).join(texts.select(F.col("line").alias("id"), "text"), "id")
-    rest = compare.linked_members(rest.withColumn("weight", F.length("text")), "text", BLOCK_SHINGLES, shingle_sets, link_exactly)
-    links = compared.where("similar").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
-    return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(texts.select("line", "check"), "line")
+    rest = compare.distinct_groups(rest).join(contents.select(F.col("line").alias("id"), "content"), "id")
+    rest = rest.withColumn("weight", F.octet_length("content"))
+    rest = compare.linked_members(rest, "content", BLOCK_BYTES, how.prepare, how.link)
+    links = compared.where("linked").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
+    return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(contents.select("line", "check"), "line")
+
+
+def similar_lines(documents: DataFrame) -> DataFrame:
+    """Lines linked with similar ones, directly or through others: line, check and component.
+
+    Lines that agree on a band are compared by their sketches first, which
+    take less room than their texts. What these link is then compared exactly.
+    """
+    rough = linked_lines(documents, shared_bands(documents).checkpoint(), ROUGH).checkpoint()
+    members = rough.where("line != component").select(
+        F.col("component").alias("group"), F.col("component").alias("first"), "line",
+        F.pmod(F.xxhash64("line"), F.lit(CHUNKS)).alias("chunk"), F.lit(True).alias("more"),
+    )
+    return linked_lines(documents, members, EXACT)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
