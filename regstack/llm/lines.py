@@ -188,9 +188,13 @@ def sketch_rows(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
-def link_roughly(rows: Sequence[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
+def roughly_alike(firsts: np.ndarray, others: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each of the others is about like the first at its place."""
+    return (firsts[places] == others).mean(axis=1) >= ROUGHLY
+
+
+def link_roughly(rows: np.ndarray, sides: np.ndarray, links: compare.Links) -> None:
     """Join lines whose sketches agree in the share ROUGHLY or more."""
-    rows = np.asarray(rows)
     two = bool(sides.any()) and not bool(sides.all())
     for i in range(len(rows)):
         if two and sides[i]:
@@ -218,17 +222,28 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
+def exactly_alike(firsts: list[np.ndarray], others: list[np.ndarray], places: np.ndarray) -> np.ndarray:
+    """Whether each of the others is similar enough to the first at its place."""
+    alike = np.zeros(len(others), bool)
+    for i, (place, other) in enumerate(zip(places.tolist(), others, strict=True)):
+        links = compare.Links(2)
+        link_exactly([firsts[place], other], np.zeros(2, int), links)
+        alike[i] = links.root[0] == links.root[1]
+    return alike
+
+
 @dataclass(frozen=True)
 class Comparison:
-    """What is looked at in a line, how it is read, and how lines are linked by it."""
+    """What is looked at in a line, how it is read, and how lines are compared and linked by it."""
 
     content: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
     prepare: Callable[[pa.Array], Sequence]
+    alike: Callable[[Sequence, Sequence, np.ndarray], np.ndarray]
     link: Callable[[Sequence, np.ndarray, compare.Links], None]
 
 
-ROUGH = Comparison(sketch, sketch_rows, link_roughly)
-EXACT = Comparison(text, shingle_sets, link_exactly)
+ROUGH = Comparison(sketch, sketch_rows, roughly_alike, link_roughly)
+EXACT = Comparison(text, shingle_sets, exactly_alike, link_exactly)
 
 
 def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> DataFrame:
@@ -263,13 +278,8 @@ def compare_with_first(members: DataFrame, contents: DataFrame, how: Comparison)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             named = batch["first_content"].dictionary_encode()
-            firsts, others = how.prepare(named.dictionary), how.prepare(batch["content"])
-            linked = []
-            for place, other in zip(named.indices.to_pylist(), others, strict=True):
-                links = compare.Links(2)
-                how.link([firsts[place], other], np.zeros(2, int), links)
-                linked.append(bool(links.root[0] == links.root[1]))
-            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(linked, pa.bool_())], ["first", "line", "linked"])
+            linked = how.alike(how.prepare(named.dictionary), how.prepare(batch["content"]), named.indices.to_numpy())
+            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(linked)], ["first", "line", "linked"])
 
     return pairs.select("first", "line", "first_content", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")
 
