@@ -81,6 +81,42 @@ TEMPLATES = (
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", ("cc by sa",)),
     Template("cc-by", "Licensed under CC BY 4.0", ("cc by 4 0",)),
+    Template("mit", "MIT License", ("mit license",)),
+    *(
+        Template(
+            label,
+            f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software"
+            f" Foundation, either version {version} of the License, or (at your option) any later version",
+            (f"{name} as published by the free software foundation", f"either version {version} of the license"),
+        )
+        for label, name, version in (
+            ("gpl-2", "GNU General Public License", "2"),
+            ("gpl-3", "GNU General Public License", "3"),
+            ("agpl-3", "GNU Affero General Public License", "3"),
+        )
+    ),
+    *(
+        Template(label, f"{name} {version}, {date}", (f"{name} {version}",))
+        for label, name, version, date in (
+            ("gpl-2", "GNU General Public License", "Version 2", "June 1991"),
+            ("gpl-3", "GNU General Public License", "Version 3", "29 June 2007"),
+            ("agpl-3", "GNU Affero General Public License", "Version 3", "19 November 2007"),
+            ("lgpl", "GNU Lesser General Public License", "Version 2.1", "February 1999"),
+            ("lgpl", "GNU Lesser General Public License", "Version 3", "29 June 2007"),
+        )
+    ),
+    *(
+        Template(label, f"Creative Commons {name} {version}", (f"creative commons {name} {version}",))
+        for label, name in (
+            ("cc-by", "Attribution"),
+            ("cc-by-sa", "Attribution-ShareAlike"),
+            ("cc-by-nc", "Attribution-NonCommercial"),
+            ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+            ("cc-by-nd", "Attribution-NoDerivatives"),
+            ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version in ("3.0", "4.0")
+    ),
 )
 #: Words looked up in a file for each template, the rarest first.
 WORDS_LOOKED_UP = 12

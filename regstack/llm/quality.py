@@ -102,28 +102,40 @@ def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the documents that `labels` (doc_id, quality 0 or 1) marks.
 
     At most LABELLED_DOCUMENTS of each label are used, chosen by a hash of
-    their ids. A document with contradicting labels teaches nothing. Raises
-    ValueError unless both labels occur with some text.
+    their ids, but a score stands for the share of good ones among all that are
+    marked. A document with contradicting labels teaches nothing, and of rows
+    that repeat a doc_id one does, the same in every run. Raises ValueError
+    unless both labels occur with some text, or there are no documents at all,
+    which leaves nothing to score.
     """
     clear = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
     clear = clear.agg(F.min("quality").alias("label"), F.max("quality").alias("high")).where("label = high").drop("high")
+    marked = {r.label: r["count"] for r in clear.groupBy("label").count().collect()}
     mark = F.xxhash64("doc_id", F.lit("quality"))
     chosen = [clear.where(F.col("label") == y).orderBy(mark, "doc_id").limit(LABELLED_DOCUMENTS) for y in (0, 1)]
     chosen = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * LABELLED_DOCUMENTS rows
     rows = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id")
-    rows = rows.where(F.length("text") > 0).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("text"), "doc_id")
+    one = F.min(F.struct(F.xxhash64("text").alias("mark"), "text")).alias("one")
+    rows = rows.where(F.length("text") > 0).groupBy("doc_id", "label").agg(one).select("doc_id", "label", "one.*")
+    rows = rows.orderBy("mark", "doc_id")
     texts: dict[int, list[bytes]] = {0: [], 1: []}
     taken = {0: 0, 1: 0}
     for row in rows.select("label", "text").toLocalIterator():
         if taken[row.label] < LABELLED_BYTES:
             texts[row.label].append(bytes(row.text))
             taken[row.label] += len(row.text)
+    if documents.isEmpty():
+        return QualityModel(bytes(64), bytes(64), (0.0, 0.0, 0.0))
     if min(map(len, texts.values())) < 2:
         raise ValueError("quality labels of both kinds are needed, with at least two texts each")
     good, bad = (_dictionary(texts[y][::2]) for y in (1, 0))
     sizes = Compressors(good, bad)
     held = [(sizes.evidence(text), y) for y in (0, 1) for text in texts[y][1::2]]
-    return QualityModel(good, bad, calibrate([e for e, _ in held], np.array([y for _, y in held])))
+    labelled = np.array([y for _, y in held])
+    difference, share, constant = calibrate([e for e, _ in held], labelled)
+    # The bounds take as many bad documents as good ones, however rare those are.
+    constant += float(np.log(marked[1] / marked[0]) - np.log(labelled.sum() / (1 - labelled).sum()))
+    return QualityModel(good, bad, (difference, share, constant))
 
 
 def _dictionary(texts: list[bytes]) -> bytes:

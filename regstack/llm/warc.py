@@ -31,6 +31,7 @@ CAPTURES_PER_RANGE = 200_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _RECORD_END = "\r\n\r\n"
 _CAPTURE_URN = "urn:capture:"
+_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 CAPTURE_SCHEMA = (
     "url_key string, captured_at timestamp, page_id bigint, url string, record_type string, refers_to bigint,"
@@ -42,6 +43,16 @@ def _header(name: str, value: F.Column) -> F.Column:
     return F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise("")
 
 
+def _utc(time: str) -> F.Column:
+    """The time as WARC dates are written, to the microsecond and whatever the session's time zone."""
+    micros = F.unix_micros(time)
+    day = F.floor(micros / F.lit(86_400_000_000))
+    rest = micros - day * 86_400_000_000
+    second = F.floor(rest / F.lit(1_000_000))
+    parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60, rest % 1_000_000]
+    return F.concat(F.date_from_unix_date(day.cast("int")).cast("string"), F.format_string("T%02d:%02d:%02d.%06dZ", *parts))
+
+
 def write_archives(captures: DataFrame, path: str) -> None:
     """Write one WARC record for each capture (page_id, url, captured_at, html) into gzip archives under `path`.
 
@@ -70,10 +81,10 @@ def write_archives(captures: DataFrame, path: str) -> None:
         _header("WARC-Record-ID", F.format_string(f"<{_CAPTURE_URN}%d>", "page_id")),
         # White space would end the header or the address.
         _header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
-        _header("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", _utc("captured_at")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest", F.lit("\r\n")),
         F.format_string("X-Payload-Length: %d\r\n", "bytes"),
-        F.when(revisit, F.format_string(f"WARC-Refers-To: <{_CAPTURE_URN}%d>\r\n", "original")).otherwise(""),
+        F.when(revisit, F.format_string(f"WARC-Refers-To: <{_CAPTURE_URN}%d>\r\nWARC-Profile: {_PROFILE}\r\n", "original")).otherwise(""),
         F.format_string("Content-Length: %d\r\n\r\n", F.length(block.cast("binary"))),
         block,
     )
@@ -138,7 +149,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
                         if stored and stored != digest:
                             raise ValueError(f"{archive.as_py()}: damaged payload at byte {at}")
                     url, date = headers.get("warc-target-uri"), headers.get("warc-date")
-                    when = datetime.strptime(date, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=UTC) if date else None
+                    when = datetime.fromisoformat(date).astimezone(UTC) if date else None
                     page = _page(headers.get("warc-record-id"))
                     refers_to = _page(headers.get("warc-refers-to"))
                     rows.append((url_key(url), when, page, url, kind, refers_to, int(size or 0), digest, archive.as_py(), at))

@@ -54,3 +54,26 @@ def test_every_notice_of_a_file_is_found(spark):
     found = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     everything = {t.label: 1.0 for t in licenses.TEMPLATES}
     assert found == {1: {"mit": 1.0, "gpl-3": 1.0}, 2: everything, 3: everything}
+
+
+def test_usual_headers_and_titles(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public"
+        " License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    )
+    cases = {
+        header.format("", 3): {"gpl-3"},
+        header.format("", 2): {"gpl-2"},
+        header.format("Affero ", 3): {"agpl-3"},
+        header.format("Lesser ", 3): {"lgpl"},
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright": {"gpl-3"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": {"agpl-3"},
+        "MIT License\n\nCopyright (c) 2024 Nobody": {"mit"},
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": {"cc-by-nc-sa"},
+        "under a Creative Commons Attribution 4.0 International License": {"cc-by"},
+        "The General Public wants a License, version 3, of creative attribution in common": set(),
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id bigint, text string")
+    found = {r.doc_id: set(r.labels) for r in licenses.scan_licenses(rows).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())

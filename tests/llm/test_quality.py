@@ -28,3 +28,14 @@ def test_odd_rows_get_a_score(spark):
     assert min(r.score for r in found[:40]) > max(r.score for r in found[40:80])
     with pytest.raises(ValueError, match="both kinds"):
         quality.fit(rows, labels.where("quality = 1"))
+    empty = rows.limit(0)
+    assert quality.fit(empty, labels).score(empty).count() == 0
+
+
+def test_scores_stand_for_the_share_of_good_documents(spark, monkeypatch):
+    """Texts that tell nothing score like the labels, also when fewer bad ones are taken than there are."""
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 60)
+    rows = spark.createDataFrame([(i, f"the same words about number {i * 7919 % 1000}") for i in range(1000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(1000)], "doc_id bigint, quality int")
+    mean = quality.fit(rows, labels).score(rows).agg(F.avg("score")).first()[0]
+    assert abs(mean - 0.9) < 0.05

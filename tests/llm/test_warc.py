@@ -65,3 +65,17 @@ def test_merge_of_runs(k):
         for r in range(k)
     ]
     assert list(warc.merge_runs(runs)) == sorted((row for run in runs for row in run), key=warc._order)
+
+
+def test_times_are_exact_in_any_time_zone(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        micros = [0, -1, 1_700_000_000_123_456, 1_518_915_600_000_000, 1_518_919_200_000_001]  # two around a change of clocks
+        times = spark.createDataFrame(list(enumerate(micros)), "page_id bigint, t bigint")
+        captures = times.selectExpr("page_id", "'http://a.test/' url", "timestamp_micros(t) captured_at", "'' html")
+        warc.write_archives(captures, f"{scratch}/zoned")
+        found = warc.read_captures(spark, f"{scratch}/zoned").selectExpr("page_id", "unix_micros(captured_at) t").collect()
+        assert sorted(tuple(r) for r in found) == list(enumerate(micros))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
