@@ -14,16 +14,20 @@ from regstack.llm.columns import unused
 from regstack.sources.tables import run_workspace
 
 
+#: A near copy that lost its repeated lines has less than this share of its text left, and goes as a whole.
+LEAST_LEFT = 0.25
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, learned from `labels`, doesn't reject."""
+    """Documents that the quality classifier, learned from `labels`, doesn't reject. It judges null texts as empty ones."""
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     score = unused(docs, "_score")
     return model.score(docs, score).where(F.col(score) >= jobs.GOOD_SCORE).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with each long line kept once in the corpus."""
-    return lines.drop_repeated_lines(docs)
+    """Documents with each long line kept once in the corpus, without the scraps that this leaves of near copies."""
+    return lines.drop_repeated_lines(docs, LEAST_LEFT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
