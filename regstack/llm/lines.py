@@ -188,9 +188,11 @@ def sketch_rows(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
-def roughly_alike(firsts: np.ndarray, others: np.ndarray, places: np.ndarray) -> np.ndarray:
+def roughly_alike(firsts: list[np.ndarray], others: list[np.ndarray], places: np.ndarray) -> np.ndarray:
     """Whether each of the others is about like the first at its place."""
-    return (firsts[places] == others).mean(axis=1) >= ROUGHLY
+    if not others:
+        return np.zeros(0, bool)
+    return (np.stack(firsts)[places] == np.stack(others)).mean(axis=1) >= ROUGHLY
 
 
 def link_roughly(rows: np.ndarray, sides: np.ndarray, links: compare.Links) -> None:
@@ -238,7 +240,7 @@ class Comparison:
 
     content: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
     prepare: Callable[[pa.Array], Sequence]
-    alike: Callable[[Sequence, Sequence, np.ndarray], np.ndarray]
+    alike: Callable[[list, list, np.ndarray], np.ndarray]
     link: Callable[[Sequence, np.ndarray, compare.Links], None]
 
 
@@ -264,24 +266,40 @@ def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> Data
     return found.select("line", "found.*")
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches with about words.PART_BYTES of content, or one longer one."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["content"]).to_numpy()) // words.PART_BYTES
+        begins = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for begin, end in zip(begins, [*begins[1:], batch.num_rows], strict=True):
+            yield batch.slice(begin, end - begin)
+
+
 def compare_with_first(members: DataFrame, contents: DataFrame, how: Comparison) -> DataFrame:
     """Whether each line of a group is linked with the group's first: first, line, linked.
 
     A pair is compared once, however many bands it shares. What is compared of
-    the first line goes to a task for every chunk of the others.
+    the first line goes ahead of every chunk of the others.
     """
     pairs = members.groupBy("first", "line").agg(F.min("chunk").alias("chunk"))
-    firsts = pairs.select("first", "chunk").distinct()
-    firsts = firsts.join(contents.select(F.col("line").alias("first"), F.col("content").alias("first_content")), "first")
-    pairs = pairs.join(contents.select("line", "content"), "line").join(firsts, ["first", "chunk"])
+    heads = pairs.select("first", F.col("first").alias("line"), "chunk").distinct()
+    rows = pairs.union(heads).join(contents.select("line", "content"), "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            named = batch["first_content"].dictionary_encode()
-            linked = how.alike(how.prepare(named.dictionary), how.prepare(batch["content"]), named.indices.to_numpy())
-            yield pa.RecordBatch.from_arrays([batch["first"], batch["line"], pa.array(linked)], ["first", "line", "linked"])
-
-    return pairs.select("first", "line", "first_content", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")
+        head = None
+        for batch in _pieces(batches):
+            first, line = batch["first"].to_numpy(), batch["line"].to_numpy()
+            prepared = how.prepare(batch["content"])
+            head = prepared[0] if head is None else head
+            # The last head before each row, or the one from an earlier batch.
+            place = np.maximum.accumulate(np.where(first == line, np.arange(1, len(line) + 1), 0))
+            others = np.flatnonzero(first != line)
+            linked = how.alike([head, *prepared], [prepared[i] for i in others.tolist()], place[others])
+            head = [head, *prepared][place[-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(first[others]), pa.array(line[others]), pa.array(linked)], ["first", "line", "linked"])
+
+    dealt = rows.repartition("first", "chunk").sortWithinPartitions("first", "chunk", F.col("line") != F.col("first"))
+    return dealt.select("first", "line", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")
 
 
 def linked_lines(documents: DataFrame, members: DataFrame, how: Comparison) -> DataFrame:
