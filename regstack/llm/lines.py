@@ -37,7 +37,7 @@ ROUGHLY = 0.54
 #: Bytes of lines compared in one block.
 BLOCK_BYTES = 400_000
 #: Text whose band keys are looked through in one task.
-TASK_BYTES = 16 << 20
+TASK_BYTES = 8 << 20
 #: Lines that agree on a band and are compared with one other in one task, and such tasks for a component.
 CHUNK, CHUNKS = 4_096, 64
 
