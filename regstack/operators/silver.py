@@ -1,7 +1,7 @@
 """Bronze to silver: naming, lineage, date parsing and the state filter.
 
-All operators are narrow projections and filters, so a silver load is a
-map-only job whose write needs no shuffle; they compose with the gold
+All operators are narrow projections and filters, so the only shuffle of a
+silver load is the one that sizes its files; they compose with the gold
 operators without materialising anything in between.
 """
 
