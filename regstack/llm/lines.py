@@ -36,6 +36,8 @@ BANDS, ROWS = 22, 5
 ROUGHLY = 0.54
 #: Bytes of lines compared in one block.
 BLOCK_BYTES = 400_000
+#: Text that a task has in memory at once. Signatures take more room than other operators' arrays.
+PART_BYTES = 1 << 20
 #: Text whose band keys are looked through in one task.
 TASK_BYTES = 8 << 20
 #: Lines that agree on a band and are compared with one other in one task, and such tasks for a component.
@@ -111,7 +113,7 @@ def line_places(documents: DataFrame) -> DataFrame:
     """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.in_parts(batches):
+        for batch in words.in_parts(batches, size=PART_BYTES):
             data, owner, starts, ends = long_lines(batch["text"])
             made = digests(data, starts, ends)
             place = starts - words.text_bytes(batch["text"])[1][owner]
@@ -134,7 +136,7 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     tasks = size // TASK_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.in_parts(batches):
+        for batch in words.in_parts(batches, size=PART_BYTES):
             data, _, starts, ends = long_lines(batch["text"])
             lines, own = np.unique(digests(data, starts, ends)[:, 0], return_index=True)
             order = np.argsort(own)
@@ -253,7 +255,7 @@ def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> Data
     listed = compare.bitmap(lines, "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.in_parts(batches):
+        for batch in words.in_parts(batches, size=PART_BYTES):
             data, _, starts, ends = long_lines(batch["text"])
             made = digests(data, starts, ends)
             _, own = np.unique(made[:, 0], return_index=True)
@@ -267,9 +269,9 @@ def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> Data
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches with about words.PART_BYTES of content, or one longer one."""
+    """The rows again, in batches with about PART_BYTES of content, or one longer one."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["content"]).to_numpy()) // words.PART_BYTES
+        part = np.cumsum(pc.binary_length(batch["content"]).to_numpy()) // PART_BYTES
         begins = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for begin, end in zip(begins, [*begins[1:], batch.num_rows], strict=True):
             yield batch.slice(begin, end - begin)

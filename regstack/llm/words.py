@@ -55,16 +55,16 @@ def _powers(slices: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0], made[1]
 
 
-def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches of at most PART_BYTES of text, or of one longer text."""
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches of at most `size` bytes of text, or of one longer text."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch[column])[1])
         begin, total = 0, 0
-        for row, size in enumerate(sizes.tolist()):
-            if total + size > PART_BYTES and row > begin:
+        for row, own in enumerate(sizes.tolist()):
+            if total + own > size and row > begin:
                 yield batch.slice(begin, row - begin)
                 begin, total = row, 0
-            total += size
+            total += own
         yield batch.slice(begin)
 
 
