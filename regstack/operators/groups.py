@@ -61,8 +61,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("member"), F.col("low").alias("smallest")).union(links.select("low", "low").distinct())
 
 
-def company_contact_groups(establishments: DataFrame) -> DataFrame:
-    """Companies linked through a shared e-mail address or telephone number, with the size of their group.
+def contacts(establishments: DataFrame, *owner: str) -> DataFrame:
+    """The e-mail addresses and telephone numbers of each owner, once each, in the column `contact`.
 
     Spaces around a value don't count, nor does the case of an e-mail. A value
     of nothing but zeros is missing, and a telephone needs both its parts.
@@ -76,9 +76,13 @@ def company_contact_groups(establishments: DataFrame) -> DataFrame:
         return F.struct(value(f"ddd_telefone{number}").alias("area"), value(f"telefone{number}").alias("number"))
 
     email = F.struct(F.lit("").alias("area"), F.lower(value("email")).alias("number"))
-    contacts = establishments.select("cnpj_basico", F.explode(F.array(email, telephone(1), telephone(2))).alias("contact"))
-    contacts = contacts.where("contact.area is not null and contact.number is not null").distinct()
-    groups = connected_groups(star_links(contacts, "contact", "cnpj_basico"))
+    found = establishments.select(*owner, F.explode(F.array(email, telephone(1), telephone(2))).alias("contact"))
+    return found.where("contact.area is not null and contact.number is not null").distinct()
+
+
+def company_contact_groups(establishments: DataFrame) -> DataFrame:
+    """Companies linked through a shared e-mail address or telephone number, with the size of their group."""
+    groups = connected_groups(star_links(contacts(establishments, "cnpj_basico"), "contact", "cnpj_basico"))
     sizes = groups.groupBy("smallest").agg(F.count("*").alias("companies"))
     return groups.join(sizes, "smallest").select(
         F.col("member").alias("cnpj_basico"), F.col("smallest").alias("group_id"), "companies"

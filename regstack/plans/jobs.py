@@ -32,7 +32,9 @@ from regstack.operators import (
     dimensions,
     groups,
     history,
+    openings,
     profiles,
+    regions,
     reports,
     silver,
 )
@@ -454,6 +456,16 @@ def status_by_dimension(
     return reports.status_by_dimension(reg.status_fact, dim, month or reg.latest_fact_reference())
 
 
+def growth_decomposition_by_state(
+    spark: SparkSession, root: str, before: str | None = None, after: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Each state's change in active establishments (default: oldest to newest snapshot), split by its causes."""
+    reg = open_registry(spark, root, warehouse)
+    return regions.growth_decomposition(
+        reg.status_fact, before or reg.first_fact_reference(), after or reg.latest_fact_reference()
+    )
+
+
 def status_totals_long(
     spark: SparkSession, root: str, month: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
@@ -707,6 +719,11 @@ def establishment_status_history(spark: SparkSession, root: str, warehouse: str
     return history.status_history(open_registry(spark, root, warehouse).establishments)
 
 
+def nowcast_recent_openings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Openings of the last twelve months as reported, and as expected once late registrations have arrived."""
+    return openings.nowcast(open_registry(spark, root, warehouse).establishments)
+
+
 def late_arrivals(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Establishments first delivered later than the first snapshot covering their opening date."""
     return history.late_arrivals(open_registry(spark, root, warehouse).establishments)
@@ -774,6 +791,25 @@ def activity_affinities(spark: SparkSession, root: str, warehouse: str | None =
     return activities.affinities(_newest(open_registry(spark, root, warehouse)))
 
 
+def peer_cities(spark: SparkSession, root: str, k: int = 5, warehouse: str | None = None) -> DataFrame:
+    """For each city of the newest snapshot, the cities whose active establishments have the most similar activities."""
+    reg = open_registry(spark, root, warehouse)
+    return regions.peer_cities(_newest(reg), reg.cities, k)
+
+
+def reopened_under_new_company(
+    spark: SparkSession, root: str, days: int = 365, warehouse: str | None = None
+) -> DataFrame:
+    """Closed establishments of the newest snapshot that seem to carry on under another company."""
+    return openings.successors(_newest(open_registry(spark, root, warehouse)), days)
+
+
+def establishment_directory(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish every establishment of the newest snapshot in plain words, sorted for look-up by registration number."""
+    reg, wh = open_registry(spark, root, warehouse), _warehouse(spark, warehouse)
+    return wh.publish_directory(reg.latest(), reg.establishments, reg.companies, reg.dimensions())
+
+
 def _newest_companies(reg: Registry) -> DataFrame:
     companies = reg.typed_companies
     return companies.where(F.col("reference") == latest_reference(companies))

@@ -14,6 +14,7 @@ each snapshot and shard. Table layout under the warehouse root:
     gold/fato_situacao_cadastral              partitioned by referencia
     gold/fato_abertura_empresa                partitioned by referencia
     gold/fato_mudanca_endereco                partitioned by referencia_destino
+    gold/diretorio_estabelecimentos           newest snapshot only, sorted by cnpj
     checks/meses                              whether each month is loaded or withdrawn
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from regstack import schemas
 from regstack.functions import check_month, next_month_str, previous_month_str
-from regstack.operators import audits, changes, dimensions, facts, history, silver
+from regstack.operators import audits, changes, dimensions, directory, facts, history, silver
 from regstack.sources import landing
 from regstack.sources.bronze import latest_reference
 from regstack.sources.tables import Lakehouse
@@ -45,6 +46,7 @@ CURRENT = "gold/estabelecimentos_atuais"
 CURRENT_POINTER = "gold/estabelecimentos_atuais_versoes"
 INGESTED = "bronze/ingested"
 CHANGE_FEED = "silver/estabelecimentos_mudancas"
+DIRECTORY = "gold/diretorio_estabelecimentos"
 MONTHS = "checks/meses"
 LOADED, WITHDRAWN = "loaded", "withdrawn"
 
@@ -187,7 +189,10 @@ class Warehouse:
         self.publish_changes(history.references(compared, "referencia"), left)
         if not self.current().where(F.lit(month).isin(F.col("first_reference"), F.col("last_reference"))).isEmpty():
             self.rebuild_current(left)
-        self.refresh_calendar(latest_reference(left))
+        newest_left = latest_reference(left)
+        if self.lake.exists(DIRECTORY) and (newest_left is None or newest_left < month):
+            self.publish_directory(newest_left)
+        self.refresh_calendar(newest_left)
         self._remove(INGESTED, schemas.INGESTED, "reference", month, ["entity", "file_num"])
         self._remove(SILVER_COMPANIES, _silver_companies_schema(), "reference", month, ["file_num"])
         self._remove(SILVER_REJECTED, _rejected_schema(), "reference", month, ["file_num"])
@@ -329,6 +334,22 @@ class Warehouse:
         self.lake.overwrite(df.coalesce(1), f"checks/{name}")
         return self.lake.read(f"checks/{name}")
 
+    # directory --------------------------------------------------------------
+    def publish_directory(self, month: str | None, est: DataFrame | None = None, emp: DataFrame | None = None,
+                          dims: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Replace the directory by that of one snapshot, from stored tables unless others are given.
+
+        Files are cut and sorted by registration number, so that a look-up reads one of them.
+        """
+        est = self.establishments() if est is None else est
+        emp = self.companies() if emp is None else emp
+        if dims is None:
+            dims = {name: self.lake.read(f"gold/dim_{name}") for name in dimensions.DIMENSION_COLUMNS}
+        of_month = F.col("reference") == month
+        rows = directory.directory(est.where(of_month), silver.typed_companies(emp.where(of_month)), dims)
+        self.lake.overwrite(rows.repartitionByRange("cnpj").sortWithinPartitions("cnpj"), DIRECTORY)
+        return self.lake.read(DIRECTORY)
+
     # catalog ----------------------------------------------------------------
     def register_tables(self) -> list[str]:
         """Expose every written table in the session catalog as `silver.<name>` / `gold.<name>`.
@@ -565,6 +586,7 @@ TABLE_FOLDERS = {
     SILVER_REJECTED: lambda: _partitioned_last(_rejected_schema(), schemas.LINEAGE),
     CHANGE_FEED: lambda: _partitioned_last(changes.CHANGES, ["referencia"]),
     CALENDAR: _stored_schema,
+    DIRECTORY: _stored_schema,
     **{name: _stored_schema for name in FIXED_TABLES},
     **{f"gold/dim_{name}": _stored_schema for name in dimensions.DIMENSION_COLUMNS},
 }

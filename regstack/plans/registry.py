@@ -79,17 +79,22 @@ class Registry:
         return latest_reference(self.establishments if df is None else df, column)
 
     def latest_fact_reference(self) -> str | None:
-        """Newest snapshot holding at least one establishment joined to a company row.
+        """Newest snapshot holding at least one establishment joined to a company row."""
+        return self._fact_reference(newest=True)
 
-        That is the newest `referencia` of the status and openings facts,
-        found without building them: snapshots are tried newest first, each
-        test a partition-pruned semi-join of one month's keys that stops at
-        the first match.
+    def first_fact_reference(self) -> str | None:
+        """Oldest snapshot holding at least one establishment joined to a company row."""
+        return self._fact_reference(newest=False)
+
+    def _fact_reference(self, newest: bool) -> str | None:
+        """The outermost `referencia` of the status and openings facts, found without building them.
+
+        Snapshots are tried from that end, each test a partition-pruned
+        semi-join of one month's keys that stops at the first match.
         """
         from regstack.operators.history import references
 
-        est_refs = references(self.establishments)
-        for month in reversed(est_refs):
+        for month in sorted(references(self.establishments), reverse=newest):
             est = self.establishments.where(F.col("reference") == month).select("reference", "cnpj_basico")
             emp = self.companies.where(F.col("reference") == month).select("reference", "cnpj_basico")
             if est.join(emp, ["reference", "cnpj_basico"], "left_semi").limit(1).count():
@@ -130,8 +135,9 @@ class StoredRegistry(Registry):
     def moves_fact(self) -> DataFrame:
         return self.stored.moves()
 
-    def latest_fact_reference(self) -> str | None:
-        return latest_reference(self.status_fact, "referencia")
+    def _fact_reference(self, newest: bool) -> str | None:
+        outermost = F.max if newest else F.min
+        return self.status_fact.agg(outermost("referencia")).first()[0]
 
 
 def open_registry(spark: SparkSession, root: str, warehouse: str | None = None) -> Registry:
