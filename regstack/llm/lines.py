@@ -31,6 +31,13 @@ SHINGLE_CHARACTERS = 5
 SIMILARITY = 0.75
 #: At SIMILARITY, lines agree on one band at least with a probability of 0.997.
 BANDS, ROWS = 22, 5
+#: Bytes of a band key that tell it from others of its task. Lines of different keys that agree in them hardly ever agree in more.
+KEY_BYTES = 4
+#: Bits that travel with each band key, one of a minimum each, and how many of them must agree before lines sharing the
+#: key are looked at further. At SIMILARITY, fewer do with a probability below one in ten thousand.
+MARK_BITS, MARK_AGREES = 48, 32
+#: Groups of up to so many lines are cut into like ones many groups at a time.
+SMALL_GROUP = 32
 #: Share of equal bytes in two sketches from which their lines are compared exactly. At SIMILARITY, less has a
 #: probability below one in a million.
 ROUGHLY = 0.54
@@ -109,6 +116,38 @@ def band_keys(made: np.ndarray) -> np.ndarray:
     return keys
 
 
+def marks(made: np.ndarray) -> np.ndarray:
+    """One bit of each of the first MARK_BITS minima of every signature, as bytes."""
+    return np.packbits((made[:, :MARK_BITS] & np.uint64(1)).astype(bool), axis=1)
+
+
+def like_parts(marks: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each member of the groups, the first of its group that it is connected with through agreeing marks."""
+    heads = np.arange(len(marks))
+    most = MARK_BITS - MARK_AGREES
+    for size in np.unique(sizes[sizes <= SMALL_GROUP]).tolist():
+        places = begins[sizes == size][:, None] + np.arange(size)
+        own = marks[places]
+        like = np.bitwise_count(own[:, :, None] ^ own[:, None, :]) <= most
+        head = np.broadcast_to(np.arange(size), places.shape)
+        while True:
+            smallest = np.where(like, head[:, None, :], size).min(axis=2)
+            if (smallest == head).all():
+                break
+            head = smallest
+        heads[places] = places[:, :1] + head
+    for begin, size in zip(begins[sizes > SMALL_GROUP].tolist(), sizes[sizes > SMALL_GROUP].tolist(), strict=True):
+        left = np.arange(begin, begin + size)
+        while len(left):
+            head, waiting, left = left[0], [left[0]], left[1:]
+            while waiting and len(left):
+                like = np.bitwise_count(marks[left] ^ marks[waiting.pop()]) <= most
+                heads[left[like]] = head
+                waiting += left[like].tolist()
+                left = left[~like]
+    return heads
+
+
 def line_places(documents: DataFrame) -> DataFrame:
     """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check."""
 
@@ -128,8 +167,11 @@ def line_places(documents: DataFrame) -> DataFrame:
 def shared_bands(documents: DataFrame) -> DataFrame:
     """Lines that agree on a band with different ones, next to the smallest of these.
 
-    Columns: group (the band's key), first, line, chunk (CHUNK lines of the
-    group at most) and more (whether the group has further lines). Keys travel
+    Columns: group, first, line, chunk (CHUNK lines of the group at most) and
+    more (whether the group has further lines). Most lines with a band in
+    common have little else, and their number grows with the square of the
+    corpus. So some bits of the signature travel with each key, and a key's
+    lines are cut at once into groups that these bits connect. Keys travel
     packed, many in a row, which takes half the space of a row for each.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -141,42 +183,49 @@ def shared_bands(documents: DataFrame) -> DataFrame:
             lines, own = np.unique(digests(data, starts, ends)[:, 0], return_index=True)
             order = np.argsort(own)
             lines, own = lines[order], own[order]
-            keys = band_keys(signatures(*shingles(data, starts[own], ends[own]), len(own))).ravel()
+            made = signatures(*shingles(data, starts[own], ends[own]), len(own))
+            keys = band_keys(made).ravel()
             task = ((keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).view(np.int64)
             order = np.argsort(task, kind="stable")
             used, begins = np.unique(task[order], return_index=True)
             begins = np.append(begins, len(keys))
-            # The last bytes of a key tell it from others of its task; the first ones say which task it is.
-            short = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8)[:, :5])
+            # The first bytes of a key say which task it goes to, and the last ones tell it from others there.
+            short = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
             packed = [
                 pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer((begins * width).astype(np.int32)), pa.py_buffer(values)])
-                for width, values in ((5, short), (8, np.repeat(lines, BANDS)[order]))
+                for width, values in (
+                    (KEY_BYTES, short), (8, np.repeat(lines, BANDS)[order]), (MARK_BITS // 8, marks(made)[order // BANDS])
+                )
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["task", "keys", "lines"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["task", "keys", "lines", "marks"])
+
+    def widened(column: pa.ChunkedArray, width: int) -> np.ndarray:
+        short = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+        wide = np.zeros((len(short), 8), np.uint8)
+        wide[:, :width] = short
+        return wide.view(np.uint64).ravel()
 
     def find(table: pa.Table) -> pa.Table:
-        short = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(short), 8), np.uint8)
-        keys[:, :5] = short
-        keys, lines = keys.view(np.int64).ravel(), np.frombuffer(b"".join(table["lines"].to_pylist()), np.int64)
+        keys, like = widened(table["keys"], KEY_BYTES), widened(table["marks"], MARK_BITS // 8)
+        lines = np.frombuffer(b"".join(table["lines"].to_pylist()), np.int64)
         order = np.argsort(keys)
-        keys, lines = keys[order], lines[order]
-        same = keys[1:] == keys[:-1]
-        shared = np.append(same, False) | np.append(False, same)
-        keys, lines = keys[shared], lines[shared]
-        order = np.lexsort((lines, keys))
-        keys, lines = keys[order], lines[order]
+        same = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.append(same, False) | np.append(False, same)]
+        order = order[np.lexsort((lines[order], keys[order]))]
+        keys, lines, like = keys[order], lines[order], like[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))[: len(keys)]
-        keys, lines = keys[new], lines[new]
+        keys, lines, like = keys[new], lines[new], like[new]
         _, begins, sizes = np.unique(keys, return_index=True, return_counts=True)
-        place = np.arange(len(keys)) - np.repeat(begins, sizes)
-        columns = [
-            words.mix(keys.view(np.uint64) + np.uint64(table["task"][0].as_py() << 40)).view(np.int64),
-            np.repeat(lines[begins], sizes), lines, place // CHUNK, np.repeat(sizes > 2, sizes),
-        ]
+        heads = like_parts(like, begins, sizes)
+        order = np.argsort(heads, kind="stable")
+        heads, lines = heads[order], lines[order]
+        _, begins, sizes = np.unique(heads, return_index=True, return_counts=True)
+        place = np.arange(len(heads)) - np.repeat(begins, sizes)
+        group = words.mix(words.mix(heads.astype(np.uint64)) + np.uint64(table["task"][0].as_py()))
+        columns = [group.view(np.int64), np.repeat(lines[begins], sizes), lines, place // CHUNK, np.repeat(sizes > 2, sizes)]
         return pa.table([pa.array(c[place > 0]) for c in columns], ["group", "first", "line", "chunk", "more"])
 
-    dealt = documents.select("text").mapInArrow(deal, "task bigint, keys binary, lines binary")
+    dealt = documents.select("text").mapInArrow(deal, "task bigint, keys binary, lines binary, marks binary")
     return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 

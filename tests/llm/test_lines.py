@@ -136,3 +136,20 @@ def test_recall_of_pairs_just_similar_enough(spark):
     assert all(i in found for i in range(0, 3000, 2))
     assert sum(i in found for i in range(1, 3000, 2)) <= 15
 
+
+
+def test_groups_are_cut_where_no_marks_agree(monkeypatch):
+    """Of marks in two or three clusters, every member finds the first of its own, in groups of any size."""
+    made = np.random.default_rng(8)
+    sizes = np.array([2, 3, 3, 31, 40, 200])
+    begins = np.cumsum(sizes) - sizes
+    centres = np.array([0, (1 << 48) - 1, 0xAAAAAAAAAAAA], np.uint64)
+    cluster = made.integers(0, 3, sizes.sum())
+    flipped = np.uint64(1) << made.integers(0, 48, len(cluster)).astype(np.uint64)
+    expected = [
+        begin + np.flatnonzero(cluster[begin : begin + size] == cluster[i])[0]
+        for begin, size in zip(begins, sizes) for i in range(begin, begin + size)
+    ]
+    assert lines.like_parts(centres[cluster] ^ flipped, begins, sizes).tolist() == expected
+    chain = np.array([(1 << bits) - 1 for bits in range(0, 49, 12)], np.uint64)  # each is like the next one only
+    assert lines.like_parts(np.tile(chain, 9), np.array([0, 5]), np.array([5, 40])).tolist() == [0] * 5 + [5] * 40
