@@ -8,8 +8,7 @@ each component stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -38,17 +37,16 @@ KEY_BYTES = 4
 MARK_BITS, MARK_AGREES = 48, 32
 #: Groups of up to so many lines are cut into like ones many groups at a time.
 SMALL_GROUP = 32
-#: Share of equal bytes in two sketches from which their lines are compared exactly. At SIMILARITY, less has a
-#: probability below one in a million.
-ROUGHLY = 0.54
 #: Bytes of lines compared in one block.
 BLOCK_BYTES = 400_000
 #: Text that a task has in memory at once. Signatures take more room than other operators' arrays.
 PART_BYTES = 1 << 20
 #: Text whose band keys are looked through in one task.
 TASK_BYTES = 8 << 20
-#: Lines that agree on a band and are compared with one other in one task, and such tasks for a component.
-CHUNK, CHUNKS = 4_096, 64
+#: Lines that agree on a band and are compared with one other in one task.
+CHUNK = 4_096
+#: What a place of a signature holds until a shingle is thrown into it.
+EMPTY = np.iinfo(np.uint32).max
 
 
 def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -84,27 +82,32 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 
 
 def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
-    """BANDS * ROWS minima for each of n lines, by fast similarity sketching.
+    """BANDS * ROWS minima for each of n lines, by fast similarity sketching. `line` must ascend.
 
     Every round throws each shingle into one place of the signature with a
     fresh hash, and lines with empty places go on to the next round. Later
     rounds never replace earlier minima, so long lines need one round or two.
     The last rounds throw everything into one place each and leave none empty.
     """
-    size = BANDS * ROWS
-    half = np.uint64(32)
-    made = np.full(n * size, np.iinfo(np.uint64).max, np.uint64)
+    size, half = BANDS * ROWS, np.uint64(32)
+    made = np.full((n, size), EMPTY, np.uint32)
+    going, counts = np.arange(n), np.bincount(line, minlength=n)
     for turn in range(2 * size):
-        thrown = words.mix(hashes + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64)))
+        # The raw hashes need their high bits spread over the low ones and back; two products do for minima.
+        thrown = hashes * np.uint64((2 * turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        thrown ^= thrown >> half
+        thrown *= np.uint64(0x94D049BB133111EB)
         place = ((thrown >> half) * np.uint64(size) >> half).view(np.int64) if turn < size else turn - size
-        low = (thrown & np.uint64(0xFFFFFFFF)) | np.uint64(turn << 32)
-        np.minimum.at(made, line * np.int64(size) + place, low)
-        empty = (made.reshape(n, size) == np.iinfo(np.uint64).max).any(axis=1)
+        new = np.full(len(going) * size, EMPTY, np.uint32)
+        np.minimum.at(new, np.repeat(np.arange(0, len(new), size), counts) + place, thrown.astype(np.uint32))
+        own = made[going]
+        made[going] = own = np.where(own == EMPTY, new.reshape(own.shape), own)
+        empty = (own == EMPTY).any(axis=1)
         if not empty.any():
             break
-        going = empty[line]
-        hashes, line = hashes[going], line[going]
-    return made.reshape(n, size)
+        hashes = hashes[np.repeat(empty, counts)]
+        going, counts = going[empty], counts[empty]
+    return made
 
 
 def band_keys(made: np.ndarray) -> np.ndarray:
@@ -118,7 +121,7 @@ def band_keys(made: np.ndarray) -> np.ndarray:
 
 def marks(made: np.ndarray) -> np.ndarray:
     """One bit of each of the first MARK_BITS minima of every signature, as bytes."""
-    return np.packbits((made[:, :MARK_BITS] & np.uint64(1)).astype(bool), axis=1)
+    return np.packbits((made[:, :MARK_BITS] & 1).astype(bool), axis=1)
 
 
 def like_parts(marks: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -148,19 +151,28 @@ def like_parts(marks: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.n
     return heads
 
 
-def line_places(documents: DataFrame) -> DataFrame:
-    """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check."""
+def line_places(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check.
+
+    The lines that `wanted` lists have their text as content at one place or more; few others have.
+    """
+    listed = compare.bitmap(wanted, "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.in_parts(batches, size=PART_BYTES):
             data, owner, starts, ends = long_lines(batch["text"])
             made = digests(data, starts, ends)
             place = starts - words.text_bytes(batch["text"])[1][owner]
+            content = np.full(len(starts), None)
+            _, own = np.unique(made[:, 0], return_index=True)
+            for i in own[compare.in_bitmap(listed, made[own, 0])].tolist():
+                content[i] = data[starts[i] : ends[i]].tobytes()
             of = pa.array(owner)
             columns = [batch["doc_id"].take(of), batch["mark"].take(of), *map(pa.array, (place, made[:, 0], made[:, 1]))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "place", "line", "check"])
+            columns.append(pa.array(content, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "place", "line", "check", "content"])
 
-    schema = "doc_id bigint, mark bigint, place bigint, line bigint, check bigint"
+    schema = "doc_id bigint, mark bigint, place bigint, line bigint, check bigint, content binary"
     return documents.select("doc_id", "text", F.xxhash64("text").alias("mark")).mapInArrow(run, schema)
 
 
@@ -229,39 +241,6 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 
-def sketch(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each line's signature with the last byte of every minimum."""
-    made = signatures(*shingles(data, starts, ends), len(starts)).astype(np.uint8)
-    return pa.array([row.tobytes() for row in made], pa.binary())
-
-
-def sketch_rows(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-
-
-def roughly_alike(firsts: list[np.ndarray], others: list[np.ndarray], places: np.ndarray) -> np.ndarray:
-    """Whether each of the others is about like the first at its place."""
-    if not others:
-        return np.zeros(0, bool)
-    return (np.stack(firsts)[places] == np.stack(others)).mean(axis=1) >= ROUGHLY
-
-
-def link_roughly(rows: np.ndarray, sides: np.ndarray, links: compare.Links) -> None:
-    """Join lines whose sketches agree in the share ROUGHLY or more."""
-    two = bool(sides.any()) and not bool(sides.all())
-    for i in range(len(rows)):
-        if two and sides[i]:
-            continue
-        rest = np.flatnonzero(sides == 1) if two else np.arange(i + 1, len(rows))
-        rest = rest[links.root[rest] != links.root[i]]
-        links.join(i, rest[(rows[rest] == rows[i]).mean(axis=1) >= ROUGHLY])
-
-
-def text(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each line's text, in UTF-8."""
-    return pa.array([data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
-
-
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Each line's set of shingles, sorted."""
     data, offsets = words.text_bytes(texts.cast(pa.string()))
@@ -275,46 +254,10 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
-def exactly_alike(firsts: list[np.ndarray], others: list[np.ndarray], places: np.ndarray) -> np.ndarray:
-    """Whether each of the others is similar enough to the first at its place."""
-    alike = np.zeros(len(others), bool)
-    for i, (place, other) in enumerate(zip(places.tolist(), others, strict=True)):
-        links = compare.Links(2)
-        link_exactly([firsts[place], other], np.zeros(2, int), links)
-        alike[i] = links.root[0] == links.root[1]
-    return alike
-
-
-@dataclass(frozen=True)
-class Comparison:
-    """What is looked at in a line, how it is read, and how lines are compared and linked by it."""
-
-    content: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Array]
-    prepare: Callable[[pa.Array], Sequence]
-    alike: Callable[[list, list, np.ndarray], np.ndarray]
-    link: Callable[[Sequence, np.ndarray, compare.Links], None]
-
-
-ROUGH = Comparison(sketch, sketch_rows, roughly_alike, link_roughly)
-EXACT = Comparison(text, shingle_sets, exactly_alike, link_exactly)
-
-
-def contents_of(documents: DataFrame, lines: DataFrame, how: Comparison) -> DataFrame:
-    """What is compared of each listed line, with the check of its digest: line, check and content."""
-    listed = compare.bitmap(lines, "line")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.in_parts(batches, size=PART_BYTES):
-            data, _, starts, ends = long_lines(batch["text"])
-            made = digests(data, starts, ends)
-            _, own = np.unique(made[:, 0], return_index=True)
-            own = np.sort(own[compare.in_bitmap(listed, made[own, 0])])
-            columns = [pa.array(made[own, 0]), pa.array(made[own, 1]), how.content(data, starts[own], ends[own])]
-            yield pa.RecordBatch.from_arrays(columns, ["line", "check", "content"])
-
-    found = documents.select("text").mapInArrow(run, "line bigint, check bigint, content binary")
-    found = found.join(lines, "line", "left_semi").groupBy("line").agg(F.min(F.struct("check", "content")).alias("found"))
-    return found.select("line", "found.*")
+def contents_of(places: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of each wanted line, with the check of its digest: line, check and content."""
+    found = places.where("content is not null").select("line", "check", "content").join(wanted, "line", "left_semi")
+    return found.groupBy("line").agg(F.min(F.struct("check", "content")).alias("found")).select("line", "found.*")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,11 +269,11 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(begin, end - begin)
 
 
-def compare_with_first(members: DataFrame, contents: DataFrame, how: Comparison) -> DataFrame:
+def compare_with_first(members: DataFrame, contents: DataFrame) -> DataFrame:
     """Whether each line of a group is linked with the group's first: first, line, linked.
 
-    A pair is compared once, however many bands it shares. What is compared of
-    the first line goes ahead of every chunk of the others.
+    A pair is compared once, however many bands it shares. The first line's
+    text goes ahead of every chunk of the others.
     """
     pairs = members.groupBy("first", "line").agg(F.min("chunk").alias("chunk"))
     heads = pairs.select("first", F.col("first").alias("line"), "chunk").distinct()
@@ -339,53 +282,40 @@ def compare_with_first(members: DataFrame, contents: DataFrame, how: Comparison)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = None
         for batch in _pieces(batches):
-            first, line = batch["first"].to_numpy(), batch["line"].to_numpy()
-            prepared = how.prepare(batch["content"])
-            head = prepared[0] if head is None else head
-            # The last head before each row, or the one from an earlier batch.
-            place = np.maximum.accumulate(np.where(first == line, np.arange(1, len(line) + 1), 0))
-            others = np.flatnonzero(first != line)
-            linked = how.alike([head, *prepared], [prepared[i] for i in others.tolist()], place[others])
-            head = [head, *prepared][place[-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(first[others]), pa.array(line[others]), pa.array(linked)], ["first", "line", "linked"])
+            found = []
+            sets = shingle_sets(batch["content"])
+            for first, line, own in zip(batch["first"].to_pylist(), batch["line"].to_pylist(), sets, strict=True):
+                if first == line:
+                    head = own
+                    continue
+                links = compare.Links(2)
+                link_exactly([head, own], np.zeros(2, int), links)
+                found.append((first, line, bool(links.root[0] == links.root[1])))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            kinds = (pa.int64(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["first", "line", "linked"])
 
     dealt = rows.repartition("first", "chunk").sortWithinPartitions("first", "chunk", F.col("line") != F.col("first"))
     return dealt.select("first", "line", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")
 
 
-def linked_lines(documents: DataFrame, members: DataFrame, how: Comparison) -> DataFrame:
+def linked_lines(members: DataFrame, contents: DataFrame) -> DataFrame:
     """Lines linked within their groups, directly or through others: line, check and component.
 
     All are compared with the first line of their group. One that is unlike it
     may still be like another, so the groups of such lines are compared in full.
     """
-    wanted = members.select("line").union(members.select("first")).distinct()
-    contents = contents_of(documents, wanted, how).checkpoint()
-    compared = compare_with_first(members, contents, how).checkpoint()
+    compared = compare_with_first(members, contents).checkpoint()
     unlike = members.where("more").join(compared.where("not linked"), ["first", "line"], "left_semi")
     rest = members.join(unlike.select("group").distinct(), "group", "left_semi")
     rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
     rest = compare.distinct_groups(rest).join(contents.select(F.col("line").alias("id"), "content"), "id")
     rest = rest.withColumn("weight", F.octet_length("content"))
-    rest = compare.linked_members(rest, "content", BLOCK_BYTES, how.prepare, how.link)
+    rest = compare.linked_members(rest, "content", BLOCK_BYTES, shingle_sets, link_exactly)
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
     return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(contents.select("line", "check"), "line")
 
 
-def similar_lines(documents: DataFrame) -> DataFrame:
-    """Lines linked with similar ones, directly or through others: line, check and component.
-
-    Lines that agree on a band are compared by their sketches first, which
-    take less room than their texts. What these link is then compared exactly.
-    """
-    rough = linked_lines(documents, shared_bands(documents).checkpoint(), ROUGH).checkpoint()
-    members = rough.where("line != component").select(
-        F.col("component").alias("group"), F.col("component").alias("first"), "line",
-        F.pmod(F.xxhash64("line"), F.lit(CHUNKS)).alias("chunk"), F.lit(True).alias("more"),
-    )
-    return linked_lines(documents, members, EXACT)
-
-
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Rows (doc_id, mark, place): the long lines that a document loses, because another place keeps one like them.
 
@@ -395,7 +325,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    places = line_places(documents).join(similar_lines(documents), ["line", "check"], "left")
+    members = shared_bands(documents).checkpoint()
+    wanted = members.select("line").union(members.select("first")).distinct().checkpoint()
+    places = line_places(documents, wanted).checkpoint()
+    similar = linked_lines(members, contents_of(places, wanted).checkpoint())
+    places = places.drop("content").join(similar, ["line", "check"], "left")
     # Lines without a component are still equal to themselves.
     same = F.when(F.col("component").isNull(), F.struct(F.col("line").alias("component"), "check")).otherwise(F.struct("component", F.lit(0).cast("bigint").alias("check")))
     places = places.select(same.alias("same"), F.struct("doc_id", "mark", "place").alias("here"))

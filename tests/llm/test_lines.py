@@ -92,7 +92,7 @@ def test_signatures_estimate_similarity():
     share = lambda a, b: float(np.mean(made[a] == made[b]))
     assert abs(share(0, 1) - 366 / 426) < 0.2
     assert share(0, 3) < 0.1
-    assert (made < np.iinfo(np.uint64).max).all()
+    assert (made < lines.EMPTY).all()
 
 
 def _kept(spark, texts):
