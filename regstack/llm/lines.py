@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from regstack.llm import compare, graph, words
 from regstack.llm.columns import unused
+from regstack.llm.storage import stored
 from regstack.operators.groups import with_smallest
-from regstack.sources.tables import checkpoint_dir
 
 #: Shorter lines, such as headings and closing words, repeat in honest text and always stay.
 LEAST_CHARACTERS = 40
@@ -305,7 +305,7 @@ def linked_lines(members: DataFrame, contents: DataFrame) -> DataFrame:
     All are compared with the first line of their group. One that is unlike it
     may still be like another, so the groups of such lines are compared in full.
     """
-    compared = compare_with_first(members, contents).checkpoint()
+    compared = stored(compare_with_first(members, contents))
     unlike = members.where("more").join(compared.where("not linked"), ["first", "line"], "left_semi")
     rest = members.join(unlike.select("group").distinct(), "group", "left_semi")
     rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
@@ -323,12 +323,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     smallest doc_id. `mark` is the hash of the document's text, and `place` the
     line's first byte in it.
     """
-    checkpoint_dir(documents.sparkSession)
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    members = shared_bands(documents).checkpoint()
-    wanted = members.select("line").union(members.select("first")).distinct().checkpoint()
-    places = line_places(documents, wanted).checkpoint()
-    similar = linked_lines(members, contents_of(places, wanted).checkpoint())
+    members = stored(shared_bands(documents))
+    wanted = stored(members.select("line").union(members.select("first")).distinct())
+    places = stored(line_places(documents, wanted))
+    similar = linked_lines(members, stored(contents_of(places, wanted)))
     places = places.drop("content").join(similar, ["line", "check"], "left")
     # Lines without a component are still equal to themselves.
     same = F.when(F.col("component").isNull(), F.struct(F.col("line").alias("component"), "check")).otherwise(F.struct("component", F.lit(0).cast("bigint").alias("check")))
@@ -349,7 +348,7 @@ def drop_repeated_lines(documents: DataFrame, least_left: float = 0.0) -> DataFr
     """
     places, mark, lost_from = unused(documents, "_places"), unused(documents, "_mark"), unused(documents, "_lost_from")
     listed = repeated_lines(documents).groupBy(F.col("doc_id").alias(lost_from), F.col("mark").alias(mark))
-    listed = listed.agg(F.collect_list("place").alias(places)).checkpoint()
+    listed = stored(listed.agg(F.collect_list("place").alias(places)))
     names = documents.columns
 
     def without(text: bytes, lost: list[int]) -> str:
