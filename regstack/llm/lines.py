@@ -254,6 +254,20 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
     compare.link_similar_sets(sets, sides, links, SIMILARITY)
 
 
+def alike(texts: pa.Array, others: np.ndarray) -> np.ndarray:
+    """Whether each line is similar enough to the one at its place in `others`."""
+    data, offsets = words.text_bytes(texts.cast(pa.string()))
+    hashes, line = shingles(data, offsets[:-1], offsets[1:])
+    # The line's number goes ahead of its shingle's hash, so that one sort makes all the sets.
+    bits = np.uint64(64 - len(texts).bit_length())
+    sets = np.unique((line.astype(np.uint64) << bits) | (words.mix(hashes) >> (np.uint64(64) - bits)))
+    line = (sets >> bits).astype(np.int64)
+    sought = (others[line].astype(np.uint64) << bits) | (sets & ((np.uint64(1) << bits) - np.uint64(1)))
+    found = sets[np.minimum(np.searchsorted(sets, sought), len(sets) - 1)] == sought
+    sizes, common = np.bincount(line, minlength=len(texts)), np.bincount(line[found], minlength=len(texts))
+    return common >= SIMILARITY * (sizes + sizes[others] - common) - 1e-9
+
+
 def contents_of(places: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of each wanted line, with the check of its digest: line, check and content."""
     found = places.where("content is not null").select("line", "check", "content").join(wanted, "line", "left_semi")
@@ -280,20 +294,16 @@ def compare_with_first(members: DataFrame, contents: DataFrame) -> DataFrame:
     rows = pairs.union(heads).join(contents.select("line", "content"), "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = None
+        head = pa.array([], pa.binary())
         for batch in _pieces(batches):
-            found = []
-            sets = shingle_sets(batch["content"])
-            for first, line, own in zip(batch["first"].to_pylist(), batch["line"].to_pylist(), sets, strict=True):
-                if first == line:
-                    head = own
-                    continue
-                links = compare.Links(2)
-                link_exactly([head, own], np.zeros(2, int), links)
-                found.append((first, line, bool(links.root[0] == links.root[1])))
-            columns = zip(*found, strict=True) if found else ([], [], [])
-            kinds = (pa.int64(), pa.int64(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["first", "line", "linked"])
+            first, line = batch["first"].to_numpy(), batch["line"].to_numpy()
+            texts = pa.concat_arrays([head, batch["content"]])
+            # The last first line before each row, which may be that of an earlier batch.
+            places = np.where(first == line, np.arange(len(line)) + len(head), 0)
+            places = np.append(np.zeros(len(head), np.int64), np.maximum.accumulate(places))
+            linked = alike(texts, places)[len(head) :]
+            head, others = texts.slice(int(places[-1]), 1), first != line
+            yield pa.RecordBatch.from_arrays([pa.array(c[others]) for c in (first, line, linked)], ["first", "line", "linked"])
 
     dealt = rows.repartition("first", "chunk").sortWithinPartitions("first", "chunk", F.col("line") != F.col("first"))
     return dealt.select("first", "line", "content").mapInArrow(run, "first bigint, line bigint, linked boolean")

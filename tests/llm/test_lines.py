@@ -95,6 +95,16 @@ def test_signatures_estimate_similarity():
     assert (made < lines.EMPTY).all()
 
 
+def test_lines_are_compared_by_their_sets_of_shingles():
+    made = random.Random(9)
+    texts = ["".join(made.choices("abé ", k=made.randrange(40, 400))) for _ in range(60)]
+    texts += [text[:-3] + "xyz" for text in texts]
+    others = [*range(60, 120), *(made.randrange(120) for _ in range(60))]
+    sets = [_shingles(text) for text in texts]
+    expected = [len(a & sets[i]) >= 0.75 * len(a | sets[i]) for a, i in zip(sets, others)]
+    assert lines.alike(pa.array([text.encode() for text in texts], pa.binary()), np.array(others)).tolist() == expected
+
+
 def _kept(spark, texts):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
     return {r.doc_id for r in lines.drop_repeated_lines(rows).collect()}
