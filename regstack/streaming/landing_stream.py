@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regstack import schemas
 from regstack.sources import landing
-from regstack.sources.tables import Lakehouse
+from regstack.sources.tables import Lakehouse, stream_table
 
 BATCH = T.StructField("batch_id", T.LongType())
 SET_ASIDE = T.StructType([*schemas.LANDING.fields, BATCH])
@@ -39,16 +39,11 @@ def landing_to_bronze_stream(
     file_glob: str = "*.parquet",
     dialect: landing.CsvDialect = landing.CsvDialect(),
 ) -> StreamingQuery:
-    """Start the stream from Parquet archive listings under `source` into `out`.
+    """Start the stream from Parquet archive listings, a file or folder `source`, into `out`.
 
     The manifest is the one given at the start; restart to use a newer one.
     """
-    archives = (
-        spark.readStream.schema(schemas.LANDING)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source)
-    )
+    archives = stream_table(spark, source, schemas.LANDING, files_per_batch, file_glob)
     target = out.rstrip("/")
     aside = Lakehouse(spark, f"{target}_inactive")
 

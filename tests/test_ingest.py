@@ -87,6 +87,11 @@ def test_stream_counts_equal_batch(spark, sf001):
     assert Counter(map(tuple, jobs.stream_status_counts(spark, sf001).collect())) == Counter(map(tuple, batch.collect()))
 
 
+def test_archives_stream_from_a_table_that_is_a_folder(spark, small):
+    streamed, batch = jobs.stream_landing_to_bronze(spark, small), jobs.ingest_landing_archives(spark, small)
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+
+
 def test_landed_month_matches_its_bronze_shape(spark, sf001):
     ingested = jobs.ingest_landing_archives(spark, sf001)
     est = ingested.where("entity = 'Estabelecimentos'")
