@@ -92,6 +92,10 @@ def test_archives_stream_from_a_table_that_is_a_folder(spark, small):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
+def test_counts_stream_from_a_table_that_is_a_folder(spark, small):
+    assert sorted(map(tuple, jobs.stream_status_counts(spark, small).collect())) == [("2024-05", "SP", "02", 2), ("2024-06", "SP", "02", 3)]
+
+
 def test_landed_month_matches_its_bronze_shape(spark, sf001):
     ingested = jobs.ingest_landing_archives(spark, sf001)
     est = ingested.where("entity = 'Estabelecimentos'")
