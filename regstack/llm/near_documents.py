@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstack.llm import compare, graph, words
+from regstack.operators.joins import may_be_listed
 from regstack.sources.tables import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -70,7 +71,7 @@ def inverted_lists(sketches: DataFrame) -> DataFrame:
     """
     values = sketches.select("id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    known = compare.may_be_listed(values, "value", shared).join(shared, "value")
+    known = may_be_listed(values, "value", shared).join(shared, "value")
     ranked = known.groupBy("id", "kept").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("known"))
     looked_up = F.col("kept") - F.ceil(F.col("kept") * F.lit(ESTIMATE)) + 1 - (F.col("kept") - F.size("known"))
     lists = ranked.select("id", F.explode(F.slice("known", F.lit(1), F.greatest(looked_up, F.lit(0)).cast("int"))).alias("v"))
@@ -131,7 +132,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     estimated = compare.linked_members(members, "sketch", BLOCK_SKETCHES, lambda sketches: sketches, link_by_estimate)
     clusters = graph.components(estimated, "a", "b").withColumnRenamed("id", "doc_id").checkpoint()
 
-    texts = compare.may_be_listed(documents.select("doc_id", "text"), "doc_id", clusters).join(clusters, "doc_id")
+    texts = may_be_listed(documents.select("doc_id", "text"), "doc_id", clusters).join(clusters, "doc_id")
     members = texts.select(
         F.col("component").alias("group"),
         F.col("doc_id").alias("id"),

@@ -46,6 +46,17 @@ def test_inserts_updates_and_deletes(spark):
     assert {(r.referencia_anterior, r.referencia) for r in feed.collect()} == {(MAY, JUNE), (JUNE, AUGUST)}
 
 
+def test_only_keys_that_changed_are_compared_by_value(spark, monkeypatch):
+    listed = []
+    monkeypatch.setattr(changes, "stored", lambda rows: listed.append(rows) or rows)
+    moved = [("moved", MAY, {"email": "a", "complemento": None}), ("moved", JUNE, {"email": None, "complemento": "a"})]
+    feed = changes.change_feed(_silver(spark, CASES + moved), [JUNE])
+    assert _found(feed) == {r for r in EXPECTED if r[0] == JUNE} | {(JUNE, "moved", "update", ("complemento", "email"))}
+    found = {(r.cnpj_basico, r.change, bool(r.several)) for r in listed[0].collect()}
+    # The copies of `several` differ in rows, though not in any column's values.
+    assert found == {("gone", "delete", False), *((k, "update", k == "several") for k in ("edited", "dated", "moved", "several"))}
+
+
 def test_a_feed_is_replaced_alone(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.publish_changes(est=_silver(spark, CASES))
