@@ -25,6 +25,8 @@ SIMILARITY = 0.95
 AXES = 6
 #: Vectors in one interval, and in the smallest halves that are still compared as a whole.
 INTERVAL, LEAF = 4_096, 512
+#: Intervals of each side that meet in one task, if there are many.
+TOGETHER = 8
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -118,40 +120,36 @@ def _join(a: np.ndarray, b: np.ndarray, places: tuple[np.ndarray, np.ndarray], w
 
 
 def join_intervals(intervals: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
-    """Rows (id, links, root): the weight of the vectors linked with id, and one id of its component, per task.
+    """Rows (id, links, root): the weight of the vectors linked with id, and one id of its component, per pair of intervals.
 
-    The bounds of all intervals, one row for INTERVAL vectors, are known to
-    every task. An interval is sent only to the pairs that its bounds allow.
+    Every two intervals whose bounds allow it meet in a product of the stored
+    table with itself. Its tasks read their two parts from there, so nothing
+    is copied to disk for each pair.
     """
-    bounds = intervals.select("interval", "low", "high").orderBy("interval").collect()
-    numbers = np.array([row.interval for row in bounds])
-    low, high = (np.array([row[c] for row in bounds]).reshape(len(bounds), -1) for c in ("low", "high"))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                own = int(np.searchsorted(numbers, batch["interval"][row].as_py()))
-                gap = np.maximum(0, np.maximum(low - high[own], low[own] - high))
-                near = np.flatnonzero((gap * gap).sum(axis=1) <= width * width)
-                first, second = np.minimum(near, own), np.maximum(near, own)
-                for task in (first * len(numbers) + second).tolist():
-                    one = batch.slice(row, 1)
-                    yield pa.RecordBatch.from_arrays([pa.array([task]), one["ids"], one["weights"], one["rows"]], ["task", "ids", "weights", "rows"])
+    n = intervals.count()
+    parts = intervals.coalesce(-(-n // max(1, min(TOGETHER, n // TOGETHER))))
+    a, b = (parts.select(*[F.col(c).alias(f"{c}_{side}") for c in parts.columns]) for side in "ab")
+    gaps = [
+        F.greatest(F.lit(0.0), F.col("low_a")[i] - F.col("high_b")[i], F.col("low_b")[i] - F.col("high_a")[i])
+        for i in range(axes.shape[1])
+    ]
+    near = sum((gap * gap for gap in gaps), F.lit(0.0)) <= width * width
+    first, second = F.col("interval_a"), F.col("interval_b")
+    # Of the two orders in which a pair meets, half of the pairs take each, which keeps all tasks busy.
+    once = (first == second) | ((first < second) == ((first + second) % 2 == 0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, tuple] = {}
         for batch in batches:
-            for task, ids, weights, rows in zip(*batch.columns, strict=True):
-                task, ids = task.as_py(), np.frombuffer(ids.as_py(), np.int64)
-                own = ids, np.frombuffer(weights.as_py(), np.int64), np.frombuffer(rows.as_py()).reshape(len(ids), -1)
-                same = task // len(numbers) == task % len(numbers)
-                if not same and task not in waiting:
-                    waiting[task] = own
-                    continue
-                yield _links(own if same else waiting.pop(task), own, axes, width, same)
-
-    dealt = intervals.select("interval", "ids", "weights", "rows").mapInArrow(deal, "task bigint, ids binary, weights binary, rows binary")
-    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(run, "id bigint, links bigint, root bigint")
+            for same, *columns in zip(*batch.columns, strict=True):
+                sides = []
+                for ids, weights, rows in (columns[:3], columns[3:]):
+                    ids = np.frombuffer(ids.as_buffer(), np.int64)
+                    sides.append((ids, np.frombuffer(weights.as_buffer(), np.int64), np.frombuffer(rows.as_buffer()).reshape(len(ids), -1)))
+                yield _links(*sides, axes, width, same.as_py())
+
+    pairs = a.join(b.hint("shuffle_replicate_nl"), near & once)
+    contents = [f"{c}_{side}" for side in "ab" for c in ("ids", "weights", "rows")]
+    return pairs.select((first == second).alias("same"), *contents).mapInArrow(run, "id bigint, links bigint, root bigint")
 
 
 def _links(one: tuple, other: tuple, axes: np.ndarray, width: float, same: bool) -> pa.RecordBatch:

@@ -45,3 +45,12 @@ def test_nothing_to_compare(spark):
     assert vectors.near_duplicate_vectors(empty).count() == 0
     zero = spark.createDataFrame([(4, [0.0, 0.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in vectors.near_duplicate_vectors(zero).collect()] == [(4, 0, 4, True)]
+
+
+def test_intervals_meet_without_a_shuffle(spark):
+    made = [(i, 1, [float(x) for x in np.random.default_rng(i).normal(size=8)]) for i in range(50)]
+    rows = spark.createDataFrame(made, "id bigint, weight bigint, vector array<double>").repartition(3)
+    axes = vectors.principal_axes(rows)
+    intervals = vectors.grid_order(rows, axes, 0.4).checkpoint()
+    plan = vectors.join_intervals(intervals, axes, 0.4)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
