@@ -69,6 +69,19 @@ def test_ingest_skips_inactive_and_round_trips(spark, scratch):
     assert again.count() == before
 
 
+def test_contents_of_archives_are_parsed_from_pieces(spark, monkeypatch):
+    monkeypatch.setattr(landing, "PIECE_BYTES", 50)
+    contents = [zipped("1;2\n" * n) for n in (1, 40)]  # made-up archives
+    archives = spark.createDataFrame(
+        [(str(i), "2024-06", f"Cnaes{i}.zip", bytearray(c)) for i, c in enumerate(contents)],
+        "path string, reference string, file_name string, content binary",
+    )
+    sizes = landing._in_pieces(archives).selectExpr("max(length(content))", "count(*)").first()
+    assert tuple(sizes) == (50, sum(len(c) // 50 + 1 for c in contents))
+    found = landing.parse_archives(archives, spread=1).groupBy("file_num", "Prop_0", "Prop_1").count().collect()
+    assert sorted(map(tuple, found)) == [("0", "1", "2", 1), ("1", "1", "2", 40)]
+
+
 def test_stream_equals_batch(spark, sf001):
     def bag(df):
         return Counter(tuple(r) for r in df.collect())
