@@ -241,12 +241,20 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Each line's set of shingles, sorted."""
+def marked_shingles(texts: pa.Array) -> tuple[np.ndarray, np.uint64]:
+    """The different shingles of every line, sorted, and how many bits of each are its hash. The line's number stands ahead."""
     data, offsets = words.text_bytes(texts.cast(pa.string()))
     hashes, line = shingles(data, offsets[:-1], offsets[1:])
-    cuts = np.searchsorted(line, np.arange(len(texts) + 1)).tolist()
-    return [np.unique(hashes[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    bits = np.uint64(64 - len(texts).bit_length())
+    return words.distinct((line.astype(np.uint64) << bits) | (words.mix(hashes) >> (np.uint64(64) - bits))), bits
+
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Each line's set of shingles, sorted."""
+    sets, bits = marked_shingles(texts)
+    cuts = np.searchsorted(sets, np.arange(len(texts), dtype=np.uint64) << bits).tolist()
+    sets &= (np.uint64(1) << bits) - np.uint64(1)
+    return [sets[a:b] for a, b in zip(cuts, [*cuts[1:], len(sets)], strict=True)]
 
 
 def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
@@ -256,11 +264,7 @@ def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links
 
 def alike(texts: pa.Array, others: np.ndarray) -> np.ndarray:
     """Whether each line is similar enough to the one at its place in `others`."""
-    data, offsets = words.text_bytes(texts.cast(pa.string()))
-    hashes, line = shingles(data, offsets[:-1], offsets[1:])
-    # The line's number goes ahead of its shingle's hash, so that one sort makes all the sets.
-    bits = np.uint64(64 - len(texts).bit_length())
-    sets = np.unique((line.astype(np.uint64) << bits) | (words.mix(hashes) >> (np.uint64(64) - bits)))
+    sets, bits = marked_shingles(texts)
     line = (sets >> bits).astype(np.int64)
     sought = (others[line].astype(np.uint64) << bits) | (sets & ((np.uint64(1) << bits) - np.uint64(1)))
     found = sets[np.minimum(np.searchsorted(sets, sought), len(sets) - 1)] == sought

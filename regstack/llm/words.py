@@ -40,6 +40,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, sorted. On hashes a sort is many times faster than the table that numpy's `unique` fills."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES)
 _CODES = mix((_LOWER + 1).astype(np.uint64) * np.uint64(_BASE))
 
@@ -154,7 +160,7 @@ def word_shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> list[np.
     sets = []
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if end - begin >= size:
-            sets.append(np.unique(rolled[begin : end - size + 1]))
+            sets.append(distinct(rolled[begin : end - size + 1]))
         elif end > begin:
             whole = np.uint64(end - begin)
             with np.errstate(over="ignore"):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +61,21 @@ def test_components_reach_the_smallest_id(spark):
 
 def test_components_of_no_edges(spark):
     assert graph.components(spark.createDataFrame([], "a bigint, b bigint"), "a", "b").count() == 0
+
+
+def test_distinct_values_are_sorted():
+    values = np.array([7, 1 << 63, 7, 0, 3, 1 << 63], np.uint64)
+    assert words.distinct(values).tolist() == [0, 3, 7, 1 << 63]
+    assert words.distinct(values[:0]).tolist() == []
+
+
+def test_many_different_hashes_are_told_apart_quickly():
+    """A table of hashes takes some 20 times as long as a sort; the test allows for 5 times."""
+    values = words.mix(np.arange(1_000_000, dtype=np.uint64))
+    spent = []
+    for work in (np.sort, words.distinct):
+        begun = time.process_time()
+        for _ in range(3):
+            work(values)
+        spent.append(time.process_time() - begun)
+    assert spent[1] < 5 * spent[0]
