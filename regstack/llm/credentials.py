@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.sources.tables import checkpoint_dir
+from regstack.llm.storage import stored
 
 _EITHER_CASE = "".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in "password|passwd|secret|token|api_?key")
 #: Patterns by kind; the second number is the least length of the last group.
@@ -33,21 +32,24 @@ PATTERNS = {
 #: Strings whose format is judged.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 LEARNED_KIND = "format"
-#: Examples of each kind that the automata learn from at most, and the length from which a string
-#: (such as an embedded image) is judged but serves as no example.
-EXAMPLES, LONG = 1_000, 512
+#: Length from which a string is an embedded file, such as an image. It is judged, but is no example of a credential or word.
+LONG = 512
+#: A beginning that fewer than one in DETAIL examples share, or longer than DEPTH, gets no state of its own. Two states
+#: are told apart as if there were DETAIL examples at most, so that more of them make the counts exact and not the automaton big.
+DETAIL, DEPTH = 4_000, 64
 #: Significance of a difference between two states, and visits below which none is tested.
 ALPHA, LEAST_VISITS = 0.05, 20
 #: Log-likelihood ratio per character that a secret's format must reach at least.
 LEAST_RATIO = 0.5
 #: Words that are surely ordinary: small letters, perhaps after a capital, with punctuation between.
-PLAIN = re.compile(r"[A-Z]?[a-z]+(?:[+/_.=-]+(?:[A-Z]?[a-z]+)?)*")
+PLAIN = r"^[A-Z]?[a-z]+(?:[+/_.=-]+[A-Z]?[a-z]+)*[+/_.=-]*$"
 #: Share of the known credentials that may be less typical of their kind than a string that counts as one of them.
 LESS_TYPICAL = 0.01
 
 # A character's class, and how many characters share it.
 _CLASSES = {"d": "0123456789", "x": "abcdef", "l": "ghijklmnopqrstuvwxyz", "X": "ABCDEF", "U": "GHIJKLMNOPQRSTUVWXYZ", "p": "+/_.=-"}
 _CLASS_OF = str.maketrans({c: name for name, members in _CLASSES.items() for c in members})
+_END = "$"
 _UNSEEN = math.log(1e-4)
 
 
@@ -63,6 +65,14 @@ def base_spans(text: str) -> list[tuple[int, int, str, str]]:
     return found
 
 
+def beginnings(symbols: str) -> Iterator[str]:
+    """All beginnings of a string up to DEPTH, and the whole string with a mark of its end if it isn't longer."""
+    for size in range(min(len(symbols), DEPTH) + 1):
+        yield symbols[:size]
+    if len(symbols) <= DEPTH:
+        yield symbols + _END
+
+
 @dataclass
 class Automaton:
     """A probabilistic automaton over character classes."""
@@ -74,10 +84,27 @@ class Automaton:
 
     @classmethod
     def infer(cls, examples: list[str]) -> Automaton:
-        """The prefix tree of the examples, with compatible states merged, the often visited ones first."""
-        tree = cls()
-        for example in examples:
-            tree._add(example.translate(_CLASS_OF))
+        """An automaton for the formats of the examples."""
+        formats = [example.translate(_CLASS_OF) for example in examples]
+        made = cls.merge(Counter(beginning for symbols in formats for beginning in beginnings(symbols)))
+        return made.recounted(Counter(step for symbols in formats for step in made.steps(symbols)))
+
+    @classmethod
+    def merge(cls, counts: dict[str, float]) -> Automaton:
+        """The prefix tree of counted beginnings, with compatible states merged, the often visited ones first."""
+        tree, places = cls(), {"": 0}
+        for beginning, n in sorted(counts.items(), key=lambda x: (len(x[0]), x[0])):
+            if not beginning:
+                tree.visits[0] = n
+                continue
+            parent, symbol = places[beginning[:-1]], beginning[-1]
+            if symbol == _END:
+                tree.ends[parent] = n
+                continue
+            places[beginning] = tree.to[parent][symbol] = len(tree.to)
+            tree.taken[parent][symbol] = n
+            for column, first in ((tree.visits, n), (tree.ends, 0), (tree.taken, {}), (tree.to, {})):
+                column.append(first)
         settled = [0]
         while True:
             open_ = [(tree.visits[t], -t, s, c) for s in settled for c, t in tree.to[s].items() if t not in settled]
@@ -92,18 +119,28 @@ class Automaton:
             else:
                 settled.append(-state)
 
-    def _add(self, symbols: str) -> None:
+    def steps(self, symbols: str) -> Iterator[str]:
+        """The state and symbol of every step on the way through a string. What has no state of its own starts anew."""
         state = 0
         for c in symbols:
-            self.visits[state] += 1
-            self.taken[state][c] = self.taken[state].get(c, 0) + 1
-            if c not in self.to[state]:
-                self.to[state][c] = len(self.to)
-                for column, empty in ((self.visits, 0), (self.ends, 0), (self.taken, {}), (self.to, {})):
-                    column.append(empty)
-            state = self.to[state][c]
-        self.visits[state] += 1
-        self.ends[state] += 1
+            yield f"{state} {c}"
+            state = self.to[state].get(c, 0)
+        yield f"{state} {_END}"
+
+    def recounted(self, counts: dict[str, int]) -> Automaton:
+        """The same states with the counts of these steps."""
+        n = len(self.to)
+        made = Automaton([0] * n, [0] * n, [{} for _ in range(n)], [{} for _ in range(n)])
+        for step, times in sorted(counts.items()):
+            state, symbol = step.split(" ")
+            state = int(state)
+            made.visits[state] += times
+            if symbol == _END:
+                made.ends[state] = times
+            else:
+                made.taken[state][symbol] = times
+                made.to[state][symbol] = self.to[state].get(symbol, 0)
+        return made
 
     def _alike(self, a: int, b: int) -> bool:
         """Whether no symbol, end or later state differs by more than chance (Hoeffding's bound)."""
@@ -147,6 +184,10 @@ class Automaton:
             state = self.to[state][c]
         return total + (math.log(self.ends[state] / self.visits[state]) if self.ends[state] else _UNSEEN)
 
+    def typical(self, symbols: str) -> float:
+        """Log-likelihood per character."""
+        return self.likelihood(symbols) / len(symbols)
+
 
 @dataclass
 class Formats:
@@ -158,7 +199,10 @@ class Formats:
 
     def ratio(self, value: str) -> float:
         """How much better a credential format explains the value, per character."""
-        symbols = value.translate(_CLASS_OF)
+        return self.ratio_of(value.translate(_CLASS_OF))
+
+    def ratio_of(self, symbols: str) -> float:
+        """The same for a string of character classes."""
         if not self.credentials:
             return -math.inf
         best = max(automaton.likelihood(symbols) for automaton in self.credentials)
@@ -175,70 +219,91 @@ def _candidates(text: str, known: list[tuple[int, int, str, str]]) -> Iterator[r
             yield match
 
 
-def infer_formats(credentials: list[list[str]], others: list[str]) -> Formats:
-    """Formats from examples of each kind of credential and from all other strings.
+def count_keys(examples: DataFrame, keys: Callable[[str], Iterable[str]]) -> DataFrame:
+    """How often each key comes up among all examples: key and n. `examples` has the columns symbols and n."""
 
-    The others hold credentials without a keyword too, perhaps many. Those
-    as typical of a kind as its known examples say nothing about ordinary
-    words, so only the rest is learned from and sets the ratio that hardly
-    any ordinary word reaches.
-    """
-    automata = [Automaton.infer(values) for values in credentials if values]
-
-    def typical(automaton: Automaton, value: str) -> float:
-        return automaton.likelihood(value.translate(_CLASS_OF)) / len(value)
-
-    floors = []
-    for automaton, values in zip(automata, filter(None, credentials), strict=True):
-        floors.append(sorted(typical(automaton, v) for v in values)[int(LESS_TYPICAL * len(values))])
-    words = [
-        word
-        for word in others
-        if PLAIN.fullmatch(word) or all(typical(a, word) < floor for a, floor in zip(automata, floors, strict=True))
-    ]
-    # Any word may also stand in capitals.
-    ordinary = [form for word in words for form in (word, word, word.upper(), word.upper())]
-    made = Formats(automata, Automaton.infer(ordinary[::2]), LEAST_RATIO)
-    ratios = sorted(made.ratio(word) for word in ordinary[1::2])
-    if ratios:
-        made.least = max(LEAST_RATIO, ratios[int(0.998 * (len(ratios) - 1))])
-    return made
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for symbols, n in zip(batch["symbols"].to_pylist(), batch["n"].to_pylist(), strict=True):
+                for key in keys(symbols):
+                    found[key] += n
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["key", "n"])
 
+    return examples.select("symbols", "n").mapInArrow(run, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
-def learn_formats(documents: DataFrame) -> Formats:
-    """Infer the formats from the documents' own credentials and ordinary long words.
 
-    EXAMPLES different values of each kind are used at most, those with the
-    smallest checksums in the whole corpus among values shorter than LONG.
-    """
+def learn_automaton(examples: DataFrame) -> Automaton | None:
+    """An automaton for the formats of all examples, or None if there are none."""
+    total = examples.agg(F.sum("n")).first()[0]
+    if not total:
+        return None
+    common = count_keys(examples, beginnings).where(F.col("n") * DETAIL >= total).collect()
+    made = Automaton.merge({r.key: r.n * min(1, DETAIL / total) for r in common})
+    return made.recounted({r.key: r.n for r in count_keys(examples, made.steps).collect()})
+
+
+def score_at(examples: DataFrame, score: Callable[[str], float], share: float, up: bool) -> float:
+    """The score that this share of all examples stays below, rounded up or down to a thousandth."""
+    whole = math.ceil if up else math.floor
+    counts = sorted((int(r.key), r.n) for r in count_keys(examples, lambda symbols: [str(whole(1000 * score(symbols)))]).collect())
+    left = int(share * (sum(n for _, n in counts) - 1))
+    for thousandths, n in counts:
+        left -= n
+        if left < 0:
+            return thousandths / 1000
+    return -math.inf
+
+
+def format_examples(documents: DataFrame) -> DataFrame:
+    """The formats of all different strings shorter than LONG: kind (or `ordinary`), symbols, plain, and n strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[str, dict[str, int]] = defaultdict(dict)
         for batch in batches:
+            found = set()
             for text in batch["text"]:
                 text = text.as_py() or ""
                 known = base_spans(text)
-                found = [(kind, value) for _, _, kind, value in known]
-                found += [("ordinary", match[0]) for match in _candidates(text, known)]
-                for kind, value in found:
-                    if len(value) < LONG:
-                        kept[kind][value] = zlib.crc32(value.encode())
-                for kind, values in kept.items():
-                    if len(values) > 20 * EXAMPLES:
-                        kept[kind] = dict(sorted(values.items(), key=lambda x: (x[1], x[0]))[:EXAMPLES])
-        rows = [(k, v, n) for k, values in kept.items() for v, n in sorted(values.items(), key=lambda x: (x[1], x[0]))[:EXAMPLES]]
-        kinds, values, marks = zip(*rows, strict=True) if rows else ((), (), ())
-        columns = [pa.array(kinds, pa.string()), pa.array(values, pa.string()), pa.array(marks, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["kind", "value", "mark"])
-
-    checkpoint_dir(documents.sparkSession)
-    found = documents.select("text").mapInArrow(run, "kind string, value string, mark bigint").distinct().checkpoint()
-    examples = {
-        kind: [r.value for r in found.where(F.col("kind") == kind).orderBy("mark", "value").limit(EXAMPLES).collect()]
-        for kind in (*PATTERNS, "ordinary")
-    }
-    others = examples.pop("ordinary")
-    return infer_formats(list(examples.values()), others)
+                found.update((kind, value) for _, _, kind, value in known if len(value) < LONG)
+                found.update(("ordinary", m[0]) for m in _candidates(text, known) if m.end() - m.start() < LONG)
+            kinds, values = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
+
+    found = documents.select("text").mapInArrow(run, "kind string, value string").distinct()
+    symbols = F.translate("value", "".join(_CLASSES.values()), "".join(name * len(members) for name, members in _CLASSES.items()))
+    return found.groupBy("kind", symbols.alias("symbols"), F.col("value").rlike(PLAIN).alias("plain")).agg(F.count("*").alias("n"))
+
+
+def learn_formats(documents: DataFrame) -> Formats:
+    """Infer the formats from all of the documents' own credentials and ordinary long words.
+
+    Strings outside the patterns hold credentials without a keyword too,
+    perhaps many. Those as typical of a kind as its known examples say nothing
+    about ordinary words, so only the rest is learned from and sets the ratio
+    that hardly any ordinary word reaches.
+    """
+    examples = stored(format_examples(documents))
+    automata, floors = [], []
+    for kind in PATTERNS:
+        own = examples.where(F.col("kind") == kind)
+        automaton = learn_automaton(own)
+        if automaton:
+            automata.append(automaton)
+            floors.append(score_at(own, automaton.typical, LESS_TYPICAL, up=False))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["symbols"].to_pylist(), batch["plain"].to_pylist(), strict=True)
+            stays = [plain or all(a.typical(symbols) < floor for a, floor in zip(automata, floors, strict=True)) for symbols, plain in rows]
+            yield batch.select(["symbols", "n"]).filter(pa.array(stays, pa.bool_()))
+
+    words = examples.where("kind = 'ordinary'").select("symbols", "plain", "n").mapInArrow(run, "symbols string, n bigint")
+    # Any word may also stand in capitals.
+    words = stored(words.union(words.select(F.translate("symbols", "xl", "XU"), "n")))
+    made = Formats(automata, learn_automaton(words) or Automaton(), LEAST_RATIO)
+    if automata:
+        made.least = max(LEAST_RATIO, score_at(words, made.ratio_of, 0.998, up=True))
+    return made
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

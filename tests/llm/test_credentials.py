@@ -63,3 +63,13 @@ def test_automaton_is_a_distribution():
     automaton = c.Automaton.infer(["a1", "a1", "g", "a1b2"] * 30)
     for state in {0, *automaton.to[0].values()}:
         assert automaton.ends[state] + sum(automaton.taken[state].values()) == automaton.visits[state]
+
+
+def test_formats_are_learned_from_all_examples(spark):
+    made = random.Random(10)
+    key = lambda: "".join(made.choices("0123456789abcdef", k=15))
+    word = lambda: "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=14))
+    rows = spark.createDataFrame([(f"{word()} token={key()} {word()} a{'-' * 60}1",) for _ in range(3000)] * 2, "text string")
+    formats = c.learn_formats(rows)
+    assert [sum(automaton.ends) for automaton in formats.credentials] == [3000]
+    assert sum(formats.ordinary.ends) == 2 * 6001  # in small letters and in capitals
