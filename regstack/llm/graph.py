@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regstack.sources.tables import checkpoint_dir
+from regstack.llm.storage import stored
 
 
 def _hang_on_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -31,16 +31,15 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
     are checkpointed; their number grows with the logarithm of the diameter.
     Edges with a null end are ignored.
     """
-    checkpoint_dir(edges.sparkSession)
     a, b = F.col(left), F.col(right)
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
+    edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     state = None
     while True:
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if found == state or not found[0]:
             break
         state = found
-        edges = _join_smaller_neighbours(_hang_on_smallest_neighbour(edges)).distinct().checkpoint()
+        edges = stored(_join_smaller_neighbours(_hang_on_smallest_neighbour(edges)).distinct())
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
         edges.select("low", "low").distinct()
     )

@@ -9,6 +9,7 @@ each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from hashlib import blake2b
 
 import numpy as np
@@ -37,6 +38,8 @@ KEY_BYTES = 4
 MARK_BITS, MARK_AGREES = 48, 32
 #: Groups of up to so many lines are cut into like ones many groups at a time.
 SMALL_GROUP = 32
+#: Bits that stand for a line's shingles while unlike lines are told apart.
+BITMAP_BITS = 1024
 #: Bytes of lines compared in one block.
 BLOCK_BYTES = 400_000
 #: Text that a task has in memory at once. Signatures take more room than other operators' arrays.
@@ -54,8 +57,8 @@ def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     data, offsets = words.text_bytes(texts)
     starts, ends, bounds = words.spans(data, offsets, words.NOT_NEWLINE)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    long = before[ends] - before[starts] >= LEAST_CHARACTERS
+    inside = np.flatnonzero((data & 0xC0) == 0x80)  # bytes that begin no character
+    long = ends - starts - np.searchsorted(inside, ends) + np.searchsorted(inside, starts) >= LEAST_CHARACTERS
     return words.lower(data), owner[long], starts[long], ends[long]
 
 
@@ -72,8 +75,9 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 
     Lines must ascend and be at least that long.
     """
-    characters, hashes = words.hash_windows(data, SHINGLE_CHARACTERS)
-    first, last = np.searchsorted(characters, starts), np.searchsorted(characters, ends) - SHINGLE_CHARACTERS + 1
+    later, hashes = words.hash_windows(data, SHINGLE_CHARACTERS)
+    first, last = (places - np.searchsorted(later, places) for places in (starts, ends))
+    last = last - SHINGLE_CHARACTERS + 1
     line = np.repeat(np.arange(len(starts), dtype=np.int32), last - first)
     inside = np.zeros(len(hashes) + 1, np.int8)
     inside[first] += 1
@@ -84,10 +88,11 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
     """BANDS * ROWS minima for each of n lines, by fast similarity sketching. `line` must ascend.
 
-    Every round throws each shingle into one place of the signature with a
-    fresh hash, and lines with empty places go on to the next round. Later
-    rounds never replace earlier minima, so long lines need one round or two.
-    The last rounds throw everything into one place each and leave none empty.
+    Every round throws each shingle into two places of the signature with the
+    halves of a fresh hash, and lines with empty places go on to the next
+    round. Later throws never replace the minima of earlier ones, so long lines
+    need one round or two. The last rounds throw everything into one place
+    each and leave none empty.
     """
     size, half = BANDS * ROWS, np.uint64(32)
     made = np.full((n, size), EMPTY, np.uint32)
@@ -97,9 +102,20 @@ def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
         thrown = hashes * np.uint64((2 * turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
         thrown ^= thrown >> half
         thrown *= np.uint64(0x94D049BB133111EB)
-        place = ((thrown >> half) * np.uint64(size) >> half).view(np.int64) if turn < size else turn - size
         new = np.full(len(going) * size, EMPTY, np.uint32)
-        np.minimum.at(new, np.repeat(np.arange(0, len(new), size), counts) + place, thrown.astype(np.uint32))
+        begins = np.repeat(np.arange(0, len(new), size), counts)
+        if turn < size:
+            for second, part in enumerate((thrown >> half, thrown & np.uint64(EMPTY))):
+                part *= np.uint64(size)  # the place stands in the upper half now, and what is left below is the value
+                value = part.astype(np.uint32)
+                value >>= np.uint32(1)
+                value |= np.uint32(second << 31)
+                part >>= half
+                place = part.view(np.int64)
+                place += begins
+                np.minimum.at(new, place, value)
+        else:
+            np.minimum.at(new, begins + (turn - size), thrown.astype(np.uint32))
         own = made[going]
         made[going] = own = np.where(own == EMPTY, new.reshape(own.shape), own)
         empty = (own == EMPTY).any(axis=1)
@@ -111,11 +127,13 @@ def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
 
 
 def band_keys(made: np.ndarray) -> np.ndarray:
-    """One key for each band of each signature."""
+    """One key for each band of each signature. Only those of the first band are odd."""
     bands = made.reshape(len(made), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
     for row in range(ROWS):
         keys = words.mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
+    keys &= ~np.uint64(1)
+    keys[:, 0] |= np.uint64(1)
     return keys
 
 
@@ -151,21 +169,24 @@ def like_parts(marks: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.n
     return heads
 
 
-def line_places(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every long line: doc_id and mark of its document, place (its first byte there), and its digest as line and check.
+def line_places(documents: DataFrame, wanted: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The places of listed lines: doc_id and mark of the document, place (the first byte there), and the digest as line and check.
 
-    The lines that `wanted` lists have their text as content at one place or more; few others have.
+    Lines that `wanted` lists have their text as content at one place or more. Those that only `repeated`
+    lists have places alone. A few lines of neither list are among the rows.
     """
-    listed = compare.bitmap(wanted, "line")
+    with_text, listed = compare.bitmap(wanted, "line"), compare.bitmap(wanted.union(repeated), "line")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.in_parts(batches, size=PART_BYTES):
             data, owner, starts, ends = long_lines(batch["text"])
             made = digests(data, starts, ends)
+            found = compare.in_bitmap(listed, made[:, 0])
+            made, owner, starts, ends = made[found], owner[found], starts[found], ends[found]
             place = starts - words.text_bytes(batch["text"])[1][owner]
             content = np.full(len(starts), None)
             _, own = np.unique(made[:, 0], return_index=True)
-            for i in own[compare.in_bitmap(listed, made[own, 0])].tolist():
+            for i in own[compare.in_bitmap(with_text, made[own, 0])].tolist():
                 content[i] = data[starts[i] : ends[i]].tobytes()
             of = pa.array(owner)
             columns = [batch["doc_id"].take(of), batch["mark"].take(of), *map(pa.array, (place, made[:, 0], made[:, 1]))]
@@ -185,6 +206,8 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     corpus. So some bits of the signature travel with each key, and a key's
     lines are cut at once into groups that these bits connect. Keys travel
     packed, many in a row, which takes half the space of a row for each.
+
+    A line that stands at several places has a row with itself as `first`.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = size // TASK_BYTES + 1
@@ -192,21 +215,23 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.in_parts(batches, size=PART_BYTES):
             data, _, starts, ends = long_lines(batch["text"])
-            lines, own = np.unique(digests(data, starts, ends)[:, 0], return_index=True)
+            lines, own, times = np.unique(digests(data, starts, ends)[:, 0], return_index=True, return_counts=True)
             order = np.argsort(own)
-            lines, own = lines[order], own[order]
+            lines, own, times = lines[order], own[order], times[order]
             made = signatures(*shingles(data, starts[own], ends[own]), len(own))
             keys = band_keys(made).ravel()
             task = ((keys >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).view(np.int64)
-            order = np.argsort(task, kind="stable")
+            # The first key of a line that repeats here goes out twice, as if from two places far apart.
+            order = np.append(np.arange(len(keys)), np.flatnonzero(times > 1) * BANDS)
+            order = order[np.argsort(task[order], kind="stable")]
             used, begins = np.unique(task[order], return_index=True)
-            begins = np.append(begins, len(keys))
+            begins = np.append(begins, len(order))
             # The first bytes of a key say which task it goes to, and the last ones tell it from others there.
             short = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
             packed = [
                 pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer((begins * width).astype(np.int32)), pa.py_buffer(values)])
                 for width, values in (
-                    (KEY_BYTES, short), (8, np.repeat(lines, BANDS)[order]), (MARK_BITS // 8, marks(made)[order // BANDS])
+                    (KEY_BYTES, short), (8, lines[order // BANDS]), (MARK_BITS // 8, marks(made)[order // BANDS])
                 )
             ]
             yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["task", "keys", "lines", "marks"])
@@ -226,6 +251,8 @@ def shared_bands(documents: DataFrame) -> DataFrame:
         order = order[np.lexsort((lines[order], keys[order]))]
         keys, lines, like = keys[order], lines[order], like[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))[: len(keys)]
+        repeated = lines[~new & (keys & np.uint64(1) == 1)]
+        repeated = repeated[np.append(True, repeated[1:] != repeated[:-1])[: len(repeated)]]
         keys, lines, like = keys[new], lines[new], like[new]
         _, begins, sizes = np.unique(keys, return_index=True, return_counts=True)
         heads = like_parts(like, begins, sizes)
@@ -235,41 +262,83 @@ def shared_bands(documents: DataFrame) -> DataFrame:
         place = np.arange(len(heads)) - np.repeat(begins, sizes)
         group = words.mix(words.mix(heads.astype(np.uint64)) + np.uint64(table["task"][0].as_py()))
         columns = [group.view(np.int64), np.repeat(lines[begins], sizes), lines, place // CHUNK, np.repeat(sizes > 2, sizes)]
-        return pa.table([pa.array(c[place > 0]) for c in columns], ["group", "first", "line", "chunk", "more"])
+        alone = np.zeros(len(repeated), np.int64)
+        columns = zip(columns, (alone, repeated, repeated, alone, alone > 0), strict=True)
+        return pa.table([pa.array(np.append(c[place > 0], more)) for c, more in columns], ["group", "first", "line", "chunk", "more"])
 
     dealt = documents.select("text").mapInArrow(deal, "task bigint, keys binary, lines binary, marks binary")
     return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
 
 
-def marked_shingles(texts: pa.Array) -> tuple[np.ndarray, np.uint64]:
-    """The different shingles of every line, sorted, and how many bits of each are its hash. The line's number stands ahead."""
-    data, offsets = words.text_bytes(texts.cast(pa.string()))
-    hashes, line = shingles(data, offsets[:-1], offsets[1:])
-    bits = np.uint64(64 - len(texts).bit_length())
-    return words.distinct((line.astype(np.uint64) << bits) | (words.mix(hashes) >> (np.uint64(64) - bits))), bits
+class Shingles:
+    """The shingles of many lines, with a bitmap of each line's shingles that tells most unlike lines apart."""
+
+    def __init__(self, texts: pa.Array):
+        data, offsets = words.text_bytes(texts.cast(pa.string()))
+        self.hashes, self.line = shingles(data, offsets[:-1], offsets[1:])
+        self.sizes = np.bincount(self.line, minlength=len(texts))
+        self.ends = np.cumsum(self.sizes)
+        bits = np.zeros(len(texts) * BITMAP_BITS, bool)
+        bits[self.line * np.int64(BITMAP_BITS) + (words.mix(self.hashes) % np.uint64(BITMAP_BITS)).view(np.int64)] = True
+        self.bits = np.packbits(bits.reshape(-1, BITMAP_BITS), axis=1).view(np.uint64)
 
+    def __getitem__(self, part: slice) -> Shingles:
+        """Some of the lines. They share the hashes of all."""
+        made = copy(self)
+        made.sizes, made.ends, made.bits = self.sizes[part], self.ends[part], self.bits[part]
+        return made
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Each line's set of shingles, sorted."""
-    sets, bits = marked_shingles(texts)
-    cuts = np.searchsorted(sets, np.arange(len(texts), dtype=np.uint64) << bits).tolist()
-    sets &= (np.uint64(1) << bits) - np.uint64(1)
-    return [sets[a:b] for a, b in zip(cuts, [*cuts[1:], len(sets)], strict=True)]
+    def set_of(self, i: int) -> np.ndarray:
+        """The different shingles of a line, sorted."""
+        return words.distinct(self.hashes[self.ends[i] - self.sizes[i] : self.ends[i]])
 
 
-def link_exactly(sets: list[np.ndarray], sides: np.ndarray, links: compare.Links) -> None:
-    """Join lines whose shingles are similar enough."""
-    compare.link_similar_sets(sets, sides, links, SIMILARITY)
+def may_be_similar(bits: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """False only for lines that are surely unlike. `sizes` are the shingles of both together.
+
+    Each bit that only one line has stands for a shingle or more that only it
+    has, and similar lines have few of those.
+    """
+    apart = np.bitwise_count(bits ^ others).sum(axis=-1, dtype=np.int64)
+    return (1 + SIMILARITY) * apart <= (1 - SIMILARITY) * sizes + 1e-9
+
+
+def link_exactly(lines: Shingles, sides: np.ndarray, links: compare.Links) -> None:
+    """Join lines whose shingles are similar enough. Only those that may be like another are compared by their sets."""
+    n, sizes = len(sides), lines.sizes
+    step, near = max(1, 8192 // n), np.zeros(n, bool)
+    two = bool(sides.any()) and not bool(sides.all())
+    for begin in range(0, n, step):
+        own = np.arange(begin, min(n, begin + step))
+        like = may_be_similar(lines.bits[own, None], lines.bits, sizes[own, None] + sizes)
+        like &= sides[own, None] != sides if two else own[:, None] != np.arange(n)
+        near[own] = like.any(axis=1)
+    near = np.flatnonzero(near)
+    if len(near):
+        found = compare.Links(len(near))
+        compare.link_similar_sets([lines.set_of(i) for i in near.tolist()], sides[near], found, SIMILARITY)
+        links.root[near] = near[found.root]
 
 
 def alike(texts: pa.Array, others: np.ndarray) -> np.ndarray:
     """Whether each line is similar enough to the one at its place in `others`."""
-    sets, bits = marked_shingles(texts)
+    made = Shingles(texts)
+    linked = may_be_similar(made.bits, made.bits[others], made.sizes + made.sizes[others])
+    needed = linked.copy()
+    needed[others[linked]] = True
+    needed = needed[made.line]
+    # All sets in a row, sorted, with the line's number ahead of each hash.
+    bits = np.uint64(64 - len(texts).bit_length())
+    sets = words.mix(made.hashes[needed]) >> (np.uint64(64) - bits)
+    sets = words.distinct((made.line[needed].astype(np.uint64) << bits) | sets)
     line = (sets >> bits).astype(np.int64)
-    sought = (others[line].astype(np.uint64) << bits) | (sets & ((np.uint64(1) << bits) - np.uint64(1)))
+    sizes = np.bincount(line, minlength=len(texts))
+    asked = linked[line]
+    line, sought = line[asked], sets[asked] & ((np.uint64(1) << bits) - np.uint64(1))
+    sought |= others[line].astype(np.uint64) << bits
     found = sets[np.minimum(np.searchsorted(sets, sought), len(sets) - 1)] == sought
-    sizes, common = np.bincount(line, minlength=len(texts)), np.bincount(line[found], minlength=len(texts))
-    return common >= SIMILARITY * (sizes + sizes[others] - common) - 1e-9
+    common = np.bincount(line[found], minlength=len(texts))
+    return linked & (common >= SIMILARITY * (sizes + sizes[others] - common) - 1e-9)
 
 
 def contents_of(places: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -325,7 +394,7 @@ def linked_lines(members: DataFrame, contents: DataFrame) -> DataFrame:
     rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
     rest = compare.distinct_groups(rest).join(contents.select(F.col("line").alias("id"), "content"), "id")
     rest = rest.withColumn("weight", F.octet_length("content"))
-    rest = compare.linked_members(rest, "content", BLOCK_BYTES, shingle_sets, link_exactly)
+    rest = compare.linked_members(rest, "content", BLOCK_BYTES, Shingles, link_exactly)
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
     return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(contents.select("line", "check"), "line")
 
@@ -338,9 +407,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     line's first byte in it.
     """
     documents = documents.select("doc_id", "text").where("doc_id is not null")
-    members = stored(shared_bands(documents))
+    found = stored(shared_bands(documents))
+    members, repeated = found.where("first != line"), found.where("first = line").select("line")
     wanted = stored(members.select("line").union(members.select("first")).distinct())
-    places = stored(line_places(documents, wanted))
+    places = stored(line_places(documents, wanted, repeated))
     similar = linked_lines(members, stored(contents_of(places, wanted)))
     places = places.drop("content").join(similar, ["line", "check"], "left")
     # Lines without a component are still equal to themselves.

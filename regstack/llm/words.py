@@ -76,7 +76,8 @@ def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text", size: int
 
 def lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z as a-z."""
-    return _LOWER.astype(np.uint8)[data]
+    capital = (data - np.uint8(ord("A"))) < 26
+    return data | (capital.view(np.uint8) << np.uint8(5))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,21 +123,25 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def hash_windows(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each character begins (and the last one ends), and a raw hash of the `size` characters from each on.
+    """Which bytes begin no character, and a raw hash of the `size` characters from each character on.
 
     The hashes are equal for equal windows, but `mix` has yet to spread their bits.
     """
-    powers, inverse = _powers(-(-len(data) // _SLICE) or 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
-    inside = (data & 0xC0) == 0x80
-    if inside.any():
-        characters = np.append(np.flatnonzero(~inside), len(data))
-        sums, inverse = sums[characters], inverse[characters]
-    else:
-        characters = np.arange(len(data) + 1)
-    n = max(0, len(characters) - size)
-    return characters, (sums[size : size + n] - sums[:n]) * inverse[:n]
+    codes, inside = _CODES[data], (data & 0xC0) == 0x80
+    later = np.flatnonzero(inside)
+    if len(later):
+        longer = np.flatnonzero(data >= 0xC0)
+        for place in range(1, 4):
+            longer = longer[longer + place < len(data)]
+            longer = longer[inside[longer + place]]
+            codes[longer] = codes[longer] * _STEP + codes[longer + place]
+        codes = codes[~inside]
+    n = max(0, len(codes) - size + 1)
+    hashes = codes[:n].copy()
+    for place in range(1, size):
+        hashes *= np.uint64(_BASE)
+        hashes += codes[place : place + n]
+    return later, hashes
 
 
 def hash_words(texts: pa.Array, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

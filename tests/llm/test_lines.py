@@ -163,3 +163,30 @@ def test_groups_are_cut_where_no_marks_agree(monkeypatch):
     assert lines.like_parts(centres[cluster] ^ flipped, begins, sizes).tolist() == expected
     chain = np.array([(1 << bits) - 1 for bits in range(0, 49, 12)], np.uint64)  # each is like the next one only
     assert lines.like_parts(np.tile(chain, 9), np.array([0, 5]), np.array([5, 40])).tolist() == [0] * 5 + [5] * 40
+
+
+def test_only_repeated_and_similar_lines_are_placed(spark):
+    """A line that stands once and is like no other needs no further look. There are few of these among the places."""
+    made = random.Random(17)
+    letters = lambda n: "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    twice, like = letters(90), letters(90)
+    texts = [twice, letters(80) + "\n" + twice, like, like[:-2] + "éé", *(letters(70) for _ in range(200))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = lines.shared_bands(rows).cache()
+    repeated, similar = found.where("first = line").select("line"), found.where("first != line")
+    wanted = similar.select("line").union(similar.select("first")).distinct()
+    assert (repeated.distinct().count(), wanted.count()) == (1, 2)
+    places = lines.line_places(rows, wanted, repeated).collect()
+    assert {0, 1, 2, 3} <= {r.doc_id for r in places} and len(places) < 20
+    assert {bytes(r.content).decode() for r in places if r.doc_id in (2, 3)} == {texts[2], texts[3]}
+
+
+def test_bitmaps_never_part_similar_lines():
+    made = random.Random(14)
+    texts = ["".join(made.choices("abcdefgé ", k=made.randrange(40, 900))) for _ in range(200)]
+    texts += [text[: -made.randrange(1, 1 + len(text) // 4)] for text in texts]
+    sets, found = [_shingles(text) for text in texts], lines.Shingles(pa.array([text.encode() for text in texts], pa.binary()))
+    may = [lines.may_be_similar(found.bits[i], found.bits, found.sizes[i] + found.sizes) for i in range(400)]
+    similar = [(i, j) for i in range(400) for j in range(400) if len(sets[i] & sets[j]) >= 0.75 * len(sets[i] | sets[j])]
+    assert len(similar) > 600 and all(may[i][j] for i, j in similar)
+    assert sum(map(sum, may)) < len(similar) + 8000  # of 160,000 pairs
