@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Groups of up to so many members can be linked many at a time.
+SMALL_GROUP = 32
+
 
 def bitmap(listed: DataFrame, key: str) -> np.ndarray:
     """A bitmap of keys whose last bits are random, for `in_bitmap`: 8 bits or more for each, 8 MB at most."""
@@ -77,6 +80,7 @@ def linked_members(
     limit: int,
     prepare: Callable[[pa.Array], Sequence],
     link: Callable[[Sequence, np.ndarray, Links], None],
+    link_small: Callable[[Sequence, np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Rows (a, b) that connect the linked members of each group.
 
@@ -85,6 +89,9 @@ def linked_members(
     slice of that for one task, with the block (0 or 1) of each member, and
     joins what belongs together; members of one block are only to be compared
     when the task has no other block. Blocks weigh about `limit`.
+    `link_small` does the same for many groups of up to SMALL_GROUP members at
+    once: it gets all contents with the groups' begins and sizes there, and
+    returns for each member the place of one that stands for its component.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / limit).cast("int").alias("blocks"))
     block, other = F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int"), F.col("other")
@@ -110,8 +117,15 @@ def linked_members(
             found = []
             for first, last in zip(parts.tolist(), [*parts[1:].tolist(), len(tasks)], strict=True):
                 contents = prepare(table[content].slice(first, last - first).combine_chunks())
-                own = begins[(begins >= first) & (begins < last)].tolist()
-                for begin, end in zip(own, [*own[1:], last], strict=True):
+                own = begins[(begins >= first) & (begins < last)]
+                ends = np.append(own[1:], last)
+                if link_small:
+                    small = (ends - own <= SMALL_GROUP) & (np.add.reduceat(sides[first:last], own - first) == 0)
+                    root = link_small(contents, own[small] - first, (ends - own)[small])
+                    child = np.flatnonzero(root != np.arange(last - first))
+                    found.append(np.stack([ids[first:last][child], ids[first:last][root[child]]]))
+                    own, ends = own[~small], ends[~small]
+                for begin, end in zip(own.tolist(), ends.tolist(), strict=True):
                     if end - begin > 1:
                         links = Links(end - begin)
                         link(contents[begin - first : end - first], sides[begin:end], links)

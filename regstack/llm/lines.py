@@ -35,7 +35,7 @@ BANDS, ROWS = 22, 5
 KEY_BYTES = 4
 #: Bits that travel with each band key, one of a minimum each, and how many of them must agree before lines sharing the
 #: key are looked at further. At SIMILARITY, fewer do with a probability below one in ten thousand.
-MARK_BITS, MARK_AGREES = 48, 32
+MARK_BITS, MARK_AGREES = 64, 45
 #: Groups of up to so many lines are cut into like ones many groups at a time.
 SMALL_GROUP = 32
 #: Bits that stand for a line's shingles while unlike lines are told apart.
@@ -44,22 +44,31 @@ BITMAP_BITS = 1024
 BLOCK_BYTES = 400_000
 #: Text that a task has in memory at once. Signatures take more room than other operators' arrays.
 PART_BYTES = 1 << 20
+#: Bytes of text, or shingles, that are worked on at once, so that arrays stay in the processor's cache.
+SLICE = 1 << 17
 #: Text whose band keys are looked through in one task.
 TASK_BYTES = 8 << 20
 #: Lines that agree on a band and are compared with one other in one task.
 CHUNK = 4_096
 #: What a place of a signature holds until a shingle is thrown into it.
 EMPTY = np.iinfo(np.uint32).max
+#: Places of a signature that may be filled from others. Few enough that bands stay nearly independent.
+MOST_EMPTY = BANDS * ROWS // 8
+#: In each column, all places of a signature in an order of its own.
+DONORS = np.argsort(words.mix(np.arange(1, (BANDS * ROWS) ** 2 + 1, dtype=np.uint64)).reshape(BANDS * ROWS, -1), axis=0)
 
 
 def long_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes, A-Z as a-z, then each long line's text, start and end."""
     data, offsets = words.text_bytes(texts)
-    starts, ends, bounds = words.spans(data, offsets, words.NOT_NEWLINE)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    newlines = np.flatnonzero(data == ord("\n"))
+    starts, ends = np.sort(np.append(offsets[:-1], newlines + 1)), np.sort(np.append(newlines, offsets[1:]))
+    long = ends - starts >= LEAST_CHARACTERS
+    starts, ends = starts[long], ends[long]
     inside = np.flatnonzero((data & 0xC0) == 0x80)  # bytes that begin no character
     long = ends - starts - np.searchsorted(inside, ends) + np.searchsorted(inside, starts) >= LEAST_CHARACTERS
-    return words.lower(data), owner[long], starts[long], ends[long]
+    starts, ends = starts[long], ends[long]
+    return words.lower(data), np.searchsorted(offsets, starts, "right") - 1, starts, ends
 
 
 def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -70,60 +79,92 @@ def digests(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.frombuffer(made, np.int64).reshape(-1, 2)
 
 
+def _slices(numbers: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal numbers."""
+    begins = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+    return list(zip(begins, [*begins[1:], len(numbers)], strict=True)) if begins else []
+
+
 def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Raw hashes of every SHINGLE_CHARACTERS characters of each line, and the line each belongs to.
 
     Lines must ascend and be at least that long.
     """
-    later, hashes = words.hash_windows(data, SHINGLE_CHARACTERS)
-    first, last = (places - np.searchsorted(later, places) for places in (starts, ends))
-    last = last - SHINGLE_CHARACTERS + 1
-    line = np.repeat(np.arange(len(starts), dtype=np.int32), last - first)
-    inside = np.zeros(len(hashes) + 1, np.int8)
-    inside[first] += 1
-    inside[last] -= 1
-    return hashes[np.cumsum(inside[:-1], dtype=np.int8).view(bool)], line
+    made, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    for begin, end in _slices(starts // SLICE):
+        low, high = starts[begin], ends[end - 1]
+        later, hashes = words.hash_windows(data[low:high], SHINGLE_CHARACTERS)
+        first, last = (places - low - np.searchsorted(later, places - low) for places in (starts[begin:end], ends[begin:end]))
+        last = last - SHINGLE_CHARACTERS + 1
+        of.append(np.repeat(np.arange(begin, end, dtype=np.int32), last - first))
+        inside = np.zeros(len(hashes) + 1, np.int8)
+        inside[first] += 1
+        inside[last] -= 1
+        made.append(hashes[np.cumsum(inside[:-1], dtype=np.int8).view(bool)])
+    return np.concatenate(made), np.concatenate(of)
 
 
 def signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
     """BANDS * ROWS minima for each of n lines, by fast similarity sketching. `line` must ascend.
 
-    Every round throws each shingle into two places of the signature with the
-    halves of a fresh hash, and lines with empty places go on to the next
-    round. Later throws never replace the minima of earlier ones, so long lines
-    need one round or two. The last rounds throw everything into one place
-    each and leave none empty.
+    Every round throws each shingle into one place of the signature, and lines
+    with more than MOST_EMPTY empty places go on to the next round. Later
+    throws never replace the minima of earlier ones, so long lines need one
+    round. The last rounds throw everything into one place each and leave none
+    empty. Places that are still empty then take the minimum of another one.
     """
-    size, half = BANDS * ROWS, np.uint64(32)
+    size = BANDS * ROWS
     made = np.full((n, size), EMPTY, np.uint32)
     going, counts = np.arange(n), np.bincount(line, minlength=n)
     for turn in range(2 * size):
-        # The raw hashes need their high bits spread over the low ones and back; two products do for minima.
-        thrown = hashes * np.uint64((2 * turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        thrown ^= thrown >> half
-        thrown *= np.uint64(0x94D049BB133111EB)
-        new = np.full(len(going) * size, EMPTY, np.uint32)
-        begins = np.repeat(np.arange(0, len(new), size), counts)
-        if turn < size:
-            for second, part in enumerate((thrown >> half, thrown & np.uint64(EMPTY))):
-                part *= np.uint64(size)  # the place stands in the upper half now, and what is left below is the value
-                value = part.astype(np.uint32)
-                value >>= np.uint32(1)
-                value |= np.uint32(second << 31)
-                part >>= half
-                place = part.view(np.int64)
-                place += begins
-                np.minimum.at(new, place, value)
-        else:
-            np.minimum.at(new, begins + (turn - size), thrown.astype(np.uint32))
-        own = made[going]
-        made[going] = own = np.where(own == EMPTY, new.reshape(own.shape), own)
-        empty = (own == EMPTY).any(axis=1)
-        if not empty.any():
+        ends, more = np.cumsum(counts), np.zeros(len(going), bool)
+        for begin, end in _slices((ends - counts) // SLICE):
+            new = _thrown(hashes[ends[begin] - counts[begin] : ends[end - 1]], counts[begin:end], turn)
+            own = made[going[begin:end]]
+            made[going[begin:end]] = own = np.where(own == EMPTY, new, own)
+            more[begin:end] = (own == EMPTY).sum(axis=1) > MOST_EMPTY
+        if not more.any():
             break
-        hashes = hashes[np.repeat(empty, counts)]
-        going, counts = going[empty], counts[empty]
-    return made
+        hashes = hashes[np.repeat(more, counts)]
+        going, counts = going[more], counts[more]
+    return _filled(made)
+
+
+def _thrown(hashes: np.ndarray, counts: np.ndarray, turn: int) -> np.ndarray:
+    """The minima of one round for a few lines, with `counts` shingles each."""
+    size, half = BANDS * ROWS, np.uint64(32)
+    # The raw hashes need their high bits spread over the low ones and back; two products do for minima.
+    thrown = hashes * np.uint64((2 * turn + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    thrown ^= thrown >> half
+    thrown *= np.uint64(0x94D049BB133111EB)
+    value = thrown.astype(np.uint32)
+    new = np.full(len(counts) * size, EMPTY, np.uint32)
+    place = np.repeat(np.arange(0, len(new), size), counts)
+    if turn < size:
+        thrown >>= half
+        thrown *= np.uint64(size)
+        thrown >>= half
+        place += thrown.view(np.int64)
+    else:
+        place += turn - size
+    np.minimum.at(new, place, value)
+    return new.reshape(-1, size)
+
+
+def _filled(made: np.ndarray) -> np.ndarray:
+    """The signatures with each empty place filled from the first other one, in an order of its own, that is not empty.
+
+    Lines agree there as often as anywhere else.
+    """
+    line, place = np.nonzero(made == EMPTY)
+    filled = made.copy()
+    for others in DONORS:
+        if not len(line):
+            break
+        value = made[line, others[place]]
+        filled[line, place] = value
+        line, place = line[value == EMPTY], place[value == EMPTY]
+    return filled
 
 
 def band_keys(made: np.ndarray) -> np.ndarray:
@@ -205,7 +246,8 @@ def shared_bands(documents: DataFrame) -> DataFrame:
     common have little else, and their number grows with the square of the
     corpus. So some bits of the signature travel with each key, and a key's
     lines are cut at once into groups that these bits connect. Keys travel
-    packed, many in a row, which takes half the space of a row for each.
+    packed, many in a row, which takes half the space of a row for each. A
+    group is named by its lines, so it comes once, however many bands they share.
 
     A line that stands at several places has a row with itself as `first`.
     """
@@ -260,14 +302,15 @@ def shared_bands(documents: DataFrame) -> DataFrame:
         heads, lines = heads[order], lines[order]
         _, begins, sizes = np.unique(heads, return_index=True, return_counts=True)
         place = np.arange(len(heads)) - np.repeat(begins, sizes)
-        group = words.mix(words.mix(heads.astype(np.uint64)) + np.uint64(table["task"][0].as_py()))
+        group = np.repeat(np.add.reduceat(words.mix(lines.view(np.uint64)), begins), sizes)
         columns = [group.view(np.int64), np.repeat(lines[begins], sizes), lines, place // CHUNK, np.repeat(sizes > 2, sizes)]
         alone = np.zeros(len(repeated), np.int64)
         columns = zip(columns, (alone, repeated, repeated, alone, alone > 0), strict=True)
         return pa.table([pa.array(np.append(c[place > 0], more)) for c, more in columns], ["group", "first", "line", "chunk", "more"])
 
     dealt = documents.select("text").mapInArrow(deal, "task bigint, keys binary, lines binary, marks binary")
-    return dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
+    found = dealt.groupBy("task").applyInArrow(find, "group bigint, first bigint, line bigint, chunk bigint, more boolean")
+    return found.distinct()
 
 
 class Shingles:
@@ -279,7 +322,9 @@ class Shingles:
         self.sizes = np.bincount(self.line, minlength=len(texts))
         self.ends = np.cumsum(self.sizes)
         bits = np.zeros(len(texts) * BITMAP_BITS, bool)
-        bits[self.line * np.int64(BITMAP_BITS) + (words.mix(self.hashes) % np.uint64(BITMAP_BITS)).view(np.int64)] = True
+        place = self.hashes * np.uint64(0xD6E8FEB86659FD93)  # its first bits depend on all of the hash
+        place >>= np.uint64(64 - BITMAP_BITS.bit_length() + 1)
+        bits[self.line * np.int64(BITMAP_BITS) + place.view(np.int64)] = True
         self.bits = np.packbits(bits.reshape(-1, BITMAP_BITS), axis=1).view(np.uint64)
 
     def __getitem__(self, part: slice) -> Shingles:
@@ -292,6 +337,29 @@ class Shingles:
         """The different shingles of a line, sorted."""
         return words.distinct(self.hashes[self.ends[i] - self.sizes[i] : self.ends[i]])
 
+    def similar(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether the two lines of each pair are similar enough. Not for a slice of the lines."""
+        linked, n = may_be_similar(self.bits[one], self.bits[other], self.sizes[one] + self.sizes[other]), len(self.sizes)
+        one, other = one[linked], other[linked]
+        needed = np.zeros(n, bool)
+        needed[one] = needed[other] = True
+        needed = np.repeat(needed, self.sizes)
+        # All sets in a row, sorted, with the line's number ahead of each hash.
+        bits = np.uint64(64 - n.bit_length())
+        sets = words.mix(self.hashes[needed]) >> (np.uint64(64) - bits)
+        sets = words.distinct((self.line[needed].astype(np.uint64) << bits) | sets)
+        sizes = np.bincount((sets >> bits).view(np.int64), minlength=n)
+        # Each hash of the one line is sought in the other's set.
+        counts = sizes[one]
+        pair = np.repeat(np.arange(len(one)), counts)
+        places = np.arange(len(pair)) + np.repeat(np.cumsum(sizes)[one] - np.cumsum(counts), counts)
+        sought = sets[places] & ((np.uint64(1) << bits) - np.uint64(1))
+        sought |= other.astype(np.uint64)[pair] << bits
+        found = sets[np.minimum(np.searchsorted(sets, sought), len(sets) - 1)] == sought
+        common = np.bincount(pair[found], minlength=len(one))
+        linked[linked] = common >= SIMILARITY * (counts + sizes[other] - common) - 1e-9
+        return linked
+
 
 def may_be_similar(bits: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """False only for lines that are surely unlike. `sizes` are the shingles of both together.
@@ -320,25 +388,39 @@ def link_exactly(lines: Shingles, sides: np.ndarray, links: compare.Links) -> No
         links.root[near] = near[found.root]
 
 
+def link_small_groups(lines: Shingles, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line, the first one that it is linked with inside its group. All groups are compared at once."""
+    pairs = [np.zeros((2, 0), np.int64)]
+    for size in np.unique(sizes).tolist():
+        both = begins[sizes == size][:, None] + np.stack(np.triu_indices(size, 1))[:, None]
+        pairs.append(both.reshape(2, -1))
+    one, other = np.concatenate(pairs, axis=1)
+    may = may_be_similar(lines.bits[one], lines.bits[other], lines.sizes[one] + lines.sizes[other])
+    one, other = one[may], other[may]
+    root = np.arange(len(lines.sizes))
+    # One pair of each line connects most of what belongs together, and few pairs are left to be compared then.
+    turn = np.zeros(len(one), bool)
+    turn[np.unique(other, return_index=True)[1]] = True
+    for turn in (turn, ~turn):
+        turn = np.flatnonzero(turn & (root[one] != root[other]))
+        a, b = one[turn], other[turn]
+        linked = lines.similar(a, b)
+        a, b = root[a[linked]], root[b[linked]]
+        label = np.arange(len(root))
+        while (label[a] != label[b]).any():
+            smallest = np.minimum(label[a], label[b])
+            np.minimum.at(label, a, smallest)
+            np.minimum.at(label, b, smallest)
+        root = label[root]
+    return root
+
+
 def alike(texts: pa.Array, others: np.ndarray) -> np.ndarray:
     """Whether each line is similar enough to the one at its place in `others`."""
-    made = Shingles(texts)
-    linked = may_be_similar(made.bits, made.bits[others], made.sizes + made.sizes[others])
-    needed = linked.copy()
-    needed[others[linked]] = True
-    needed = needed[made.line]
-    # All sets in a row, sorted, with the line's number ahead of each hash.
-    bits = np.uint64(64 - len(texts).bit_length())
-    sets = words.mix(made.hashes[needed]) >> (np.uint64(64) - bits)
-    sets = words.distinct((made.line[needed].astype(np.uint64) << bits) | sets)
-    line = (sets >> bits).astype(np.int64)
-    sizes = np.bincount(line, minlength=len(texts))
-    asked = linked[line]
-    line, sought = line[asked], sets[asked] & ((np.uint64(1) << bits) - np.uint64(1))
-    sought |= others[line].astype(np.uint64) << bits
-    found = sets[np.minimum(np.searchsorted(sets, sought), len(sets) - 1)] == sought
-    common = np.bincount(line[found], minlength=len(texts))
-    return linked & (common >= SIMILARITY * (sizes + sizes[others] - common) - 1e-9)
+    linked = others == np.arange(len(others))
+    asked = np.flatnonzero(~linked)
+    linked[asked] = Shingles(texts).similar(asked, others[asked])
+    return linked
 
 
 def contents_of(places: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -392,9 +474,9 @@ def linked_lines(members: DataFrame, contents: DataFrame) -> DataFrame:
     unlike = members.where("more").join(compared.where("not linked"), ["first", "line"], "left_semi")
     rest = members.join(unlike.select("group").distinct(), "group", "left_semi")
     rest = rest.select("group", F.col("line").alias("id")).union(rest.select("group", "first").distinct())
-    rest = compare.distinct_groups(rest).join(contents.select(F.col("line").alias("id"), "content"), "id")
+    rest = rest.join(contents.select(F.col("line").alias("id"), "content"), "id")
     rest = rest.withColumn("weight", F.octet_length("content"))
-    rest = compare.linked_members(rest, "content", BLOCK_BYTES, Shingles, link_exactly)
+    rest = compare.linked_members(rest, "content", BLOCK_BYTES, Shingles, link_exactly, link_small_groups)
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("line").alias("b")).union(rest)
     return graph.components(links, "a", "b").withColumnRenamed("id", "line").join(contents.select("line", "check"), "line")
 

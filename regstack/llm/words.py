@@ -23,7 +23,6 @@ ALPHANUMERIC = (
     | ((_BYTES >= ord("a")) & (_BYTES <= ord("z")))
     | (_BYTES >= 0x80)
 )
-NOT_NEWLINE = _BYTES != ord("\n")
 
 # Odd multipliers of the polynomial hashes, and bytes hashed at a time.
 _BASE = 0x9E3779B97F4A7C15
@@ -130,7 +129,8 @@ def hash_windows(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     codes, inside = _CODES[data], (data & 0xC0) == 0x80
     later = np.flatnonzero(inside)
     if len(later):
-        longer = np.flatnonzero(data >= 0xC0)
+        longer = later[later > 0] - 1
+        longer = longer[data[longer] >= 0xC0]
         for place in range(1, 4):
             longer = longer[longer + place < len(data)]
             longer = longer[inside[longer + place]]

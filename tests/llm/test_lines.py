@@ -105,6 +105,35 @@ def test_lines_are_compared_by_their_sets_of_shingles():
     assert lines.alike(pa.array([text.encode() for text in texts], pa.binary()), np.array(others)).tolist() == expected
 
 
+def test_small_groups_are_linked_together_as_each_alone():
+    made = random.Random(23)
+    texts, begins, expected = [], [], []
+    for size in [1, 2, 2, 3, 5, 8, 13, 32] * 3:
+        begin = len(texts)
+        begins.append(begin)
+        for _ in range(size):
+            old = made.choice(texts[begin:]) if len(texts) > begin and made.random() < 0.7 else ""
+            texts.append(old[: -len(old) // 10] + "".join(made.choices("abcdeé ", k=len(old) // 10 if old else 150)))
+        sets, label = [_shingles(text) for text in texts[begin:]], list(range(begin, begin + size))
+        for a in range(size):
+            for b in range(a):
+                if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b]):
+                    low, high = sorted((label[a], label[b]))
+                    label = [low if x == high else x for x in label]
+        expected += label
+    contents = lines.Shingles(pa.array([text.encode() for text in texts], pa.binary()))
+    assert len(set(expected)) < len(texts) - 50
+    assert lines.link_small_groups(contents, np.array(begins), np.diff([*begins, len(texts)])).tolist() == expected
+
+
+def test_a_group_comes_once_however_many_bands_it_shares(spark):
+    made = random.Random(29)
+    line = "".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=300))
+    unlike = ["".join(made.choices("abcdefghijklmnopqrstuvwxyz", k=300)) for _ in range(20)]
+    rows = spark.createDataFrame(list(enumerate([line, line[:-1] + "#", *unlike])), "doc_id bigint, text string")
+    assert lines.shared_bands(rows).count() == 1
+
+
 def _kept(spark, texts):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
     return {r.doc_id for r in lines.drop_repeated_lines(rows).collect()}
